@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import is_missing, parse_flag
-from tillbook.operators.columns import coerce_dates, coerce_numbers, label_flag, null_missing, title_case, trim_text
+from tillbook.operators.columns import (
+    coerce_dates,
+    coerce_numbers,
+    label_flag,
+    normalize_columns,
+    null_missing,
+    title_case,
+    trim_text,
+)
 from tillbook.operators.dedup import dedup_by_key
 from tillbook.schema import NO, NUMBER_FIELDS, TEXT_FIELDS, TITLE_FIELDS, UNKNOWN, YES
 
@@ -28,11 +36,11 @@ def standardize_fields(raw: DataFrame) -> DataFrame:
 
 
 def first_records(raw: DataFrame, order_by: str = "row_no") -> DataFrame:
-    """The first record of each transaction id, standardised.
+    """The first record of each transaction id, standardised. Columns may be spelled as in an export's header.
 
     Ids are compared before they are trimmed. Two that differ only by padding may well be different sales,
     so both stay, and validation puts them up for review. ``lacked_discount_applied`` tells a flag that
     was missing from one that was unreadable, which the label no longer does.
     """
-    first = dedup_by_key(null_missing(raw, ["transaction_id"]), ["transaction_id"], order_by)
+    first = dedup_by_key(null_missing(normalize_columns(raw), ["transaction_id"]), ["transaction_id"], order_by)
     return standardize_fields(first.withColumn("lacked_discount_applied", is_missing(F.col("discount_applied"))))

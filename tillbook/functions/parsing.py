@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import is_one_of
+
 # The spellings of "no value" that spreadsheets and data tools write. They match exactly, untrimmed.
 MISSING_TOKENS = (
     "",
@@ -42,12 +44,12 @@ _ISO_DATE_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def is_missing(text: Column) -> Column:
     """True, never null, for a null or a missing-value token."""
-    return F.coalesce(text.isin(*MISSING_TOKENS), F.lit(True))
+    return F.isnull(text) | is_one_of(text, MISSING_TOKENS)
 
 
 def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The text verbatim, or null if it is one of the missing-value tokens."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~is_one_of(text, tokens), text)
 
 
 def is_finite(number: Column) -> Column:

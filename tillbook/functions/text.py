@@ -1,6 +1,7 @@
 """Trimming, casing and listing text."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ BYTE_ORDER_MARK = "\ufeff"
 # Words that stay lower-case in a title.
 SMALL_WORDS = ("and",)
 
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends.
@@ -30,20 +33,29 @@ def title(text: Column, keep_lower: tuple[str, ...] = SMALL_WORDS) -> Column:
     """Capitalise each letter that follows a non-letter, then lower the ``keep_lower`` words.
 
     ``'AND ANDEAN shop-floor'`` gives ``'and Andean Shop-Floor'``. Spark's ``initcap`` starts a word
-    only after a space, so one is lent to every non-letter and taken back afterwards. Most values are
-    in title case already, and one match lets those through at a fifth of the cost.
+    only after a space, so the text is cut into runs of letters first. Most values are in title
+    case already, and one match lets those through at a fraction of the cost.
     """
     if not all(word.isalpha() and word.islower() for word in keep_lower):
         raise ValueError(f"keep_lower takes words of lower-case letters, not {keep_lower}")
-    spaced = F.regexp_replace(text, r"\P{L}", "$0 ")
-    cased = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    cased = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}++|\P{L}++"), 0), F.initcap), "")
     tidy_word = r"[A-Z]\p{Ll}*+"
     for word in keep_lower:
-        cased = F.regexp_replace(cased, rf"(?<![\p{{L}}\p{{N}}_]){word.title()}(?![\p{{L}}\p{{N}}_])", word)
-        tidy_word = rf"(?!{word.title()}){tidy_word}|{word}"
+        cased = F.regexp_replace(cased, f"(?<!{_WORD_CHARACTER}){word.title()}(?!{_WORD_CHARACTER})", word)
+        tidy_word = f"(?!{word.title()}){tidy_word}|{word}"
     return F.when(text.rlike(rf"\A(?:(?:{tidy_word})(?:[ ,&/-]++|\z))*+\z"), text).otherwise(cased)
 
 
+@lru_cache(maxsize=16)
+def _literals(values: tuple[str, ...]) -> list[Column]:
+    return [F.lit(value) for value in values]
+
+
+def is_one_of(text: Column, values: Sequence[str]) -> Column:
+    """As ``isin``, for a long list that many columns are tested against: it is sent to the JVM only once."""
+    return text.isin(_literals(tuple(values)))
+
+
 def header_name(text: Column) -> Column:
     """Turn a header such as ``' Price Per Unit '`` into ``'price_per_unit'``."""
     bare = strip(F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", ""))

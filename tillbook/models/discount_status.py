@@ -1,14 +1,14 @@
 """How likely an order of unknown discount status was discounted.
 
-Over a quarter of all orders have no status, which leaves any finding on discounts in doubt. The model
-gives each a probability and leaves the label alone. It is a logistic regression in two parts. The
-occasion (category, channel, month and so on) has few values and is fitted by MLlib on counts per
-occasion. Customers grow with the data, so their offsets stay in a DataFrame and are joined.
+Many orders have no status, which leaves any finding on discounts in doubt. The model gives each a
+probability and leaves the label alone. It is a logistic regression in two parts. The occasion (category,
+channel, month and so on) has few values, so MLlib fits it on counts per occasion. Customers grow with
+the data, so their offsets stay in a DataFrame. A sale is scored by looking up both.
 """
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct, FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,30 +32,20 @@ def _is_yes() -> Column:
     return (F.col("discount_applied") == YES).cast("double")
 
 
-def _is_training(holdout_start: date) -> Column:
-    return F.col("discount_applied").isin(YES, NO) & (F.col("transaction_date") < holdout_start)
-
-
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _with_weekday(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("weekday", F.weekday("transaction_date"))
-
-
-def _with_features(occasions: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=list(OCCASION), categoricalCols=["month", "weekday"], outputCol="features", numFeatures=HASHED_FEATURES
-    )
-    return hasher.transform(occasions)
-
+def _occasion_log_odds(counts: DataFrame) -> DataFrame:
+    """Fit the labelled counts, and give the ``log_odds`` of every occasion, labelled or not."""
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, outputCol="features")
+    featured = hasher.setInputCols(OCCASION).setCategoricalCols(["month", "weekday"]).transform(counts)
+    model = LogisticRegression(weightCol="orders", regParam=0.01, tol=1e-4).fit(featured.where(F.isnotnull("label")))
 
-def _with_log_odds(sales: DataFrame, regression: LogisticRegressionModel) -> DataFrame:
-    """Score with the coefficients alone: the model holds its session, which Spark cannot always ship to tasks."""
-    weighing = ElementwiseProduct(scalingVec=regression.coefficients.toArray(), inputCol="features", outputCol="terms")
-    log_odds = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(regression.intercept), lambda total, term: total + term)
-    return weighing.transform(_with_features(_with_weekday(sales))).select(*sales.columns, log_odds.alias("log_odds"))
+    # Only the coefficients go to the tasks: the model holds its session, which cannot always be serialised.
+    weighing = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="terms")
+    log_odds = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(model.intercept), lambda total, term: total + term)
+    return group_metrics(weighing.transform(featured), OCCASION, {"log_odds": F.any_value(log_odds)})
 
 
 def score_discount_status(sales: DataFrame, holdout_start: date) -> DataFrame:
@@ -64,34 +54,33 @@ def score_discount_status(sales: DataFrame, holdout_start: date) -> DataFrame:
     Adds ``role`` (``'unknown'`` or ``'holdout'``), ``p_yes``, and ``p_baseline``, which is simply the
     share of discounted orders in the sale's category during training.
     """
-    training = sales.where(_is_training(holdout_start))
-    yes_share = ratio(F.sum(F.col("label") * F.col("orders")), F.sum("orders"))
-    occasions = pin(
-        group_metrics(_with_weekday(training), [*OCCASION, _is_yes().alias("label")], {"orders": F.count("*")}),
-        yes_share=F.coalesce(yes_share, F.lit(0.5)),
-    )
-    overall_share = occasions.metrics["yes_share"]
-
-    category_shares = group_metrics(occasions.frame, ["category"], {"p_baseline": yes_share})
-    others = lookup_join(sales.where(~_is_training(holdout_start)), Lookup(category_shares, ["category"], occasions.small))
-    others = others.withColumns(
-        {
-            "role": F.when(F.col("discount_applied") == UNKNOWN, "unknown").otherwise("holdout"),
-            "p_baseline": F.coalesce("p_baseline", F.lit(overall_share)),
-        }
+    status = F.col("discount_applied")
+    trains = status.isin(YES, NO) & (F.col("transaction_date") < holdout_start)
+    rows = sales.withColumns({"weekday": F.weekday("transaction_date"), "label": F.when(trains, _is_yes())})
+
+    label, orders = F.col("label"), F.col("orders")
+    yes_share = ratio(F.sum(label * orders), F.sum(F.when(label.isNotNull(), orders)))
+    counts = pin(group_metrics(rows, [*OCCASION, "label"], {"orders": F.count("*")}), yes_share=yes_share)
+    overall_share = counts.metrics["yes_share"]
+    p_yes = prior = F.lit(0.5 if overall_share is None else overall_share)
+
+    category_shares = group_metrics(counts.frame, ["category"], {"category_share": yes_share})
+    others = lookup_join(rows.where(~trains), Lookup(category_shares, ["category"], counts.small))
+    if overall_share not in (None, 0, 1):
+        occasions = Lookup.measured(_occasion_log_odds(counts.frame), OCCASION)
+        # One penalised Newton step per customer, from what the occasions alone predict.
+        expected = _probability(F.col("log_odds"))
+        offset = F.sum(label - expected) / (F.sum(expected * (1 - expected)) + CUSTOMER_SHRINKAGE)
+        offsets = group_metrics(lookup_join(rows.where(trains), occasions), ["customer_id"], {"offset": offset})
+        others = lookup_join(lookup_join(others, occasions), Lookup.measured(offsets, ["customer_id"]))
+        p_yes = _probability(F.col("log_odds") + F.zeroifnull("offset"))
+
+    return others.select(
+        *sales.columns,
+        F.when(status == UNKNOWN, "unknown").otherwise("holdout").alias("role"),
+        p_yes.alias("p_yes"),
+        F.coalesce("category_share", prior).alias("p_baseline"),
     )
-    if not occasions.rows or overall_share in (0, 1):
-        return others.withColumn("p_yes", F.lit(overall_share))
-
-    regression = LogisticRegression(weightCol="orders", regParam=0.01, tol=1e-4).fit(_with_features(occasions.frame))
-
-    # One penalised Newton step per customer, from what the occasions alone predict.
-    expected = _probability(F.col("log_odds"))
-    offset = F.sum(_is_yes() - expected) / (F.sum(expected * (1 - expected)) + CUSTOMER_SHRINKAGE)
-    offsets = group_metrics(_with_log_odds(training, regression), ["customer_id"], {"offset": offset})
-
-    scored = lookup_join(_with_log_odds(others, regression), Lookup.measured(offsets, ["customer_id"]))
-    return scored.select(*others.columns, _probability(F.col("log_odds") + F.zeroifnull("offset")).alias("p_yes"))
 
 
 def holdout_error(scored: DataFrame) -> DataFrame:

@@ -8,69 +8,53 @@ regression of what the constants leave of the outcome on what they leave of the
 taken out exactly, by their means. The product constants then solve a linear system, by conjugate
 gradients in the one-reduction form of Chronopoulos and Gear (1989). Its vectors are DataFrames, one
 step is two joins over the customer-product cells, and only a few sums per step leave the executors.
+
+The discount and the outcomes are all *variables*. For each, ``square_<name>`` is its sum of squares and
+``cross_<name>`` the sum of its products with the discount.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import Lookup, lookup_join
-from tillbook.operators.metrics import group_metrics, named, stacked
+from tillbook.operators.metrics import Metrics, group_metrics, stacked
 from tillbook.schema import NO, PRODUCT, YES
 from tillbook.workspace import Pinned, pin
 
-DISCOUNTED = "discounted"
-
 # A variable is solved when a further step could explain only this share of what is left of it.
 TOLERANCE = 1e-13
 # A sum of squares below this share of the one that it was subtracted from is rounding error.
 NOISE = 1e-11
 
 
-@dataclass
-class _Search:
-    """The scalars of one variable's conjugate-gradient search."""
-
-    gradient: float = 0.0
-    step: float = 0.0
-    momentum: float = 0.0
-
-    def advance(self, gradient: float, curvature: float, solved_below: float) -> None:
-        """Choose the next step, which is 0 once the variable is solved."""
-        self.momentum = gradient / self.gradient if self.step else 0.0
-        if self.step:
-            curvature -= self.momentum * gradient / self.step
-        self.gradient = gradient
-        self.step = gradient / curvature if gradient > solved_below and curvature > 0 else 0.0
-
-
 def adjusted_discount_effect(sales: DataFrame, outcomes: Sequence[str] = ("quantity", "total_spent")) -> DataFrame:
     """Per outcome, the raw and the adjusted difference between discounted and undiscounted orders.
 
     The adjusted one is null if customer and product alone say whether an order was discounted.
     """
     status = F.col("discount_applied")
-    values = {DISCOUNTED: (status == YES).cast("double"), **{name: F.col(name).cast("double") for name in outcomes}}
-    sums = {"n": F.count("*")}
-    for name, value in values.items():
-        sums |= {name: F.sum(value), f"square_{name}": F.sum(value * value), f"yes_{name}": F.sum(value * values[DISCOUNTED])}
-    cells = pin(
-        group_metrics(sales.where(status.isin(YES, NO)), ["customer_id", *PRODUCT], sums),
-        **{name: F.zeroifnull(F.sum(name)) for name in sums},
+    variables = ["discount", *outcomes]
+    known = sales.where(status.isin(YES, NO)).withColumns(
+        {"discount": (status == YES).cast("double"), **{name: F.col(name).cast("double") for name in outcomes}}
     )
+    terms = {"orders": "1"}
+    for name in variables:
+        terms |= {name: name, f"square_{name}": f"{name} * {name}", f"cross_{name}": f"{name} * discount"}
+    cells = pin(group_metrics(known, ["customer_id", *PRODUCT], _sums(terms)), **_sums({name: name for name in terms}))
 
     totals = cells.metrics
-    orders, discounted = totals["n"], totals[DISCOUNTED]
+    with_it, without_it = totals["discount"], totals["orders"] - totals["discount"]
     raw, adjusted = {}, {}
-    if 0 < discounted < orders:
+    if with_it and without_it:
         for name in outcomes:
-            raw[name] = totals[f"yes_{name}"] / discounted - (totals[name] - totals[f"yes_{name}"]) / (orders - discounted)
-        adjusted = _effects(cells, list(values))
+            raw[name] = totals[f"cross_{name}"] / with_it - (totals[name] - totals[f"cross_{name}"]) / without_it
+        adjusted = _effects(_System(cells, variables), totals)
     rows = {
         name: {
-            "orders": F.lit(orders).cast("long"),
+            "orders": F.lit(totals["orders"]).cast("long"),
             "raw_difference": F.lit(raw.get(name)).cast("double"),
             "adjusted_difference": F.lit(adjusted.get(name)).cast("double"),
         }
@@ -79,86 +63,122 @@ def adjusted_discount_effect(sales: DataFrame, outcomes: Sequence[str] = ("quant
     return sales.sparkSession.range(1, numPartitions=1).select(stacked("outcome", rows))
 
 
-class _Design:
-    """The orders per customer and product, and the linear system for product constants that they define."""
+def _sums(terms: Mapping[str, str]) -> Metrics:
+    return {name: F.expr(f"coalesce(sum({term}), 0)") for name, term in terms.items()}
+
+
+class _System:
+    """The linear system for the product constants that remains once customers are taken out.
+
+    ``equations`` has a row per product, with the matrix's ``diagonal`` and each variable's right-hand
+    side as ``target_<name>``. The matrix itself, which would pair all products, is never formed.
+    ``within`` has the squares and cross products that the customers' means leave.
+    """
 
     def __init__(self, cells: Pinned, variables: Sequence[str]):
-        self.cells = cells.frame.select("customer_id", *PRODUCT, "n")
         self.variables = variables
 
-        per_customer = group_metrics(cells.frame, ["customer_id"], {name: F.sum(name) for name in cells.metrics})
         within = {}
         for name in variables:
-            mean = F.col(name) / F.col("n")
-            within[f"square_{name}"] = F.sum(F.col(f"square_{name}") - F.col(name) * mean)
-            within[f"yes_{name}"] = F.sum(F.col(f"yes_{name}") - F.col(DISCOUNTED) * mean)
-        self.customers = pin(per_customer, **within)
-
-        deviations = self._deviations(cells.frame, self.customers.frame)
-        diagonal = F.sum(F.col("n") * (1 - F.col("n") / F.col("customer_n")))
-        right_sides = {f"target_{name}": F.sum(name) for name in variables}
-        # A product whose buyers buy nothing else is absorbed by their constants, and drops out.
-        self.equations = pin(group_metrics(deviations, PRODUCT, {"diagonal": diagonal, **right_sides}).where("diagonal > 0"))
-
-    def _deviations(self, cells: DataFrame, customer_sums: DataFrame) -> DataFrame:
-        """The cells, with each variable's sum less what its customer's mean accounts for."""
-        means = customer_sums.selectExpr(
-            "customer_id", "n AS customer_n", *(f"{name} / n AS mean_{name}" for name in self.variables)
+            within[f"square_{name}"] = f"square_{name} - {name} * {name} / orders"
+            within[f"cross_{name}"] = f"cross_{name} - {name} * discount / orders"
+        per_customer = group_metrics(cells.frame, ["customer_id"], _sums({name: name for name in cells.metrics}))
+        customers = pin(per_customer.withColumn("customer", F.monotonically_increasing_id()), **_sums(within))
+        self.within, self._few_customers = customers.metrics, customers.small
+
+        means = [f"{name} / orders AS mean_{name}" for name in variables]
+        buyers = customers.frame.selectExpr("customer_id", "customer", "orders AS customer_orders", *means)
+        joined = lookup_join(cells.frame, Lookup(buyers, ["customer_id"], customers.small))
+        weighted = joined.selectExpr("*", "orders / customer_orders AS share")
+
+        targets = {f"target_{name}": f"{name} - orders * mean_{name}" for name in variables}
+        per_product = group_metrics(weighted, PRODUCT, _sums({"diagonal": "orders * (1 - share)", **targets}))
+        # A product whose buyers buy nothing else is absorbed by their constants, and drops out with them.
+        self.equations = pin(per_product.where("diagonal > 0").withColumn("product", F.monotonically_increasing_id()))
+
+        numbers = Lookup(self.equations.frame.select(*PRODUCT, "product"), PRODUCT, self.equations.small)
+        links = lookup_join(weighted.where("share < 1"), numbers).select("customer", "product", "orders", "share")
+        self._links = pin(links).frame
+
+    def with_response(self, state: DataFrame) -> DataFrame:
+        """Add ``response_<name>``, the matrix times ``trial_<name>``, to a frame with a row per product."""
+        trials = state.select("product", *(f"trial_{name}" for name in self.variables))
+        tried = lookup_join(self._links, Lookup(trials, ["product"], self.equations.small))
+        means = group_metrics(tried, ["customer"], _sums({name: f"share * trial_{name}" for name in self.variables}))
+        spread = lookup_join(self._links, Lookup(means, ["customer"], self._few_customers))
+        echoes = {f"echo_{name}": f"orders * {name}" for name in self.variables}
+        echoed = group_metrics(spread, ["product"], _sums({"orders": "orders", **echoes}))
+        return lookup_join(echoed, Lookup(state, ["product"], self.equations.small)).selectExpr(
+            *state.columns, *(f"orders * trial_{name} - echo_{name} AS response_{name}" for name in self.variables)
         )
-        joined = lookup_join(cells, Lookup(means, ["customer_id"], self.customers.small))
-        return joined.selectExpr(*PRODUCT, "n", "customer_n", *(f"{name} - n * mean_{name} AS {name}" for name in self.variables))
 
-    def apply(self, constants: DataFrame) -> DataFrame:
-        """Rows whose sums per product are the system's matrix times the given constants."""
-        given = lookup_join(self.cells, Lookup(constants, PRODUCT, self.equations.small))
-        cells = given.withColumns({name: F.zeroifnull(name) * F.col("n") for name in self.variables})
-        customer_sums = group_metrics(cells, ["customer_id"], {name: F.sum(name) for name in ("n", *self.variables)})
-        return self._deviations(cells, customer_sums).select(*PRODUCT, *self.variables)
 
+@dataclass
+class _Search:
+    """One variable's conjugate-gradient search: its scalars, and SQL for its vectors."""
 
-def _effects(cells: Pinned, variables: Sequence[str]) -> dict[str, float]:
-    """The coefficient of the discount for each variable; none if the constants explain the discount."""
-    design = _Design(cells, variables)
-    start, measures = {}, {}
-    for name in variables:
-        start |= {f"residual_{name}": F.col(f"target_{name}")}
-        start |= {f"{vector}_{name}": F.lit(0.0) for vector in ("constant", "direction", "change")}
-        measures |= {
-            f"gradient_{name}": f"residual_{name} * residual_{name} / diagonal",
-            f"curvature_{name}": f"{name} * residual_{name} / diagonal",
-            # What the constants explain. With the residual terms its error is second order, which halves the steps.
+    name: str
+    gradient: float = 0.0
+    step: float = 0.0
+    momentum: float = 0.0
+
+    def start(self) -> list[str]:
+        """The vectors when all constants are zero."""
+        zeros = [f"0D AS {vector}_{self.name}" for vector in ("constant", "direction", "change")]
+        return [*zeros, *self._with_residual(f"target_{self.name}")]
+
+    def measures(self) -> dict[str, str]:
+        """The terms to sum over the products: two for choosing a step, and what the constants explain.
+
+        Including the residuals makes the error of the latter second order, which halves the steps needed.
+        """
+        name = self.name
+        return {
+            f"gradient_{name}": f"trial_{name} * residual_{name}",
+            f"curvature_{name}": f"trial_{name} * response_{name}",
             f"square_{name}": f"(target_{name} + residual_{name}) * constant_{name}",
-            f"yes_{name}": f"target_{DISCOUNTED} * constant_{name} + constant_{DISCOUNTED} * residual_{name}",
+            f"cross_{name}": f"target_discount * constant_{name} + constant_discount * residual_{name}",
         }
-    measured = {name: F.expr(f"zeroifnull(sum({term}))") for name, term in measures.items()}
-    trial = named({name: F.col(f"residual_{name}") / F.col("diagonal") for name in variables})
 
-    state = design.equations.frame.withColumns(start)
-    merged = {name: F.sum(name) for name in (*state.columns, *variables) if name not in PRODUCT}
-    searches = {name: _Search() for name in variables}
-    within = design.customers.metrics
+    def choose_step(self, measured: Mapping[str, float], solved_below: float) -> None:
+        """Set the next step, which is 0 once the variable is solved."""
+        gradient, curvature = measured[f"gradient_{self.name}"], measured[f"curvature_{self.name}"]
+        self.momentum = gradient / self.gradient if self.step else 0.0
+        if self.step:
+            curvature -= self.momentum * gradient / self.step
+        self.gradient = gradient
+        self.step = gradient / curvature if gradient > solved_below and curvature > 0 else 0.0
+
+    def take_step(self) -> list[str]:
+        """The vectors after that step."""
+        name, step, momentum = self.name, f"{self.step!r}D", f"{self.momentum!r}D"
+        direction = f"(trial_{name} + {momentum} * direction_{name})"
+        change = f"(response_{name} + {momentum} * change_{name})"
+        return [
+            f"constant_{name} + {step} * {direction} AS constant_{name}",
+            f"{direction} AS direction_{name}",
+            f"{change} AS change_{name}",
+            *self._with_residual(f"(residual_{name} - {step} * {change})"),
+        ]
+
+    def _with_residual(self, residual: str) -> list[str]:
+        name = self.name
+        return [f"target_{name}", f"{residual} AS residual_{name}", f"{residual} / diagonal AS trial_{name}"]
+
+
+def _effects(system: _System, totals: Mapping[str, float]) -> dict[str, float]:
+    """The coefficient of the discount for each variable; none if the constants explain the discount."""
+    searches = [_Search(name) for name in system.variables]
+    measures = _sums({name: term for search in searches for name, term in search.measures().items()})
+    state, vectors = system.equations, [vector for search in searches for vector in search.start()]
     while True:
-        responses = design.apply(state.select(*PRODUCT, *trial))
-        now = pin(group_metrics(state.unionByName(responses, allowMissingColumns=True), PRODUCT, merged), **measured)
-        left = {name: within[name] - now.metrics[name] for name in within}
-        if left[f"square_{DISCOUNTED}"] <= NOISE * within[f"square_{DISCOUNTED}"]:
+        state = pin(system.with_response(state.frame.selectExpr("product", "diagonal", *vectors)), **measures)
+        left = {name: whole - state.metrics[name] for name, whole in system.within.items()}
+        if left["square_discount"] <= NOISE * system.within["square_discount"]:
             return {}
-        for name, search in searches.items():
-            unexplained = max(left[f"square_{name}"], NOISE * cells.metrics[f"square_{name}"])
-            search.advance(now.metrics[f"gradient_{name}"], now.metrics[f"curvature_{name}"], TOLERANCE * unexplained)
-        if not any(search.step for search in searches.values()):
-            return {name: left[f"yes_{name}"] / left[f"square_{DISCOUNTED}"] for name in variables}
-        updates = {column: value for name, search in searches.items() for column, value in _stepped(name, search).items()}
-        state = now.frame.withColumns(updates).drop(*variables)
-
-
-def _stepped(name: str, search: _Search) -> dict[str, Column]:
-    """One variable's vectors after the step that its search has chosen."""
-    direction = F.col(f"residual_{name}") / F.col("diagonal") + F.col(f"direction_{name}") * search.momentum
-    change = F.col(name) + F.col(f"change_{name}") * search.momentum
-    return {
-        f"direction_{name}": direction,
-        f"change_{name}": change,
-        f"constant_{name}": F.col(f"constant_{name}") + direction * search.step,
-        f"residual_{name}": F.col(f"residual_{name}") - change * search.step,
-    }
+        for search in searches:
+            square = f"square_{search.name}"
+            search.choose_step(state.metrics, solved_below=TOLERANCE * max(left[square], NOISE * totals[square]))
+        if not any(search.step for search in searches):
+            return {name: left[f"cross_{name}"] / left["square_discount"] for name in system.variables}
+        vectors = [vector for search in searches for vector in search.take_step()]

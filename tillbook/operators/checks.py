@@ -3,13 +3,15 @@
 A rule is a named condition that a good row meets. A condition that is null is not met.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOLERANCE, product_holds, sum_cents, to_amount
-from tillbook.functions.text import names_where
 from tillbook.operators.metrics import group_metrics, stacked, table_totals
 
 Rules = Mapping[str, Column]
@@ -32,9 +34,31 @@ def _fails(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
-def failed_rules(rules: Rules) -> Column:
-    """The names of the rules that a row fails, alphabetical and separated by commas; empty if none."""
-    return names_where({name: _fails(rules[name]) for name in sorted(rules)})
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every one of the conditions is, and false otherwise: never null."""
+    return reduce(and_, conditions).eqNullSafe(True)
+
+
+@dataclass(frozen=True)
+class Verdict:
+    """A frame split by rules: the rows that ``passed``, and those that ``failed``, whole and with ``reasons``."""
+
+    passed: DataFrame
+    failed: DataFrame
+
+
+def judge(df: DataFrame, rules: Rules, columns: Sequence[str] | None = None) -> Verdict:
+    """Split a frame, or some ``columns`` of it. ``reasons`` names the failed rules, alphabetically.
+
+    The split tests one plain condition. Only the few rows that fail pay for finding out why.
+    """
+    kept = columns or df.columns
+    sound = all_of(rules.values())
+    broken = F.array_compact(F.array(*(F.when(_fails(rules[name]), name) for name in sorted(rules))))
+    return Verdict(
+        passed=df.where(sound).select(*kept),
+        failed=df.where(~sound).select(*kept, F.array_join(broken, ",").alias("reasons")),
+    )
 
 
 def check_rules(df: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
+from tillbook.workspace import pin
 
 Metrics = Mapping[str, Column]
 Divide = Callable[[Column, Column], Column]
@@ -47,9 +48,19 @@ def overall(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
-def share_of_total(groups: DataFrame, measure: str, name: str, divide: Divide = ratio) -> DataFrame:
-    """Add each row's ``measure`` as a percentage of the sum over all rows, however many there are."""
-    with_total = groups.withColumn("_total", overall(groups, F.sum(measure)))
+def share_of_total(
+    groups: DataFrame, measure: str, name: str, divide: Divide = ratio, few_groups: bool = False
+) -> DataFrame:
+    """Add each group's ``measure`` as a percentage of the sum over all groups, computing them only once.
+
+    The total is measured while the groups are checkpointed. For a handful of them, such as categories
+    or payment methods, ``few_groups`` takes it from a window instead and keeps the plan lazy.
+    """
+    if few_groups:
+        with_total = groups.withColumn("_total", F.sum(measure).over(Window.partitionBy()))
+    else:
+        pinned = pin(groups, total=F.sum(measure))
+        with_total = pinned.frame.withColumn("_total", F.lit(pinned.metrics["total"]))
     return with_total.withColumn(name, divide(F.col(measure) * 100, F.col("_total"))).drop("_total")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.cleaning.standardize import label_discount
-from tillbook.cleaning.validation import failed, judge_messages, passed
+from tillbook.cleaning.validation import judge_messages
 from tillbook.functions.dates import year_month
 from tillbook.operators.checks import check_unique, enforce
 from tillbook.operators.columns import calendar_columns
@@ -78,18 +78,18 @@ class TillLoader:
 
     def append_new_sales(self, messages: DataFrame) -> None:
         """Add the sales that the table lacks, each from its first valid message. No stored row changes."""
-        judged = judge_messages(messages)
-        firsts = as_sales(dedup_by_key(passed(judged), [KEY], "message_id"))
-        concurrently(self.spark, partial(self._append, firsts), partial(self._quarantine, failed(judged)))
+        verdict = judge_messages(messages)
+        firsts = as_sales(dedup_by_key(verdict.passed, [KEY], "message_id"))
+        concurrently(self.spark, partial(self._append, firsts), partial(self._quarantine, verdict.failed))
 
     def upsert_corrections(self, messages: DataFrame, trend: MonthlyTrend | None = None) -> None:
         """Let each sale's newest valid message replace its row, or become one, and bring ``trend`` along.
 
         The table remembers which message each row came from, so batches may arrive in any order.
         """
-        judged = judge_messages(messages)
-        newest = as_sales(dedup_by_key(passed(judged), [KEY], F.desc("message_id")))
-        concurrently(self.spark, partial(self._merge, newest, trend), partial(self._quarantine, failed(judged)))
+        verdict = judge_messages(messages)
+        newest = as_sales(dedup_by_key(verdict.passed, [KEY], F.desc("message_id")))
+        concurrently(self.spark, partial(self._merge, newest, trend), partial(self._quarantine, verdict.failed))
 
     def _quarantine(self, invalid: DataFrame) -> None:
         batch = pin(invalid.distinct(), months=F.collect_set(self.quarantine.partition_by))

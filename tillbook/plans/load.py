@@ -40,22 +40,31 @@ def table_load(sales: DataFrame, table: Table, contract: Contract = SALES_CONTRA
 
 
 def load_sales_table(
-    spark: SparkSession, cleaned_dir: Location, table_dir: Location, refused_dir: Location | None = None
+    spark: SparkSession,
+    cleaned_dir: Location,
+    table_dir: Location,
+    refused_dir: Location | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the table with the sound files of a folder, and return it as stored.
 
     A file is loaded whole or not at all. The refused ones are listed, with the rules that they break, as
-    CSV in ``refused_dir``, which is ``<table_dir>_refused`` unless given.
+    CSV in ``refused_dir``, which is ``<table_dir>_refused`` unless given. With ``strict``, any refusal
+    raises ``DataQualityError`` and nothing is loaded.
     """
     table = sales_table(spark, table_dir)
     with staging(spark) as stage:
         rows = stage(csv_tolerant_scan(spark, cleaned_dir, SALES_SCHEMA))
-        violations = pin(check_contract(rows, SALES_CONTRACT, ["file_name"], also={"readable:record": ~F.col("malformed")}))
+        readable = {"readable:record": ~F.col("malformed")}
+        violations = pin(check_contract(rows, SALES_CONTRACT, by=["file_name"], also=readable))
+        refused_dir = refused_dir or f"{table.folder}_refused"
+        csv_export(violations.frame, refused_dir, order_by=["file_name", "rule"])
+        if strict:
+            enforce(violations.frame, "cleaned files break the table's constraints")
+        if violations.rows:
+            log.warning("some files are refused; they are listed in %s", refused_dir)
+
         refused = violations.frame.select("file_name", F.lit(True).alias("refused")).distinct()
         accepted = lookup_join(rows, Lookup(refused, ["file_name"], violations.small)).where(F.isnull("refused"))
-        concurrently(
-            spark,
-            lambda: table.replace(accepted, review=partial(require_reconciled, accepted)),
-            lambda: csv_export(violations.frame, refused_dir or f"{table.folder}_refused", ["file_name", "rule"]),
-        )
+        table.replace(accepted, review=partial(require_reconciled, accepted))
     return table.read()

@@ -2,11 +2,13 @@
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,13 +65,25 @@ def named_sql_reports(sales: DataFrame, texts: Mapping[str, str], out_dir: Locat
 
     All are analysed before any is run, so a mistake in one of them saves nothing.
     """
-    spark = sales.sparkSession
-    sales.createTempView(SQL_TABLE_NAME)
+    with _known_as(sales, SQL_TABLE_NAME):
+        reports = {name: sales.sparkSession.sql(text) for name, text in texts.items()}
+    return save_reports(reports, out_dir)
+
+
+@contextmanager
+def _known_as(df: DataFrame, name: str) -> Iterator[None]:
+    """Lend a frame a view name for the length of a block, and give it back to any view that had it."""
+    spark = df.sparkSession
     try:
-        reports = {name: spark.sql(text) for name, text in texts.items()}
+        df.createTempView(name)
+        restore = partial(spark.catalog.dropTempView, name)
+    except AnalysisException:
+        restore = partial(spark.table(name).createOrReplaceTempView, name)
+        df.createOrReplaceTempView(name)
+    try:
+        yield
     finally:
-        spark.catalog.dropTempView(SQL_TABLE_NAME)
-    return save_reports(reports, out_dir)
+        restore()
 
 
 def dashboard_data(sales: DataFrame, out_dir: Location, before: date | None = None) -> dict[str, SavedReport]:

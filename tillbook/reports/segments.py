@@ -1,14 +1,14 @@
 """Comparing channels, discount statuses and categories."""
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import percent, ratio, sum_cents
-from tillbook.functions.text import names_where
 from tillbook.operators.metrics import group_metrics, named, stacked
-from tillbook.reports.measures import order_value, revenue, rounded_order_value, sales_metrics, summarize
+from tillbook.reports.measures import order_value, revenue, rounded_order_value, summarize
 from tillbook.schema import NO, UNKNOWN, YES
 
 CUBE_DIMENSIONS = ("year_month", "category", "location")
@@ -70,19 +70,24 @@ def discount_lift_test(sales: DataFrame) -> DataFrame:
 def sales_cube(sales: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """The shared measures and exact distinct customers for every subset of the dimensions.
 
-    Sales are reduced to one row per cell and customer before the cube multiplies them.
+    A distinct count under ``cube`` would shuffle each customer's sales once per subset. Here they are
+    reduced to the customer's distinct cells, which bounds even the walk-in account, and those are brought
+    together once. Each task can then count its own customers in every subset without another shuffle.
     """
-    visits = summarize(sales, *dimensions, "customer_id")
-    grouped_by = names_where({name: F.grouping(name) == 0 for name in dimensions})
-    cube = visits.cube(*dimensions).agg(
-        *named({**sales_metrics(visits), "customers": F.count_distinct("customer_id"), "grouped_by": grouped_by})
-    )
-    return cube.select(
-        F.when(F.col("grouped_by") == "", "total").otherwise(F.col("grouped_by")).alias("grouped_by"),
-        *(F.coalesce(name, F.lit("All")).alias(name) for name in dimensions),
-        "orders",
-        "units_sold",
-        revenue(),
-        order_value(),
-        "customers",
+    subsets = {
+        ",".join(subset) or "total": {
+            name: F.col(name).cast("string") if name in subset else F.lit("All") for name in dimensions
+        }
+        for width in range(len(dimensions) + 1)
+        for subset in combinations(dimensions, width)
+    }
+    keys = ["grouped_by", *dimensions]
+    in_every_subset = stacked("grouped_by", subsets).alias(*keys)
+
+    visits = sales.select("customer_id", *dimensions).distinct().repartition("customer_id")
+    buyers = group_metrics(visits.select("customer_id", in_every_subset).distinct(), keys, {"customers": F.count("*")})
+    measures = summarize(sales, *dimensions).select("cents", "orders", "units_sold", in_every_subset)
+    totals = {name: F.sum(name) for name in ("cents", "orders", "units_sold", "customers")}
+    return group_metrics(measures.unionByName(buyers, allowMissingColumns=True), keys, totals).select(
+        *keys, "orders", "units_sold", revenue(), order_value(), "customers"
     )

@@ -43,8 +43,9 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
 
 def category_sales(sales: DataFrame) -> DataFrame:
     """Each category's revenue, orders, mean order value and share of all revenue."""
-    categories = share_of_total(summarize(sales, "category"), "cents", "revenue_share_pct", rounded_ratio)
-    return sort_rows(categories, F.desc("cents"), ["category"]).select(
+    categories = summarize(sales, "category")
+    shares = share_of_total(categories, "cents", "revenue_share_pct", rounded_ratio, few_groups=True)
+    return sort_rows(shares, F.desc("cents"), ["category"]).select(
         "category", revenue(), "orders", rounded_order_value(), "revenue_share_pct"
     )
 
@@ -84,8 +85,9 @@ def discount_impact(sales: DataFrame) -> DataFrame:
 
 def payment_mix(sales: DataFrame) -> DataFrame:
     """Each payment method's orders, share of all orders, and revenue."""
-    methods = share_of_total(summarize(sales, "payment_method"), "orders", "order_share_pct", rounded_ratio)
-    return sort_rows(methods, F.desc("orders"), ["payment_method"]).select(
+    methods = summarize(sales, "payment_method")
+    shares = share_of_total(methods, "orders", "order_share_pct", rounded_ratio, few_groups=True)
+    return sort_rows(shares, F.desc("orders"), ["payment_method"]).select(
         "payment_method", "orders", "order_share_pct", revenue()
     )
 

@@ -22,17 +22,28 @@ class SalesStream(StreamJob):
     """A job on a stream of rows that have passed the sales table's constraints."""
 
     output_mode = "update"
+    totals: BatchLog
 
     def source(self, reader: DataStreamReader, folder: Location) -> DataFrame:
         return reader.schema(SALES_SCHEMA).option("recursiveFileLookup", True).parquet(str(folder))
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.totals.holds(batch_id):
+            # The state store moves on only when a batch is computed, even if its rows are stored already.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.totals.record(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
 
 class CustomerTotalsStream(SalesStream):
     """Keeps every customer's lifetime figures. A batch writes only the customers who bought in it."""
 
     def __init__(self, spark: SparkSession, out_dir: Location):
         super().__init__(spark, out_dir)
-        self.customers = BatchLog(
+        self.totals = BatchLog(
             self.out / "customers",
             "customer_id string, lifetime_spend double, orders bigint, avg_order_value double, first_purchase date, last_purchase date",
             lambda totals: _latest(totals, "customer_id"),
@@ -43,12 +54,6 @@ class CustomerTotalsStream(SalesStream):
             "customer_id", revenue("lifetime_spend"), "orders", order_value(), *purchase_dates()
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.customers.record(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.customers.read()
-
 
 class TopProductsStream(SalesStream):
     """Publishes each channel's ``k`` best-earning products after every batch.
@@ -60,7 +65,7 @@ class TopProductsStream(SalesStream):
     def __init__(self, spark: SparkSession, out_dir: Location, k: int = 10):
         super().__init__(spark, out_dir)
         self.k = k
-        self.ranking = BatchLog(
+        self.totals = BatchLog(
             self.out / "ranking",
             "location string, place int, item string, category string, revenue double, units_sold bigint, orders bigint",
             lambda totals: self._ranked(_latest(totals, "location", *PRODUCT)),
@@ -71,10 +76,6 @@ class TopProductsStream(SalesStream):
         return top_k_per_group(totals, ["location"], "revenue", self.k, PRODUCT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return summarize(stream, "location", *PRODUCT).select("location", *PRODUCT, revenue(), "units_sold", "orders")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.ranking.record(batch.withColumn("place", F.lit(None).cast("int")), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.ranking.read()
+        unplaced = F.lit(None).cast("int").alias("place")
+        totals = summarize(stream, "location", *PRODUCT)
+        return totals.select("location", unplaced, *PRODUCT, revenue(), "units_sold", "orders")

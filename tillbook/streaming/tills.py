@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillbook.cleaning.recovery import Catalogue
 from tillbook.cleaning.sales import finish
 from tillbook.cleaning.standardize import label_discount
-from tillbook.cleaning.validation import failed, judge_messages, passed
+from tillbook.cleaning.validation import judge_messages
 from tillbook.functions.money import product_holds, sum_cents, to_amount
 from tillbook.operators.columns import has_all
 from tillbook.operators.dedup import dedup_by_key
@@ -64,13 +64,13 @@ class CleanAndLoadStream(TillStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         recovered = self.catalogue.recover(batch.withColumn("as_sent", F.struct(*MESSAGE_SCHEMA.names)))
-        judged = judge_messages(finish(label_discount(recovered)))
+        verdict = judge_messages(finish(label_discount(recovered)))
 
         def load() -> None:
-            candidates = pin(_first_messages(passed(judged).select(*TRACKED_SALES_SCHEMA.names)))
+            candidates = pin(_first_messages(verdict.passed.select(*TRACKED_SALES_SCHEMA.names)))
             self.new_sales.record(absent_from(self.ledger, candidates, "transaction_id"), batch_id)
 
-        concurrently(self.spark, load, partial(self.quarantine.record, failed(judged).select("as_sent.*", "reasons"), batch_id))
+        concurrently(self.spark, load, partial(self.quarantine.record, verdict.failed.select("as_sent.*", "reasons"), batch_id))
 
     def result(self) -> DataFrame:
         return self.new_sales.read()
