@@ -1,5 +1,6 @@
 """Builders for small inputs, and comparisons of results. Every sale in the tests is made up."""
 
+import csv
 import math
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.schema import MESSAGE_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
+from tillbook.schema import EXPORT_FIELDS, MESSAGE_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
 
 STAGED_SCHEMA = StructType([StructField("file_name", StringType()), *SALES_SCHEMA])
 
@@ -93,6 +94,25 @@ def write_parquet(path: Path, rows, schema: StructType) -> None:
     pq.write_table(_arrow(rows, schema), path)
 
 
+def write_export(path: Path, records, reverse_columns: bool = False, trailer: str = "") -> None:
+    """Write records as a raw export with spelled-out headers, followed by any further text."""
+    fields = EXPORT_FIELDS[::-1] if reverse_columns else EXPORT_FIELDS
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        header = [name.replace("_", " ").title() for name in fields]
+        csv.writer(file).writerows([header, *([row[name] for name in fields] for row in records)])
+        file.write(trailer)
+
+
+def read_csv(folder: Path) -> list[dict]:
+    """The records of a folder's CSV files, taken in name order and read without Spark."""
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with open(part, encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row)
 
@@ -110,7 +130,7 @@ def files_in(folder: Path) -> dict[str, int]:
 def final_plan(df: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution has had its say."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 @contextmanager
