@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_data import write_empty_data, write_odd_data
 from tests.support import setting
 from tillbook.session import get_session
 from tillbook.workspace import BROADCAST_LIMIT_SETTING
@@ -21,6 +22,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def folders(data_root, tmp_path_factory) -> dict[str, Path]:
+    """Three data folders by name: the smallest sample, an odd one and an empty one."""
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    write_odd_data(odd)
+    write_empty_data(empty)
+    return {"sample": data_root / "sf0.001", "odd": odd, "empty": empty}
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, spark):
     """Run a test once as usual, and once as if every lookup were too large to broadcast."""

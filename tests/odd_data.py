@@ -3,14 +3,17 @@
 Few distinct values are drawn from, so ties, repeated keys and conflicting donors are everywhere.
 """
 
+import csv
+import io
 import random
 from datetime import date, timedelta
 from pathlib import Path
 
 from tests.support import STAGED_SCHEMA, message, record, sale, write_parquet
-from tillbook.schema import EXPORT_FIELDS, MESSAGE_SCHEMA, RAW_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
+from tillbook.schema import EXPORT_FIELDS, LINE_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 
 SCHEMAS = {
+    "export_lines": LINE_SCHEMA,
     "raw_transactions": RAW_SCHEMA,
     "sales_ledger": SALES_SCHEMA,
     "staged_sales": STAGED_SCHEMA,
@@ -44,6 +47,31 @@ def _raw(chance: random.Random) -> list[dict]:
     return rows
 
 
+def _csv_line(fields, quoting: int) -> str:
+    line = io.StringIO()
+    csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
+    return line.getvalue().replace("\n", " ")
+
+
+def _lines(chance: random.Random) -> list[dict]:
+    records = _raw(chance)
+    files = {"blank.csv": [" "], "_header only.csv": ["Item"]}
+    for number, name in enumerate(["10.csv", "9.csv", "a=b%c+d:e.csv", "Z.csv"]):
+        fields = chance.sample([*EXPORT_FIELDS, "note"], 11 if number == 3 else 12)
+        quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        header = _csv_line([f" {field.replace('_', ' ').upper()}" for field in fields], csv.QUOTE_MINIMAL)
+        files[name] = ["", "\ufeff" + header][number % 2 :]
+        for row in records[number::4]:
+            whole = [row.get(field) for field in fields]
+            variants = [_csv_line(cells, quoting) for cells in (whole, whole[:5], [*whole, None])]
+            files[name] += chance.choices([*variants, "  ", header], [40, 1, 1, 1, 1])
+    return [
+        {"file_name": name, "line_no": 1 + 700 * number, "line_text": text}
+        for name, lines in files.items()
+        for number, text in enumerate(lines)
+    ]
+
+
 def _sale(chance: random.Random, key) -> dict:
     return sale(
         key,
@@ -88,6 +116,7 @@ def write_odd_data(folder: Path, seed: int = 0) -> None:
         "sales_ledger": ledger,
         "staged_sales": _staged(chance, ledger),
         "till_feed": _feed(chance),
+        "export_lines": _lines(chance),
     }
     for name, rows in datasets.items():
         write_parquet(folder / f"{name}.parquet", rows, SCHEMAS[name])

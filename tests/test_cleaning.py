@@ -8,6 +8,7 @@ from tillbook.cleaning.recovery import recover_missing, recover_until_stable
 from tillbook.cleaning.sales import clean_sales
 from tillbook.cleaning.standardize import first_records
 from tillbook.cleaning.validation import judge_sales
+from tillbook.quality.profile import spelling_variants
 from tillbook.schema import RECOVERABLE_FIELDS
 
 DONORS = [
@@ -93,6 +94,14 @@ def test_each_price_says_where_it_came_from(spark, either_join):
     ]
 
 
+def test_spellings_that_standardising_leaves_apart_are_listed(spark):
+    spellings = ["home décor", "HOME DÉCOR ", "Home  Décor", "home de\u0301cor", "Home Decor", "Home Care", " ", None]
+    records = first_records(raw_frame(spark, [record(n, category=text) for n, text in enumerate(spellings)]))
+    assert values(spelling_variants(records)) == [
+        ("category", variant, 1, "Home Décor", 2) for variant in ("Home  Décor", "Home Decor", "Home De\u0301Cor")
+    ]
+
+
 def recover_by_brute_force(records):
     """Extend both lookups from all rows and refill all rows, over and over."""
     rows = [

@@ -17,12 +17,6 @@ TREND = [("2023-07", "Food", 5, 1, 1), ("2024-02", "Food", 25, 2, 5), ("2024-03"
 QUARANTINED = [(4, "positive_quantity,positive_total"), (5, "product_identity")]
 
 
-@pytest.fixture
-def loader(spark, tmp_path):
-    sales_table(spark, tmp_path / "sales").replace(sales_frame(spark, LEDGER))
-    return TillLoader(spark, tmp_path / "sales", tmp_path / "quarantine")
-
-
 @pytest.fixture
 def trend(spark, tmp_path):
     trend = MonthlyTrend(spark, tmp_path / "trend")
@@ -30,6 +24,12 @@ def trend(spark, tmp_path):
     return trend
 
 
+@pytest.fixture
+def loader(spark, tmp_path, trend):
+    sales_table(spark, tmp_path / "sales").replace(sales_frame(spark, LEDGER))
+    return TillLoader(spark, tmp_path / "sales", tmp_path / "quarantine", trend)
+
+
 def stored(loader):
     return values(loader.table.read(), "transaction_id", "year_month", "quantity", "message_id")
 
@@ -39,6 +39,7 @@ def test_append_adds_first_messages_once_and_rewrites_nothing(spark, tmp_path, l
     loader.append_new_sales(message_frame(spark, FEED * 2))
     assert [row for row in stored(loader) if row[3]] == [("new", "2024-03", 2, 1)]
     assert values(loader.quarantine.read(), "message_id", "reasons") == QUARANTINED
+    assert values(loader.trend.read())[-1] == ("2024-03", "Food", 10, 1, 2)
 
     appended_files = files_in(tmp_path)
     assert ledger_files.items() < appended_files.items()
@@ -51,13 +52,13 @@ def test_upsert_rewrites_only_the_months_that_it_touches(spark, tmp_path, loader
         return {path: time for path, time in files_in(tmp_path).items() if "2023-07" in path}
 
     before = july_files()
-    loader.upsert_corrections(message_frame(spark, FEED * 2), trend)
+    loader.upsert_corrections(message_frame(spark, FEED * 2))
     assert (stored(loader), values(trend.read())) == (MERGED, TREND)
     assert "2024-01" not in loader.table.partitions() + trend.table.partitions()
     assert len(before) == 2 and july_files() == before
 
     merged_files = files_in(tmp_path)
-    loader.upsert_corrections(message_frame(spark, FEED), trend)
+    loader.upsert_corrections(message_frame(spark, FEED))
     assert files_in(tmp_path) == merged_files
 
 
@@ -79,6 +80,6 @@ def test_a_rerun_after_a_stop_brings_table_and_summary_together(spark, loader, t
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(trend, "refresh", refresh_and_stop)
-        loader.upsert_corrections(message_frame(spark, FEED), trend)
-    loader.upsert_corrections(message_frame(spark, FEED), trend)
+        loader.upsert_corrections(message_frame(spark, FEED))
+    loader.upsert_corrections(message_frame(spark, FEED))
     assert (stored(loader), values(trend.read())) == (MERGED, TREND)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import sale, sales_frame, values
-from tillbook.models.discount_status import holdout_error, score_discount_status
+from tillbook.models.discount_status import discount_recheck, holdout_error, score_discount_status
 from tillbook.models.fixed_effects import adjusted_discount_effect
 from tillbook.models.regression import category_revenue_forecast, price_demand_fit
 from tillbook.models.segmentation import customer_segments
@@ -123,6 +123,14 @@ class TestDiscountStatus:
         assert [row[:2] for row in scored] == [("h", "holdout"), ("u", "unknown")]
         assert all(0 <= row[2] <= 1 for row in scored)
 
+    def test_unknown_orders_count_on_both_sides_by_their_probability(self, spark):
+        rows = [sale(1, 10, discount_applied="Yes"), sale(2, 5), sale(3, 40, discount_applied="Unknown")]
+        scored = sales_frame(spark, rows[2:]).withColumns({"role": F.lit("unknown"), "p_yes": F.lit(0.25)})
+        assert values(discount_recheck(sales_frame(spark, rows), scored)) == [
+            pytest.approx(("apportioned", 1.25, 16, 1.75, 20, -20)),
+            ("stated", 1, 10, 1, 5, 100),
+        ]
+
 
 class TestForecast:
     def test_it_agrees_with_dense_least_squares_across_gaps(self, spark):

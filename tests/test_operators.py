@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tests.support import frame, sale, sales_frame, setting, values
 from tillbook.operators import checks, columns, dedup, lookups, metrics
 from tillbook.operators.constraints import check_contract
-from tillbook.operators.joins import Lookup, absent_from, lookup_join, sharing_key
+from tillbook.operators.joins import KeyedBatch, Lookup, lookup_join
 from tillbook.operators.running import running_totals
 from tillbook.sources.sales_table import SALES_CONTRACT
-from tillbook.workspace import pin
 
 
 class TestColumns:
@@ -79,9 +78,11 @@ class TestJoins:
         assert values(joined, "n", "value") == [(n, entries.get(key)) for n, key in enumerate(keys)]
 
     def test_a_batch_is_split_by_what_is_stored(self, spark, either_join):
-        stored, batch = spark.range(0, 100), pin(spark.range(97, 103))
-        assert values(sharing_key(stored, batch, "id")) == [(97,), (98,), (99,)]
-        assert values(absent_from(stored, batch, "id")) == [(100,), (101,), (102,)]
+        stored, batch = spark.range(95, 100).selectExpr("id", "-id AS value"), KeyedBatch(spark.range(97, 103, 2), "id")
+        assert values(batch.matches_in(stored), "id") == [(97,), (99,)]
+        assert values(batch.others_in(stored), "id") == [(95,), (96,), (98,)]
+        assert values(batch.beside(stored)) == [(97, -97), (99, -99), (101, None)]
+        assert values(batch.absent_from(stored)) == [(101,)]
 
     def test_nearly_equal_prices_are_one_key(self, spark, either_join):
         rows = [(1, 0.1, "first"), (2, 0.3 / 3, "second"), (3, 0.10001, None), (4, 0.1001, None), (5, None, None)]

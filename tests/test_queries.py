@@ -4,13 +4,12 @@ from importlib import import_module
 
 import pytest
 
-from tests.odd_data import write_empty_data, write_odd_data
 from tests.support import assert_matches_sql
 from tillbook.cli import ready_made_queries
 
 QUERIES = ready_made_queries()
 
-# Estimates and iterative fits. They are tested against brute force with their own modules.
+# Estimates, iterative fits and collations. They are tested with their own modules, mostly against brute force.
 WITHOUT_SQL = {
     "adjusted_discount_effect",
     "approx_distinct_customers",
@@ -18,20 +17,14 @@ WITHOUT_SQL = {
     "approx_order_value_quantiles",
     "customer_segments",
     "discount_model_error",
+    "discount_recheck",
     "discount_status_model",
     "recover_until_stable",
+    "spelling_variants",
 }
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
-@pytest.fixture(scope="module")
-def folders(data_root, tmp_path_factory):
-    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
-    write_odd_data(odd)
-    write_empty_data(empty)
-    return {"sample": data_root / "sf0.001", "odd": odd, "empty": empty}
-
-
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
 def test_query_matches_its_sql(spark, folders, name, data):

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,19 +35,24 @@ STREAMS = {
 }
 
 Args = argparse.Namespace
+Query = Callable[[SparkSession, str], DataFrame]
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, by name."""
-    modules = [import_module(f"tillbook.{package}.queries") for package in QUERY_PACKAGES]
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def ready_made_queries() -> dict[str, Query]:
+    """The queries of all packages, by name."""
+    modules = (import_module(f"tillbook.{package}.queries") for package in QUERY_PACKAGES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
 def _print_saved(saved: Mapping[str, report.SavedReport]) -> None:
     for name, one in saved.items():
         print(f"{name}\t{one.row_count}\t{one.path}")
@@ -84,19 +90,21 @@ def _run(spark: SparkSession, args: Args) -> None:
     _print_saved(run.execute(args.through).get("report", {}))
 
 
+def _till_loader(spark: SparkSession, args: Args) -> TillLoader:
+    trend = MonthlyTrend(spark, args.trend) if args.trend else None
+    if trend and not trend.table.folder.exists():
+        trend.rebuild(sales_table(spark, args.table).read())
+    return TillLoader(spark, args.table, args.quarantine, trend)
+
+
 def _append(spark: SparkSession, args: Args) -> None:
     """Add the new sales among some till messages to the sales table."""
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages)
-    TillLoader(spark, args.table, args.quarantine).append_new_sales(messages)
+    _till_loader(spark, args).append_new_sales(spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages))
 
 
 def _upsert(spark: SparkSession, args: Args) -> None:
     """Merge the new and corrected sales among some till messages into the sales table."""
-    loader = TillLoader(spark, args.table, args.quarantine)
-    trend = MonthlyTrend(spark, args.trend) if args.trend else None
-    if trend and not trend.table.folder.exists():
-        trend.rebuild(loader.table.read())
-    loader.upsert_corrections(spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages), trend)
+    _till_loader(spark, args).upsert_corrections(spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages))
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
@@ -142,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         _report: "table out --before --sql",
         _dashboard: "table out --before",
         _run: "exports out --before --strict --run-id --through",
-        _append: "messages table quarantine",
+        _append: "messages table quarantine --trend",
         _upsert: "messages table quarantine --trend",
         _stream: "job inbox out --ledger --every --files-per-batch",
         _query: "name data --out --rows",

@@ -28,6 +28,15 @@ def titled(text: str) -> str:
     return _mapped_runs(cased, r"\pL\pN_", "if(w = 'And', 'and', w)")
 
 
+def csv_fields(line: str) -> str:
+    fields = f"""regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^,]*),', 1)"""
+    return f"""list_transform({fields}, lambda f: if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f))"""
+
+
+def header_name(text: str) -> str:
+    return f"replace(lower({trimmed(text)}), ' ', '_')"
+
+
 def number(text: str) -> str:
     form = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast(trim({text}) AS DOUBLE)"

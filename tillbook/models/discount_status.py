@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
 from tillbook.operators.joins import Lookup, lookup_join
-from tillbook.operators.metrics import group_metrics, table_totals
+from tillbook.operators.metrics import group_metrics, stacked, table_totals
 from tillbook.schema import NO, UNKNOWN, YES
 from tillbook.workspace import pin
 
@@ -91,3 +91,21 @@ def holdout_error(scored: DataFrame) -> DataFrame:
         "baseline_error": F.avg((F.col("p_baseline") - _is_yes()) ** 2),
     }
     return table_totals(scored.where("role = 'holdout'"), errors)
+
+
+def discount_recheck(sales: DataFrame, scored: DataFrame) -> DataFrame:
+    """Mean order value with and without a discount, on two bases, to show whether the unknown orders matter.
+
+    ``'stated'`` uses the known statuses alone. ``'apportioned'`` also counts each unknown order on both
+    sides, in proportion to its probability.
+    """
+    known = sales.where(F.col("discount_applied") != UNKNOWN)
+    orders = known.select("total_spent", _is_yes().alias("p_yes"), F.lit(["stated", "apportioned"]).alias("bases"))
+    unknown = scored.where("role = 'unknown'").select("total_spent", "p_yes", F.lit(["apportioned"]).alias("bases"))
+
+    figures = {}
+    for side, weight in (("yes", F.col("p_yes")), ("no", 1 - F.col("p_yes"))):
+        figures[f"orders_{side}"] = F.sum(weight)
+        figures[f"mean_{side}"] = ratio(F.sum(weight * F.col("total_spent")), F.sum(weight))
+    figures["lift_pct"] = (ratio(figures["mean_yes"], figures["mean_no"]) - 1) * 100
+    return group_metrics(orders.unionByName(unknown).withColumn("basis", F.explode("bases")), ["basis"], figures)

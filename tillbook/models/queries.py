@@ -40,6 +40,12 @@ def discount_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return discount_status.holdout_error(scored)
 
 
+def discount_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discount lift from the stated statuses, and again with the unknown orders apportioned by the model."""
+    sales = sales_ledger(spark, data_dir)
+    return discount_status.discount_recheck(sales, discount_status.score_discount_status(sales, HOLDOUT_START))
+
+
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's forecast revenue in each month of the year in progress."""
     return regression.category_revenue_forecast(sales_ledger(spark, data_dir), OPEN_YEAR_START)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.workspace import Pinned, pin
+from tillbook.workspace import pin
 
 # The heaviest keys bypass the shuffle. Every other key holds under 0.1% of the rows, and is joined
 # the ordinary way, where adaptive execution still splits an oversized partition.
@@ -58,14 +58,41 @@ def _has_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
     return digest.isin([row.digest for row in heaviest]) if heaviest else F.lit(False)
 
 
-def sharing_key(stored: DataFrame, batch: Pinned, key: str) -> DataFrame:
-    """The rows of a large frame whose key is in a batch. A small batch leaves the frame unshuffled."""
-    return stored.join(batch.join_side(key), key, "left_semi")
+class KeyedBatch:
+    """New rows, one per key, that have to be settled against a far larger stored frame.
 
+    The stored frame is read only within the batch's range of keys, which skips most of its files where ids
+    grow over time. If the batch is small enough to broadcast, the stored frame is not shuffled either.
+    """
+
+    def __init__(self, df: DataFrame, key: str, **metrics: Column):
+        pinned = pin(df, _lowest=F.min(key), _highest=F.max(key), **metrics)
+        self.key, self.frame, self.rows, self.metrics = key, pinned.frame, pinned.rows, pinned.metrics
+        self._small = pinned.small
+
+    def matches_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows whose key is in the batch."""
+        return self._within_range(stored).join(self._keys(), self.key, "left_semi")
+
+    def others_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows whose key is not in the batch."""
+        return stored.join(self._keys(), self.key, "left_anti")
+
+    def beside(self, stored: DataFrame) -> DataFrame:
+        """The batch, with the columns of the stored row of its key, if any. No stored key may repeat."""
+        return self.frame.join(self._counterparts(stored), self.key, "left")
+
+    def absent_from(self, stored: DataFrame) -> DataFrame:
+        """The batch's rows whose key is not stored. No stored key may repeat."""
+        return self.frame.join(self._counterparts(stored.select(self.key)), self.key, "left_anti")
+
+    def _keys(self) -> DataFrame:
+        keys = self.frame.select(self.key)
+        return F.broadcast(keys) if self._small else keys
+
+    def _within_range(self, stored: DataFrame) -> DataFrame:
+        return stored.where(F.col(self.key).between(self.metrics["_lowest"], self.metrics["_highest"]))
 
-def absent_from(stored: DataFrame, batch: Pinned, key: str) -> DataFrame:
-    """The rows of a batch whose key is not in a large frame, in which no key repeats."""
-    taken = stored.select(key)
-    if batch.small:
-        taken = F.broadcast(sharing_key(taken, batch, key))
-    return batch.frame.join(taken, key, "left_anti")
+    def _counterparts(self, stored: DataFrame) -> DataFrame:
+        """What to join the batch with. A small batch has no more matches than rows, so they are small too."""
+        return F.broadcast(self.matches_in(stored)) if self._small else self._within_range(stored)

@@ -1,13 +1,14 @@
 """Applying till messages to the stored sales table, without rebuilding it.
 
 The table's ids are scanned to find what a batch touches, but only the months that change are written.
-Every job here can be repeated, after a stop or after success, and leaves the same table.
+Only valid messages get in, which keeps the table's values required and positive, and its key is checked
+before a merge is published. Every job here can be repeated, after a stop or after success, and leaves
+the same table.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +18,7 @@ from tillbook.functions.dates import year_month
 from tillbook.operators.checks import check_unique, enforce
 from tillbook.operators.columns import calendar_columns
 from tillbook.operators.dedup import dedup_by_key
-from tillbook.operators.joins import absent_from, sharing_key
+from tillbook.operators.joins import KeyedBatch
 from tillbook.plans.load import require_reconciled
 from tillbook.reports.measures import revenue, summarize
 from tillbook.schema import REJECTED_MESSAGE_SCHEMA, TRACKED_SALES_SCHEMA
@@ -25,10 +26,8 @@ from tillbook.session import concurrently
 from tillbook.sources.folders import Folder, Location
 from tillbook.sources.sales_table import sales_table
 from tillbook.sources.tables import Table
-from tillbook.workspace import pin
 
 KEY = "transaction_id"
-TREND_SCHEMA = "year_month string, category string, revenue double, orders bigint, units_sold bigint"
 
 
 def as_sales(messages: DataFrame) -> DataFrame:
@@ -39,16 +38,19 @@ def as_sales(messages: DataFrame) -> DataFrame:
 def monthly_batches(messages: DataFrame) -> Iterator[DataFrame]:
     """The messages of each calendar month in which some were sent, oldest first."""
     sent = F.col("sent_at")
-    for row in sorted(messages.select(F.trunc(sent.cast("date"), "month").alias("start")).distinct().collect()):
-        start = F.lit(row.start)
-        yield messages.where((sent >= start.cast("timestamp_ntz")) & (sent < F.add_months(start, 1).cast("timestamp_ntz")))
+    months = messages.agg(F.collect_set(F.trunc(sent.cast("date"), "month"))).first()[0]
+    for month in sorted(months):
+        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
+        yield messages.where((sent >= start) & (sent < end))
 
 
 class MonthlyTrend:
     """A stored summary of the sales table per month and category, in one folder per month."""
 
+    SCHEMA = "year_month string, category string, revenue double, orders bigint, units_sold bigint"
+
     def __init__(self, spark: SparkSession, path: Location):
-        self.table = Table(Folder(spark, path), StructType.fromDDL(TREND_SCHEMA), "sale_month", F.col("year_month"))
+        self.table = Table(Folder(spark, path), StructType.fromDDL(self.SCHEMA), "sale_month", F.col("year_month"))
 
     def rebuild(self, sales: DataFrame) -> None:
         """Summarise the whole table."""
@@ -59,6 +61,7 @@ class MonthlyTrend:
         self.table.replace_partitions(self._summary(sales), months)
 
     def read(self) -> DataFrame:
+        """The summary as stored."""
         return self.table.read()
 
     @staticmethod
@@ -67,67 +70,74 @@ class MonthlyTrend:
 
 
 class TillLoader:
-    """Loads till messages into the sales table at ``table_dir``, and invalid ones into ``quarantine_dir``."""
+    """Loads till messages into the sales table, quarantines the invalid ones, and keeps any ``trend`` current."""
 
-    def __init__(self, spark: SparkSession, table_dir: Location, quarantine_dir: Location):
+    def __init__(
+        self, spark: SparkSession, table_dir: Location, quarantine_dir: Location, trend: MonthlyTrend | None = None
+    ):
         self.spark = spark
         self.table = sales_table(spark, table_dir, tracked=True)
-        self.quarantine = Table(
-            Folder(spark, quarantine_dir), REJECTED_MESSAGE_SCHEMA, "sent_month", year_month(F.col("sent_at").cast("date"))
-        )
+        sent_month = year_month(F.col("sent_at").cast("date"))
+        self.quarantine = Table(Folder(spark, quarantine_dir), REJECTED_MESSAGE_SCHEMA, "sent_month", sent_month)
+        self.trend = trend
 
     def append_new_sales(self, messages: DataFrame) -> None:
         """Add the sales that the table lacks, each from its first valid message. No stored row changes."""
-        verdict = judge_messages(messages)
-        firsts = as_sales(dedup_by_key(verdict.passed, [KEY], "message_id"))
-        concurrently(self.spark, partial(self._append, firsts), partial(self._quarantine, verdict.failed))
+        self._load(messages, F.asc("message_id"), self._append)
 
-    def upsert_corrections(self, messages: DataFrame, trend: MonthlyTrend | None = None) -> None:
-        """Let each sale's newest valid message replace its row, or become one, and bring ``trend`` along.
+    def upsert_corrections(self, messages: DataFrame) -> None:
+        """Let each sale's newest valid message replace its row, or become one.
 
         The table remembers which message each row came from, so batches may arrive in any order.
         """
+        self._load(messages, F.desc("message_id"), self._merge)
+
+    def _load(self, messages: DataFrame, preference: Column, write: Callable[[KeyedBatch], None]) -> None:
+        self.table.finish_write()
+        self.quarantine.finish_write()
         verdict = judge_messages(messages)
-        newest = as_sales(dedup_by_key(verdict.passed, [KEY], F.desc("message_id")))
-        concurrently(self.spark, partial(self._merge, newest, trend), partial(self._quarantine, verdict.failed))
+        concurrently(
+            self.spark,
+            lambda: write(KeyedBatch(as_sales(dedup_by_key(verdict.passed, [KEY], preference)), KEY)),
+            lambda: self._withhold(verdict.failed),
+        )
 
-    def _quarantine(self, invalid: DataFrame) -> None:
-        batch = pin(invalid.distinct(), months=F.collect_set(self.quarantine.partition_by))
+    def _withhold(self, invalid: DataFrame) -> None:
+        batch = KeyedBatch(invalid.distinct(), "message_id", months=F.collect_set(self.quarantine.partition_by))
         if batch.rows:
-            self.quarantine.append(absent_from(self.quarantine.read(batch.metrics["months"]), batch, "message_id"))
+            self.quarantine.append(batch.absent_from(self.quarantine.read(batch.metrics["months"])))
 
-    def _append(self, candidates: DataFrame) -> None:
-        self.table.finish_write()
-        new = pin(absent_from(self.table.read(), pin(candidates), KEY), months=F.collect_set(self.table.partition_by))
-        if new.rows:
-            months = new.metrics["months"]
-            # A frame keeps the list of files that it was opened with, so this one will not see the new ones.
-            before = self.table.read(months)
-            self.table.append(new.frame)
-            require_reconciled(before.unionByName(new.frame), self.table.read(months))
-
-    def _merge(self, candidates: DataFrame, trend: MonthlyTrend | None) -> None:
-        self.table.finish_write()
-        batch = pin(candidates)
+    def _append(self, batch: KeyedBatch) -> None:
+        new = KeyedBatch(batch.absent_from(self.table.read()), KEY, months=F.collect_set(self.table.partition_by))
+        if not new.rows:
+            return
+        months = new.metrics["months"]
+        # A frame keeps the list of files that it was opened with, so this will not count the new ones twice.
+        expected = self.table.read(months).unionByName(new.frame)
+        self._refresh_trend(expected, months)
+        self.table.append(new.frame)
+        require_reconciled(expected, self.table.read(months))
+
+    def _merge(self, batch: KeyedBatch) -> None:
         month = self.table.partition_by
-        stored = sharing_key(self.table.read(), batch, KEY).select(
-            KEY, month.alias("stored_month"), F.col("message_id").alias("stored_message_id")
-        )
-        winners = pin(
-            batch.frame.join(F.broadcast(stored) if batch.small else stored, KEY, "left").where(
-                "stored_message_id IS NULL OR message_id > stored_message_id"
-            ),
+        stored = self.table.read().select(KEY, month.alias("stored_month"), F.col("message_id").alias("stored_id"))
+        winners = KeyedBatch(
+            batch.beside(stored).where("stored_id IS NULL OR message_id > stored_id"),
+            KEY,
             months=F.array_union(F.collect_set(month), F.collect_set("stored_month")),
         )
         if not winners.rows:
             return
         months = winners.metrics["months"]
-        untouched = self.table.read(months).join(winners.join_side(KEY), KEY, "left_anti")
+        unchanged = winners.others_in(self.table.read(months))
 
-        def review(merged: DataFrame) -> None:
+        def verify(merged: DataFrame) -> None:
             enforce(check_unique(merged, [KEY]), "the merge would repeat a transaction id")
-            # The summary goes first. Were the table ahead of it after a stop, a rerun would find nothing to do.
-            if trend:
-                trend.refresh(merged, months)
+            self._refresh_trend(merged, months)
+
+        self.table.replace_partitions(unchanged.unionByName(winners.frame.select(*unchanged.columns)), months, verify)
 
-        self.table.replace_partitions(untouched.unionByName(winners.frame.select(*untouched.columns)), months, review)
+    def _refresh_trend(self, sales: DataFrame, months: Sequence[str]) -> None:
+        """Called before the table changes. Were the table ahead after a stop, a rerun would find nothing to do."""
+        if self.trend:
+            self.trend.refresh(sales, months)

@@ -14,7 +14,6 @@ from tillbook.operators.checks import DataQualityError, enforce, reconcile_load
 from tillbook.operators.constraints import Contract, check_contract
 from tillbook.operators.joins import Lookup, lookup_join
 from tillbook.schema import SALES_SCHEMA
-from tillbook.session import concurrently
 from tillbook.sources.csv_files import csv_export, csv_tolerant_scan
 from tillbook.sources.folders import Location
 from tillbook.sources.sales_table import SALES_CONTRACT, sales_table
@@ -35,7 +34,7 @@ def require_reconciled(source: DataFrame, stored: DataFrame) -> None:
 def table_load(sales: DataFrame, table: Table, contract: Contract = SALES_CONTRACT) -> DataFrame:
     """Replace the table with ``sales``, all or nothing, and return it as stored. Any violation raises."""
     enforce(check_contract(sales, contract), "the sales break the table's constraints")
-    table.replace(sales, review=partial(require_reconciled, sales))
+    table.replace(sales, verify=partial(require_reconciled, sales))
     return table.read()
 
 
@@ -66,5 +65,5 @@ def load_sales_table(
 
         refused = violations.frame.select("file_name", F.lit(True).alias("refused")).distinct()
         accepted = lookup_join(rows, Lookup(refused, ["file_name"], violations.small)).where(F.isnull("refused"))
-        table.replace(accepted, review=partial(require_reconciled, accepted))
+        table.replace(accepted, verify=partial(require_reconciled, accepted))
     return table.read()

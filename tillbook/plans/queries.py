@@ -14,11 +14,9 @@ from tillbook.plans import clean, load, report
 from tillbook.plans.incremental import MonthlyTrend, TillLoader, monthly_batches
 from tillbook.reports.measures import summarize
 from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
-from tillbook.session import concurrently
 from tillbook.settings import OPEN_YEAR_START
 from tillbook.sources.csv_files import csv_export, csv_typed_scan
 from tillbook.sources.datasets import raw_transactions, sales_ledger, till_feed
-from tillbook.sources.folders import Folder
 from tillbook.sources.sales_table import sales_between, sales_table
 from tillbook.workspace import work_folder
 
@@ -102,32 +100,32 @@ def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.stack_saved(saved, "panel")
 
 
-def _loader_on_ledger_copy(spark: SparkSession, data_dir: str, out: Folder) -> TillLoader:
-    sales_table(spark, out / "sales").replace(sales_ledger(spark, data_dir))
-    return TillLoader(spark, out / "sales", out / "quarantine")
+def _loader_on_ledger_copy(spark: SparkSession, data_dir: str, with_trend: bool = False) -> TillLoader:
+    out, ledger = work_folder(spark, "till-load"), sales_ledger(spark, data_dir)
+    sales_table(spark, out / "sales").replace(ledger)
+    trend = MonthlyTrend(spark, out / "monthly_trend") if with_trend else None
+    if trend:
+        trend.rebuild(ledger)
+    return TillLoader(spark, out / "sales", out / "quarantine", trend)
 
 
 def append_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the ledger, after the till feed's new sales have been added."""
-    loader = _loader_on_ledger_copy(spark, data_dir, work_folder(spark, "append"))
+    loader = _loader_on_ledger_copy(spark, data_dir)
     loader.append_new_sales(till_feed(spark, data_dir))
     return loader.table.read().select(*SALES_COLUMNS)
 
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the ledger, after the till feed's new and corrected sales have been merged in."""
-    loader = _loader_on_ledger_copy(spark, data_dir, work_folder(spark, "upsert"))
+    loader = _loader_on_ledger_copy(spark, data_dir)
     loader.upsert_corrections(till_feed(spark, data_dir))
     return loader.table.read()
 
 
 def refresh_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary per month and category, kept current through the till feed's monthly batches."""
-    out = work_folder(spark, "refresh")
-    trend = MonthlyTrend(spark, out / "monthly_trend")
-    loader, _ = concurrently(
-        spark, lambda: _loader_on_ledger_copy(spark, data_dir, out), lambda: trend.rebuild(sales_ledger(spark, data_dir))
-    )
+    loader = _loader_on_ledger_copy(spark, data_dir, with_trend=True)
     for batch in monthly_batches(till_feed(spark, data_dir)):
-        loader.upsert_corrections(batch, trend)
-    return trend.read()
+        loader.upsert_corrections(batch)
+    return loader.trend.read()

@@ -4,6 +4,8 @@ import logging
 import uuid
 from dataclasses import dataclass, field
 from datetime import date
+from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,6 @@ from tillbook.workspace import staging
 log = logging.getLogger(__name__)
 
 STAGES = ("clean", "load", "report")
-PROGRESS_NOTE = "_progress"
 
 
 @dataclass
@@ -62,27 +63,38 @@ class Run:
         return report_pack(self.table.read(), self.out / "reports", self.before)
 
     def finished_stages(self) -> tuple[str, ...]:
-        """The stages that this run has finished. Another run's note, or a torn one, counts for none."""
-        note = self.out.read_note(PROGRESS_NOTE)
-        return next((STAGES[:done] for done in range(len(STAGES) + 1) if note == self._note(STAGES[:done])), ())
+        """The stages that this run has finished; none if another run has used the folder since."""
+        entries = self._progress.names()
+        latest = entries[-1].partition("-")[2] if entries else None
+        return next((STAGES[:done] for done, stage in enumerate(STAGES, 1) if latest == self._entry(stage)), ())
 
-    def execute(self, through: str = STAGES[-1]) -> dict[str, object]:
+    def execute(self, through: str = STAGES[-1]) -> dict[str, Any]:
         """Run the unfinished stages up to and including ``through``, and return their results by name.
 
         An error ends the run there, so no stage follows a failed one.
         """
+        finished = self.finished_stages()
+        if not finished:
+            # This keeps an earlier run from resuming on output that is no longer its own.
+            self._note("start")
         results = {}
-        for position in range(len(self.finished_stages()), STAGES.index(through) + 1):
-            stage = STAGES[position]
+        for stage in STAGES[len(finished) : STAGES.index(through) + 1]:
             log.info("run %s: %s", self.run_id, stage)
-            # Claiming the folder first keeps an earlier run from resuming on output that is no longer its own.
-            self.out.write_note(PROGRESS_NOTE, self._note(STAGES[:position]))
             results[stage] = getattr(self, stage)()
-            self.out.write_note(PROGRESS_NOTE, self._note(STAGES[: position + 1]))
+            self._note(stage)
         return results
 
-    def _note(self, finished: tuple[str, ...]) -> str:
-        return f"run {self.run_id} has finished [{', '.join(finished)}]\n"
+    @property
+    def _progress(self) -> Folder:
+        """The journal of all runs: numbered, empty folders, which unlike files cannot be half written."""
+        return self.out / "_progress"
+
+    def _entry(self, event: str) -> str:
+        return f"{event}-{quote(self.run_id, safe='')}"
+
+    def _note(self, event: str) -> None:
+        number = max((int(entry.partition("-")[0]) for entry in self._progress.names()), default=0) + 1
+        (self._progress / f"{number:09d}-{self._entry(event)}").create()
 
 
 def run_pipeline(

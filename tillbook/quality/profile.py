@@ -7,16 +7,36 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import percent
 from tillbook.functions.parsing import is_missing, null_if_missing, parse_date, parse_flag, parse_number
-from tillbook.functions.text import names_where, strip
+from tillbook.functions.text import BYTE_ORDER_MARK, header_name, names_where, strip
 from tillbook.operators.checks import check_unique
 from tillbook.operators.columns import null_missing, trim_text
 from tillbook.operators.joins import Lookup, lookup_join
 from tillbook.operators.metrics import group_metrics, stacked
 from tillbook.operators.sketches import frequent_values
-from tillbook.schema import EXPORT_FIELDS, NUMBER_FIELDS
+from tillbook.schema import EXPORT_FIELDS, NUMBER_FIELDS, TITLE_FIELDS
+from tillbook.sources.exports import split_fields
 from tillbook.workspace import pin
 
 KEY_FIELDS = ("transaction_id", "customer_id", "item")
+LABEL_FIELDS = ("customer_id", "item", *TITLE_FIELDS)
+
+
+def export_headers(lines: DataFrame) -> DataFrame:
+    """List each file's header columns as written and as normalised, and whether ingestion ``binds`` them.
+
+    A column that binds to no field is ignored without a word, so this is where a renamed one shows up.
+    """
+    filled = lines.where(F.trim("line_text") != "")
+    headers = group_metrics(filled, ["file_name"], {"line": F.min_by("line_text", "line_no")})
+    columns = F.posexplode(split_fields(F.ltrim("line", F.lit(BYTE_ORDER_MARK)))).alias("index", "header")
+    name = header_name(F.col("header"))
+    return headers.select("file_name", columns).select(
+        "file_name",
+        (F.col("index") + 1).alias("position"),
+        "header",
+        name.alias("name"),
+        name.isin(*EXPORT_FIELDS).alias("binds"),
+    )
 
 
 def missing_patterns(raw: DataFrame, cols: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
@@ -86,6 +106,20 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     ).where("differing != ''")
 
 
+def spelling_variants(records: DataFrame, cols: Sequence[str] = LABEL_FIELDS) -> DataFrame:
+    """List the rarer spellings of a label that standardising leaves apart, beside its ``usual`` one.
+
+    Spellings are variants if they differ only in case, accents, Unicode form or inner spacing. Each
+    would form a report group of its own. Only distinct values, with their counts, are compared.
+    """
+    labels = records.unpivot([], list(cols), "field", "spelling").where(F.col("spelling") != "")
+    counts = group_metrics(labels, ["field", "spelling"], {"row_count": F.count("*")})
+    likeness = F.collate(F.regexp_replace("spelling", r"(?U)\s+", " "), "UNICODE_CI_AI")
+    commonest_first = Window.partitionBy("field", likeness).orderBy(F.desc("row_count"), "spelling")
+    usual = {"usual": F.first("spelling").over(commonest_first), "usual_rows": F.first("row_count").over(commonest_first)}
+    return counts.withColumns(usual).where("spelling != usual")
+
+
 def frequent_keys(raw: DataFrame, cols: Sequence[str] = KEY_FIELDS, min_share: float = 0.001) -> DataFrame:
     """Estimate which values dominate each key field: walk-in accounts, best sellers and placeholder ids."""
     keys = trim_text(null_missing(raw, cols), cols).unpivot([], list(cols), "field", "key_value")

@@ -10,7 +10,7 @@ from tillbook.operators.columns import coerce_numbers
 from tillbook.quality import audit, backtest, dependencies, profile, reconcile
 from tillbook.schema import NUMBER_FIELDS
 from tillbook.settings import HOLDOUT_START
-from tillbook.sources.datasets import raw_transactions, sales_ledger, staged_sales
+from tillbook.sources.datasets import export_lines, raw_transactions, sales_ledger, staged_sales
 from tillbook.sources.sales_table import SALES_CONTRACT
 
 
@@ -43,6 +43,16 @@ def recovery_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.recovery_backtest(sales_ledger(spark, data_dir), HOLDOUT_START)
 
 
+def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name that each column of each export file's header is given."""
+    return profile.export_headers(export_lines(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that would still split a report group after standardising."""
+    return profile.spelling_variants(standardize_fields(raw_transactions(spark, data_dir)))
+
+
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields go missing together, and how often."""
     return profile.missing_patterns(raw_transactions(spark, data_dir))

@@ -3,7 +3,20 @@
 from itertools import combinations
 
 from tillbook.cleaning.sql import ROW_RULES, WITH_CLEANING
-from tillbook.functions.sql import PRODUCT_HOLDS, SUM_CENTS, cents, day, flag, names_where, number, present, trimmed, union_all
+from tillbook.functions.sql import (
+    PRODUCT_HOLDS,
+    SUM_CENTS,
+    cents,
+    csv_fields,
+    day,
+    flag,
+    header_name,
+    names_where,
+    number,
+    present,
+    trimmed,
+    union_all,
+)
 from tillbook.schema import EXPORT_FIELDS, NUMBER_FIELDS, RECOVERABLE_FIELDS, SALES_COLUMNS
 
 CLEANING_AUDIT = f"""{WITH_CLEANING}
@@ -71,6 +84,18 @@ RECOVERY_BACKTEST = """
     FROM trials GROUP BY ALL
 """
 
+NORMALIZE_COLUMNS = f"""
+    WITH headers AS (
+        SELECT file_name, {csv_fields("ltrim(line_text, chr(65279))")} AS fields
+        FROM export_lines WHERE NOT regexp_full_match(line_text, ' *')
+        QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name)
+    )
+    SELECT *, {header_name("header")} AS name, name IN {EXPORT_FIELDS} AS binds
+    FROM (
+        SELECT file_name, CAST(generate_subscripts(fields, 1) AS INT) AS position, unnest(fields) AS header FROM headers
+    )
+"""
+
 MISSING_PATTERNS = f"""{WITH_CLEANING},
     patterns AS (
         SELECT coalesce(nullif({names_where({name: f"{name} IS NULL" for name in EXPORT_FIELDS})}, ''), 'none') AS pattern

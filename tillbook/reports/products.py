@@ -1,13 +1,14 @@
 """Which products carry the business, whether price has to do with it, and which ones to review."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import percent, ratio, rounded_ratio, to_amount
+from tillbook.functions.money import percent, price_key, ratio, rounded_ratio, to_amount
+from tillbook.operators.columns import exclude_labels
 from tillbook.operators.metrics import group_metrics, overall, period_growth, table_totals, top_k, top_k_per_group
 from tillbook.operators.running import running_totals
 from tillbook.reports.measures import revenue, summarize
-from tillbook.schema import PRODUCT
+from tillbook.schema import PRODUCT, UNKNOWN_ITEM
 from tillbook.workspace import pin
 
 
@@ -109,6 +110,25 @@ def product_monthly_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_changes(sales: DataFrame) -> DataFrame:
+    """The months in which a product's prevailing price differs from that of its last month with sales.
+
+    The prevailing price is the one that most orders paid, or the lowest of several, so a few off-list
+    prices do not count as a change. Recovery lends an item's first price; this shows when that went stale.
+    """
+    known = exclude_labels(sales, "item", [UNKNOWN_ITEM])
+    product_month = [*PRODUCT, "year_month"]
+    paid = group_metrics(known, [*product_month, "price_per_unit"], {"orders": F.count("*")})
+    prices = group_metrics(
+        paid, [*product_month, price_key(F.col("price_per_unit")).alias("price")], {"orders": F.sum("orders")}
+    )
+    prevailing = top_k_per_group(prices, product_month, "orders", 1, ["price"])
+    previous = F.lag("price").over(Window.partitionBy(*PRODUCT).orderBy("year_month"))
+    changes = prevailing.withColumn("previous_price", previous).where("price != previous_price")
+    change = percent(F.col("price") - F.col("previous_price"), F.col("previous_price"))
+    return changes.select(*product_month, "previous_price", "price", change.alias("change_pct"), "orders")
+
+
 def category_month_leaders(sales: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-earning items of each category in each month, with their share of it."""
     contest = ["year_month", "category"]

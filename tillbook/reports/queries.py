@@ -120,6 +120,11 @@ def price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_correlation(sales_ledger(spark, data_dir))
 
 
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a product's prevailing price moved."""
+    return products.price_changes(sales_ledger(spark, data_dir))
+
+
 def product_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """How little the ten weakest products sell."""
     return products.product_tail(sales_ledger(spark, data_dir))

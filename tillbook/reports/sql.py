@@ -184,6 +184,18 @@ PRICE_CORRELATION = f"""
     FROM products
 """
 
+PRICE_CHANGES = """
+    WITH prevailing AS (
+        SELECT item, category, year_month, round(price_per_unit, 4) AS price, count(*) AS orders
+        FROM sales_ledger WHERE item <> 'Unknown Item' GROUP BY 1, 2, 3, 4
+        QUALIFY row_number() OVER (PARTITION BY item, category, year_month ORDER BY orders DESC, price) = 1
+    )
+    SELECT item, category, year_month,
+           lag(price) OVER (PARTITION BY item, category ORDER BY year_month) AS previous_price,
+           price, 100 * (price / nullif(previous_price, 0) - 1) AS change_pct, orders
+    FROM prevailing QUALIFY price <> previous_price
+"""
+
 PRODUCT_TAIL = f"""
     SELECT count(*) FILTER (weak) AS tail_products, count(*) AS products,
            avg(orders) FILTER (weak) AS tail_mean_orders, avg(orders) AS mean_orders,

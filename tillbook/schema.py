@@ -45,6 +45,11 @@ PRODUCT = ("item", "category")
 UNKNOWN_ITEM = "Unknown Item"
 YES, NO, UNKNOWN = DISCOUNT_LABELS = ("Yes", "No", "Unknown")
 
+# CSV exports that were landed as a table, with one row per line.
+LINE_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line_text", StringType())]
+)
+
 # Untouched export fields; a lower row_no is earlier in the export.
 RAW_SCHEMA = StructType(
     [StructField("row_no", LongType()), *(StructField(name, StringType()) for name in EXPORT_FIELDS)]

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schema import MESSAGE_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
+from tillbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
+
+
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a folder of headed CSV exports."""
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/export_lines.parquet")
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,25 +67,6 @@ class Folder:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def write_note(self, name: str, text: str) -> None:
-        """Keep a short text in a file of this folder."""
-        stream = self._system.create((self / name)._path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def read_note(self, name: str) -> str | None:
-        """The text that ``write_note`` kept, if any."""
-        note = self / name
-        if not note.exists():
-            return None
-        stream = self._system.open(note._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
     def fresh(self, label: str) -> Folder:
         """A path inside this folder that nothing has used; those of one label sort by age."""
         return self / f"{label}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
@@ -117,6 +98,12 @@ def replacing(destination: Folder) -> Iterator[Folder]:
     """Yield a draft to write and check; it takes the place of ``destination`` unless the block raises."""
     with drafting(destination) as draft:
         yield draft
+        archive = archive_for(destination)
         if destination.exists():
-            destination.move_to(archive_for(destination))
-        draft.move_to(destination)
+            destination.move_to(archive)
+        try:
+            draft.move_to(destination)
+        except Exception:
+            if archive.exists():
+                archive.move_to(destination)
+            raise

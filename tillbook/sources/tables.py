@@ -15,7 +15,7 @@ from tillbook.sources.folders import Folder, Location, archive_for, drafting, re
 PENDING = "_pending"
 
 # Is given the rows as read back from the draft, and raises to keep them from being published.
-Review = Callable[[DataFrame], None]
+Verify = Callable[[DataFrame], None]
 
 
 class UnfinishedWriteError(Exception):
@@ -59,12 +59,12 @@ class Table:
         wanted = (self.folder / self._subfolder(value) for value in sorted(set(partitions)))
         return self._scan(*(part for part in wanted if part.exists()))
 
-    def replace(self, rows: DataFrame, review: Review | None = None) -> None:
+    def replace(self, rows: DataFrame, verify: Verify | None = None) -> None:
         """Make ``rows`` the whole table."""
         with replacing(self.folder) as draft:
-            self._write(rows, draft, review)
+            self._write(rows, draft, verify)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], review: Review | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], verify: Verify | None = None) -> None:
         """Make ``rows`` the content of those partitions, dropping any left empty. No other file is touched.
 
         The change counts as made once the draft has become ``_pending``, in one rename. After a stop
@@ -72,7 +72,7 @@ class Table:
         """
         self.finish_write()
         with drafting(self.folder) as draft:
-            self._write(rows, draft, review)
+            self._write(rows, draft, verify)
             for emptied in {self._subfolder(value) for value in partitions}.difference(draft.names()):
                 (draft / emptied).create()
             draft.move_to(self.folder / PENDING)
@@ -115,11 +115,11 @@ class Table:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _write(self, rows: DataFrame, draft: Folder, review: Review | None = None) -> None:
+    def _write(self, rows: DataFrame, draft: Folder, verify: Verify | None = None) -> None:
         arranged = rows.select(*self.schema.names, self.partition_by.alias(self.partition_name))
         if self.cluster_by:
             order = (self.partition_name, *self.cluster_by)
             arranged = arranged.repartitionByRange(*order).sortWithinPartitions(*order)
         arranged.write.options(**self.options).partitionBy(self.partition_name).parquet(draft.path)
-        if review:
-            review(self._scan(draft))
+        if verify:
+            verify(self._scan(draft))

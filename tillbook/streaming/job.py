@@ -40,7 +40,7 @@ class StreamJob(ABC):
 
     def watch(self, folder: Location, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the files that appear in a folder. Move each in whole, and never change it afterwards."""
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         return self.source(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, folder)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:

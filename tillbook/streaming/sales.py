@@ -25,7 +25,7 @@ class SalesStream(StreamJob):
     totals: BatchLog
 
     def source(self, reader: DataStreamReader, folder: Location) -> DataFrame:
-        return reader.schema(SALES_SCHEMA).option("recursiveFileLookup", True).parquet(str(folder))
+        return reader.schema(SALES_SCHEMA).parquet(str(folder))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.holds(batch_id):

@@ -5,9 +5,9 @@ task. Here the lowest message id has to win whenever it arrives. So each batch i
 is then settled against what is stored.
 """
 
-from functools import cached_property, partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,24 +18,21 @@ from tillbook.cleaning.validation import judge_messages
 from tillbook.functions.money import product_holds, sum_cents, to_amount
 from tillbook.operators.columns import has_all
 from tillbook.operators.dedup import dedup_by_key
-from tillbook.operators.joins import absent_from, sharing_key
+from tillbook.operators.joins import KeyedBatch
 from tillbook.operators.metrics import group_metrics, named
 from tillbook.schema import EXPORT_FIELDS, MESSAGE_SCHEMA, NUMBER_FIELDS, REJECTED_MESSAGE_SCHEMA, TRACKED_SALES_SCHEMA
 from tillbook.session import concurrently
 from tillbook.sources.folders import Location
-from tillbook.streaming.batch_log import BatchLog, Fold
+from tillbook.streaming.batch_log import BatchLog
 from tillbook.streaming.job import StreamJob
-from tillbook.workspace import pin
 
 
 def _first_messages(rows: DataFrame) -> DataFrame:
     return dedup_by_key(rows, ["transaction_id"], "message_id")
 
 
-def _summed_by(*keys: str) -> Fold:
-    return lambda rows: group_metrics(
-        rows, keys, {name: F.zeroifnull(F.sum(name)) for name in rows.columns if name not in keys}
-    )
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return group_metrics(rows, keys, {name: F.zeroifnull(F.sum(name)) for name in rows.columns if name not in keys})
 
 
 class TillStream(StreamJob):
@@ -67,10 +64,13 @@ class CleanAndLoadStream(TillStream):
         verdict = judge_messages(finish(label_discount(recovered)))
 
         def load() -> None:
-            candidates = pin(_first_messages(verdict.passed.select(*TRACKED_SALES_SCHEMA.names)))
-            self.new_sales.record(absent_from(self.ledger, candidates, "transaction_id"), batch_id)
+            firsts = _first_messages(verdict.passed.select(*TRACKED_SALES_SCHEMA.names))
+            self.new_sales.record(KeyedBatch(firsts, "transaction_id").absent_from(self.ledger), batch_id)
 
-        concurrently(self.spark, load, partial(self.quarantine.record, verdict.failed.select("as_sent.*", "reasons"), batch_id))
+        def withhold() -> None:
+            self.quarantine.record(verdict.failed.select("as_sent.*", "reasons"), batch_id)
+
+        concurrently(self.spark, load, withhold)
 
     def result(self) -> DataFrame:
         return self.new_sales.read()
@@ -83,20 +83,24 @@ class DailyRevenueStream(TillStream):
     is booked out again, as in a ledger, so a batch never makes the stream recount a day.
     """
 
+    COUNTED = """
+        transaction_id string, message_id bigint, transaction_date date, location string, total_spent double,
+        late boolean
+    """
+    DAYS = """
+        transaction_date date, location string, orders bigint, cents decimal(38,0), late_orders bigint,
+        late_cents decimal(38,0)
+    """
+
     def __init__(self, spark: SparkSession, out_dir: Location, late_after_days: int = 2):
         super().__init__(spark, out_dir)
         self.late_after_days = late_after_days
-        self.counted = BatchLog(
-            self.out / "counted",
-            "transaction_id string, message_id bigint, transaction_date date, location string, total_spent double, late boolean",
-            _first_messages,
-        )
-        self.days = BatchLog(
-            self.out / "days",
-            "transaction_date date, location string, orders bigint, cents decimal(38,0), late_orders bigint, late_cents decimal(38,0)",
-            lambda rows: _summed_by("transaction_date", "location")(rows).where("orders > 0"),
-            max_batches=1,
-        )
+        self.counted = BatchLog(self.out / "counted", self.COUNTED, _first_messages)
+        self.days = BatchLog(self.out / "days", self.DAYS, self._days_with_sales, max_batches=1)
+
+    @staticmethod
+    def _days_with_sales(changes: DataFrame) -> DataFrame:
+        return _summed(changes, "transaction_date", "location").where("orders > 0")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(has_all(["transaction_id", "location", "transaction_date"]) & (F.col("total_spent") > 0))
@@ -106,28 +110,32 @@ class DailyRevenueStream(TillStream):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.counted.holds(batch_id):
             return
-        arrivals = pin(_first_messages(batch))
-        earlier = sharing_key(self.counted.entries(), arrivals, "transaction_id")
-        rivals = earlier.withColumn("stored_id", F.col("message_id")).unionByName(arrivals.frame, allowMissingColumns=True)
+        arrivals = KeyedBatch(_first_messages(batch), "transaction_id")
+        # The days go first: their change is worked out against the sales counted before this batch.
+        self.days.record(self._change(arrivals.matches_in(self.counted.entries()), arrivals.frame), batch_id)
+        self.counted.record(arrivals.frame, batch_id)
 
-        def booking(sign: int, among: str):
-            return F.min_by(F.struct("transaction_date", "location", "total_spent", "late", F.lit(sign).alias("sign")), among)
+    @staticmethod
+    def _change(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """Book in each sale's first message of all, and book out its first stored one; often the two cancel."""
 
-        bookings = (
-            rivals.groupBy(F.xxhash64("transaction_id"), "transaction_id")
-            .agg(F.array_compact(F.array(booking(1, "message_id"), booking(-1, "stored_id"))).alias("bookings"))
-            .select(F.inline("bookings"))
-        )
-        sign, amount, late = F.col("sign"), F.col("sign") * F.col("total_spent"), F.col("late")
+        def booking(sign: int, first_by: str) -> Column:
+            entry = F.struct("transaction_date", "location", "total_spent", "late", F.lit(sign).alias("sign"))
+            return F.min_by(entry, first_by)
+
+        rivals = stored.withColumn("stored_id", F.col("message_id")).unionByName(arrivals, allowMissingColumns=True)
+        both = F.array_compact(F.array(booking(1, "message_id"), booking(-1, "stored_id")))
+        bookings = group_metrics(rivals, ["transaction_id"], {"bookings": both}).select(F.inline("bookings"))
+
+        sign, late = F.col("sign"), F.col("late")
+        amount = sign * F.col("total_spent")
         change = {
             "orders": F.sum(sign),
             "cents": sum_cents(amount),
             "late_orders": F.sum(F.when(late, sign)),
             "late_cents": sum_cents(F.when(late, amount)),
         }
-        # The days go first: their change is worked out against the sales counted before this batch.
-        self.days.record(group_metrics(bookings, ["transaction_date", "location"], change), batch_id)
-        self.counted.record(arrivals.frame, batch_id)
+        return group_metrics(bookings, ["transaction_date", "location"], change)
 
     def result(self) -> DataFrame:
         return self.days.read().select(
@@ -143,13 +151,16 @@ class DailyRevenueStream(TillStream):
 class QualityMonitorStream(TillStream):
     """Counts deliveries, distinct messages and their faults per upload day, to show a faulty source early."""
 
-    COUNTS = ("deliveries", "messages", "incomplete", "unknown_discount", "not_positive", "wrong_total")
+    DAYS = """
+        sent_date date, deliveries bigint, messages bigint, incomplete bigint, unknown_discount bigint,
+        not_positive bigint, wrong_total bigint
+    """
 
     def __init__(self, spark: SparkSession, out_dir: Location):
         super().__init__(spark, out_dir)
-        self.seen = BatchLog(self.out / "seen", "message_id bigint, sent_date date", lambda rows: rows.sortWithinPartitions("sent_date"))
-        columns = ", ".join(["sent_date date", *(f"{name} bigint" for name in self.COUNTS)])
-        self.days = BatchLog(self.out / "days", columns, _summed_by("sent_date"), max_batches=1)
+        # Ids are stored once each. Folding only keeps them in order, so that a batch can skip the old ones.
+        self.seen = BatchLog(self.out / "seen", "message_id bigint", lambda ids: ids.sortWithinPartitions("message_id"))
+        self.days = BatchLog(self.out / "days", self.DAYS, lambda changes: _summed(changes, "sent_date"), max_batches=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         faults = {
@@ -164,17 +175,11 @@ class QualityMonitorStream(TillStream):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.seen.holds(batch_id):
             return
-        arrivals = pin(
-            group_metrics(batch, batch.columns, {"deliveries": F.count("*")}), first=F.min("sent_date"), last=F.max("sent_date")
-        )
-        # A redelivery keeps its upload time, so Parquet's statistics can skip what was seen on other days.
-        same_days = F.col("sent_date").between(F.lit(arrivals.metrics["first"]), F.lit(arrivals.metrics["last"]))
-        new = absent_from(self.seen.entries().where(same_days), arrivals, "message_id")
-        change = arrivals.frame.select("sent_date", "deliveries").unionByName(
-            new.drop("deliveries").withColumn("messages", F.lit(1).cast("long")), allowMissingColumns=True
-        )
+        arrivals = KeyedBatch(group_metrics(batch, batch.columns, {"deliveries": F.count("*")}), "message_id")
+        new = arrivals.absent_from(self.seen.entries()).drop("deliveries").withColumn("messages", F.lit(1))
+        deliveries = arrivals.frame.select("sent_date", "deliveries")
         # The days go first: their change is worked out against the messages seen before this batch.
-        self.days.record(change, batch_id)
+        self.days.record(deliveries.unionByName(new, allowMissingColumns=True), batch_id)
         self.seen.record(new, batch_id)
 
     def result(self) -> DataFrame:

@@ -58,18 +58,13 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 
 @dataclass(frozen=True)
 class Pinned:
-    """A checkpointed frame, with what was measured while it was written."""
+    """A checkpointed frame, with what was measured while it was written. ``small`` means that it fits a broadcast."""
 
     frame: DataFrame
     rows: int
     small: bool
     metrics: Mapping[str, Any]
 
-    def join_side(self, *columns: str) -> DataFrame:
-        """Those columns, marked for broadcast only if the frame was measured to fit."""
-        side = self.frame.select(*columns)
-        return F.broadcast(side) if self.small else side
-
 
 def pin(df: DataFrame, **metrics: Column) -> Pinned:
     """Compute a frame once into a reliable checkpoint, measuring its size and any aggregates on the way."""
