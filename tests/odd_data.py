@@ -19,7 +19,8 @@ SCHEMAS = {
     "staged_sales": STAGED_SCHEMA,
     "till_feed": MESSAGE_SCHEMA,
 }
-ITEMS = ["a", "A", "é", "e\u0301", 'x,"y"\\', "two\nlines", " padded ", "\U0001f600", "\uff21", "Unknown Item", *"BCDEFGH"]
+ITEMS = ["a", "A", "é", "e\u0301", 'x,"y"\\', "two\nlines", " padded ", "\U0001f600", "\uff21"]
+ITEMS += ["Unknown Item", *"BCDEFGH"]
 CATEGORIES = ["Food", "food", "Bath and Body", "All", "3d o'clock"]
 JUNK = [None, "", " ", "N/A", " NA", "nan", "two", "1e999", "0", "-0", "-3", "2.5", " 7 ", "7\n", "2023-02-30", "True "]
 
@@ -101,8 +102,9 @@ def _feed(chance: random.Random) -> list[dict]:
     rows = []
     for n in range(120):
         key = chance.choice(["0", chance.randrange(40), f"N{chance.randrange(25)}"])
-        row = message(n, key, 2.5, chance.randint(-1, 6), _day(chance), sent=chance.choice(["2024-12-31", "2025-01-01"]))
-        row |= chance.choice([{}, {}, {"discount_applied": True}, {chance.choice(EXPORT_FIELDS): None}, {"item": "N/A"}])
+        row = message(n, key, 2.5, chance.randint(-1, 6), _day(chance), chance.choice(["2024-12-31", "2025-01-01"]))
+        gap = {chance.choice(EXPORT_FIELDS): None}
+        row |= chance.choice([{}, {}, {"discount_applied": True}, gap, {"item": "N/A"}])
         rows += [row] * chance.choice([1, 1, 3])
     chance.shuffle(rows)
     return rows

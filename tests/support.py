@@ -164,7 +164,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         expected = database.sql(sql).to_arrow_table()
     actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
 
     def ordered(table: pa.Table) -> list[tuple]:

@@ -85,7 +85,8 @@ def test_columns_may_be_spelled_as_in_a_header(spark):
 
 
 def test_each_price_says_where_it_came_from(spark, either_join):
-    rows = [record(1), record(2, "A", None, None, None), record(3, "B", None, "2", "9"), record(4, "B", None, None, "9")]
+    rows = [record(1), record(2, "A", None, None, None)]
+    rows += [record(3, "B", None, "2", "9"), record(4, "B", None, None, "9")]
     assert values(recover_missing(first_records(raw_frame(spark, rows))), "row_no", "price_source", "recoverable") == [
         (1, "stated", True),
         (2, "lookup", False),

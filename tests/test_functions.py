@@ -77,8 +77,11 @@ def test_title_case_takes_other_small_words(spark):
         text.title(F.lit("x"), (".*",))
 
 
+labels = st.lists(st.sampled_from([*"aAnNdDéÉß限3_ -'/,\t\u0301", "and", "And", "Web"])).map("".join)
+
+
 @batched
-@given(st.lists(st.lists(st.sampled_from([*"aAnNdDéÉß限3_ -'/,\t\u0301", "and", "And", "Web"])).map("".join), min_size=60))
+@given(st.lists(labels, min_size=60))
 def test_title_case_agrees_with_python(spark, texts):
     def expected(value):
         cased = re.sub(r"[^\W\d_]+", lambda run: run.group().capitalize(), value)

@@ -12,7 +12,12 @@ FEED = [
     message(4, "moves", quantity=-1),
     message(5, "stays", total_spent=99.0),
 ]
-MERGED = [("moves", "2024-02", 4, 3), ("new", "2024-03", 3, 2), ("old", "2023-07", 1, None), ("stays", "2024-02", 1, None)]
+MERGED = [
+    ("moves", "2024-02", 4, 3),
+    ("new", "2024-03", 3, 2),
+    ("old", "2023-07", 1, None),
+    ("stays", "2024-02", 1, None),
+]
 TREND = [("2023-07", "Food", 5, 1, 1), ("2024-02", "Food", 25, 2, 5), ("2024-03", "Food", 15, 1, 3)]
 QUARANTINED = [(4, "positive_quantity,positive_total"), (5, "product_identity")]
 

@@ -67,8 +67,7 @@ class TestCustomerSegments:
     def points_and_segments(result):
         rows = result.collect()
         points = np.array([[math.log(row.orders), math.log(row.avg_order_value), row.idle_days] for row in rows])
-        deviation = points.std(axis=0)
-        return (points - points.mean(axis=0)) / np.where(deviation > 1e-12, deviation, 1), np.array([r.segment for r in rows])
+        return (points - points.mean(axis=0)) / points.std(axis=0), np.array([row.segment for row in rows])
 
     @staticmethod
     def cost(points, segments):
@@ -119,7 +118,8 @@ class TestDiscountStatus:
     def test_unseen_values_and_thin_training_still_get_a_probability(self, spark, training):
         rows = [sale(n, day="2023-05-01", discount_applied=status) for n, status in enumerate(training)]
         rows += [sale("u", discount_applied="Unknown"), sale("h", category="New", customer_id="New", location="New")]
-        scored = values(score_discount_status(sales_frame(spark, rows), HOLDOUT_START), "transaction_id", "role", "p_yes")
+        sales = sales_frame(spark, rows)
+        scored = values(score_discount_status(sales, HOLDOUT_START), "transaction_id", "role", "p_yes")
         assert [row[:2] for row in scored] == [("h", "holdout"), ("u", "unknown")]
         assert all(0 <= row[2] <= 1 for row in scored)
 

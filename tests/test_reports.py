@@ -27,10 +27,13 @@ def test_a_mean_on_half_a_cent_rounds_up(spark):
 
 def test_the_total_comes_before_the_channels(spark):
     sales = sales_frame(spark, [sale(1, 2, location="Web"), sale(2, 4, location="A Kiosk")])
-    assert in_order(standard.average_order_value(sales), "*") == [("All orders", 2, 3), ("A Kiosk", 1, 4), ("Web", 1, 2)]
+    report = standard.average_order_value(sales)
+    assert in_order(report, "*") == [("All orders", 2, 3), ("A Kiosk", 1, 4), ("Web", 1, 2)]
 
 
-@pytest.mark.parametrize(("last_day", "years"), [("2023-12-31", [(2021, None), (2023, -25)]), ("2023-12-30", [(2021, None)])])
+@pytest.mark.parametrize(
+    ("last_day", "years"), [("2023-12-31", [(2021, None), (2023, -25)]), ("2023-12-30", [(2021, None)])]
+)
 def test_growth_covers_finished_years_and_spans_gaps(spark, last_day, years):
     sales = sales_frame(spark, [sale(1, 8, day="2021-06-01"), sale(2, 6, day=last_day)])
     assert in_order(standard.yearly_growth(sales), "year", "growth_pct") == years
@@ -39,7 +42,8 @@ def test_growth_covers_finished_years_and_spans_gaps(spark, last_day, years):
 def test_equal_months_share_a_rank(spark):
     amounts = {"2023-01": 9, "2023-02": 5, "2023-03": 5, "2023-04": 1, "2024-01": 7}
     sales = sales_frame(spark, [sale(month, amount, day=f"{month}-10") for month, amount in amounts.items()])
-    assert in_order(periods.peak_months(sales, before=date(2025, 1, 1)), "year_month", "rank_in_year", "rank_overall") == [
+    peaks = periods.peak_months(sales, before=date(2025, 1, 1))
+    assert in_order(peaks, "year_month", "rank_in_year", "rank_overall") == [
         ("2023-01", 1, 1),
         ("2023-02", 2, 3),
         ("2023-03", 2, 3),
@@ -66,7 +70,8 @@ def test_constant_or_lone_orders_give_no_t_statistic(spark):
 
 
 def test_a_category_named_all_stays_apart_from_the_subtotals(spark):
-    cube = segments.sales_cube(sales_frame(spark, [sale(1, category="All"), sale(2), sale(3, customer_id="C2")]), ["category"])
+    sales = sales_frame(spark, [sale(1, category="All"), sale(2), sale(3, customer_id="C2")])
+    cube = segments.sales_cube(sales, ["category"])
     assert values(cube, "grouped_by", "category", "orders", "customers") == [
         ("category", "All", 1, 1),
         ("category", "Food", 2, 2),

@@ -7,7 +7,7 @@ and the total is price times quantity. Only nulls are filled; a stated value nev
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -53,11 +53,13 @@ class Catalogue:
 
     @classmethod
     def learn(cls, records: DataFrame, order_by: str = "row_no") -> Catalogue:
-        """Learn both from one pass over the records. Neither is larger than the offers, which are measured."""
+        """Learn both from one pass over the records."""
         offers = pin(donor_offers(records, order_by))
+        # Neither lookup is larger than the offers, so they need measuring only if those are large.
+        sized = partial(Lookup, small=True) if offers.small else Lookup.measured
         return cls(
-            Lookup(item_price_lookup(offers.frame, order_by), ["item"], offers.small),
-            Lookup(price_item_lookup(offers.frame, order_by), ["category", "price_per_unit"], offers.small),
+            sized(item_price_lookup(offers.frame, order_by), ["item"]),
+            sized(price_item_lookup(offers.frame, order_by), ["category", "price_per_unit"]),
         )
 
     @classmethod
@@ -66,9 +68,11 @@ class Catalogue:
         return cls.learn(sales.where(F.col("item") != UNKNOWN_ITEM), order_by)
 
     def fill_prices(self, records: DataFrame) -> DataFrame:
+        """Fill null prices from the item."""
         return fill_by_key(records, self.prices, "price_per_unit")
 
     def fill_items(self, records: DataFrame) -> DataFrame:
+        """Fill null items from the category and price."""
         return fill_by_composite_key(records, self.items, "item")
 
     def recover(self, records: DataFrame) -> DataFrame:
@@ -77,17 +81,24 @@ class Catalogue:
         In that order a looked-up price can complete the arithmetic, and a derived price can reveal the
         item. Adds ``price_source``, and ``recoverable`` for rows that now have all three numbers.
         """
-        has_price = F.isnotnull("price_per_unit")
-
-        def credit(df: DataFrame, source: str) -> DataFrame:
-            return df.withColumn("price_source", F.coalesce("price_source", F.when(has_price, source)))
-
-        stated = records.withColumn("price_source", F.when(has_price, "stated"))
-        looked_up = credit(self.fill_prices(stated), "lookup")
-        derived = credit(solve_product(looked_up, *NUMBER_FIELDS), "derived")
-        return self.fill_items(derived).withColumns(
-            {"price_source": F.coalesce("price_source", F.lit("none")), "recoverable": has_all(NUMBER_FIELDS)}
-        )
+        stated = _credit(records.withColumn("price_source", F.lit("none")), "stated")
+        if self.prices.small and self.items.small:
+            filled = self._fill(stated)
+        else:
+            # A large lookup reads its input more than once, so the rows that need one are set apart first.
+            wanting = pin(stated.where(~is_donor())).frame
+            filled = solve_product(stated.where(is_donor()), *NUMBER_FIELDS).unionByName(self._fill(wanting))
+        return filled.withColumn("recoverable", has_all(NUMBER_FIELDS))
+
+    def _fill(self, records: DataFrame) -> DataFrame:
+        looked_up = _credit(self.fill_prices(records), "lookup")
+        return self.fill_items(_credit(solve_product(looked_up, *NUMBER_FIELDS), "derived"))
+
+
+def _credit(records: DataFrame, source: str) -> DataFrame:
+    """Name the source of the prices that have none yet."""
+    is_new = F.isnotnull("price_per_unit") & (F.col("price_source") == "none")
+    return records.withColumn("price_source", F.when(is_new, source).otherwise(F.col("price_source")))
 
 
 def recover_missing(records: DataFrame, order_by: str = "row_no") -> DataFrame:

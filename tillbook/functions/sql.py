@@ -4,6 +4,8 @@ Each package has a ``sql`` module that states its queries' results a second time
 regard for scale. The tests compare the two. Nothing here shares logic with the Spark code.
 """
 
+from collections.abc import Iterable
+
 MISSING = (
     "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None', '<NA>', '#N/A', '#NA',"
     " '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"
@@ -44,11 +46,13 @@ def number(text: str) -> str:
 
 
 def day(text: str) -> str:
-    return rf"(CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END)"
+    well_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
+    return f"(CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END)"
 
 
 def flag(text: str) -> str:
-    return f"(CASE WHEN {text} IN ('True', 'true', 'TRUE') THEN true WHEN {text} IN ('False', 'false', 'FALSE') THEN false END)"
+    yes, no = f"{text} IN ('True', 'true', 'TRUE')", f"{text} IN ('False', 'false', 'FALSE')"
+    return f"(CASE WHEN {yes} THEN true WHEN {no} THEN false END)"
 
 
 def flag_label(boolean: str) -> str:
@@ -74,7 +78,7 @@ def names_where(conditions: dict[str, str]) -> str:
     return f"concat_ws(',', {listed})"
 
 
-def union_all(selects) -> str:
+def union_all(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(selects)
 
 

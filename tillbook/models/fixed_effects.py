@@ -85,10 +85,11 @@ class _System:
         per_customer = group_metrics(cells.frame, ["customer_id"], _sums({name: name for name in cells.metrics}))
         customers = pin(per_customer.withColumn("customer", F.monotonically_increasing_id()), **_sums(within))
         self.within, self._few_customers = customers.metrics, customers.small
+        self._customer_counts = customers.frame.withColumnRenamed("orders", "count")
 
         means = [f"{name} / orders AS mean_{name}" for name in variables]
         buyers = customers.frame.selectExpr("customer_id", "customer", "orders AS customer_orders", *means)
-        joined = lookup_join(cells.frame, Lookup(buyers, ["customer_id"], customers.small))
+        joined = self._join_customers(cells.frame, buyers, "customer_id")
         weighted = joined.selectExpr("*", "orders / customer_orders AS share")
 
         targets = {f"target_{name}": f"{name} - orders * mean_{name}" for name in variables}
@@ -100,12 +101,15 @@ class _System:
         links = lookup_join(weighted.where("share < 1"), numbers).select("customer", "product", "orders", "share")
         self._links = pin(links).frame
 
+    def _join_customers(self, cells: DataFrame, per_customer: DataFrame, key: str) -> DataFrame:
+        return lookup_join(cells, Lookup(per_customer, [key], self._few_customers), key_counts=self._customer_counts)
+
     def with_response(self, state: DataFrame) -> DataFrame:
         """Add ``response_<name>``, the matrix times ``trial_<name>``, to a frame with a row per product."""
         trials = state.select("product", *(f"trial_{name}" for name in self.variables))
         tried = lookup_join(self._links, Lookup(trials, ["product"], self.equations.small))
         means = group_metrics(tried, ["customer"], _sums({name: f"share * trial_{name}" for name in self.variables}))
-        spread = lookup_join(self._links, Lookup(means, ["customer"], self._few_customers))
+        spread = self._join_customers(self._links, means, "customer")
         echoes = {f"echo_{name}": f"orders * {name}" for name in self.variables}
         echoed = group_metrics(spread, ["product"], _sums({"orders": "orders", **echoes}))
         return lookup_join(echoed, Lookup(state, ["product"], self.equations.small)).selectExpr(

@@ -1,4 +1,4 @@
-"""Least-squares fits per category. Both have a closed form, so all categories are fitted by one aggregation."""
+"""Least-squares fits per category. Both have a closed form, so one scan fits all categories."""
 
 from datetime import date
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_number, month_start, year_month
-from tillbook.functions.money import ratio, to_amount
-from tillbook.operators.metrics import group_metrics, overall
-from tillbook.reports.measures import summarize
+from tillbook.functions.money import ratio
+from tillbook.operators.metrics import group_metrics
+from tillbook.reports.measures import revenue, summarize
+from tillbook.workspace import pin
 
 # With fewer, some calendar month is seen only once, and season cannot be told from trend.
 MIN_TRAINING_MONTHS = 24
@@ -20,41 +21,30 @@ def category_revenue_forecast(sales: DataFrame, start: date) -> DataFrame:
     The model is a straight trend plus one constant per calendar month, fitted to all earlier months
     since the table begins; a month in which the category sold nothing counts as zero.
     """
-    first_forecast = month_number(F.lit(start))
     history = sales.where(F.col("transaction_date") < start.replace(day=1))
-    sold = summarize(history, "category", month_number(F.col("transaction_date")).alias("t"))
-    calendars = group_metrics(sold, ["category"], {"sold": F.map_from_entries(F.collect_list(F.struct("t", "cents")))})
-    series = (
-        calendars.withColumn("first_t", overall(history, month_number(F.min("transaction_date"))))
-        .where(first_forecast - F.col("first_t") >= MIN_TRAINING_MONTHS)
-        .withColumn("t", F.explode(F.sequence("first_t", first_forecast - 1)))
-        .select("category", "t", F.zeroifnull(to_amount(F.try_element_at("sold", "t"))).alias("revenue"))
-    )
-
-    moments = {
-        "mean_t": F.avg("t"),
-        "mean_revenue": F.avg("revenue"),
-        "points": F.collect_list(F.struct("t", "revenue")),
-        "sxx": F.regr_sxx("revenue", "t"),
-        "sxy": F.regr_sxy("revenue", "t"),
-    }
-    forecast_t = first_forecast + F.pmod(F.col("t") - first_forecast, F.lit(12))
-    seasons = group_metrics(series, ["category", forecast_t.alias("forecast_t")], moments)
+    monthly = summarize(history, "category", month_number(F.col("transaction_date")).alias("t"))
+    sold = pin(monthly.select("category", "t", revenue()), first_t=F.min("t"))
 
-    same_category = Window.partitionBy("category")
-    slope = F.col("monthly_slope")
+    first_t, forecast_t = F.lit(sold.metrics["first_t"]).cast("int"), month_number(F.lit(start))
+    categories = sold.frame.select("category").distinct().where(forecast_t - first_t >= MIN_TRAINING_MONTHS)
+    months = categories.withColumn("t", F.explode(F.sequence(first_t, forecast_t - 1)))
+    series = months.join(sold.frame, ["category", "t"], "left").fillna({"revenue": 0.0})
 
-    def fitted(t):
-        return F.col("mean_revenue") + slope * (t - F.col("mean_t"))
-
-    squared_error = F.aggregate("points", F.lit(0.0), lambda total, point: total + (point.revenue - fitted(point.t)) ** 2)
-    mean_squared_error = F.sum(squared_error).over(same_category) / F.sum(F.size("points")).over(same_category)
-    return seasons.withColumn("monthly_slope", F.sum("sxy").over(same_category) / F.sum("sxx").over(same_category)).select(
+    # Measuring time and revenue from their means within each calendar month leaves only the slope to fit.
+    t, slope = F.col("t"), F.col("monthly_slope")
+    same_category, same_season = Window.partitionBy("category"), Window.partitionBy("category", t % 12)
+    centred = series.repartition("category").withColumns(
+        {"mean_t": F.avg(t).over(same_season), "mean_revenue": F.avg("revenue").over(same_season)}
+    )
+    x, y = t - F.col("mean_t"), F.col("revenue") - F.col("mean_revenue")
+    sloped = centred.withColumn("monthly_slope", F.sum(x * y).over(same_category) / F.sum(x * x).over(same_category))
+    fitted = sloped.withColumn("fit_rmse", F.sqrt(F.avg((y - slope * x) ** 2).over(same_category)))
+    return fitted.where(t + 12 >= forecast_t).select(
         "category",
-        year_month(month_start(F.col("forecast_t"))).alias("year_month"),
-        fitted(F.col("forecast_t")).alias("forecast_revenue"),
+        year_month(month_start(t + 12)).alias("year_month"),
+        (F.col("mean_revenue") + slope * (x + 12)).alias("forecast_revenue"),
         slope,
-        F.sqrt(mean_squared_error).alias("fit_rmse"),
+        "fit_rmse",
     )
 
 

@@ -7,40 +7,47 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.metrics import named
 from tillbook.reports.measures import order_value, summarize
 from tillbook.session import concurrently
 from tillbook.workspace import pin
 
+# K-means has converged when no centre moves by more than this many standard deviations.
+TOLERANCE = 0.002
+MAX_ITERATIONS = 300
+
 
 def customer_segments(sales: DataFrame, k: int = 4, starts: int = 4) -> DataFrame:
     """Give every customer a ``segment`` from 0 to ``k - 1``, by k-means over all of them.
 
     Orders and order value are taken as logarithms, so that the walk-in and trade accounts do not set
-    the scale, and every axis is standardised. K-means can end in a poor local optimum, so the best of
-    several starts is kept. Segments are numbered from the most frequent buyers down.
+    the scale, and every axis is standardised. Segments are numbered from the most frequent buyers down.
     """
     axes = {"frequency": F.ln("orders"), "value": F.ln("avg_order_value"), "recency": F.unix_date("last_date")}
-    profiles = summarize(sales, "customer_id").select("customer_id", "orders", order_value(), "last_date")
-    spreads = {
-        name: F.struct(*named({"mean": F.avg(axis), "deviation": F.stddev_pop(axis), "varies": F.min(axis) < F.max(axis)}))
-        for name, axis in axes.items()
-    }
-    customers = pin(profiles, latest=F.max("last_date"), **spreads)
-
-    def labelled(rows: DataFrame, segment: Column) -> DataFrame:
-        idle_days = F.datediff(F.lit(customers.metrics["latest"]), "last_date")
-        return rows.select("customer_id", "orders", "avg_order_value", idle_days.alias("idle_days"), segment.alias("segment"))
-
-    scores = [
-        (axis - spread.mean) / spread.deviation for name, axis in axes.items() if (spread := customers.metrics[name]).varies
-    ]
-    if not scores:
-        return labelled(customers.frame, F.lit(0))
-
-    points = customers.frame.withColumn("features", array_to_vector(F.array(*scores)))
-    fits = (partial(KMeans(k=k, seed=seed, initSteps=4, maxIter=300, tol=2e-3).fit, points) for seed in range(starts))
-    best = min(concurrently(sales.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
-    centres = [tuple(-centre) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return labelled(best.transform(points), numbers[F.col("prediction")])
+    customers = pin(
+        summarize(sales, "customer_id").select("customer_id", "orders", order_value(), "last_date"),
+        latest=F.max("last_date"),
+        **{name: _spread(axis) for name, axis in axes.items()},
+    )
+    spreads = [(axis, customers.metrics[name]) for name, axis in axes.items()]
+    scores = [(axis - spread.mean) / spread.deviation for axis, spread in spreads if spread.varies]
+    if scores:
+        segmented = _cluster(customers.frame.withColumn("features", array_to_vector(F.array(*scores))), k, starts)
+    else:
+        segmented = customers.frame.withColumn("segment", F.lit(0))
+    idle_days = F.datediff(F.lit(customers.metrics["latest"]), "last_date")
+    return segmented.select("customer_id", "orders", "avg_order_value", idle_days.alias("idle_days"), "segment")
+
+
+def _spread(axis: Column) -> Column:
+    varies = F.min(axis) < F.max(axis)
+    return F.struct(F.avg(axis).alias("mean"), F.stddev_pop(axis).alias("deviation"), varies.alias("varies"))
+
+
+def _cluster(points: DataFrame, k: int, starts: int) -> DataFrame:
+    """Add ``segment``. K-means can end in a poor local optimum, so the best of several starts is kept."""
+    attempts = (KMeans(k=k, seed=seed, initSteps=4, maxIter=MAX_ITERATIONS, tol=TOLERANCE) for seed in range(starts))
+    models = concurrently(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres, reverse=True).index(centre) for centre in centres])
+    return best.transform(points).withColumn("segment", numbers[F.col("prediction")])

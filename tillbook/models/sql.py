@@ -4,10 +4,12 @@ from tillbook.functions.sql import REVENUE
 
 CATEGORY_REVENUE_FORECAST = f"""
     WITH sold AS (
-        SELECT category, year * 12 + month - 1 AS t, {REVENUE} AS revenue FROM sales_ledger WHERE year < 2025 GROUP BY ALL
+        SELECT category, year * 12 + month - 1 AS t, {REVENUE} AS revenue
+        FROM sales_ledger WHERE year < 2025 GROUP BY ALL
     ),
     grid AS (
-        SELECT category, unnest(range((SELECT min(t) FROM sold), 2025 * 12)) AS t FROM (SELECT DISTINCT category FROM sold)
+        SELECT category, unnest(range((SELECT min(t) FROM sold), 2025 * 12)) AS t
+        FROM (SELECT DISTINCT category FROM sold)
     ),
     centred AS (
         SELECT category, t, coalesce(revenue, 0) AS y, avg(t) OVER season AS mean_t,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import Lookup, lookup_join
+from tillbook.workspace import Stage, pin
 
 
 def dedup_rows(df: DataFrame, order_by: str | None = None) -> DataFrame:
@@ -28,13 +29,16 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: str | Column) ->
     return df.withColumn("_place", F.row_number().over(in_order)).where("_place = 1").drop("_place")
 
 
-def mark_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
+def mark_repeated(df: DataFrame, key: str, flag: str, stage: Stage | None = None) -> DataFrame:
     """Add a boolean column that is true where another row has the same non-null key.
 
-    Only the keys are shuffled to find the repeats. ``df`` is read twice, so stage it if it is costly.
+    Only the keys are shuffled to find the repeats, which are normally few enough to broadcast. If they
+    are not, the rows have to be shuffled too; pass ``stage`` to do that once however often they are read.
     """
-    repeated = df.groupBy(key).count().where("count > 1").select(key, F.lit(True).alias(flag))
-    return lookup_join(df, Lookup.measured(repeated, [key])).select(*df.columns, F.isnotnull(flag).alias(flag))
+    counts = pin(df.groupBy(key).count().where("count > 1"))
+    repeated = Lookup(counts.frame.select(key, F.lit(True).alias(flag)), [key], counts.small)
+    marked = lookup_join(df, repeated, key_counts=counts.frame).select(*df.columns, F.isnotnull(flag).alias(flag))
+    return stage(marked) if stage and not counts.small else marked
 
 
 def sole_holders(df: DataFrame, key: str) -> DataFrame:

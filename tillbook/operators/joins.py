@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.columns import has_all
 from tillbook.workspace import pin
 
 # The heaviest keys bypass the shuffle. Every other key holds under 0.1% of the rows, and is joined
@@ -31,30 +32,32 @@ class Lookup:
         return cls(pinned.frame, keys, pinned.small)
 
 
-def lookup_join(df: DataFrame, lookup: Lookup, needed: Column | None = None) -> DataFrame:
+def lookup_join(
+    df: DataFrame, lookup: Lookup, needed: Column | None = None, key_counts: DataFrame | None = None
+) -> DataFrame:
     """Left-join a lookup on its keys; a null key matches nothing.
 
-    A small lookup is broadcast. With a large one, the rows of the heaviest keys stay where they are and
-    meet a broadcast of only those keys' entries, while the rest are shuffled. Rows for which ``needed``
-    is false are never shuffled, and so may come back without their match.
+    A small lookup is broadcast. With a large one, ``df`` is read twice: the rows of the heaviest keys stay
+    where they are and meet a broadcast of only those keys' entries, and the rest are shuffled. Rows for
+    which ``needed`` is false are never shuffled, and so may come back without their match.
+
+    Finding the heaviest keys takes one more pass, unless ``key_counts`` has the ``count`` of those that repeat.
     """
     keys = list(lookup.keys)
     if lookup.small:
         return df.join(F.broadcast(lookup.frame), keys, "left")
 
-    moves = F.lit(True) if needed is None else F.coalesce(needed, F.lit(False))
-    for key in keys:
-        moves &= F.isnotnull(key)
-    hot = _has_hot_key(df.where(moves), keys)
+    moves = has_all(keys) if needed is None else has_all(keys) & needed.eqNullSafe(True)
+    hot = _is_hot(key_counts or df.where(moves).groupBy(*keys).count(), keys)
     in_place = df.where(~moves | hot).join(F.broadcast(lookup.frame.where(hot)), keys, "left")
     return in_place.unionByName(df.where(moves & ~hot).join(lookup.frame, keys, "left"))
 
 
-def _has_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the at most ``HOT_KEYS`` most frequent keys of ``df``."""
+def _is_hot(key_counts: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the at most ``HOT_KEYS`` most frequent keys. Only their 64-bit digests are collected."""
     digest = F.xxhash64(*keys)
-    counts = df.groupBy(digest.alias("digest")).count().where(F.col("count") >= MIN_HOT_ROWS)
-    heaviest = counts.orderBy(F.desc("count")).limit(HOT_KEYS).collect()
+    frequent = key_counts.where(F.col("count") >= MIN_HOT_ROWS).select(digest.alias("digest"), "count")
+    heaviest = frequent.orderBy(F.desc("count")).limit(HOT_KEYS).collect()
     return digest.isin([row.digest for row in heaviest]) if heaviest else F.lit(False)
 
 

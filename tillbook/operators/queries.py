@@ -1,7 +1,6 @@
 """Each building block by itself, put to a small job of its own on the datasets of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.operators import columns, lookups, metrics
 from tillbook.operators.joins import Lookup

@@ -93,7 +93,8 @@ def dashboard_data(sales: DataFrame, out_dir: Location, before: date | None = No
 
 def stack_saved(saved: Mapping[str, SavedReport], label: str) -> DataFrame:
     """The lines of saved reports that have the same columns, each under its report's name in ``label``."""
-    return reduce(DataFrame.unionByName, (one.rows.select(F.lit(name).alias(label), "*") for name, one in saved.items()))
+    labelled = (report.rows.select(F.lit(name).alias(label), "*") for name, report in saved.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def digest(saved: Mapping[str, SavedReport]) -> DataFrame:

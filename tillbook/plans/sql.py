@@ -18,7 +18,10 @@ from tillbook.schema import EXPORT_FIELDS
 QUARANTINE_INVALID_SALES = f"{WITH_CLEANING} SELECT row_no, transaction_id, reasons FROM judged WHERE reasons <> ''"
 
 _GATE_COUNTS = union_all(
-    f"SELECT '{rule}' AS rule, count(*) AS rows_checked, count(*) FILTER (contains(reasons, '{rule}')) AS violations FROM judged"
+    f"""
+    SELECT '{rule}' AS rule, count(*) AS rows_checked, count(*) FILTER (contains(reasons, '{rule}')) AS violations
+    FROM judged
+    """
     for rule in ("unique_id", "positive_quantity", "positive_price", "product_identity", "date_present")
 )
 STRICT_CLEANING_GATE = f"{WITH_CLEANING} SELECT *, sum(violations) OVER () = 0 AS published FROM ({_GATE_COUNTS})"
@@ -49,17 +52,16 @@ _PACK = {
     "monthly_trend": (reports.MONTHLY_TREND, "year_month", "revenue", "year_month"),
     "category_sales": (reports.CATEGORY_SALES, "category", "revenue", "revenue DESC, category"),
     "top_customers": (reports.TOP_CUSTOMERS, "customer_id", "lifetime_spend", "lifetime_spend DESC, customer_id"),
-    "average_order_value": (reports.AVERAGE_ORDER_VALUE, "segment", "avg_order_value", "segment <> 'All orders', segment"),
+    "average_order_value": (reports.AVERAGE_ORDER_VALUE, "segment", "avg_order_value", "label <> 'All orders', label"),
     "bottom_products": (reports.BOTTOM_PRODUCTS, "item", "revenue", "revenue, item, category"),
     "yearly_growth": (reports.YEARLY_GROWTH, "year", "revenue", "year"),
-    "discount_impact": (reports.DISCOUNT_IMPACT, "discount_applied", "avg_order_value", "avg_order_value DESC, discount_applied"),
+    "discount_impact": (reports.DISCOUNT_IMPACT, "discount_applied", "avg_order_value", "amount DESC, label"),
     "payment_mix": (reports.PAYMENT_MIX, "payment_method", "revenue", "orders DESC, payment_method"),
 }
 REPORT_PACK = union_all(
     f"""
-    SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {order}) AS INT) AS line_no,
-           CAST({label} AS VARCHAR) AS label, orders, {amount} AS amount
-    FROM ({query})
+    SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {order}) AS INT) AS line_no, label, orders, amount
+    FROM (SELECT *, CAST({label} AS VARCHAR) AS label, {amount} AS amount FROM ({query}))
     """
     for name, (query, label, amount, order) in _PACK.items()
 )
@@ -105,7 +107,8 @@ MESSAGE_IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in _STATED_FIE
 def winning_messages(messages: str, pick: str) -> str:
     """Each sale's valid message with the ``min`` or ``max`` id, as a row of the sales table."""
     return f"""
-    SELECT DISTINCT {", ".join(_STATED_FIELDS)}, {flag_label("discount_applied")} AS discount_applied, {CALENDAR}, message_id
+    SELECT DISTINCT {", ".join(_STATED_FIELDS)}, {flag_label("discount_applied")} AS discount_applied,
+           {CALENDAR}, message_id
     FROM {messages}
     WHERE {MESSAGE_IS_COMPLETE} AND least(price_per_unit, quantity, total_spent) > 0 AND {PRODUCT_HOLDS}
     QUALIFY message_id = {pick}(message_id) OVER (PARTITION BY transaction_id)

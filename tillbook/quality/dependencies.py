@@ -1,15 +1,15 @@
 """Whether the regularities that recovery relies on hold, and which others do."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.recovery import donor_offers
 from tillbook.functions.money import percent, price_key
-from tillbook.operators.checks import check_dependency
+from tillbook.functions.text import names_where
+from tillbook.operators.checks import all_of, check_dependency
 from tillbook.operators.metrics import group_metrics
 from tillbook.schema import NUMBER_FIELDS
 from tillbook.workspace import pin
@@ -24,14 +24,12 @@ def lookup_exceptions(records: DataFrame) -> DataFrame:
     """
     offers = pin(donor_offers(records).withColumn("price_per_unit", price_key(F.col("price_per_unit")))).frame
     in_category = offers.where(F.isnotnull("category"))
-    exceptions = {
-        "item_fixes_price": check_dependency(offers, ["item"], "price_per_unit", "row_no", weight="donors"),
-        "category_price_fixes_item": check_dependency(
-            in_category, ["category", "price_per_unit"], "item", "row_no", weight="donors"
-        ),
-    }
-    labelled = (rows.withColumn("dependency", F.lit(name)) for name, rows in exceptions.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled).selectExpr(
+    prices = check_dependency(offers, ["item"], "price_per_unit", "row_no", weight="donors")
+    items = check_dependency(in_category, ["category", "price_per_unit"], "item", "row_no", weight="donors")
+    exceptions = prices.withColumn("dependency", F.lit("item_fixes_price")).unionByName(
+        items.withColumn("dependency", F.lit("category_price_fixes_item")), allowMissingColumns=True
+    )
+    return exceptions.selectExpr(
         "dependency",
         "item",
         "category",
@@ -43,45 +41,49 @@ def lookup_exceptions(records: DataFrame) -> DataFrame:
     )
 
 
-def discover_dependencies(records: DataFrame, fields: Sequence[str] = CANDIDATE_FIELDS, max_width: int = 2) -> DataFrame:
+def discover_dependencies(
+    records: DataFrame, fields: Sequence[str] = CANDIDATE_FIELDS, max_width: int = 2
+) -> DataFrame:
     """Measure how well each set of up to ``max_width`` fields determines each other field.
 
-    ``agreeing_rows`` are those that hold their determinant's most frequent dependent value. The records
-    are scanned once and reduced to their distinct combinations first. Candidates that involve the same
-    fields, such as item -> price and price -> item, share one grouping set.
+    Each candidate uses the rows that state all of its fields. ``agreeing_rows`` are those that hold their
+    determinant's most frequent dependent value. The records are scanned once, and candidates that involve
+    the same fields, such as item -> price and price -> item, share one count of their combinations.
     """
-    bit = {name: 1 << position for position, name in enumerate(reversed(fields))}
     subsets = [subset for width in range(2, max_width + 2) for subset in combinations(fields, width)]
+    involved = names_where({name: F.isnotnull(name) for name in fields})
 
-    distinct = group_metrics(records, fields, {"_rows": F.count("*")})
-    counted = distinct.groupingSets(subsets, *fields).agg(F.sum("_rows").alias("_rows"), F.grouping_id().alias("_unused"))
-    # In the rows that remain, a field is null exactly when it is not part of the grouping set.
-    complete = counted.where(sum(F.isnull(name).cast("int") * bit[name] for name in fields) == F.col("_unused"))
-
-    dependent = F.col("dependent")
-    candidates = complete.withColumn(
-        "dependent", F.explode(F.array(*(F.when(F.isnotnull(name), name) for name in fields)))
-    ).where(dependent.isNotNull())
+    # Each field of a combination takes its turn as the dependent; blanking it leaves the determinant's value.
+    turns = _count_combinations(records, fields, subsets).withColumn("dependent", F.explode(F.split(involved, ",")))
+    keys = turns.withColumns({name: F.when(F.col("dependent") != name, F.col(name)) for name in fields})
     per_key = group_metrics(
-        candidates.withColumns({name: F.when(dependent != name, F.col(name)) for name in fields}),
-        [*fields, "dependent"],
-        {"row_count": F.sum("_rows"), "agreeing_rows": F.max("_rows"), "_values": F.count("*")},
-    ).withColumn("determinant", F.concat_ws(",", *(F.when(F.isnotnull(name), name) for name in fields)))
-
-    names = [f"{','.join(other for other in subset if other != name)}>{name}" for subset in subsets for name in subset]
-    every_candidate = (
-        records.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(names)).alias("name"))
-        .selectExpr("split_part(name, '>', 1) AS determinant", "split_part(name, '>', 2) AS dependent")
-    )
-    rows, agreeing = F.zeroifnull(F.sum("row_count")), F.zeroifnull(F.sum("agreeing_rows"))
+        keys, [*fields, "dependent"], {"all": F.sum("records"), "agreeing": F.max("records"), "variants": F.count("*")}
+    ).withColumn("determinant", involved)
+
+    rows, agreeing = F.zeroifnull(F.sum("all")), F.zeroifnull(F.sum("agreeing"))
     strength = {
         "row_count": rows,
-        "key_count": F.count("_values"),
-        "conflicting_keys": F.count_if(F.col("_values") > 1),
+        "key_count": F.count("variants"),
+        "conflicting_keys": F.count_if(F.col("variants") > 1),
         "agreeing_rows": agreeing,
         "agreement_pct": percent(agreeing, rows),
     }
-    return group_metrics(
-        per_key.unionByName(every_candidate, allowMissingColumns=True), ["determinant", "dependent"], strength
+    everything = per_key.unionByName(_candidates(records.sparkSession, subsets), allowMissingColumns=True)
+    return group_metrics(everything, ["determinant", "dependent"], strength)
+
+
+def _count_combinations(records: DataFrame, fields: Sequence[str], subsets: Sequence[Sequence[str]]) -> DataFrame:
+    """The ``records`` per fully stated combination of each subset's values. Fields outside the subset are null."""
+    distinct = group_metrics(records, fields, {"records": F.count("*")})
+    stated = all_of(F.isnotnull(name) | (F.grouping(name) == 1) for name in fields)
+    counts = distinct.groupingSets(subsets, *fields).agg(F.sum("records").alias("records"), stated.alias("stated"))
+    return counts.where("stated")
+
+
+def _candidates(spark: SparkSession, subsets: Sequence[Sequence[str]]) -> DataFrame:
+    """Every determinant and dependent, so that one without any rows is still reported."""
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.lit([",".join(subset) for subset in subsets])))
+    members = F.split("col", ",")
+    return listed.withColumn("dependent", F.explode(members)).select(
+        F.array_join(F.array_remove(members, F.col("dependent")), ",").alias("determinant"), "dependent"
     )

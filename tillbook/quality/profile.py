@@ -87,12 +87,14 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """
     # The empty text is a missing token, so it is free to stand for the null id, which no join would match.
     keyed = raw.withColumn("id_group", F.coalesce(null_if_missing(F.col("transaction_id")), F.lit("")))
-    groups = group_metrics(keyed, ["id_group"], {"kept_row_no": F.min("row_no"), "members": F.count("*")})
-    repeats = Lookup.measured(groups.where("members > 1").drop("members"), ["id_group"])
-    members = pin(null_missing(lookup_join(keyed, repeats).where(F.isnotnull("kept_row_no")), EXPORT_FIELDS))
+    groups = group_metrics(keyed, ["id_group"], {"kept_row_no": F.min("row_no"), "count": F.count("*")})
+    repeats = Lookup.measured(groups.where("count > 1"), ["id_group"])
+    repeated = lookup_join(keyed, repeats, key_counts=repeats.frame).where(F.isnotnull("kept_row_no"))
+    members = pin(null_missing(repeated, EXPORT_FIELDS))
 
     kept = members.frame.where("row_no = kept_row_no").select("id_group", F.struct(*EXPORT_FIELDS).alias("kept"))
-    pairs = lookup_join(members.frame.where("row_no > kept_row_no"), Lookup(kept, ["id_group"], members.small))
+    later = members.frame.where("row_no > kept_row_no")
+    pairs = lookup_join(later, Lookup(kept, ["id_group"], members.small), key_counts=repeats.frame)
     differing = names_where({name: ~F.equal_null(name, f"kept.{name}") for name in EXPORT_FIELDS})
     stated, kept_stated = (
         F.array_size(F.array_compact(F.array(*(prefix + name for name in EXPORT_FIELDS)))) for prefix in ("", "kept.")
@@ -115,8 +117,8 @@ def spelling_variants(records: DataFrame, cols: Sequence[str] = LABEL_FIELDS) ->
     labels = records.unpivot([], list(cols), "field", "spelling").where(F.col("spelling") != "")
     counts = group_metrics(labels, ["field", "spelling"], {"row_count": F.count("*")})
     likeness = F.collate(F.regexp_replace("spelling", r"(?U)\s+", " "), "UNICODE_CI_AI")
-    commonest_first = Window.partitionBy("field", likeness).orderBy(F.desc("row_count"), "spelling")
-    usual = {"usual": F.first("spelling").over(commonest_first), "usual_rows": F.first("row_count").over(commonest_first)}
+    by_use = Window.partitionBy("field", likeness).orderBy(F.desc("row_count"), "spelling")
+    usual = {"usual": F.first("spelling").over(by_use), "usual_rows": F.first("row_count").over(by_use)}
     return counts.withColumns(usual).where("spelling != usual")
 
 

@@ -29,7 +29,8 @@ CLEANING_AUDIT = f"""{WITH_CLEANING}
 _NULL_COUNTS = union_all(
     f"""
     SELECT '{name}' AS field,
-           (SELECT count(*) - count({name}) FROM {"firsts" if name == "discount_applied" else "standard"}) AS missing_before,
+           (SELECT count(*) - count({name}) FROM {"firsts" if name == "discount_applied" else "standard"})
+               AS missing_before,
            (SELECT count(*) - count({name}) FROM cleaned) AS missing_after
     """
     for name in EXPORT_FIELDS
@@ -96,11 +97,9 @@ NORMALIZE_COLUMNS = f"""
     )
 """
 
+_MISSING_NAMES = names_where({name: f"{name} IS NULL" for name in EXPORT_FIELDS})
 MISSING_PATTERNS = f"""{WITH_CLEANING},
-    patterns AS (
-        SELECT coalesce(nullif({names_where({name: f"{name} IS NULL" for name in EXPORT_FIELDS})}, ''), 'none') AS pattern
-        FROM nulled
-    )
+    patterns AS (SELECT coalesce(nullif({_MISSING_NAMES}, ''), 'none') AS pattern FROM nulled)
     SELECT pattern, CAST(if(pattern = 'none', 0, len(string_split(pattern, ','))) AS INT) AS missing_fields,
            count(*) AS row_count, 100 * count(*) / sum(count(*)) OVER () AS share_pct
     FROM patterns GROUP BY pattern
@@ -133,7 +132,10 @@ CHECK_UNIQUE = f"""{WITH_CLEANING},
 """
 
 CHECK_RULES = WITH_CLEANING + union_all(
-    f"SELECT '{name}' AS rule, count(*) AS rows_checked, count(*) FILTER (({rule}) IS NOT TRUE) AS violations FROM all_standard"
+    f"""
+    SELECT '{name}' AS rule, count(*) AS rows_checked, count(*) FILTER (({rule}) IS NOT TRUE) AS violations
+    FROM all_standard
+    """
     for name, rule in ROW_RULES.items()
 )
 

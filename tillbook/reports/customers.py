@@ -55,8 +55,8 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
     visits = summarize(sales, "customer_id", month_number(F.col("transaction_date")).alias("visit_month"))
     joined = visits.withColumn("first_month", F.min("visit_month").over(Window.partitionBy("customer_id")))
     cells = group_metrics(joined, ["first_month", "visit_month"], {"customers": F.count("*"), "cents": F.sum("cents")})
-    sized = cells.withColumn("cohort_size", F.min_by("customers", "visit_month").over(Window.partitionBy("first_month")))
-    return sized.select(
+    cohort_size = F.min_by("customers", "visit_month").over(Window.partitionBy("first_month"))
+    return cells.withColumn("cohort_size", cohort_size).select(
         year_month(month_start(F.col("first_month"))).alias("cohort"),
         (F.col("visit_month") - F.col("first_month")).alias("months_since"),
         "customers",

@@ -15,11 +15,10 @@ from tillbook.schema import UNKNOWN
 from tillbook.workspace import pin
 
 
-def _panel(rows: DataFrame, label: Column, amount: Column, *order: str | Column, highlighted: Column | None = None) -> DataFrame:
+def _panel(rows: DataFrame, label: Column, amount: Column, *order: str | Column) -> DataFrame:
     """Number a panel's figures, of which there is one per bar or point of its chart."""
-    figures = rows.withColumns(
-        {"label": label, "amount": amount.cast("double"), "highlighted": F.lit(False) if highlighted is None else highlighted}
-    )
+    highlighted = F.col("highlighted") if "highlighted" in rows.columns else F.lit(False)
+    figures = rows.withColumns({"label": label, "amount": amount.cast("double"), "highlighted": highlighted})
     place = F.row_number().over(Window.orderBy(*order))
     return figures.select(place.alias("place"), "label", "amount", "highlighted").orderBy("place")
 
@@ -30,19 +29,17 @@ def dashboard_panels(sales: DataFrame, before: date | None = None, highlight_mon
     The two monthly panels leave out the months that had not ended by ``before``, or by the end of the data.
     """
     rollup = pin(summarize(sales, "year_month", "category", "location", "discount_applied")).frame
-    months = complete_months(rollup, before)
+    months = complete_months(rollup, before).withColumn("highlighted", F.month("month_start") == highlight_month)
     mean_month = months.agg(rounded_ratio(F.sum("cents"), F.count("*") * 100).alias("mean"))
-    known_statuses = exclude_labels(summarize(rollup, "discount_applied"), "discount_applied", [UNKNOWN])
+    statuses = exclude_labels(summarize(rollup, "discount_applied"), "discount_applied", [UNKNOWN])
     largest_first = (F.desc("amount"), "label")
     return {
         "top_products": _panel(top_products(sales), F.col("item"), F.col("revenue"), *largest_first, "category"),
-        "monthly_revenue": _panel(
-            months, F.col("year_month"), revenue(), "label", highlighted=F.month("month_start") == highlight_month
-        ),
+        "monthly_revenue": _panel(months, F.col("year_month"), revenue(), "label"),
         "monthly_average": _panel(mean_month, F.lit("Average"), F.col("mean"), "label"),
         "category_revenue": _panel(summarize(rollup, "category"), F.col("category"), revenue(), *largest_first),
         "channel_order_value": _panel(summarize(rollup, "location"), F.col("location"), rounded_order_value(), "label"),
-        "discount_order_value": _panel(known_statuses, F.col("discount_applied"), rounded_order_value(), *largest_first),
+        "discount_order_value": _panel(statuses, F.col("discount_applied"), rounded_order_value(), *largest_first),
         "headline": _panel(summarize(rollup), F.lit("Orders"), F.col("orders"), "label"),
     }
 

@@ -1,4 +1,4 @@
-"""Trend and season. Windows here run over one row per month or year, so the calendar bounds them."""
+"""Trend and season. Windows here run over one row per day, month or year, so the calendar bounds them."""
 
 from datetime import date
 
@@ -29,7 +29,8 @@ def complete_period_totals(sales: DataFrame) -> DataFrame:
         for grain in GRAINS
     }
     kept = ended.select("*", stacked("grain", grains)).where("transaction_date < cutoff")
-    return summarize(kept, "grain", "period_start", "cutoff").select("grain", "period_start", "cutoff", "orders", revenue())
+    period = ("grain", "period_start", "cutoff")
+    return summarize(kept, *period).select(*period, "orders", revenue())
 
 
 def trend_vs_average(sales: DataFrame, highlight_month: int = 1, before: date | None = None) -> DataFrame:

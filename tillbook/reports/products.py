@@ -130,11 +130,13 @@ def price_changes(sales: DataFrame) -> DataFrame:
 
 
 def category_month_leaders(sales: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` best-earning items of each category in each month, with their share of it."""
+    """The ``k`` best-earning items of each category in each month, with their share of it.
+
+    The totals are joined, because a window for them would bring all items of a category to one task.
+    """
     contest = ["year_month", "category"]
     items = summarize(sales, *contest, "item")
     leaders = top_k_per_group(items, contest, "cents", k, ["item"])
     totals = summarize(sales, *contest).selectExpr(*contest, "cents AS contest_cents")
-    return leaders.join(totals, contest).select(
-        *contest, "place", "item", revenue(), "orders", percent(F.col("cents"), F.col("contest_cents")).alias("share_pct")
-    )
+    share = percent(F.col("cents"), F.col("contest_cents")).alias("share_pct")
+    return leaders.join(totals, contest).select(*contest, "place", "item", revenue(), "orders", share)

@@ -5,7 +5,8 @@ from itertools import combinations
 from tillbook.functions.sql import ORDER_VALUE, REVENUE, SUM_CENTS, UNITS, rounded_quotient, union_all
 
 _PRODUCT_SALES = f"""
-    SELECT item, category, {REVENUE} AS revenue, {UNITS} AS units_sold, count(*) AS orders FROM sales_ledger GROUP BY ALL
+    SELECT item, category, {REVENUE} AS revenue, {UNITS} AS units_sold, count(*) AS orders
+    FROM sales_ledger GROUP BY ALL
 """
 _CUSTOMER_SALES = f"""
     SELECT customer_id, {REVENUE} AS lifetime_spend, count(*) AS orders, {ORDER_VALUE} AS avg_order_value,
@@ -38,7 +39,8 @@ AVERAGE_ORDER_VALUE = f"""
 """
 
 YEARLY_GROWTH = f"""
-    SELECT year, cents / 100 AS revenue, orders, {rounded_quotient("100 * (cents - previous)", "previous")} AS growth_pct
+    SELECT year, cents / 100 AS revenue, orders,
+           {rounded_quotient("100 * (cents - previous)", "previous")} AS growth_pct
     FROM (
         SELECT year, {SUM_CENTS} AS cents, count(*) AS orders, lag({SUM_CENTS}) OVER (ORDER BY year) AS previous
         FROM sales_ledger GROUP BY year
@@ -219,7 +221,8 @@ PRODUCT_REVIEW_LIST = f"""
 """
 
 PRODUCT_MONTHLY_GROWTH = f"""
-    SELECT *, lag(year_month) OVER history AS previous_month, 100 * (revenue / lag(revenue) OVER history - 1) AS growth_pct
+    SELECT *, lag(year_month) OVER history AS previous_month,
+           100 * (revenue / lag(revenue) OVER history - 1) AS growth_pct
     FROM (SELECT item, category, year_month, {REVENUE} AS revenue, {UNITS} AS units_sold FROM sales_ledger GROUP BY ALL)
     WINDOW history AS (PARTITION BY item, category ORDER BY year_month)
 """

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many similar plans, and the JVM does not compile a generated method beyond 8000 bytes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 MAX_CONCURRENT_ACTIONS = 10
 

@@ -3,7 +3,8 @@
 Spark's CSV reader binds every file of a folder to one column order and forgets where a record stood, but
 cleaning keeps the *first* record of each sale. So the files are read as text, in blocks, and a table with
 one row per block carries each file's header and each block's position back to the lines. A large file is
-read by many tasks, and the lines are not shuffled. A record must not span lines.
+read by many tasks, and while that table fits a broadcast the lines are not shuffled. A record must not
+span lines.
 """
 
 from collections.abc import Sequence
@@ -113,7 +114,8 @@ def _block_layout(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     so_far = Window.orderBy("file_name", "path", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
         blocks.withColumn("file_name", file_name_of(F.col("path")))
-        .withColumns({"block_no": F.count("*").over(so_far), "rows_before": F.sum("lines").over(so_far) - F.col("lines")})
+        .withColumn("block_no", F.count("*").over(so_far))
+        .withColumn("rows_before", F.sum("lines").over(so_far) - F.col("lines"))
         .withColumn("tick_to_row", F.col("rows_before") + 1 - F.col("first_tick"))
     )
     same_part = Window.partitionBy("path")

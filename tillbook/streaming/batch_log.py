@@ -45,7 +45,7 @@ class BatchLog:
         table.finish_write()
         latest = max(map(int, table.partitions()), default=-1)
         if batch_id < latest:
-            raise RuntimeError(f"{self.folder} is at batch {latest}, the stream at {batch_id}: was its checkpoint lost?")
+            raise RuntimeError(f"{self.folder} is past batch {batch_id}; has the stream's checkpoint been lost?")
         return batch_id == latest
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
@@ -55,6 +55,7 @@ class BatchLog:
         table = self._table(batch_id)
         earlier = table.partitions()
         if self.fold and (self.max_batches == 1 or len(earlier) >= self.max_batches):
-            table.replace_partitions(self.fold(table.read(earlier).unionByName(rows.select(*self.schema.names))), earlier)
+            everything = table.read(earlier).unionByName(rows.select(*self.schema.names))
+            table.replace_partitions(self.fold(everything), earlier)
         else:
             table.replace_partitions(rows, [])

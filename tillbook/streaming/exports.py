@@ -16,12 +16,15 @@ from tillbook.streaming.job import StreamJob
 from tillbook.workspace import staging
 
 _ORIGIN = "file_name string, line_no bigint"
+_RECORDS = ", ".join([_ORIGIN, *(f"{name} string" for name in EXPORT_FIELDS)])
+_SET_ASIDE = f"{_ORIGIN}, fields array<string>"
 _FILES = "file_name string, records bigint, set_aside bigint, incomplete bigint, first_date date, last_date date"
 
 
 def _per_file(rows: DataFrame) -> DataFrame:
     counts = {name: F.zeroifnull(F.sum(name)) for name in ("records", "set_aside", "incomplete")}
-    return group_metrics(rows, ["file_name"], {**counts, "first_date": F.min("first_date"), "last_date": F.max("last_date")})
+    dates = {"first_date": F.min("first_date"), "last_date": F.max("last_date")}
+    return group_metrics(rows, ["file_name"], {**counts, **dates})
 
 
 class ExportFolderStream(StreamJob):
@@ -32,8 +35,8 @@ class ExportFolderStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: Location):
         super().__init__(spark, out_dir)
-        self.records = BatchLog(self.out / "records", ", ".join([_ORIGIN, *(f"{name} string" for name in EXPORT_FIELDS)]))
-        self.set_aside = BatchLog(self.out / "set_aside", f"{_ORIGIN}, fields array<string>")
+        self.records = BatchLog(self.out / "records", _RECORDS)
+        self.set_aside = BatchLog(self.out / "set_aside", _SET_ASIDE)
         self.files = BatchLog(self.out / "files", _FILES, _per_file)
 
     def source(self, reader: DataStreamReader, folder: Location) -> DataFrame:

@@ -41,13 +41,14 @@ class SalesStream(StreamJob):
 class CustomerTotalsStream(SalesStream):
     """Keeps every customer's lifetime figures. A batch writes only the customers who bought in it."""
 
+    SCHEMA = """
+        customer_id string, lifetime_spend double, orders bigint, avg_order_value double, first_purchase date,
+        last_purchase date
+    """
+
     def __init__(self, spark: SparkSession, out_dir: Location):
         super().__init__(spark, out_dir)
-        self.totals = BatchLog(
-            self.out / "customers",
-            "customer_id string, lifetime_spend double, orders bigint, avg_order_value double, first_purchase date, last_purchase date",
-            lambda totals: _latest(totals, "customer_id"),
-        )
+        self.totals = BatchLog(self.out / "customers", self.SCHEMA, lambda totals: _latest(totals, "customer_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return summarize(stream, "customer_id").select(
@@ -62,18 +63,17 @@ class TopProductsStream(SalesStream):
     ranking is therefore found among the old one and the changed products, not among all of them.
     """
 
+    SCHEMA = """
+        location string, place int, item string, category string, revenue double, units_sold bigint, orders bigint
+    """
+
     def __init__(self, spark: SparkSession, out_dir: Location, k: int = 10):
         super().__init__(spark, out_dir)
         self.k = k
-        self.totals = BatchLog(
-            self.out / "ranking",
-            "location string, place int, item string, category string, revenue double, units_sold bigint, orders bigint",
-            lambda totals: self._ranked(_latest(totals, "location", *PRODUCT)),
-            max_batches=1,
-        )
+        self.totals = BatchLog(self.out / "ranking", self.SCHEMA, self._ranking, max_batches=1)
 
-    def _ranked(self, totals: DataFrame) -> DataFrame:
-        return top_k_per_group(totals, ["location"], "revenue", self.k, PRODUCT)
+    def _ranking(self, totals: DataFrame) -> DataFrame:
+        return top_k_per_group(_latest(totals, "location", *PRODUCT), ["location"], "revenue", self.k, PRODUCT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         unplaced = F.lit(None).cast("int").alias("place")

@@ -14,7 +14,10 @@ from tillbook.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.tillbook.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+# Without that setting, a broadcast may take this share of the smallest heap, up to a ceiling.
+BROADCAST_HEAP_SHARE = 1 / 32
+BROADCAST_CEILING = 512 * 1024 * 1024
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
@@ -22,12 +25,16 @@ _BYTES_PER_FIELD = 16
 Stage = Callable[[DataFrame], DataFrame]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillbook-")
     if context.getCheckpointDir() is None:
@@ -56,6 +63,17 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield stage
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes from which a frame is too large to broadcast."""
+    configured = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    if configured is not None:
+        return int(configured)
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    if not _is_local(spark):
+        heap = min(heap, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") * 1024 * 1024)
+    return min(int(heap * BROADCAST_HEAP_SHARE), BROADCAST_CEILING)
+
+
 @dataclass(frozen=True)
 class Pinned:
     """A checkpointed frame, with what was measured while it was written. ``small`` means that it fits a broadcast."""
@@ -78,5 +96,5 @@ def pin(df: DataFrame, **metrics: Column) -> Pinned:
     observation = Observation()
     frame = df.observe(observation, *(metric.alias(name) for name, metric in wanted.items())).checkpoint()
     seen = observation.get
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return Pinned(frame, seen["_rows"], (seen["_bytes"] or 0) < limit, {name: seen[name] for name in metrics})
+    small = (seen["_bytes"] or 0) < broadcast_limit(spark)
+    return Pinned(frame, seen["_rows"], small, {name: seen[name] for name in metrics})
