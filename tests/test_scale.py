@@ -65,6 +65,19 @@ def test_a_hot_day_and_item_are_spread_over_files(spark, as_if_large, sample, tm
     assert largest_share(spark.read.text(str(tmp_path / "csv")), "_metadata.file_name") < 0.1
 
 
+def test_the_layout_lets_each_kind_of_lookup_skip_most_rows(spark, as_if_large, sample, tmp_path):
+    two_months = F.add_months(F.lit("2024-01-15"), F.col("month") % 2)
+    table = sales_table(spark, tmp_path / "sales")
+    table.replace(sales_ledger(spark, sample).withColumn("transaction_date", two_months))
+    rows = table.read().count()
+    for column, share in {"transaction_date": 0.5, "category": 0.2, "item": 0.2, "customer_id": 0.2}.items():
+        rarest = table.read().groupBy(column).count().orderBy("count", column).first()[0]
+        found = table.read().where(F.col(column) == rarest)
+        assert found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= share * rows, column
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark):
     with setting(spark, BROADCAST_LIMIT_SETTING, 10_000):
         assert pin(spark.range(10).selectExpr("id", "'short' AS text")).small

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import files_in, read_csv, sale, sales_frame, setting, values
 from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
 from tillbook.sources.csv_files import csv_export, csv_typed_scan
-from tillbook.sources.exports import parse_exports, scan_lines
+from tillbook.sources.exports import parse_exports, scan_exports
 from tillbook.sources.folders import Folder
 from tillbook.sources.sales_table import sales_between, sales_table
 from tillbook.sources.tables import UnfinishedWriteError, save
@@ -18,9 +18,9 @@ from tillbook.workspace import staging
 AWKWARD_TEXTS = ["a,b", '12" pipe', '"', "A\\B", '\\"', " padded\t", "two\nlines", "cr\r\nlf", "#1", "限定", "x" * 9000]
 
 
-def read_exports(spark, folder, fields=("item", "quantity")):
+def read_exports(spark, folder, fields=("item", "quantity"), multiline=False):
     with staging(spark) as stage:
-        export = parse_exports(scan_lines(spark.read, folder), stage, fields)
+        export = parse_exports(scan_exports(spark.read, folder, multiline), stage, fields)
         numbered = export.numbered_records().orderBy("row_no").select("file_name", "record_no", *fields)
         return list(map(tuple, numbered.collect())), values(export.set_aside, "file_name", "line_no", "fields")
 
@@ -57,7 +57,7 @@ class TestExports:
             file.write("\n" * 6000)
             csv.writer(file).writerows([["Item", "Quantity"], *rows])
         with setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
-            assert scan_lines(spark.read, tmp_path).select("block").distinct().count() > 8
+            assert scan_exports(spark.read, tmp_path).select("block").distinct().count() > 8
             records, set_aside = read_exports(spark, tmp_path)
         assert records == [("big.csv", n, *row) for n, row in enumerate((row for row in rows if len(row) == 2), 1)]
         assert set_aside == [("big.csv", 6002 + n, row) for n, row in enumerate(rows) if len(row) == 3]
@@ -69,6 +69,18 @@ class TestExports:
         (folder / "part-1.csv").write_text("item,quantity\nb,2\n")
         assert read_exports(spark, tmp_path)[0] == [("june:1.csv", 1, "a", "1"), ("june:1.csv", 2, "b", "2")]
 
+    def test_records_may_span_lines_if_asked(self, spark, tmp_path):
+        content = '\ufeffQuantity, Item\n\n1,"two\n\nlines, ""quoted"""\n  \n,\n2\n3,x,surplus\n4, A\\B '
+        (tmp_path / "a.csv").write_bytes(content.encode())
+        records, set_aside = read_exports(spark, tmp_path, multiline=True)
+        assert [row[1:] for row in records] == [
+            (1, 'two\n\nlines, "quoted"', "1"),
+            (2, None, None),
+            (3, None, "2"),
+            (4, " A\\B ", "4"),
+        ]
+        assert [row[2] for row in set_aside] == [["3", "x", "surplus"]]
+
     def test_an_empty_folder_has_no_records(self, spark, tmp_path):
         assert read_exports(spark, tmp_path) == ([], [])
 

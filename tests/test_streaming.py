@@ -111,10 +111,10 @@ def test_only_changed_customers_are_written(spark, deliver):
 
 
 def test_a_log_folds_its_batches_and_refuses_to_go_back(spark, tmp_path):
-    log = BatchLog(Folder(spark, tmp_path), "n long", lambda rows: rows.selectExpr("sum(n) AS n"), max_batches=3)
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+    log = BatchLog(Folder(spark, tmp_path), "n long", lambda rows: rows.selectExpr("sum(n) AS n"), fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6):
         log.record(frame(spark, [(10**batch_id,)], "n long"), batch_id)
-    assert values(log.read()) == [(11111,)]
-    assert log.folder.names() == ["batch=3", "batch=4"]
+    assert values(log.read()) == [(1111111,)]
+    assert log.folder.names() == ["batch=3", "batch=5", "batch=6"]
     with pytest.raises(RuntimeError, match="checkpoint"):
         log.record(frame(spark, [], "n long"), 0)

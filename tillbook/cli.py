@@ -60,7 +60,7 @@ def _print_saved(saved: Mapping[str, report.SavedReport]) -> None:
 
 def _clean(spark: SparkSession, args: Args) -> None:
     """Turn a folder of raw CSV exports into validated CSV, a quarantine and an audit."""
-    clean.clean_export_files(spark, args.exports, args.out, strict=args.strict)
+    clean.clean_export_files(spark, args.exports, args.out, args.strict, args.multiline)
 
 
 def _load(spark: SparkSession, args: Args) -> None:
@@ -85,8 +85,8 @@ def _dashboard(spark: SparkSession, args: Args) -> None:
 
 def _run(spark: SparkSession, args: Args) -> None:
     """Clean, load and report in one run, or resume one that was stopped."""
-    resumed = {"run_id": args.run_id} if args.run_id else {}
-    run = Run(spark, args.exports, args.out, before=args.before, strict=args.strict, **resumed)
+    run = Run(spark, args.exports, args.out, before=args.before, strict=args.strict, multiline=args.multiline)
+    run.run_id = args.run_id or run.run_id
     _print_saved(run.execute(args.through).get("report", {}))
 
 
@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "--before": {"type": date.fromisoformat, "help": "compare periods ended by this day, not by the data's end"},
         "--strict": {"action": "store_true", "help": "fail, and publish nothing, if any row is invalid"},
+        "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
         "--refused": {"help": "where to list the refused files; TABLE_refused by default"},
         "--sql": {"type": Path, "nargs": "+", "help": "local files, each with one query on the table 'sales'"},
         "--run-id": {"help": "names the run; giving it again skips the stages that have finished"},
@@ -145,11 +146,11 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     }
     usages = {
-        _clean: "exports out --strict",
+        _clean: "exports out --strict --multiline",
         _load: "cleaned table --refused --strict",
         _report: "table out --before --sql",
         _dashboard: "table out --before",
-        _run: "exports out --before --strict --run-id --through",
+        _run: "exports out --before --strict --multiline --run-id --through",
         _append: "messages table quarantine --trend",
         _upsert: "messages table quarantine --trend",
         _stream: "job inbox out --ledger --every --files-per-batch",

@@ -56,10 +56,14 @@ def is_one_of(text: Column, values: Sequence[str]) -> Column:
     return text.isin(_literals(tuple(values)))
 
 
+def without_bom(text: Column) -> Column:
+    """Remove a leading byte-order mark."""
+    return F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")
+
+
 def header_name(text: Column) -> Column:
     """Turn a header such as ``' Price Per Unit '`` into ``'price_per_unit'``."""
-    bare = strip(F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", ""))
-    return F.translate(F.lower(bare), " ", "_")
+    return F.translate(F.lower(strip(without_bom(text))), " ", "_")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

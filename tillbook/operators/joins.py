@@ -77,12 +77,16 @@ class KeyedBatch:
         """The stored rows whose key is in the batch."""
         return self._within_range(stored).join(self._keys(), self.key, "left_semi")
 
+    def candidates_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows, less those that can be seen not to match without shuffling them."""
+        return self.matches_in(stored) if self._small else self._within_range(stored)
+
     def others_in(self, stored: DataFrame) -> DataFrame:
         """The stored rows whose key is not in the batch."""
         return stored.join(self._keys(), self.key, "left_anti")
 
     def beside(self, stored: DataFrame) -> DataFrame:
-        """The batch, with the columns of the stored row of its key, if any. No stored key may repeat."""
+        """The batch with the stored row of its key, if any. Stored rows must be unique, and no wider than its own."""
         return self.frame.join(self._counterparts(stored), self.key, "left")
 
     def absent_from(self, stored: DataFrame) -> DataFrame:
@@ -98,4 +102,5 @@ class KeyedBatch:
 
     def _counterparts(self, stored: DataFrame) -> DataFrame:
         """What to join the batch with. A small batch has no more matches than rows, so they are small too."""
-        return F.broadcast(self.matches_in(stored)) if self._small else self._within_range(stored)
+        candidates = self.candidates_in(stored)
+        return F.broadcast(candidates) if self._small else candidates

@@ -29,7 +29,7 @@ class Run:
     Each stage works from the stored output of the one before: the ``cleaned`` CSV, the ``sales`` table,
     the ``reports``. A stage is noted as finished only after its output is published. To resume a run,
     make another with the same ``run_id``; a new id starts afresh and replaces the output. ``before`` is
-    passed to the reports and ``strict`` to cleaning.
+    passed to the reports, and ``strict`` and ``multiline`` to cleaning.
     """
 
     spark: SparkSession
@@ -38,6 +38,7 @@ class Run:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     before: date | None = None
     strict: bool = False
+    multiline: bool = False
 
     @property
     def out(self) -> Folder:
@@ -51,7 +52,7 @@ class Run:
         """Write the cleaned CSV, with its quarantine and audit."""
         if isinstance(self.source, DataFrame):
             return clean_records(self.source, self.out, strict=self.strict)
-        return clean_export_files(self.spark, self.source, self.out, strict=self.strict)
+        return clean_export_files(self.spark, self.source, self.out, self.strict, self.multiline)
 
     def load(self) -> DataFrame:
         """Check the cleaned CSV against the constraints, replace the table with it and reconcile the two."""

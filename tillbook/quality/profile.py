@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import percent
 from tillbook.functions.parsing import is_missing, null_if_missing, parse_date, parse_flag, parse_number
-from tillbook.functions.text import BYTE_ORDER_MARK, header_name, names_where, strip
+from tillbook.functions.text import header_name, names_where, strip, without_bom
 from tillbook.operators.checks import check_unique
 from tillbook.operators.columns import null_missing, trim_text
 from tillbook.operators.joins import Lookup, lookup_join
@@ -28,7 +28,7 @@ def export_headers(lines: DataFrame) -> DataFrame:
     """
     filled = lines.where(F.trim("line_text") != "")
     headers = group_metrics(filled, ["file_name"], {"line": F.min_by("line_text", "line_no")})
-    columns = F.posexplode(split_fields(F.ltrim("line", F.lit(BYTE_ORDER_MARK)))).alias("index", "header")
+    columns = F.posexplode(split_fields(without_bom(F.col("line")))).alias("index", "header")
     name = header_name(F.col("header"))
     return headers.select("file_name", columns).select(
         "file_name",

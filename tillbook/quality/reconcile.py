@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import sum_cents
 from tillbook.functions.text import names_where
 from tillbook.operators.checks import reconciliation
-from tillbook.operators.joins import Lookup, lookup_join
+from tillbook.operators.joins import KeyedBatch, Lookup, lookup_join
 from tillbook.operators.metrics import group_metrics
 from tillbook.schema import SALES_COLUMNS
 
 
+def _mentioned_ids(staged: DataFrame) -> KeyedBatch:
+    """The files' ids with their counts. The table holds all history, so it is cut down to them before any shuffle."""
+    return KeyedBatch(staged.groupBy("transaction_id").count(), "transaction_id")
+
+
 def reconcile_files(staged: DataFrame, sales: DataFrame) -> DataFrame:
     """Per file, its rows and revenue beside those of the table's rows that carry the file's ids.
 
@@ -18,7 +23,8 @@ def reconcile_files(staged: DataFrame, sales: DataFrame) -> DataFrame:
     """
     cents = sum_cents(F.col("total_spent"))
     per_id = group_metrics(staged, ["file_name", "transaction_id"], {"_rows": F.count("*"), "_cents": cents})
-    loaded = sales.select("transaction_id", "total_spent", F.lit(True).alias("_loaded"))
+    candidates = _mentioned_ids(staged).candidates_in(sales)
+    loaded = candidates.select("transaction_id", "total_spent", F.lit(True).alias("_loaded"))
     totals = {
         "source_rows": F.sum("_rows"),
         "source_cents": F.sum("_cents"),
@@ -32,11 +38,12 @@ def reconcile_files(staged: DataFrame, sales: DataFrame) -> DataFrame:
 def reconcile_rows(staged: DataFrame, sales: DataFrame) -> DataFrame:
     """List the rows of the files that the table lacks (``'absent'``) or holds differently (``'changed'``)."""
     compared = [name for name in SALES_COLUMNS if name != "transaction_id"]
-    loaded = Lookup(sales.select("transaction_id", F.struct(*compared).alias("loaded")), ["transaction_id"])
+    ids = _mentioned_ids(staged)
+    loaded = ids.candidates_in(sales).select("transaction_id", F.struct(*compared).alias("loaded"))
     found = F.isnotnull("loaded")
     differing = names_where({name: ~F.equal_null(name, f"loaded.{name}") for name in compared})
     return (
-        lookup_join(staged, loaded)
+        lookup_join(staged, Lookup(loaded, ["transaction_id"]), key_counts=ids.frame)
         .select(
             "file_name",
             "transaction_id",

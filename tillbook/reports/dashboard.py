@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import rounded_ratio
 from tillbook.operators.columns import exclude_labels
 from tillbook.operators.metrics import table_totals
-from tillbook.reports.measures import revenue, rounded_order_value, sales_metrics, summarize
+from tillbook.reports.measures import revenue, rounded_order_value, sales_metrics, shared_summaries, summarize
 from tillbook.reports.periods import complete_months
 from tillbook.reports.standard import top_products
 from tillbook.schema import UNKNOWN
-from tillbook.workspace import pin
 
 
 def _panel(rows: DataFrame, label: Column, amount: Column, *order: str | Column) -> DataFrame:
@@ -24,12 +23,12 @@ def _panel(rows: DataFrame, label: Column, amount: Column, *order: str | Column)
 
 
 def dashboard_panels(sales: DataFrame, before: date | None = None, highlight_month: int = 1) -> dict[str, DataFrame]:
-    """Each panel by name, as ``place``, ``label``, ``amount`` and ``highlighted``, for two scans of the table.
+    """Each panel by name, as ``place``, ``label``, ``amount`` and ``highlighted``, for three scans of the table.
 
     The two monthly panels leave out the months that had not ended by ``before``, or by the end of the data.
     """
-    rollup = pin(summarize(sales, "year_month", "category", "location", "discount_applied")).frame
-    months = complete_months(rollup, before).withColumn("highlighted", F.month("month_start") == highlight_month)
+    monthly, rollup = shared_summaries(sales, ["year_month"], ["category", "location", "discount_applied"])
+    months = complete_months(monthly, before).withColumn("highlighted", F.month("month_start") == highlight_month)
     mean_month = months.agg(rounded_ratio(F.sum("cents"), F.count("*") * 100).alias("mean"))
     statuses = exclude_labels(summarize(rollup, "discount_applied"), "discount_applied", [UNKNOWN])
     largest_first = (F.desc("amount"), "label")

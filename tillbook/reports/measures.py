@@ -1,10 +1,15 @@
-"""The measures that all reports share."""
+"""The measures that all reports share. The larger expressions are built once, as that takes many JVM calls."""
+
+from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio, rounded_ratio, sum_cents, to_amount
 from tillbook.operators.metrics import Metrics, group_metrics
+from tillbook.session import concurrently
+from tillbook.workspace import pin
 
 
 def sales_metrics(sales: DataFrame) -> Metrics:
@@ -13,10 +18,11 @@ def sales_metrics(sales: DataFrame) -> Metrics:
     All five can be merged, so ``sales`` may be the table or a finer summary of it. That lets several
     reports share one scan. Spark computes, and reads the columns of, only those that a report uses.
     """
-    if "cents" in sales.columns:
-        sums = {name: F.sum(name) for name in ("cents", "units_sold")}
-        dates = {"first_date": F.min("first_date"), "last_date": F.max("last_date")}
-        return {**sums, "orders": F.zeroifnull(F.sum("orders")), **dates}
+    return _of_summaries() if "cents" in sales.columns else _of_sales()
+
+
+@cache
+def _of_sales() -> Metrics:
     return {
         "cents": sum_cents(F.col("total_spent")),
         "units_sold": F.sum("quantity"),
@@ -26,11 +32,28 @@ def sales_metrics(sales: DataFrame) -> Metrics:
     }
 
 
+@cache
+def _of_summaries() -> Metrics:
+    return {
+        "cents": F.sum("cents"),
+        "units_sold": F.sum("units_sold"),
+        "orders": F.zeroifnull(F.sum("orders")),
+        "first_date": F.min("first_date"),
+        "last_date": F.max("last_date"),
+    }
+
+
 def summarize(sales: DataFrame, *keys: str | Column) -> DataFrame:
     """The shared measures per group, or in one row if there are no keys."""
     return group_metrics(sales, keys, sales_metrics(sales))
 
 
+def shared_summaries(sales: DataFrame, *groupings: Sequence[str]) -> list[DataFrame]:
+    """A summary for each grouping, computed side by side and checkpointed, for several reports to read."""
+    pins = (partial(pin, summarize(sales, *keys)) for keys in groupings)
+    return [pinned.frame for pinned in concurrently(sales.sparkSession, *pins)]
+
+
 def revenue(name: str = "revenue") -> Column:
     """A summary's exact revenue."""
     return to_amount(F.col("cents")).alias(name)
@@ -41,6 +64,7 @@ def order_value() -> Column:
     return ratio(F.col("cents"), F.col("orders") * 100).alias("avg_order_value")
 
 
+@cache
 def rounded_order_value() -> Column:
     """A summary's mean order value, rounded to cents."""
     return rounded_ratio(F.col("cents"), F.col("orders") * 100).alias("avg_order_value")

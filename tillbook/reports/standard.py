@@ -14,16 +14,18 @@ from tillbook.operators.metrics import (
     top_k,
     total_and_segments,
 )
-from tillbook.reports.measures import purchase_dates, revenue, rounded_order_value, sales_metrics, summarize
+from tillbook.reports.measures import (
+    purchase_dates,
+    revenue,
+    rounded_order_value,
+    sales_metrics,
+    shared_summaries,
+    summarize,
+)
 from tillbook.schema import PRODUCT
-from tillbook.session import concurrently
-from tillbook.workspace import pin
 
 ALL_ORDERS = "All orders"
 
-# Columns with few values. A summary by all of them at once answers any report on some of them.
-DIMENSIONS = ("year", "year_month", "category", "location", "payment_method", "discount_applied")
-
 
 def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
     """The products that bring in the most revenue."""
@@ -93,20 +95,18 @@ def payment_mix(sales: DataFrame) -> DataFrame:
 
 
 def standard_reports(sales: DataFrame, before: date | None = None) -> dict[str, DataFrame]:
-    """All nine by name, for three scans of the table: by product, by customer and by the small dimensions."""
-    products, rollup = concurrently(
-        sales.sparkSession,
-        lambda: pin(summarize(sales, *PRODUCT)).frame,
-        lambda: pin(summarize(sales, *DIMENSIONS)).frame,
+    """All nine by name, for four narrow scans of the table: by product, by month, by segment and by customer."""
+    products, months, segments = shared_summaries(
+        sales, PRODUCT, ["year", "year_month"], ["category", "location", "payment_method", "discount_applied"]
     )
     return {
         "top_products": top_products(products),
-        "monthly_trend": monthly_trend(rollup),
-        "category_sales": category_sales(rollup),
+        "monthly_trend": monthly_trend(months),
+        "category_sales": category_sales(segments),
         "top_customers": top_customers(sales),
-        "average_order_value": average_order_value(rollup),
+        "average_order_value": average_order_value(segments),
         "bottom_products": bottom_products(products),
-        "yearly_growth": yearly_growth(rollup, before),
-        "discount_impact": discount_impact(rollup),
-        "payment_mix": payment_mix(rollup),
+        "yearly_growth": yearly_growth(months, before),
+        "discount_impact": discount_impact(segments),
+        "payment_mix": payment_mix(segments),
     }

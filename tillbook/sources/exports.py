@@ -3,8 +3,7 @@
 Spark's CSV reader binds every file of a folder to one column order and forgets where a record stood, but
 cleaning keeps the *first* record of each sale. So the files are read as text, in blocks, and a table with
 one row per block carries each file's header and each block's position back to the lines. A large file is
-read by many tasks, and while that table fits a broadcast the lines are not shuffled. A record must not
-span lines.
+read by many tasks, and while that table fits a broadcast the lines are not shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.functions.parsing import MISSING_TOKENS
-from tillbook.functions.text import BYTE_ORDER_MARK, header_name
+from tillbook.functions.text import header_name, without_bom
 from tillbook.operators.columns import null_missing
 from tillbook.operators.joins import Lookup, lookup_join
 from tillbook.operators.running import running_totals_by_slice
@@ -24,6 +23,9 @@ from tillbook.sources.csv_files import file_name_of
 from tillbook.sources.folders import Location
 from tillbook.workspace import Stage
 
+# Spark's CSV reader has to be told a number of columns. A wider record fails the job.
+MULTILINE_MAX_FIELDS = 64
+
 # A quoted or a bare field with the comma after it. It never backtracks, so long fields are safe.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -48,10 +50,25 @@ class Export:
         return counted.withColumnRenamed("running_records", "record_no").drop("total_records")
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
-    """Every ``line`` under a folder, with the ``path`` and ``block`` that it was read from."""
-    text = reader.option("recursiveFileLookup", True).text(str(folder))
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
+def scan_exports(reader: DataFrameReader | DataStreamReader, folder: Location, multiline: bool = False) -> DataFrame:
+    """The ``fields`` of every line under a folder, null for a blank one, with its ``path`` and ``block``.
+
+    ``multiline`` lets a quoted field hold line breaks. One task then reads a whole file, a "line" is a
+    record, and empty fields at a record's end are not seen, even if they are surplus.
+    """
+    reader = reader.option("recursiveFileLookup", True)
+    if multiline:
+        cells = [f"_{position}" for position in range(MULTILINE_MAX_FIELDS)]
+        reader = reader.schema(", ".join(f"{cell} string" for cell in cells))
+        rows = reader.csv(str(folder), multiLine=True, escape='"', maxColumns=MULTILINE_MAX_FIELDS)
+        width = F.array_max(F.transform(F.array(*cells), lambda cell, index: F.when(cell.isNotNull(), index + 1)))
+        stated = F.slice(F.array(*cells), 1, F.zeroifnull(width))
+        fields = F.when((F.zeroifnull(width) != 1) | (F.trim(cells[0]) != ""), stated)
+    else:
+        rows = reader.text(str(folder))
+        fields = F.when(F.trim("value") != "", split_fields(F.col("value")))
+    origin = (F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
+    return rows.select(*origin, fields.alias("fields"))
 
 
 def _unquoted(field: Column) -> Column:
@@ -68,20 +85,13 @@ def split_fields(line: Column) -> Column:
 def parse_exports(
     lines: DataFrame, stage: Stage, fields: Sequence[str] = EXPORT_FIELDS, na_tokens: Sequence[str] = MISSING_TOKENS
 ) -> Export:
-    """Turn the result of ``scan_lines`` into records.
+    """Turn the result of ``scan_exports`` into records.
 
     Blank lines are skipped, and a file's first other line is its header. Fields bind by normalised name:
     absent ones are null, unknown ones are ignored, and a short record ends in nulls.
     """
-    line = F.col("line")
     # A task reads a block's lines in order, so they get consecutive ticks. Staging makes those permanent.
-    split = lines.select(
-        "path",
-        "block",
-        F.monotonically_increasing_id().alias("tick"),
-        F.when(F.trim(line) != "", split_fields(line)).alias("fields"),
-    )
-    staged = stage(split.withColumn("width", F.array_size("fields")))
+    staged = stage(lines.withColumns({"tick": F.monotonically_increasing_id(), "width": F.array_size("fields")}))
 
     layout = Lookup.measured(_block_layout(staged, fields), ["path", "block"])
     body = (
@@ -127,7 +137,7 @@ def _block_layout(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
             "header": F.min_by("opening_fields", opening_row_no).over(same_part),
         }
     )
-    names = F.transform("header", lambda name: header_name(_unquoted(F.ltrim(name, F.lit(BYTE_ORDER_MARK)))))
+    names = F.transform("header", lambda name: header_name(_unquoted(without_bom(name))))
     positions = F.transform(F.lit(list(fields)), lambda name: (F.array_position(names, name) - 1).cast("int"))
     return headed.select(
         "path",

@@ -11,9 +11,11 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from datetime import datetime, timezone
 from os import PathLike
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 Location = str | PathLike
@@ -24,10 +26,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        given = self._hadoop_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._system.makeQualified(given)
-        self.path: str = self._path.toString()
+        self.path: str = self._system.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self.path
@@ -36,7 +37,20 @@ class Folder:
         return self.path
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, posixpath.join(self.path, name))
+        return self._at(posixpath.join(self.path, name))
+
+    def _at(self, path: str) -> Folder:
+        """Another qualified path on the same file system."""
+        other = copy(self)
+        other.path = path
+        return other
+
+    def _hadoop_path(self, path: str) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._hadoop_path(self.path)
 
     @property
     def name(self) -> str:
@@ -44,7 +58,7 @@ class Folder:
 
     @property
     def parent(self) -> Folder:
-        return Folder(self.spark, self._path.getParent().toString())
+        return self._at(self._path.getParent().toString())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -62,8 +76,7 @@ class Folder:
         """Rename to a path that must not be taken."""
         if target.exists():
             raise FileExistsError(target.path)
-        if not target.parent.exists():
-            target.parent.create()
+        target.parent.create()
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 

@@ -1,4 +1,4 @@
-"""The sink that the streams share: a Parquet table that takes each micro-batch exactly once."""
+"""The sinks that the streams share: Parquet tables that take each micro-batch exactly once."""
 
 from collections.abc import Callable
 
@@ -17,18 +17,18 @@ Fold = Callable[[DataFrame], DataFrame]
 class BatchLog:
     """One subfolder ``batch=<id>`` per micro-batch, so that a batch costs only the writing of its own rows.
 
-    Reading folds the batches together. When ``max_batches`` have piled up, the next write folds them into
-    one. With ``max_batches=1`` the folder therefore always holds the finished result, which suits small ones.
+    Reading folds the batches together. To keep the folders few, every ``fan_in``-th write folds the last
+    ``fan_in`` batches into one, every ``fan_in``-th of those the last ``fan_in`` such folds, and so on. A
+    row is thus rewritten only a logarithmic number of times, however long the stream runs.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, fold: Fold | None = None, max_batches: int = 64):
+    def __init__(self, folder: Folder, schema: StructType | str, fold: Fold | None = None, fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError("fan_in has to be at least 2")
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.fold = fold
-        self.max_batches = max_batches
-
-    def _table(self, batch_id: int = 0) -> Table:
-        return Table(self.folder, self.schema, "batch", F.lit(batch_id))
+        self.fan_in = fan_in
 
     def entries(self) -> DataFrame:
         """The rows of all batches, not yet folded."""
@@ -37,7 +37,7 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The current content."""
-        return self.fold(self.entries()) if self.fold and self.max_batches > 1 else self.entries()
+        return self.fold(self.entries()) if self.fold else self.entries()
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch is stored already, as it may be when Spark replays it after a stop."""
@@ -52,10 +52,32 @@ class BatchLog:
         """Store a batch's rows, unless they are stored already."""
         if self.holds(batch_id):
             return
-        table = self._table(batch_id)
-        earlier = table.partitions()
-        if self.fold and (self.max_batches == 1 or len(earlier) >= self.max_batches):
-            everything = table.read(earlier).unionByName(rows.select(*self.schema.names))
-            table.replace_partitions(self.fold(everything), earlier)
-        else:
-            table.replace_partitions(rows, [])
+        table, absorbed = self._table(batch_id), []
+        start = self._fold_start(batch_id)
+        if start is not None:
+            absorbed = [batch for batch in table.partitions() if int(batch) >= start]
+            rows = self.fold(table.read(absorbed).unionByName(rows.select(*self.schema.names)))
+        table.replace_partitions(rows, absorbed)
+
+    def _fold_start(self, batch_id: int) -> int | None:
+        """The first batch that is folded into this one, or None if this one is stored as it is."""
+        span = 1
+        while self.fold and (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return batch_id + 1 - span if span > 1 else None
+
+    def _table(self, batch_id: int = 0) -> Table:
+        return Table(self.folder, self.schema, "batch", F.lit(batch_id))
+
+
+class Snapshot(BatchLog):
+    """A log for a small result. Every batch is folded in at once, so the folder always holds the result itself."""
+
+    def __init__(self, folder: Folder, schema: StructType | str, fold: Fold):
+        super().__init__(folder, schema, fold)
+
+    def read(self) -> DataFrame:
+        return self.entries()
+
+    def _fold_start(self, batch_id: int) -> int:
+        return 0

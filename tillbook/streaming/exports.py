@@ -9,7 +9,7 @@ from tillbook.operators.columns import has_all
 from tillbook.operators.metrics import group_metrics
 from tillbook.schema import EXPORT_FIELDS, RECOVERABLE_FIELDS
 from tillbook.session import concurrently
-from tillbook.sources.exports import parse_exports, scan_lines
+from tillbook.sources.exports import parse_exports, scan_exports
 from tillbook.sources.folders import Location
 from tillbook.streaming.batch_log import BatchLog
 from tillbook.streaming.job import StreamJob
@@ -33,14 +33,15 @@ class ExportFolderStream(StreamJob):
     The result is a register of the files, with their counts and the dates that they cover.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: Location):
+    def __init__(self, spark: SparkSession, out_dir: Location, multiline: bool = False):
         super().__init__(spark, out_dir)
+        self.multiline = multiline
         self.records = BatchLog(self.out / "records", _RECORDS)
         self.set_aside = BatchLog(self.out / "set_aside", _SET_ASIDE)
         self.files = BatchLog(self.out / "files", _FILES, _per_file)
 
     def source(self, reader: DataStreamReader, folder: Location) -> DataFrame:
-        return scan_lines(reader, folder)
+        return scan_exports(reader, folder, self.multiline)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with staging(self.spark) as stage:

@@ -9,7 +9,7 @@ from tillbook.operators.metrics import top_k_per_group
 from tillbook.reports.measures import order_value, purchase_dates, revenue, summarize
 from tillbook.schema import PRODUCT, SALES_SCHEMA
 from tillbook.sources.folders import Location
-from tillbook.streaming.batch_log import BatchLog
+from tillbook.streaming.batch_log import BatchLog, Snapshot
 from tillbook.streaming.job import StreamJob
 
 
@@ -70,7 +70,7 @@ class TopProductsStream(SalesStream):
     def __init__(self, spark: SparkSession, out_dir: Location, k: int = 10):
         super().__init__(spark, out_dir)
         self.k = k
-        self.totals = BatchLog(self.out / "ranking", self.SCHEMA, self._ranking, max_batches=1)
+        self.totals = Snapshot(self.out / "ranking", self.SCHEMA, self._ranking)
 
     def _ranking(self, totals: DataFrame) -> DataFrame:
         return top_k_per_group(_latest(totals, "location", *PRODUCT), ["location"], "revenue", self.k, PRODUCT)

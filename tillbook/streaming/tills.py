@@ -23,7 +23,7 @@ from tillbook.operators.metrics import group_metrics, named
 from tillbook.schema import EXPORT_FIELDS, MESSAGE_SCHEMA, NUMBER_FIELDS, REJECTED_MESSAGE_SCHEMA, TRACKED_SALES_SCHEMA
 from tillbook.session import concurrently
 from tillbook.sources.folders import Location
-from tillbook.streaming.batch_log import BatchLog
+from tillbook.streaming.batch_log import BatchLog, Snapshot
 from tillbook.streaming.job import StreamJob
 
 
@@ -96,7 +96,7 @@ class DailyRevenueStream(TillStream):
         super().__init__(spark, out_dir)
         self.late_after_days = late_after_days
         self.counted = BatchLog(self.out / "counted", self.COUNTED, _first_messages)
-        self.days = BatchLog(self.out / "days", self.DAYS, self._days_with_sales, max_batches=1)
+        self.days = Snapshot(self.out / "days", self.DAYS, self._days_with_sales)
 
     @staticmethod
     def _days_with_sales(changes: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ class QualityMonitorStream(TillStream):
         super().__init__(spark, out_dir)
         # Ids are stored once each. Folding only keeps them in order, so that a batch can skip the old ones.
         self.seen = BatchLog(self.out / "seen", "message_id bigint", lambda ids: ids.sortWithinPartitions("message_id"))
-        self.days = BatchLog(self.out / "days", self.DAYS, lambda changes: _summed(changes, "sent_date"), max_batches=1)
+        self.days = Snapshot(self.out / "days", self.DAYS, lambda changes: _summed(changes, "sent_date"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         faults = {
