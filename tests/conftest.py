@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_data import write_empty_data, write_odd_data
-from tests.support import setting
-from tillbook.session import get_session
+from tillbook.session import get_session, setting
 from tillbook.workspace import BROADCAST_LIMIT_SETTING
 
 

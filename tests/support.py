@@ -2,7 +2,6 @@
 
 import csv
 import math
-from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -133,20 +132,6 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value):
-    """Change a session setting for the length of a block."""
-    earlier = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if earlier is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, earlier)
-
-
 # Results that are defined to the last bit; other doubles may differ by the order of their additions.
 _EXACT_COLUMNS = {"revenue", "lifetime_spend", "amount", "price_per_unit", "quantity", "total_spent"}
 

@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame, setting
+from tests.support import frame
 from tillbook.functions import dates, money, parsing, text
+from tillbook.session import setting
 
 # Each example is a whole batch of values, because starting a Spark job costs more than running it.
 batched = settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -40,6 +41,17 @@ def test_numbers_are_read_strictly(spark):
     assert_maps(spark, parsing.parse_number, {**readable, **dict.fromkeys(unreadable)})
 
 
+@batched
+@given(st.lists(st.text("0119..eE+- \tdfxp_", max_size=5), min_size=300))
+def test_numbers_agree_with_python_wherever_the_form_fits(spark, texts):
+    def expected(value):
+        fits = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", value)
+        return float(value) if fits and math.isfinite(float(value)) else None
+
+    texts = [*texts, "0x1p3", "1d1", "1 1", "1e+1"]
+    assert apply(spark, parsing.parse_number, texts) == [expected(value) for value in texts]
+
+
 def test_dates_are_read_strictly(spark):
     readable = {"2024-02-29": date(2024, 2, 29), "1500-01-01": date(1500, 1, 1)}
     unreadable = ["2023-02-29", "2023-1-05", " 2023-01-05", "2023-01-05\n", "2023-01-05 17:45:00", "0000-01-01", None]
@@ -65,6 +77,9 @@ def test_title_case_examples(spark):
         "home de\u0301cor": "Home De\u0301Cor",
         "Sandals And Boots": "Sandals and Boots",
         "andé": "Andé",
+        "Andean And": "Andean and",
+        "Rock'And'Roll": "Rock'and'Roll",
+        "Éclair d'Or": "Éclair D'Or",
         "": "",
         None: None,
     }

@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, sale, sales_frame, setting, values
+from tests.support import frame, sale, sales_frame, values
 from tillbook.operators import checks, columns, dedup, lookups, metrics
 from tillbook.operators.constraints import check_contract
 from tillbook.operators.joins import KeyedBatch, Lookup, lookup_join
 from tillbook.operators.running import running_totals
+from tillbook.session import setting
 from tillbook.sources.sales_table import SALES_CONTRACT
 
 
@@ -77,6 +78,10 @@ class TestJoins:
         joined = lookup_join(frame(spark, enumerate(keys), "n int, key string"), lookup)
         assert values(joined, "n", "value") == [(n, entries.get(key)) for n, key in enumerate(keys)]
 
+    def test_keys_of_different_types_are_refused(self, spark):
+        with pytest.raises(TypeError, match="same types"):
+            lookup_join(spark.range(1), Lookup(spark.range(1).selectExpr("int(id) AS id"), ["id"]))
+
     def test_a_batch_is_split_by_what_is_stored(self, spark, either_join):
         stored, batch = spark.range(95, 100).selectExpr("id", "-id AS value"), KeyedBatch(spark.range(97, 103, 2), "id")
         assert values(batch.matches_in(stored), "id") == [(97,), (99,)]

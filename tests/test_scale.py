@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, setting
+from tests.support import final_plan
 from tillbook.cleaning import queries as cleaning
 from tillbook.operators.joins import Lookup, lookup_join
 from tillbook.operators.running import running_totals
 from tillbook.reports import queries as reports
+from tillbook.session import setting
 from tillbook.sources.csv_files import csv_export
 from tillbook.sources.datasets import sales_ledger
 from tillbook.sources.sales_table import sales_table
@@ -60,7 +61,7 @@ def test_a_hot_day_and_item_are_spread_over_files(spark, as_if_large, sample, tm
     )
     table = sales_table(spark, tmp_path / "sales")
     table.replace(sales)
-    csv_export(sales, tmp_path / "csv", ["transaction_date", "transaction_id"])
+    csv_export(sales, tmp_path / "csv", order_by=["transaction_date"], spread_by=["transaction_id"])
     assert largest_share(table.read(), "_metadata.file_name") < 0.1
     assert largest_share(spark.read.text(str(tmp_path / "csv")), "_metadata.file_name") < 0.1
 
@@ -113,3 +114,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_checkpoints_go_to_the_folder_that_the_cluster_names():
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert [shared_folder(session)] == chosen == ["hdfs:///shared"]

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import files_in, read_csv, sale, sales_frame, setting, values
+from tests.support import files_in, read_csv, sale, sales_frame, values
 from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
+from tillbook.session import setting
 from tillbook.sources.csv_files import csv_export, csv_typed_scan
 from tillbook.sources.exports import parse_exports, scan_exports
 from tillbook.sources.folders import Folder
@@ -111,10 +112,17 @@ class TestTypedCsv:
 
 class TestPublishing:
     def test_replaced_output_is_archived_and_never_deleted(self, spark, tmp_path):
-        (tmp_path / "out").mkdir()
-        (tmp_path / "out" / "notes.txt").write_text("mine")
+        save(spark.range(7, 8), tmp_path / "out")
         assert values(save(spark.range(2), tmp_path / "out")) == [(0,), (1,)]
-        assert [path.read_text() for path in tmp_path.glob("_replaced/out-*/notes.txt")] == ["mine"]
+        (archive,) = tmp_path.glob("_replaced/out-*")
+        assert values(spark.read.parquet(str(archive))) == [(7,)]
+
+    @pytest.mark.parametrize("destination", [".", "notes.txt"])
+    def test_what_is_not_earlier_output_is_not_replaced(self, spark, tmp_path, destination):
+        (tmp_path / "notes.txt").write_text("mine")
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            save(spark.range(2), tmp_path / destination)
+        assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
     def test_a_failed_write_leaves_the_output_and_no_draft(self, spark, tmp_path):
         save(spark.range(2), tmp_path / "out")

@@ -112,8 +112,9 @@ def recover_until_stable(records: DataFrame, order_by: str = "row_no") -> DataFr
     ``last_round`` is the last pass that filled one of the row's fields, or 0.
 
     A row that is still waiting has tried every key known so far, and any new key comes from a row that
-    the last pass completed. So each pass learns from those rows alone and visits only the waiting ones:
-    after the first, the work shrinks with what is left to recover.
+    the last pass completed. So each pass learns from those rows alone and visits only the waiting ones.
+    There are at most four: a derived price can introduce an item, that item a price in another category,
+    and the items named by such a price bring nothing new.
     """
     columns = [order_by, "category", *RECOVERABLE_FIELDS]
     gaps = sum(F.isnull(name).cast("int") for name in RECOVERABLE_FIELDS)

@@ -112,7 +112,7 @@ def _stream(spark: SparkSession, args: Args) -> None:
     ledger = [sales_table(spark, args.ledger).read()] if args.ledger else []
     job = STREAMS[args.job](spark, args.out, *ledger)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(job.watch(args.inbox, args.files_per_batch), **trigger).awaitTermination()
+    job.start(job.watch(args.inbox, args.files_per_batch), args.partitions, **trigger).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -140,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         "--ledger": {"help": "the sales table that clean-and-load learns from"},
         "--every": {"help": "keep running at this interval, such as '1 minute', instead of catching up once"},
         "--files-per-batch": {"type": int, "help": "the most files that one micro-batch takes"},
+        "--partitions": {"type": int, "help": "shuffle and state partitions, if not the session's"},
         "--out": {"help": "save the whole result there as CSV instead of showing its first rows"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
         "job": {"choices": STREAMS},
@@ -153,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         _run: "exports out --before --strict --multiline --run-id --through",
         _append: "messages table quarantine --trend",
         _upsert: "messages table quarantine --trend",
-        _stream: "job inbox out --ledger --every --files-per-batch",
+        _stream: "job inbox out --ledger --every --files-per-batch --partitions",
         _query: "name data --out --rows",
     }
     for action, usage in usages.items():

@@ -64,7 +64,9 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read ASCII digits with an optional sign, point, exponent and surrounding spaces as a double."""
-    return F.when(text.rlike(_NUMBER_FORM), finite(text.try_cast("double")))
+    # None of the cast's extra forms begins with 1 to 9 and ends in a digit, so most values need no pattern.
+    plain = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(plain | text.rlike(_NUMBER_FORM), finite(text.try_cast("double")))
 
 
 def parse_date(text: Column, formats: Sequence[str] = (ISO_DATE,)) -> Column:

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what was measured to fit, and stay balanced when one key holds many of the rows."""
 
 from __future__ import annotations
 
@@ -44,11 +44,13 @@ def lookup_join(
     Finding the heaviest keys takes one more pass, unless ``key_counts`` has the ``count`` of those that repeat.
     """
     keys = list(lookup.keys)
+    if any(df.schema[key].dataType != lookup.frame.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} have to be of the same types on both sides, or equal keys would hash differently")
     if lookup.small:
         return df.join(F.broadcast(lookup.frame), keys, "left")
 
     moves = has_all(keys) if needed is None else has_all(keys) & needed.eqNullSafe(True)
-    hot = _is_hot(key_counts or df.where(moves).groupBy(*keys).count(), keys)
+    hot = _is_hot(df.where(moves).groupBy(*keys).count() if key_counts is None else key_counts, keys)
     in_place = df.where(~moves | hot).join(F.broadcast(lookup.frame.where(hot)), keys, "left")
     return in_place.unionByName(df.where(moves & ~hot).join(lookup.frame, keys, "left"))
 

@@ -95,6 +95,15 @@ def sort_rows(df: DataFrame, by: str | Column, tie_break: Sequence[str]) -> Data
     return df.orderBy(by, *tie_break)
 
 
+def arrange(df: DataFrame, by: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """Sort all rows where the order of equal ones does not matter, which is markedly faster.
+
+    ``spread_by`` names unique columns that only decide where equal rows are cut into tasks, so that one
+    very common value does not end up in a single task and file.
+    """
+    return df.repartitionByRange(*by, *spread_by).sortWithinPartitions(*by)
+
+
 def top_k(df: DataFrame, measure: str, k: int, tie_break: Sequence[str], ascending: bool = False) -> DataFrame:
     """The ``k`` highest or lowest rows, in order. Each task keeps ``k`` candidates; nothing is sorted whole."""
     return sort_rows(df, F.asc(measure) if ascending else F.desc(measure), tie_break).limit(k)

@@ -55,7 +55,7 @@ def strict_cleaning_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger, exported as CSV in date order and read back under its schema."""
     exported = work_folder(spark, "export") / "sales"
-    csv_export(sales_ledger(spark, data_dir), exported, order_by=["transaction_date", "transaction_id"])
+    csv_export(sales_ledger(spark, data_dir), exported, order_by=["transaction_date"], spread_by=["transaction_id"])
     return csv_typed_scan(spark, exported, SALES_SCHEMA)
 
 

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import percent, ratio, sum_cents
+from tillbook.operators.checks import all_of
 from tillbook.operators.metrics import group_metrics, named, stacked
 from tillbook.reports.measures import order_value, revenue, rounded_order_value, summarize
 from tillbook.schema import NO, UNKNOWN, YES
@@ -70,24 +71,37 @@ def discount_lift_test(sales: DataFrame) -> DataFrame:
 def sales_cube(sales: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """The shared measures and exact distinct customers for every subset of the dimensions.
 
-    A distinct count under ``cube`` would shuffle each customer's sales once per subset. Here they are
-    reduced to the customer's distinct cells, which bounds even the walk-in account, and those are brought
-    together once. Each task can then count its own customers in every subset without another shuffle.
+    A distinct count under ``cube`` would copy and shuffle each sale once per subset. Here each of a
+    customer's cells is marked, per subset, if it is their first in that subset's group. Marks add up like
+    any measure, so only the finest cells are copied. Even the walk-in account has just one row per cell.
     """
-    subsets = {
+    subsets = [subset for width in range(len(dimensions) + 1) for subset in combinations(dimensions, width)]
+    marks = {subset: f"first_{number}" for number, subset in enumerate(subsets)}
+    visits = sales.select("customer_id", *dimensions).distinct()
+    marked = visits.withColumns({mark: _is_first_visit(subset, dimensions) for subset, mark in marks.items()})
+    buyers = group_metrics(marked, dimensions, {mark: F.count_if(mark) for mark in marks.values()})
+    cells = summarize(sales, *dimensions).unionByName(buyers, allowMissingColumns=True)
+
+    groups = {
         ",".join(subset) or "total": {
-            name: F.col(name).cast("string") if name in subset else F.lit("All") for name in dimensions
+            **{name: F.col(name).cast("string") if name in subset else F.lit("All") for name in dimensions},
+            "customers": F.col(mark),
         }
-        for width in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, width)
+        for subset, mark in marks.items()
     }
-    keys = ["grouped_by", *dimensions]
-    in_every_subset = stacked("grouped_by", subsets).alias(*keys)
-
-    visits = sales.select("customer_id", *dimensions).distinct().repartition("customer_id")
-    buyers = group_metrics(visits.select("customer_id", in_every_subset).distinct(), keys, {"customers": F.count("*")})
-    measures = summarize(sales, *dimensions).select("cents", "orders", "units_sold", in_every_subset)
-    totals = {name: F.sum(name) for name in ("cents", "orders", "units_sold", "customers")}
-    return group_metrics(measures.unionByName(buyers, allowMissingColumns=True), keys, totals).select(
-        *keys, "orders", "units_sold", revenue(), order_value(), "customers"
-    )
+    keys, measures = ["grouped_by", *dimensions], ["cents", "orders", "units_sold"]
+    totals = {name: F.sum(name) for name in (*measures, "customers")}
+    cube = group_metrics(cells.select(*measures, stacked("grouped_by", groups)), keys, totals)
+    return cube.select(*keys, "orders", "units_sold", revenue(), order_value(), "customers")
+
+
+def _is_first_visit(subset: Sequence[str], dimensions: Sequence[str]) -> Column:
+    """True for one of a customer's cells in each group of the subset.
+
+    Any order that begins with the subset's columns will do, so subsets share the rotations of the
+    dimensions where they can: three sorts serve all eight subsets of three dimensions.
+    """
+    rotations = ([*dimensions[start:], *dimensions[:start]] for start in range(len(dimensions)))
+    order = next((rotation for rotation in rotations if set(rotation[: len(subset)]) == set(subset)), subset)
+    own_cells = Window.partitionBy(F.xxhash64("customer_id"), "customer_id").orderBy(*order)
+    return ~all_of(F.equal_null(F.lag(name).over(own_cells), name) for name in ("customer_id", *subset))

@@ -42,6 +42,7 @@ RECOVERABLE_FIELDS = ("item", *NUMBER_FIELDS)
 # The same item name can occur in several categories, so a product is the pair.
 PRODUCT = ("item", "category")
 
+# The labels that cleaning gives to an item it cannot recover, and to the three states of the discount flag.
 UNKNOWN_ITEM = "Unknown Item"
 YES, NO, UNKNOWN = DISCOUNT_LABELS = ("Yes", "No", "Unknown")
 

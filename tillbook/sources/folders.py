@@ -108,7 +108,13 @@ def archive_for(destination: Folder) -> Folder:
 
 @contextmanager
 def replacing(destination: Folder) -> Iterator[Folder]:
-    """Yield a draft to write and check; it takes the place of ``destination`` unless the block raises."""
+    """Yield a draft to write and check; it takes the place of ``destination`` unless the block raises.
+
+    A destination that holds anything but Spark's output was probably named by mistake, and is refused.
+    """
+    foreign = [name for name in destination.names() if not name.startswith(("part-", "_", ".")) and "=" not in name]
+    if foreign:
+        raise FileExistsError(f"{destination} holds {foreign[0]}, which is not the output of an earlier run")
     with drafting(destination) as draft:
         yield draft
         archive = archive_for(destination)

@@ -2,7 +2,8 @@
 
 * **Date:** one folder per month, so a date range lists and opens only its own months.
 * **Category and item:** rows are sorted by both, so Parquet's min/max statistics skip the row groups.
-* **Customer:** a customer's few rows are scattered, so each row group has a Bloom filter for them.
+* **Customer:** a customer's few rows are scattered, so row groups are skipped by their dictionary of
+  customers or, where those are too many for one, by a Bloom filter.
 """
 
 from datetime import date
@@ -33,7 +34,8 @@ def sales_table(spark: SparkSession, path: Location, tracked: bool = False) -> T
         TRACKED_SALES_SCHEMA if tracked else SALES_SCHEMA,
         partition_name="sale_month",
         partition_by=year_month(F.col("transaction_date")),
-        cluster_by=("category", "item", "transaction_id"),
+        cluster_by=["category", "item"],
+        spread_by=["transaction_id"],
         options=_BLOOM_FILTER,
     )
 

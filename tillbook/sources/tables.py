@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.metrics import arrange
 from tillbook.sources.folders import Folder, Location, archive_for, drafting, replacing
 
 PENDING = "_pending"
@@ -34,8 +35,8 @@ class Table:
     """A Parquet folder with a subfolder ``<partition_name>=<value>`` per value of ``partition_by``.
 
     The partition value is derived from the row, so the files keep every column of the schema. It has to
-    be non-null and usable in a folder name as it is. Within a partition, rows are ranged and sorted by
-    ``cluster_by``; ending that with a unique column lets a hot value span many tasks and files.
+    be non-null and usable in a folder name as it is. Within a partition, rows are sorted by ``cluster_by``,
+    as ``arrange`` does with ``spread_by``.
     """
 
     folder: Folder
@@ -43,6 +44,7 @@ class Table:
     partition_name: str
     partition_by: Column
     cluster_by: Sequence[str] = ()
+    spread_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
     def partitions(self) -> list[str]:
@@ -65,7 +67,7 @@ class Table:
             self._write(rows, draft, verify)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], verify: Verify | None = None) -> None:
-        """Make ``rows`` the content of those partitions, dropping any left empty. No other file is touched.
+        """Replace the partitions that ``rows`` fall in, and drop those listed that they do not. No other is touched.
 
         The change counts as made once the draft has become ``_pending``, in one rename. After a stop
         beyond that point, ``finish_write`` carries it through.
@@ -118,8 +120,7 @@ class Table:
     def _write(self, rows: DataFrame, draft: Folder, verify: Verify | None = None) -> None:
         arranged = rows.select(*self.schema.names, self.partition_by.alias(self.partition_name))
         if self.cluster_by:
-            order = (self.partition_name, *self.cluster_by)
-            arranged = arranged.repartitionByRange(*order).sortWithinPartitions(*order)
+            arranged = arrange(arranged, [self.partition_name, *self.cluster_by], self.spread_by)
         arranged.write.options(**self.options).partitionBy(self.partition_name).parquet(draft.path)
         if verify:
             verify(self._scan(draft))

@@ -1,10 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillbook.session import setting
 from tillbook.sources.folders import Folder, Location
 
 
@@ -43,12 +45,17 @@ class StreamJob(ABC):
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         return self.source(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, folder)
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start on ``watch(...)`` or any other stream with the same columns; ``trigger`` is passed to Spark."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start on ``watch(...)`` or any other stream with the same columns; ``trigger`` is passed to Spark.
+
+        ``partitions`` replaces the session's number of shuffle partitions, which is usually sized for whole
+        tables. Each partition of state costs files in every batch, and the first start fixes their number.
+        """
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.option("checkpointLocation", (self.out / "_checkpoint").path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with setting(self.spark, "spark.sql.shuffle.partitions", partitions) if partitions else nullcontext():
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived so far, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
