@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import frame, message, record, sale, sales_frame, values, write_export, write_parquet
 from tillbook.schema import MESSAGE_SCHEMA, SALES_SCHEMA
 from tillbook.sources.folders import Folder
+from tillbook.sources.sales_table import sales_table
 from tillbook.streaming.batch_log import BatchLog
 from tillbook.streaming.exports import ExportFolderStream
 from tillbook.streaming.sales import CustomerTotalsStream, TopProductsStream
@@ -110,6 +111,21 @@ def test_only_changed_customers_are_written(spark, deliver):
     assert job.totals.entries().where("customer_id = 'C2'").count() == 1
 
 
+def test_a_stream_follows_a_table_that_is_appended_to(spark, tmp_path):
+    table = sales_table(spark, tmp_path / "sales")
+    table.replace(sales_frame(spark, [sale(1)]))
+    job = CustomerTotalsStream(spark, tmp_path / "out")
+    running = job.start(job.watch(table.folder), partitions=2, processingTime="1 second")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    table.append(sales_frame(spark, [sale(2, 7, day="2024-04-01")]))
+    job.catch_up(job.watch(table.folder))
+    assert values(job.result(), "lifetime_spend", "orders") == [(12, 2)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "2"
+
+
 def test_a_log_folds_its_batches_and_refuses_to_go_back(spark, tmp_path):
     log = BatchLog(Folder(spark, tmp_path), "n long", lambda rows: rows.selectExpr("sum(n) AS n"), fan_in=2)
     for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6):
