@@ -72,6 +72,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at this path, which must not be taken."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename to a path that must not be taken."""
         if target.exists():

@@ -47,6 +47,16 @@ def work_folder(spark: SparkSession, label: str) -> Folder:
     return (Folder(spark, shared_folder(spark)) / "tillbook").fresh(label)
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame as Parquet in the shared folder and return it read back, for a result that outlives its maker.
+
+    Unlike with ``pin``, each reader scans only the columns that it needs.
+    """
+    path = work_folder(df.sparkSession, label).path
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function that writes a frame as Parquet and returns it read back, until the block ends.
@@ -83,6 +93,10 @@ class Pinned:
     small: bool
     metrics: Mapping[str, Any]
 
+    def for_join(self) -> DataFrame:
+        """The frame, marked for broadcast if it is small."""
+        return F.broadcast(self.frame) if self.small else self.frame
+
 
 def pin(df: DataFrame, **metrics: Column) -> Pinned:
     """Compute a frame once into a reliable checkpoint, measuring its size and any aggregates on the way."""
