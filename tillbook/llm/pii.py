@@ -43,8 +43,8 @@ def train_detector(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Crf
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
 
     def usable(text: str, spans: list | None) -> tuple[Span, ...]:
-        whole = (Span(span.kind, span.start, span.end) for span in spans or () if span and None not in span)
-        return tuple(span for span in whole if 0 <= span.start < span.end <= len(text))
+        stated = (Span(span.kind, span.start, span.end) for span in spans or () if span)
+        return tuple(span for span in stated if None not in span and 0 <= span.start < span.end <= len(text))
 
     return _fit(tuple(row.text for row in sample), tuple(usable(*row) for row in sample))
 
@@ -60,7 +60,7 @@ def find_personal_data(docs: DataFrame, model: Crf) -> DataFrame:
     is read whole. A null or empty text has no spans and stays as it is. Columns with the two names are replaced,
     all others are kept, and an empty corpus gives no rows.
     """
-    docs = docs.drop("spans", "redacted_text")
+    docs = docs.drop("spans", "redacted_text").withColumn("text", F.col("text").cast("string"))
 
     def find(batches: Batches) -> Iterator[list]:
         for batch in bounded(batches, "text", _TEXT_BYTES_PER_BATCH):
@@ -70,12 +70,12 @@ def find_personal_data(docs: DataFrame, model: Crf) -> DataFrame:
             yield [*batch.columns, spans, [_redacted(text, own) if own else text for text, own in zip(texts, spans)]]
 
     added = StructType.fromDDL(f"spans {SPANS_TYPE}, redacted_text string")
-    return map_batches(docs, find, StructType([*docs.schema, *added]))
+    return map_batches(docs.toDF(*_aliases(docs).values()), find, StructType([*docs.schema, *added]))
 
 
 def redact_personal_data(docs: DataFrame, model: Crf, length_col: str | None = None) -> DataFrame:
     """The same rows and columns with ``text`` redacted, and with the new length in ``length_col`` where it changed."""
-    aliases = {name: name if name == "text" else f"other_{place}" for place, name in enumerate(docs.columns)}
+    aliases = _aliases(docs)
     found = find_personal_data(docs.toDF(*aliases.values()), model)
     changes = {"text": F.col("redacted_text")}
     if length_col in aliases:
@@ -96,6 +96,11 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def _aliases(docs: DataFrame) -> dict[str, str]:
+    """Names for the columns beside the text that neither clash with others nor need quoting."""
+    return {name: name if name == "text" else f"other_{place}" for place, name in enumerate(docs.columns)}
+
+
 def _is_ip(match: str) -> bool:
     return all(map(_OCTET.fullmatch, match.split(".")))
 

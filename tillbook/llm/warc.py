@@ -38,6 +38,8 @@ from tillbook.sources.folders import Folder, Location, replacing
 from tillbook.workspace import pin, store
 
 MIN_REVISIT_BYTES = 1000
+
+# Small segments let a reader with a fixed buffer take any record. Larger ones leave less to reassemble.
 SEGMENT_BYTES = 8 << 10
 CHUNK_BYTES = 2 << 10
 
