@@ -132,6 +132,12 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def scanned(df: DataFrame, metric: str) -> int:
+    """A figure of the first scan of a plan without shuffles, such as ``numFiles`` or ``numOutputRows``."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(metric).value()
+
+
 # Results that are defined to the last bit; other doubles may differ by the order of their additions.
 _EXACT_COLUMNS = {"revenue", "lifetime_spend", "amount", "price_per_unit", "quantity", "total_spent"}
 

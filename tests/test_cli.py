@@ -31,6 +31,14 @@ def test_the_commands_chain_from_exports_to_a_report(spark, tillbook, tmp_path,
     assert values(QualityMonitorStream(spark, tmp_path / "monitor").result(), "messages") == [(2,)]
 
 
+def test_exports_with_timed_dates_are_loaded_and_their_corrections_kept(spark, tillbook, tmp_path):
+    write_export(tmp_path / "exports/1.csv", [record(1, transaction_date="2024-03-05T17:45")])
+    write_parquet(tmp_path / "feed/1.parquet", [message(1, "T1", quantity=10)], MESSAGE_SCHEMA)
+    assert tillbook("load-new @/exports @/sales --date-formats yyyy-MM-dd yyyy-MM-dd'T'HH:mm") == 0
+    assert tillbook("history @/feed @/sales @/history") == 0
+    assert values(spark.read.parquet(str(tmp_path / "history/versions")), "version", "quantity") == [(1, 2), (2, 10)]
+
+
 def test_failing_data_ends_with_status_one(tillbook, tmp_path, capsys):
     write_export(tmp_path / "exports/1.csv", [], trailer="," * 11)
     assert tillbook("run @/exports @/out --strict") == 1

@@ -80,12 +80,23 @@ def test_title_case_examples(spark):
         "Andean And": "Andean and",
         "Rock'And'Roll": "Rock'and'Roll",
         "Éclair d'Or": "Éclair D'Or",
+        "type-Ⅳ": "Type-Ⅳ",
+        "ⅳ-type": "ⅳ-Type",
         "": "",
         None: None,
     }
     assert_maps(spark, text.title, expected)
 
 
+def test_a_numeric_date_format_fits_digit_for_digit_in_any_time_zone(spark):
+    # Samoa's clocks skipped the first of these days.
+    days = {"2011-12-30 23:59:59": date(2011, 12, 30), "20240229": date(2024, 2, 29), "5 Mar 2024": date(2024, 3, 5)}
+    unreadable = ["2023-01-05 24:00:00", "2023-01-05 7:45:00", "2023-01-05 17:45:00 ", "20230229", "202301051"]
+    formats = ["yyyy-MM-dd HH:mm:ss", "yyyyMMdd", "d MMM yyyy"]
+    with setting(spark, "spark.sql.session.timeZone", "Pacific/Apia"):
+        assert_maps(spark, lambda value: parsing.parse_date(value, formats), {**days, **dict.fromkeys(unreadable)})
+
+
 def test_title_case_takes_other_small_words(spark):
     assert apply(spark, lambda value: text.title(value, ("of", "the")), ["Pack Of THE six"]) == ["Pack of the Six"]
     with pytest.raises(ValueError):
@@ -129,13 +140,14 @@ def test_rounded_ratio_is_the_exact_quotient_rounded_once(spark, pairs):
 
 
 def test_cents_add_up_exactly_beyond_the_range_of_a_long(spark):
-    amounts = [0.1] * 1000 + [-0.07, 1.15, None] + [5e15] * 40
+    amounts = [0.1] * 1000 + [-0.07, 1.15, None] + [5e15] * 40 + [2.0**100, -(2.0**80)]
     total = frame(spark, [(amount,) for amount in amounts], "amount double").agg(money.sum_cents(F.col("amount")))
-    assert total.first()[0] == Decimal(10_000 - 7 + 115 + 40 * 5 * 10**17)
+    assert total.first()[0] == Decimal(10_000 - 7 + 115 + 40 * 5 * 10**17 + 100 * (2**100 - 2**80))
 
 
-def test_cents_round_half_to_even(spark):
-    assert_maps(spark, money.round_to_cents, {0.125: 0.12, 0.375: 0.38, -0.125: -0.12, 1e307: 1e307}, ("double",))
+def test_cents_round_half_to_even_and_are_null_if_they_overflow(spark):
+    expected = {0.125: 0.12, 0.375: 0.38, -0.125: -0.12, 2.0**1000: 2.0**1000, 1e307: None}
+    assert_maps(spark, money.round_to_cents, expected, ("double",))
 
 
 def test_plain_numbers_have_all_digits_and_no_exponent(spark):

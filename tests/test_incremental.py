@@ -67,6 +67,21 @@ def test_upsert_rewrites_only_the_months_that_it_touches(spark, tmp_path, loader
     assert files_in(tmp_path) == merged_files
 
 
+def test_a_correction_leaves_the_other_files_of_its_month(spark, tmp_path, loader, trend):
+    loader.append_new_sales(message_frame(spark, [message(1, "later", day="2024-02-09")]))
+    before = files_in(tmp_path / "sales")
+    loader.upsert_corrections(message_frame(spark, [message(2, "later", 0.1, 3, "2024-02-09"), message(3, "new")]))
+    gone = before.items() - files_in(tmp_path / "sales").items()
+    assert sum("2024-02" in path for path in before) == 2 and len(gone) == 1
+    assert values(trend.read())[2:] == [("2024-02", "Food", 5.3, 2, 4), ("2024-03", "Food", 5, 1, 1)]
+
+
+def test_missing_text_does_not_get_into_the_table(spark, loader):
+    loader.upsert_corrections(message_frame(spark, [message(1, "old", item="N/A"), message(2, "")]))
+    assert [row[3] for row in stored(loader)] == [None] * 3
+    assert values(loader.quarantine.read(), "reasons") == [("required_text",)] * 2
+
+
 def test_an_older_message_in_a_later_batch_changes_nothing(spark, loader):
     loader.upsert_corrections(message_frame(spark, FEED[1:]))
     loader.upsert_corrections(message_frame(spark, [FEED[0], FEED[3]]))

@@ -8,10 +8,12 @@ from pyspark.errors import AnalysisException
 from tests.support import files_in, raw_frame, read_csv, record, sale, sales_frame, values, write_export
 from tillbook.operators.checks import DataQualityError
 from tillbook.plans.clean import clean_export_files, csv_ingest, quarantine_invalid_sales, strict_cleaning_gate
-from tillbook.plans.load import load_sales_table, table_load
+from tillbook.plans.load import load_exports, load_sales_table, table_load
 from tillbook.plans.report import named_sql_reports
 from tillbook.plans.run import Run, run_pipeline
-from tillbook.schema import SALES_COLUMNS
+from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
+from tillbook.session import setting
+from tillbook.sources.csv_files import csv_tolerant_scan
 from tillbook.sources.sales_table import sales_table
 from tillbook.sources.tables import Table
 
@@ -30,6 +32,12 @@ def exports(tmp_path) -> Path:
     return tmp_path / "exports"
 
 
+def write_cleaned(path: Path, rows, columns=SALES_COLUMNS) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with open(path, "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([columns, *(row.values() for row in rows)])
+
+
 class TestClean:
     def test_ingest_stores_records_and_sets_overlong_ones_aside(self, spark, exports, tmp_path):
         records = csv_ingest(spark, exports, tmp_path / "out")
@@ -42,6 +50,17 @@ class TestClean:
             clean_export_files(spark, tmp_path / "exports", tmp_path / "out", strict=True)
         assert (tmp_path / "out/quarantine").exists() and not (tmp_path / "out/cleaned").exists()
 
+    def test_hidden_files_and_colliding_columns_are_listed_and_fail_strict_cleaning(self, spark, tmp_path):
+        for name in ("1.csv", "_x.csv", ".old/2.csv", "_drafts/3.csv"):
+            write_export(tmp_path / "exports" / name, [record(1)])
+        (tmp_path / "exports/_SUCCESS").touch()
+        (tmp_path / "exports/twice.csv").write_text("Item,ITEM,Quantity\n")
+        assert clean_export_files(spark, tmp_path / "exports", tmp_path / "out").count() == 1
+        faults = {row["file_name"]: row["problem"] for row in read_csv(tmp_path / "out/faulty_files")}
+        assert sorted(faults) == [".old/2.csv", "_x.csv", "twice.csv"] and faults["twice.csv"].endswith("named item")
+        with pytest.raises(DataQualityError, match="_x.csv"):
+            clean_export_files(spark, tmp_path / "exports", tmp_path / "out", strict=True)
+
     def test_valid_and_failing_rows_are_stored_apart(self, spark, tmp_path):
         withheld = quarantine_invalid_sales(raw_frame(spark, [record(1), record(2, total="11")]), tmp_path)
         assert withheld.columns == ["row_no", *SALES_COLUMNS, "reasons"]
@@ -68,10 +87,8 @@ class TestLoad:
             "mistyped.csv": [sale(6, month="March")],
             "overlong.csv": [sale(7, surplus="x")],
         }
-        (tmp_path / "cleaned").mkdir()
         for name, rows in files.items():
-            with open(tmp_path / "cleaned" / name, "w", newline="") as file:
-                csv.writer(file, lineterminator="\n").writerows([SALES_COLUMNS, *(row.values() for row in rows)])
+            write_cleaned(tmp_path / "cleaned" / name, rows)
         sales_table(spark, tmp_path / "sales").replace(sales_frame(spark, [sale("old")]))
 
         loaded = load_sales_table(spark, tmp_path / "cleaned", tmp_path / "sales")
@@ -86,6 +103,42 @@ class TestLoad:
             ("overlong.csv", "readable:record"),
         ]
 
+    def test_a_fault_refuses_only_its_own_file(self, spark, tmp_path):
+        cleaned = tmp_path / "cleaned files"
+        write_cleaned(cleaned / "north/sales.csv", [sale(1)])
+        write_cleaned(cleaned / "south/sales.csv", [sale(2, total_spent="Inf")])
+        write_cleaned(cleaned / "short.csv", [sale(3)], SALES_COLUMNS[1:])
+        write_cleaned(cleaned / "_hidden.csv", [sale(4)])
+        assert values(load_sales_table(spark, cleaned, tmp_path / "sales"), "transaction_id") == [("1",)]
+        assert [(row["file_name"], row["rule"]) for row in read_csv(tmp_path / "sales_refused")] == [
+            ("_hidden.csv", "readable:name"),
+            ("short.csv", "readable:header"),
+            ("south/sales.csv", "required:total_spent"),
+        ]
+
+    def test_a_large_file_is_shared_by_tasks_unless_its_fields_span_lines(self, spark, tmp_path):
+        write_cleaned(tmp_path / "plain.csv", [sale(n, item='a "quoted", item') for n in range(300)])
+        write_cleaned(tmp_path / "spanning.csv", [sale(n, item="two\nlines") for n in range(300)])
+        with setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
+            scan = csv_tolerant_scan(spark, tmp_path, SALES_SCHEMA)
+            rows = scan.rows.selectExpr("*", "spark_partition_id()").collect()
+        tasks = {item: {row[-1] for row in rows if row.item == item} for item in {row.item for row in rows}}
+        assert len(rows) == 600 and not any(row.malformed for row in rows)
+        assert len(tasks) == 2 and len(tasks['a "quoted", item']) > 4 and len(tasks["two\nlines"]) == 1
+
+    def test_absurdly_large_sales_load(self, spark, tmp_path):
+        rows = [sale(1, 1e24), sale(2, 1e300), sale(3)]
+        loaded = table_load(sales_frame(spark, rows), sales_table(spark, tmp_path / "sales"))
+        assert values(loaded) == [tuple(row.values()) for row in rows]
+
+    def test_exports_load_in_any_of_the_given_date_formats(self, spark, tmp_path):
+        days = ["2023-01-05 17:45:00", "05/01/2023", "2023-01-05", "2023-01-05 24:00:00"]
+        write_export(tmp_path / "exports/1.csv", [record(n, transaction_date=day) for n, day in enumerate(days)])
+        loaded = load_exports(spark, tmp_path / "exports", tmp_path / "sales", ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy"])
+        assert values(loaded, "transaction_id", "year_month") == [("T0", "2023-01"), ("T1", "2023-01")]
+        assert [row["transaction_date"] for row in read_csv(tmp_path / "sales_cleaning/cleaned")] == ["2023-01-05"] * 2
+        assert spark.read.parquet(str(tmp_path / "sales_cleaning/quarantine")).count() == 2
+
     def test_a_violation_or_a_lossy_write_leaves_the_old_table(self, spark, tmp_path, monkeypatch):
         table = sales_table(spark, tmp_path / "sales")
         table_load(sales_frame(spark, [sale("old")]), table)

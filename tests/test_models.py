@@ -11,7 +11,7 @@ from tests.support import sale, sales_frame, values
 from tillbook.models.discount_status import discount_recheck, holdout_error, score_discount_status
 from tillbook.models.fixed_effects import adjusted_discount_effect
 from tillbook.models.regression import category_revenue_forecast, price_demand_fit
-from tillbook.models.segmentation import customer_segments
+from tillbook.models.segmentation import NotConvergedError, customer_segments
 from tillbook.settings import HOLDOUT_START
 from tillbook.sources.datasets import sales_ledger
 
@@ -83,6 +83,10 @@ class TestCustomerSegments:
         assert (nearest == segments).mean() >= 0.99
         assert list(centres[:, 0]) == sorted(centres[:, 0], reverse=True)
 
+    def test_a_fit_that_has_not_settled_is_refused(self, spark, data_root):
+        with pytest.raises(NotConvergedError):
+            customer_segments(sales_ledger(spark, str(data_root / "sf0.01")), starts=1, max_iterations=2)
+
     def test_the_clustering_is_near_the_best_of_all_possible_ones(self, spark):
         chance = random.Random(6)
         rows = [

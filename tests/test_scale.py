@@ -6,15 +6,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import final_plan, scanned, values
 from tillbook.cleaning import queries as cleaning
-from tillbook.operators.joins import Lookup, lookup_join
+from tillbook.cleaning import standardize
+from tillbook.operators.columns import calendar_columns
+from tillbook.operators.joins import KeyedBatch, Lookup, lookup_join
 from tillbook.operators.running import running_totals
+from tillbook.quality import queries as quality
 from tillbook.reports import queries as reports
 from tillbook.session import setting
 from tillbook.sources.csv_files import csv_export
-from tillbook.sources.datasets import sales_ledger
+from tillbook.sources.datasets import raw_transactions, sales_ledger
+from tillbook.sources.folders import Folder
 from tillbook.sources.sales_table import sales_table
+from tillbook.streaming.batch_log import BatchLog
 from tillbook.workspace import BROADCAST_LIMIT_SETTING, pin, shared_folder
 
 
@@ -60,7 +65,7 @@ def test_a_hot_day_and_item_are_spread_over_files(spark, as_if_large, sample, tm
         {"transaction_date": F.lit("2024-11-29").cast("date"), "category": F.lit("Food"), "item": F.lit("A")}
     )
     table = sales_table(spark, tmp_path / "sales")
-    table.replace(sales)
+    table.replace(calendar_columns(sales, "transaction_date"))
     csv_export(sales, tmp_path / "csv", order_by=["transaction_date"], spread_by=["transaction_id"])
     assert largest_share(table.read(), "_metadata.file_name") < 0.1
     assert largest_share(spark.read.text(str(tmp_path / "csv")), "_metadata.file_name") < 0.1
@@ -69,14 +74,27 @@ def test_a_hot_day_and_item_are_spread_over_files(spark, as_if_large, sample, tm
 def test_the_layout_lets_each_kind_of_lookup_skip_most_rows(spark, as_if_large, sample, tmp_path):
     two_months = F.add_months(F.lit("2024-01-15"), F.col("month") % 2)
     table = sales_table(spark, tmp_path / "sales")
-    table.replace(sales_ledger(spark, sample).withColumn("transaction_date", two_months))
+    sales = sales_ledger(spark, sample).withColumn("transaction_date", two_months)
+    table.replace(calendar_columns(sales, "transaction_date"))
     rows = table.read().count()
     for column, share in {"transaction_date": 0.5, "category": 0.2, "item": 0.2, "customer_id": 0.2}.items():
         rarest = table.read().groupBy(column).count().orderBy("count", column).first()[0]
         found = table.read().where(F.col(column) == rarest)
-        assert found.collect()
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        assert scan.metrics().apply("numOutputRows").value() <= share * rows, column
+        assert 0 < scanned(found, "numOutputRows") <= share * rows and found.count(), column
+
+
+@pytest.mark.parametrize("spelling", ["id", "concat('TX-', 1000000 + id)"])
+def test_old_and_stray_keys_do_not_make_a_batch_read_all_history(spark, as_if_large, tmp_path, spelling):
+    def keys(ids):
+        return ids.selectExpr(f"{spelling} AS key")
+
+    log = BatchLog(Folder(spark, tmp_path / "log"), keys(spark.range(0)).schema, cluster_by=["key"])
+    log.record(keys(spark.range(64_000).repartition(4)), 0)
+    known = spark.range(63_900, 64_000).union(spark.range(5, 40_000, 30_000))
+    batch = KeyedBatch(keys(known.union(spark.range(64_000, 65_000)).union(spark.range(-7, 10**7, 10**6))), "key")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert values(batch.matches_in(log.entries())) == values(keys(known))
+        assert scanned(batch.matches_in(log.entries()), "numOutputRows") < 0.15 * 64_000
 
 
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark):
@@ -85,12 +103,41 @@ def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark):
         assert not pin(spark.range(10).selectExpr("id", "repeat('long', 300) AS text")).small
 
 
-def test_cleaning_shuffles_its_rows_once_and_drops_repeats_before_that(spark, sample):
+def test_cleaning_drops_repeats_before_its_shuffle_and_needs_no_other(spark, sample):
+    first = standardize.first_records(raw_transactions(spark, sample))
+    assert re.search(r"WindowGroupLimit .* Partial", final_plan(first))
     plan = final_plan(cleaning.clean_sales(spark, sample))
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert plan.count("FileScan") == 1 and plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        cleaning.clean_sales,
+        cleaning.recover_missing,
+        cleaning.recover_until_stable,
+        quality.cleaning_audit,
+        quality.null_profile,
+        quality.recovery_summary,
+        quality.recovery_revenue_impact,
+    ],
+)
+def test_over_all_of_its_jobs_a_query_deduplicates_each_row_once(spark, sample, monkeypatch, either_join, query):
+    entered, dedup_by_key = spark.sparkContext.accumulator(0), standardize.dedup_by_key
+
+    def counted(batches):
+        for batch in batches:
+            entered.add(batch.num_rows)
+            yield batch
+
+    def count_and_dedup(df, *rest):
+        return dedup_by_key(df.mapInArrow(counted, df.schema), *rest)
+
+    monkeypatch.setattr(standardize, "dedup_by_key", count_and_dedup)
+    query(spark, sample).write.format("noop").mode("append").save()
+    assert entered.value == raw_transactions(spark, sample).count()
+
+
 @pytest.mark.parametrize(
     ("report", "columns"),
     [

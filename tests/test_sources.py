@@ -5,11 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import files_in, read_csv, sale, sales_frame, values
+from tests.support import files_in, final_plan, read_csv, sale, sales_frame, scanned, values
 from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
 from tillbook.session import setting
 from tillbook.sources.csv_files import csv_export, csv_typed_scan
-from tillbook.sources.exports import parse_exports, scan_exports
+from tillbook.sources.exports import open_exports, scan_exports, set_aside_of
 from tillbook.sources.folders import Folder
 from tillbook.sources.sales_table import sales_between, sales_table
 from tillbook.sources.tables import UnfinishedWriteError, save
@@ -20,10 +20,9 @@ AWKWARD_TEXTS = ["a,b", '12" pipe', '"', "A\\B", '\\"', " padded\t", "two\nlines
 
 
 def read_exports(spark, folder, fields=("item", "quantity"), multiline=False):
-    with staging(spark) as stage:
-        export = parse_exports(scan_exports(spark.read, folder, multiline), stage, fields)
+    with open_exports(Folder(spark, folder), multiline, fields) as export:
         numbered = export.numbered_records().orderBy("row_no").select("file_name", "record_no", *fields)
-        return list(map(tuple, numbered.collect())), values(export.set_aside, "file_name", "line_no", "fields")
+        return list(map(tuple, numbered.collect())), values(set_aside_of(export.rows), "file_name", "line_no", "fields")
 
 
 class TestExports:
@@ -58,7 +57,7 @@ class TestExports:
             file.write("\n" * 6000)
             csv.writer(file).writerows([["Item", "Quantity"], *rows])
         with setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
-            assert scan_exports(spark.read, tmp_path).select("block").distinct().count() > 8
+            assert scan_exports(spark.read, Folder(spark, tmp_path)).select("block").distinct().count() > 8
             records, set_aside = read_exports(spark, tmp_path)
         assert records == [("big.csv", n, *row) for n, row in enumerate((row for row in rows if len(row) == 2), 1)]
         assert set_aside == [("big.csv", 6002 + n, row) for n, row in enumerate(rows) if len(row) == 3]
@@ -67,8 +66,34 @@ class TestExports:
         folder = tmp_path / "file_name=june%3A1.csv"
         folder.mkdir()
         (folder / "part-0.csv").write_text("item,quantity\na,1\n")
-        (folder / "part-1.csv").write_text("item,quantity\nb,2\n")
-        assert read_exports(spark, tmp_path)[0] == [("june:1.csv", 1, "a", "1"), ("june:1.csv", 2, "b", "2")]
+        (folder / "part-1.csv").write_text("item,quantity\nb,2\nc,3,surplus\n")
+        records, set_aside = read_exports(spark, tmp_path)
+        assert records == [("june:1.csv", 1, "a", "1"), ("june:1.csv", 2, "b", "2")]
+        assert set_aside == [("june:1.csv", 4, ["c", "3", "surplus"])]
+
+    @pytest.mark.parametrize("multiline", [False, True])
+    def test_headers_and_records_may_be_of_any_width(self, spark, tmp_path, multiline):
+        (tmp_path / "narrow.csv").write_text("item,quantity\n" + "x," * 69 + "x\na,1,\nb,2\n")
+        (tmp_path / "wide.csv").write_text("note," * 98 + "item,quantity\n" + "," * 98 + "c,3\n")
+        records, set_aside = read_exports(spark, tmp_path, multiline=multiline)
+        assert records == [("narrow.csv", 1, "b", "2"), ("wide.csv", 1, "c", "3")]
+        assert set_aside == [("narrow.csv", 2, ["x"] * 70), ("narrow.csv", 3, ["a", "1", ""])]
+
+    @pytest.mark.parametrize("multiline", [False, True])
+    def test_a_byte_order_mark_does_not_hide_the_quotes_of_a_header(self, spark, tmp_path, multiline):
+        (tmp_path / "a.csv").write_bytes('\n\ufeff"Note, free",Item,Quantity\nn,A,2\n'.encode())
+        assert read_exports(spark, tmp_path, multiline=multiline) == ([("a.csv", 1, "A", "2")], [])
+
+    def test_lines_are_not_shuffled_to_meet_their_header_or_their_number(self, spark, tmp_path, either_join):
+        (tmp_path / "a.csv").write_text("item\na\n")
+        with open_exports(Folder(spark, tmp_path)) as export:
+            assert "ShuffleQueryStage" not in final_plan(export.numbered_records())
+
+    def test_many_records_that_span_lines_survive(self, spark, tmp_path):
+        rows = [[text, str(n)] for n, text in enumerate(AWKWARD_TEXTS * 250)]
+        with open(tmp_path / "a.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows([["Item", "Quantity"], *rows])
+        assert [list(row[2:]) for row in read_exports(spark, tmp_path, multiline=True)[0]] == rows
 
     def test_records_may_span_lines_if_asked(self, spark, tmp_path):
         content = '\ufeffQuantity, Item\n\n1,"two\n\nlines, ""quoted"""\n  \n,\n2\n3,x,surplus\n4, A\\B '
@@ -102,6 +127,10 @@ class TestTypedCsv:
         assert [row["transaction_date"] for row in written] == sorted(str(row["transaction_date"]) for row in rows)
         assert not any("E" in row["total_spent"] for row in written)
 
+    def test_more_sorted_files_than_can_be_named_in_order_are_refused(self, spark, tmp_path):
+        with setting(spark, "spark.sql.shuffle.partitions", 100_001), pytest.raises(ValueError, match="partitions"):
+            csv_export(spark.range(3), tmp_path / "out", ["id"])
+
     @pytest.mark.parametrize("damage", [("category,item", "item,category"), (",7,", ",seven,"), ("-03-05", "-3-5")])
     def test_what_does_not_fit_the_schema_fails(self, spark, tmp_path, damage):
         content = ",".join(SALES_COLUMNS) + "\n" + ",".join(map(str, sale(1, quantity=7).values()))
@@ -149,7 +178,19 @@ class TestSalesTable:
 
     def test_it_is_plain_parquet_with_all_columns(self, spark, table):
         assert table.read().schema == SALES_SCHEMA
-        assert spark.read.parquet(table.folder.path).columns == [*SALES_COLUMNS, "sale_month"]
+        plain = spark.read.parquet(table.folder.path)
+        assert values(plain, *SALES_COLUMNS) == [tuple(row.values()) for row in self.OLD]
+
+    def test_a_filter_on_the_month_opens_only_that_month(self, spark, table):
+        found = spark.sql("SELECT * FROM {sales} WHERE year_month = '2024-03'", sales=table.read())
+        assert values(found, "transaction_id") == [("3",)] and scanned(found, "numFiles") == 1
+
+    def test_a_month_that_does_not_follow_the_date_is_kept_and_found(self, spark, table):
+        odd = [sale(4, day="2024-02-02", year_month="2024-03"), sale(5, year_month="März/" * 100)]
+        table.append(sales_frame(spark, odd))
+        assert values(table.read()) == [tuple(row.values()) for row in self.OLD + odd]
+        assert values(table.read().where("year_month = '2024-03'"), "transaction_id") == [("3",), ("4",)]
+        assert values(sales_between(table, date(2024, 2, 1), date(2024, 2, 9)), "transaction_id") == [("2",), ("4",)]
 
     def test_a_date_range_opens_only_its_months(self, table):
         found = sales_between(table, date(2024, 2, 1), date(2024, 3, 30))
@@ -157,7 +198,7 @@ class TestSalesTable:
         assert not any("2024-01" in file for file in found.inputFiles())
         assert sales_between(table, date(2030, 1, 1), date(2030, 1, 2)).count() == 0
 
-    @pytest.mark.parametrize("moves_before_stop", range(5))
+    @pytest.mark.parametrize("moves_before_stop", range(6))
     def test_exchanging_partitions_is_all_or_nothing(self, spark, table, monkeypatch, moves_before_stop):
         move, allowance = Folder.move_to, iter(range(moves_before_stop))
 

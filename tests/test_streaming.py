@@ -1,12 +1,16 @@
+import os
+import time
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import frame, message, record, sale, sales_frame, values, write_export, write_parquet
+from tests.support import frame, message, message_frame, record, sale, sales_frame, values, write_export, write_parquet
+from tillbook.plans.incremental import TillLoader
 from tillbook.schema import MESSAGE_SCHEMA, SALES_SCHEMA
 from tillbook.sources.folders import Folder
 from tillbook.sources.sales_table import sales_table
+from tillbook.sources.tables import Table
 from tillbook.streaming.batch_log import BatchLog
 from tillbook.streaming.exports import ExportFolderStream
 from tillbook.streaming.sales import CustomerTotalsStream, TopProductsStream
@@ -17,20 +21,22 @@ from tillbook.streaming.tills import CleanAndLoadStream, DailyRevenueStream, Qua
 def deliver(tmp_path, monkeypatch):
     """Feed a job one file per batch, restarting it for each.
 
-    The second batch is made to fail right after its first write, so Spark replays it half-applied.
+    The second batch is made to fail amid its first write, so Spark replays it half-applied. Each file is dated a
+    month before the one that came before it.
     """
-    record_batch = BatchLog.record
+    begin_exchange = Table.begin_exchange
 
-    def record_and_stop(*arguments):
-        record_batch(*arguments)
+    def begin_and_stop(*arguments):
+        begin_exchange(*arguments)
         raise InterruptedError
 
     def run(make_job, write, batches):
         for number, rows in enumerate(batches):
             write(tmp_path / "inbox" / f"{number}.data", rows)
+            os.utime(tmp_path / "inbox" / f"{number}.data", (0, time.time() - number * 30 * 86400))
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-                    patch.setattr(BatchLog, "record", record_and_stop)
+                    patch.setattr(Table, "begin_exchange", begin_and_stop)
                     job = make_job(tmp_path / "out")
                     job.catch_up(job.watch(tmp_path / "inbox"))
             job = make_job(tmp_path / "out")
@@ -62,6 +68,15 @@ def test_each_export_is_ingested_once(spark, deliver):
     assert (job.records.read().count(), job.set_aside.read().count()) == (4, 1)
 
 
+def test_empty_and_hidden_exports_are_accounted_for(spark, tmp_path):
+    write_export(tmp_path / "inbox/_x.csv", [record(1)])
+    (tmp_path / "inbox/empty.csv").touch()
+    job = ExportFolderStream(spark, tmp_path / "out")
+    job.catch_up(job.watch(tmp_path / "inbox"))
+    assert values(job.result()) == [("empty.csv", 0, 0, 0, None, None)]
+    assert values(job.faulty_files(), "file_name") == [("_x.csv",)]
+
+
 def test_the_first_valid_message_is_loaded_whenever_it_arrives(spark, deliver):
     ledger = sales_frame(spark, [sale("b", 6), sale("a", 5), sale("0", 9, item="Unknown Item")])
     refund = message(1, "new", quantity=-1, total_spent=None)
@@ -71,6 +86,7 @@ def test_the_first_valid_message_is_loaded_whenever_it_arrives(spark, deliver):
         [message(2, "new", quantity=2, price_per_unit=None, total_spent=None), message(9, "new", quantity=9)],
     ]
     job = deliver(lambda out: CleanAndLoadStream(spark, out, ledger), write_messages, batches)
+    assert values(spark.read.parquet(job.new_sales.folder.path)) == values(job.result())
     assert values(job.result(), "transaction_id", "item", "total_spent", "message_id") == [
         ("found", "A", 12, 6),
         ("new", "A", 10, 2),
@@ -79,6 +95,25 @@ def test_the_first_valid_message_is_loaded_whenever_it_arrives(spark, deliver):
     assert values(job.quarantine.read()) == [(*refund.values(), "positive_quantity,positive_total")]
 
 
+def test_a_running_stream_follows_appends_and_upserts_on_its_ledger(spark, tmp_path):
+    ledger, tills = sales_table(spark, tmp_path / "sales"), TillLoader(spark, tmp_path / "sales", tmp_path / "invalid")
+    ledger.replace(sales_frame(spark, [sale("a")]))
+    write_messages(tmp_path / "inbox/1.data", [message(1, "b")])
+    write_messages(tmp_path / "2.data", [message(4, "a"), message(5, "c"), message(6, "d")])
+    job = CleanAndLoadStream(spark, tmp_path / "out", ledger)
+    running = job.start(job.watch(tmp_path / "inbox"), processingTime="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        tills.upsert_corrections(message_frame(spark, [message(2, "a", quantity=2), message(3, "c")]))
+        (tmp_path / "2.data").rename(tmp_path / "inbox/2.data")
+        deadline = time.monotonic() + 60
+        while running.lastProgress.batchId < 1 and time.monotonic() < deadline:
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(job.result(), "transaction_id") == [("b",), ("d",)]
+
+
 def test_an_earlier_message_moves_a_sale_out_of_its_day(spark, deliver, either_join):
     on_time = message(4, "b", 3, sent="2024-03-07")
     batches = [
@@ -103,12 +138,12 @@ def test_a_product_that_returns_to_the_ranking_keeps_its_earlier_sales(spark, de
     assert values(job.result()) == [("Kiosk", 1, "A", "Food", 1, 1, 1), ("Web Shop", 1, "A", "Food", 8, 2, 2)]
 
 
-def test_only_changed_customers_are_written(spark, deliver):
+def test_the_customer_table_has_one_row_per_customer(spark, deliver):
     batches = [[sale(1, 0.1), sale(2, customer_id="C2")], [sale(3, 0.2, day="2020-01-01")], [sale(4, 0.3)]]
     job = deliver(lambda out: CustomerTotalsStream(spark, out), write_sales, batches)
     day = date(2024, 3, 5)
     assert values(job.result()) == [("C1", 0.6, 3, 0.2, date(2020, 1, 1), day), ("C2", 5, 1, 5, day, day)]
-    assert job.totals.entries().where("customer_id = 'C2'").count() == 1
+    assert values(spark.read.parquet(job.customers.folder.path)) == values(job.result())
 
 
 def test_a_stream_follows_a_table_that_is_appended_to(spark, tmp_path):

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.cleaning import recovery, sales, standardize
-from tillbook.cleaning.standardize import first_records
+from tillbook.cleaning import nearest_price, recovery, sales, standardize
+from tillbook.cleaning.standardize import first_records, stored_first_records
 from tillbook.operators import dedup
 from tillbook.operators.columns import null_missing
 from tillbook.schema import EXPORT_FIELDS, RECOVERABLE_FIELDS
@@ -38,18 +38,28 @@ def price_item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.price_item_lookup(offers).withColumnRenamed("row_no", "donor_row_no")
 
 
+def _to_recover(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    return stored_first_records(raw_transactions(spark, data_dir), fields=[*recovery.RECOVERY_FIELDS, *also])
+
+
 def recover_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's item and numbers after recovery, unrounded, with the source of its price."""
-    recovered = recovery.recover_missing(first_records(raw_transactions(spark, data_dir)))
+    recovered = recovery.recover_missing(_to_recover(spark, data_dir))
     return recovered.select("row_no", *RECOVERABLE_FIELDS, "price_source", "recoverable")
 
 
 def recover_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's item and numbers once recovered rows have donated all that they can."""
-    recovered = recovery.recover_until_stable(first_records(raw_transactions(spark, data_dir)))
+    recovered = recovery.recover_until_stable(_to_recover(spark, data_dir))
     return recovered.select("row_no", *RECOVERABLE_FIELDS, "last_round")
 
 
+def recover_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's item and numbers when a missing price comes from the item's nearest sale in time."""
+    recovered = nearest_price.recover_price_as_of(_to_recover(spark, data_dir, "transaction_date"))
+    return recovered.select("row_no", *RECOVERABLE_FIELDS, "price_source", "donor_row_no", "recoverable")
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export as the 14 cleaned columns, without repeats and without sales of unknown revenue."""
     return sales.clean_sales(raw_transactions(spark, data_dir))

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.columns import has_all, solve_product
 from tillbook.operators.joins import Lookup
-from tillbook.operators.lookups import build_lookup, fill_by_composite_key, fill_by_key
+from tillbook.operators.lookups import AsOf, build_lookup, fill_by_composite_key, fill_by_key
 from tillbook.operators.metrics import group_metrics
 from tillbook.schema import NUMBER_FIELDS, RECOVERABLE_FIELDS, UNKNOWN_ITEM
-from tillbook.workspace import pin
+from tillbook.workspace import Pinned, pin
+
+# The fields that recovery reads.
+RECOVERY_FIELDS = ("category", *RECOVERABLE_FIELDS)
 
 
 def is_donor() -> Column:
@@ -46,20 +49,26 @@ def price_item_lookup(offers: DataFrame, order_by: str = "row_no") -> DataFrame:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """The two lookups that recovery fills from."""
+    """The two lookups that recovery fills from, and any limit on which of their entries a record may use."""
 
     prices: Lookup
     items: Lookup
+    as_of: AsOf | None = None
 
     @classmethod
     def learn(cls, records: DataFrame, order_by: str = "row_no") -> Catalogue:
         """Learn both from one pass over the records."""
-        offers = pin(donor_offers(records, order_by))
+        return cls.from_offers(pin(donor_offers(records, order_by)), order_by)
+
+    @classmethod
+    def from_offers(cls, offers: Pinned, order_by: str = "row_no", as_of: AsOf | None = None) -> Catalogue:
+        """Derive both from the result of ``donor_offers``."""
         # Neither lookup is larger than the offers, so they need measuring only if those are large.
         sized = partial(Lookup, small=True) if offers.small else Lookup.measured
         return cls(
             sized(item_price_lookup(offers.frame, order_by), ["item"]),
             sized(price_item_lookup(offers.frame, order_by), ["category", "price_per_unit"]),
+            as_of,
         )
 
     @classmethod
@@ -69,11 +78,11 @@ class Catalogue:
 
     def fill_prices(self, records: DataFrame) -> DataFrame:
         """Fill null prices from the item."""
-        return fill_by_key(records, self.prices, "price_per_unit")
+        return fill_by_key(records, self.prices, "price_per_unit", self.as_of)
 
     def fill_items(self, records: DataFrame) -> DataFrame:
         """Fill null items from the category and price."""
-        return fill_by_composite_key(records, self.items, "item")
+        return fill_by_composite_key(records, self.items, "item", self.as_of)
 
     def recover(self, records: DataFrame) -> DataFrame:
         """Fill the price from the item, then a lone missing number by arithmetic, then the item from the price.
@@ -85,9 +94,10 @@ class Catalogue:
         if self.prices.small and self.items.small:
             filled = self._fill(stated)
         else:
-            # A large lookup reads its input more than once, so the rows that need one are set apart first.
-            wanting = pin(stated.where(~is_donor())).frame
-            filled = solve_product(stated.where(is_donor()), *NUMBER_FIELDS).unionByName(self._fill(wanting))
+            # A large lookup reads its input more than once and shuffles it. So the rows that need one are set
+            # apart first, and are filled once however often the result is read.
+            looked_up = pin(self._fill(pin(stated.where(~is_donor())).frame)).frame
+            filled = solve_product(stated.where(is_donor()), *NUMBER_FIELDS).unionByName(looked_up)
         return filled.withColumn("recoverable", has_all(NUMBER_FIELDS))
 
     def _fill(self, records: DataFrame) -> DataFrame:
@@ -116,7 +126,7 @@ def recover_until_stable(records: DataFrame, order_by: str = "row_no") -> DataFr
     There are at most four: a derived price can introduce an item, that item a price in another category,
     and the items named by such a price bring nothing new.
     """
-    columns = [order_by, "category", *RECOVERABLE_FIELDS]
+    columns = [order_by, *RECOVERY_FIELDS]
     gaps = sum(F.isnull(name).cast("int") for name in RECOVERABLE_FIELDS)
     completed = is_donor() & ~F.col("_was_donor")
     has_a_key = F.isnotnull("item") | has_all(["category", "price_per_unit"])

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.recovery import recover_missing
-from tillbook.cleaning.standardize import first_records
+from tillbook.cleaning.standardize import stored_first_records
 from tillbook.operators.columns import calendar_columns, fill_constant, finalize_numbers
 from tillbook.schema import EXPORT_FIELDS, SALES_COLUMNS, UNKNOWN_ITEM
 
@@ -46,4 +46,4 @@ def clean_sales(raw: DataFrame, order_by: str = "row_no") -> DataFrame:
     ``order_by`` is a unique column that gives the order of the export: of a repeated id, and of
     donors that disagree, the first wins.
     """
-    return kept_sales(trace_cleaning(first_records(raw, order_by), order_by), order_by)
+    return kept_sales(trace_cleaning(stored_first_records(raw, order_by), order_by), order_by)

@@ -4,6 +4,7 @@ from tillbook.functions.sql import (
     CALENDAR,
     PRODUCT_HOLDS,
     day,
+    finite,
     flag,
     flag_label,
     half_to_even,
@@ -31,15 +32,15 @@ STANDARD_FIELDS = f"""
     {flag_label(flag("discount_applied"))} AS discount_applied
 """
 
-SOLVED_NUMBERS = """
-    coalesce(price_per_unit, total_spent / nullif(quantity, 0)) AS price_per_unit,
-    coalesce(quantity, total_spent / nullif(price_per_unit, 0)) AS quantity,
-    coalesce(total_spent, price_per_unit * quantity) AS total_spent
+SOLVED_NUMBERS = f"""
+    coalesce(price_per_unit, {finite("total_spent / nullif(quantity, 0)")}) AS price_per_unit,
+    coalesce(quantity, {finite("total_spent / nullif(price_per_unit, 0)")}) AS quantity,
+    coalesce(total_spent, {finite("price_per_unit * quantity")}) AS total_spent
 """
 
 ROUNDED_NUMBERS = f"""
     try_cast({half_to_even("quantity")} AS BIGINT) AS quantity,
-    {half_to_even("total_spent * 100")} / 100 AS total_spent
+    {finite(half_to_even("total_spent * 100"))} / 100 AS total_spent
 """
 
 ROW_RULES = {
@@ -111,4 +112,22 @@ PRICE_ITEM_LOOKUP = f"{WITH_CLEANING} SELECT * FROM price_items"
 RECOVER_MISSING = f"""{WITH_CLEANING}
     SELECT row_no, item, price_per_unit, quantity, total_spent, price_source, recoverable FROM recovered
 """
+RECOVER_PRICE_AS_OF = f"""{WITH_CLEANING},
+    lent AS (
+        SELECT s.* REPLACE (coalesce(s.price_per_unit, d.price_per_unit) AS price_per_unit), d.row_no AS donor_row_no,
+               CASE WHEN s.price_per_unit IS NOT NULL THEN 'stated'
+                    WHEN s.transaction_date - d.transaction_date IS NOT NULL THEN 'nearest'
+                    WHEN d.row_no IS NOT NULL THEN 'first' END AS source
+        FROM standard s LEFT JOIN donors d ON d.item = if(s.price_per_unit IS NULL, s.item, NULL)
+        QUALIFY row_number() OVER (
+            PARTITION BY s.row_no
+            ORDER BY abs(d.transaction_date - s.transaction_date), d.transaction_date - s.transaction_date, d.row_no
+        ) = 1
+    )
+    SELECT s.row_no, coalesce(s.item, i.item) AS item, s.price_per_unit, quantity, total_spent,
+           coalesce(source, if(s.price_per_unit IS NULL, 'none', 'derived')) AS price_source, s.donor_row_no,
+           s.price_per_unit + quantity + total_spent IS NOT NULL AS recoverable
+    FROM (SELECT * REPLACE ({SOLVED_NUMBERS}) FROM lent) s
+    LEFT JOIN price_items i ON s.category = i.category AND round(s.price_per_unit, 4) = i.price_per_unit
+"""
 CLEAN_SALES = f"{WITH_CLEANING} SELECT * FROM cleaned"

@@ -1,9 +1,11 @@
 """The first half of cleaning: one record per sale, with consistent text and proper types."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.parsing import is_missing, parse_flag
+from tillbook.functions.parsing import ISO_DATE, is_missing, parse_flag
 from tillbook.operators.columns import (
     coerce_dates,
     coerce_numbers,
@@ -15,6 +17,7 @@ from tillbook.operators.columns import (
 )
 from tillbook.operators.dedup import dedup_by_key
 from tillbook.schema import NO, NUMBER_FIELDS, TEXT_FIELDS, TITLE_FIELDS, UNKNOWN, YES
+from tillbook.workspace import store
 
 
 def label_discount(df: DataFrame) -> DataFrame:
@@ -22,25 +25,39 @@ def label_discount(df: DataFrame) -> DataFrame:
     return label_flag(df, "discount_applied", {True: YES, False: NO}, UNKNOWN)
 
 
-def standardize_fields(raw: DataFrame) -> DataFrame:
+def standardize_fields(raw: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """Trim and case the text, type the numbers and the date, and label the discount. No row is lost."""
     return (
         raw.transform(null_missing, TEXT_FIELDS)
         .transform(trim_text, TEXT_FIELDS)
         .transform(title_case, TITLE_FIELDS)
         .transform(coerce_numbers, NUMBER_FIELDS)
-        .transform(coerce_dates, ["transaction_date"])
+        .transform(coerce_dates, ["transaction_date"], date_formats)
         .withColumn("discount_applied", parse_flag(F.col("discount_applied")))
         .transform(label_discount)
     )
 
 
-def first_records(raw: DataFrame, order_by: str = "row_no") -> DataFrame:
+def first_records(
+    raw: DataFrame, order_by: str = "row_no", date_formats: Sequence[str] = (ISO_DATE,), within: Sequence[str] = ()
+) -> DataFrame:
     """The first record of each transaction id, standardised. Columns may be spelled as in an export's header.
 
     Ids are compared before they are trimmed. Two that differ only by padding may well be different sales,
     so both stay, and validation puts them up for review. ``lacked_discount_applied`` tells a flag that
-    was missing from one that was unreadable, which the label no longer does.
+    was missing from one that was unreadable, which the label no longer does. Records that differ in a column
+    of ``within`` are no repeats of each other.
+    """
+    named = null_missing(normalize_columns(raw), ["transaction_id"])
+    first = dedup_by_key(named, ["transaction_id", *within], order_by)
+    flagged = first.withColumn("lacked_discount_applied", is_missing(F.col("discount_applied")))
+    return standardize_fields(flagged, date_formats)
+
+
+def stored_first_records(raw: DataFrame, order_by: str = "row_no", fields: Sequence[str] = ()) -> DataFrame:
+    """``first_records``, or only their order and some ``fields``, written to the shared folder.
+
+    Recovery reads its records more than once. From there it does so without repeating their shuffle.
     """
-    first = dedup_by_key(null_missing(normalize_columns(raw), ["transaction_id"]), ["transaction_id"], order_by)
-    return standardize_fields(first.withColumn("lacked_discount_applied", is_missing(F.col("discount_applied"))))
+    first = first_records(raw, order_by)
+    return store(first.select(order_by, *fields) if fields else first, "records")

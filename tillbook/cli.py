@@ -12,8 +12,10 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.parsing import ISO_DATE
 from tillbook.operators.checks import DataQualityError
-from tillbook.plans import clean, load, report
+from tillbook.plans import clean, load, recurring, report
+from tillbook.plans.history import SaleHistory
 from tillbook.plans.incremental import MonthlyTrend, TillLoader
 from tillbook.plans.run import STAGES, Run
 from tillbook.schema import MESSAGE_SCHEMA
@@ -58,9 +60,13 @@ def _print_saved(saved: Mapping[str, report.SavedReport]) -> None:
         print(f"{name}\t{one.row_count}\t{one.path}")
 
 
+def _export_options(args: Args) -> dict:
+    return {"multiline": args.multiline, "date_formats": args.date_formats or (ISO_DATE,)}
+
+
 def _clean(spark: SparkSession, args: Args) -> None:
     """Turn a folder of raw CSV exports into validated CSV, a quarantine and an audit."""
-    clean.clean_export_files(spark, args.exports, args.out, args.strict, args.multiline)
+    clean.clean_export_files(spark, args.exports, args.out, args.strict, **_export_options(args))
 
 
 def _load(spark: SparkSession, args: Args) -> None:
@@ -68,6 +74,16 @@ def _load(spark: SparkSession, args: Args) -> None:
     load.load_sales_table(spark, args.cleaned, args.table, args.refused, strict=args.strict)
 
 
+def _load_exports(spark: SparkSession, args: Args) -> None:
+    """Clean a folder of raw CSV exports, and replace the sales table with their sales."""
+    load.load_exports(spark, args.exports, args.table, strict=args.strict, **_export_options(args))
+
+
+def _load_new(spark: SparkSession, args: Args) -> None:
+    """Clean the raw CSV exports that no earlier run has loaded, and add their sales to the table."""
+    recurring.load_new_exports(spark, args.exports, args.table, **_export_options(args))
+
+
 def _report(spark: SparkSession, args: Args) -> None:
     """Save the nine standard reports, or those of some SQL files, as CSV."""
     sales = sales_table(spark, args.table).read()
@@ -85,7 +101,7 @@ def _dashboard(spark: SparkSession, args: Args) -> None:
 
 def _run(spark: SparkSession, args: Args) -> None:
     """Clean, load and report in one run, or resume one that was stopped."""
-    run = Run(spark, args.exports, args.out, before=args.before, strict=args.strict, multiline=args.multiline)
+    run = Run(spark, args.exports, args.out, before=args.before, strict=args.strict, **_export_options(args))
     run.run_id = args.run_id or run.run_id
     _print_saved(run.execute(args.through).get("report", {}))
 
@@ -107,10 +123,18 @@ def _upsert(spark: SparkSession, args: Args) -> None:
     _till_loader(spark, args).upsert_corrections(spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages))
 
 
+def _history(spark: SparkSession, args: Args) -> None:
+    """Keep every version of each sale as till messages correct it."""
+    history = SaleHistory(spark, args.out)
+    if not history.versions.folder.exists():
+        history.start_from(sales_table(spark, args.table).read())
+    history.apply(spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages))
+
+
 def _stream(spark: SparkSession, args: Args) -> None:
     """Keep a stored result current from the files that arrive in a folder."""
-    ledger = [sales_table(spark, args.ledger).read()] if args.ledger else []
-    job = STREAMS[args.job](spark, args.out, *ledger)
+    ledger = [sales_table(spark, args.ledger)] if args.ledger else []
+    job = STREAMS[args.job](spark, args.out, *ledger, **(_export_options(args) if args.job == "exports" else {}))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(job.watch(args.inbox, args.files_per_batch), args.partitions, **trigger).awaitTermination()
 
@@ -132,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         "--before": {"type": date.fromisoformat, "help": "compare periods ended by this day, not by the data's end"},
         "--strict": {"action": "store_true", "help": "fail, and publish nothing, if any row is invalid"},
         "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+        "--date-formats": {"nargs": "+", "help": f"such as 'dd/MM/yyyy HH:mm', tried in order; {ISO_DATE} by default"},
         "--refused": {"help": "where to list the refused files; TABLE_refused by default"},
         "--sql": {"type": Path, "nargs": "+", "help": "local files, each with one query on the table 'sales'"},
         "--run-id": {"help": "names the run; giving it again skips the stages that have finished"},
@@ -147,18 +172,22 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     }
     usages = {
-        _clean: "exports out --strict --multiline",
+        _clean: "exports out --strict --multiline --date-formats",
         _load: "cleaned table --refused --strict",
+        _load_exports: "exports table --strict --multiline --date-formats",
+        _load_new: "exports table --multiline --date-formats",
         _report: "table out --before --sql",
         _dashboard: "table out --before",
-        _run: "exports out --before --strict --multiline --run-id --through",
+        _run: "exports out --before --strict --multiline --date-formats --run-id --through",
         _append: "messages table quarantine --trend",
         _upsert: "messages table quarantine --trend",
-        _stream: "job inbox out --ledger --every --files-per-batch --partitions",
+        _history: "messages table out",
+        _stream: "job inbox out --ledger --every --files-per-batch --partitions --multiline --date-formats",
         _query: "name data --out --rows",
     }
     for action, usage in usages.items():
-        command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
+        name = action.__name__.lstrip("_").replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for argument in usage.split():
             command.add_argument(argument, **options.get(argument, {}))

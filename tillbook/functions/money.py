@@ -7,14 +7,19 @@ cents and divided as integers, and become doubles only when they are shown.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.parsing import finite
+
 # Price times quantity has to come closer than this to the stated total.
 TOLERANCE = 0.01
 
 # Prices that agree to this many decimals are the same price.
 PRICE_DECIMALS = 4
 
+# Sums are exact up to this many currency units, which is near the end of Spark's widest decimal. Larger ones raise.
+MAX_SUM = 1e35
+
 _WHOLE = "decimal(38,0)"
-_CARRY = 2**20
+_MIDDLE, _TOP = 2**20, 2**60
 _ALL_DIGITS = "0.0" + "#" * 339
 
 
@@ -22,13 +27,13 @@ def sum_cents(amount: Column) -> Column:
     """Aggregate: the exact sum, in cents, of amounts that are each taken to the nearest cent.
 
     One long would overflow on a few thousand barcodes typed into a quantity field, and a decimal
-    accumulator is three times slower. The high and low bits are summed as two longs instead, which
-    holds 10^22 currency units and 8 x 10^12 rows per group.
+    accumulator is three times slower. The low, middle and top bits are summed as three longs instead.
     """
     cents = F.rint(amount * 100)
-    high = F.floor(cents / _CARRY)
-    low = (cents - high * float(_CARRY)).cast("long")
-    return F.sum(high).cast(_WHOLE) * _CARRY + F.sum(low)
+    top = (cents / float(_TOP)).cast("long")
+    rest = (cents - top * float(_TOP)).cast("long")
+    middle, low = F.call_function("div", rest, F.lit(_MIDDLE)), rest % _MIDDLE
+    return F.sum(top).cast(_WHOLE) * _TOP + F.sum(middle).cast(_WHOLE) * _MIDDLE + F.sum(low)
 
 
 def to_amount(cents: Column) -> Column:
@@ -46,21 +51,25 @@ def percent(part: Column, whole: Column) -> Column:
     return ratio(part * 100, whole)
 
 
+def rounded_quotient(numerator: Column, denominator: Column, scale: int = 1) -> Column:
+    """The whole number nearest to ``scale`` times the exact quotient of two others, with halves away from zero."""
+    divisor = F.abs(denominator).cast(_WHOLE)
+    shifted = F.abs(numerator).cast(_WHOLE) * (2 * scale) + divisor
+    units = F.try_divide(shifted - F.try_mod(shifted, divisor * 2), divisor * 2)
+    return F.when((numerator < 0) == (denominator < 0), units).otherwise(-units)
+
+
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """The exact quotient of two whole numbers, rounded once with halves away from zero.
 
     Null for a zero divisor. Dividing doubles first would round twice and misplace some half cents.
     """
-    scale = 10**places
-    divisor = F.abs(denominator).cast(_WHOLE)
-    shifted = F.abs(numerator).cast(_WHOLE) * (2 * scale) + divisor
-    units = F.try_divide(shifted - F.try_mod(shifted, divisor * 2), divisor * 2)
-    return F.when((numerator < 0) == (denominator < 0), units).otherwise(-units).cast("double") / scale
+    return rounded_quotient(numerator, denominator, 10**places).cast("double") / 10**places
 
 
 def round_to_cents(amount: Column) -> Column:
-    """Round to two decimals, halves to even."""
-    return F.when(F.abs(amount) < 1e300, F.rint(amount * 100) / 100).otherwise(amount)
+    """Round to two decimals, halves to even. An amount whose cents overflow a double becomes null."""
+    return finite(F.rint(amount * 100)) / 100
 
 
 def price_key(price: Column) -> Column:

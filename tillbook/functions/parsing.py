@@ -1,5 +1,6 @@
 """What the text of an export means. A value that cannot be read becomes null; nothing raises."""
 
+import re
 import sys
 from collections.abc import Sequence
 
@@ -41,6 +42,19 @@ ISO_DATE = "yyyy-MM-dd"
 _NUMBER_FORM = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _ISO_DATE_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The digits that each part of a numeric date format stands for.
+_DATE_PARTS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "SSS": "[0-9]{3}",
+    "SSSSSS": "[0-9]{6}",
+}
+_FORMAT_PART = re.compile(r"'([^']+)'|(([A-Za-z\[\]])\3*)|(.)", re.DOTALL)
+
 
 def is_missing(text: Column) -> Column:
     """True, never null, for a null or a missing-value token."""
@@ -70,14 +84,26 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_date(text: Column, formats: Sequence[str] = (ISO_DATE,)) -> Column:
-    """Read a real calendar day in the first of the formats that fits."""
-    readings = [
-        F.when(text.rlike(_ISO_DATE_FORM), text.try_cast("date"))
-        if pattern == ISO_DATE
-        else F.try_to_date(text, pattern)
-        for pattern in formats
-    ]
-    return F.coalesce(*readings)
+    """Read a real calendar day in the first of the formats that fits the whole text, and discard any time of day.
+
+    A numeric format, such as ``dd/MM/yyyy HH:mm``, takes one ASCII digit per letter and exactly its separators,
+    and no time zone applies. Any other of Spark's patterns, such as ``d MMM yyyy``, is left to Spark's parser.
+    """
+    return F.coalesce(*(_date_in(text, pattern) for pattern in formats))
+
+
+def _date_in(text: Column, pattern: str) -> Column:
+    if pattern == ISO_DATE:
+        return F.when(text.rlike(_ISO_DATE_FORM), text.try_cast("date"))
+    form, places, width = "", {}, 0
+    for quoted, letters, _, separator in _FORMAT_PART.findall(pattern):
+        form += _DATE_PARTS.get(letters, "") + re.escape(quoted + separator)
+        places[letters] = width + 1
+        width += len(quoted + letters + separator)
+    if not {"yyyy", "MM", "dd"} <= places.keys() <= {"", *_DATE_PARTS}:
+        return F.try_to_date(text, pattern)
+    day = F.concat_ws("-", *(F.substring(text, places[part], len(part)) for part in ("yyyy", "MM", "dd")))
+    return F.when(text.rlike(rf"\A{form}\z"), day.try_cast("date"))
 
 
 def parse_flag(text: Column) -> Column:

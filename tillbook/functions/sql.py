@@ -26,7 +26,7 @@ def _mapped_runs(text: str, characters: str, change: str) -> str:
 
 
 def titled(text: str) -> str:
-    cased = _mapped_runs(text, r"\pL", "upper(w[1]) || lower(w[2:])")
+    cased = _mapped_runs(text, r"\pL", r"if(regexp_matches(w, '\pL'), upper(w[1]) || lower(w[2:]), w)")
     return _mapped_runs(cased, r"\pL\pN_", "if(w = 'And', 'and', w)")
 
 
@@ -45,6 +45,17 @@ def number(text: str) -> str:
     return f"(CASE WHEN regexp_full_match({text}, '{form}') AND isfinite({value}) THEN {value} END)"
 
 
+def finite(value: str) -> str:
+    return f"(CASE WHEN isfinite({value}) THEN {value} END)"
+
+
+def iso_spelling(text: str) -> str:
+    """A date that is timed, day-first or compact, spelled as year, month and day."""
+    timed = rf"regexp_replace({text}, '^(\d{{4}}-\d\d-\d\d) ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$', '\1')"
+    day_first = rf"regexp_replace({timed}, '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\2-\1')"
+    return rf"regexp_replace({day_first}, '^(\d{{4}})(\d\d)(\d\d)$', '\1-\2-\3')"
+
+
 def day(text: str) -> str:
     well_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
     return f"(CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END)"

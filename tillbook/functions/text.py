@@ -33,12 +33,13 @@ def title(text: Column, keep_lower: tuple[str, ...] = SMALL_WORDS) -> Column:
     """Capitalise each letter that follows a non-letter, then lower the ``keep_lower`` words.
 
     ``'AND ANDEAN shop-floor'`` gives ``'and Andean Shop-Floor'``. Spark's ``initcap`` starts a word
-    only after a space, so the text is cut before each run of letters first. Most values are in title
+    only after a space, so it is given each run of letters by itself. Most values are in title
     case already, and one match lets those through at a fraction of the cost.
     """
     if not all(word.isalpha() and word.islower() for word in keep_lower):
         raise ValueError(f"keep_lower takes words of lower-case letters, not {keep_lower}")
-    cased = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}++\P{L}*+|\P{L}++"), 0), F.initcap), "")
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}++|\P{L}++"), 0)
+    cased = F.array_join(F.transform(runs, lambda run: F.when(run.rlike(r"\p{L}"), F.initcap(run)).otherwise(run)), "")
     tidy_word = r"[A-ZÀ-ÖØ-Þ]\p{Ll}*+"
     for word in keep_lower:
         cased = F.regexp_replace(cased, f"(?<!{_WORD_CHARACTER}){word.title()}(?!{_WORD_CHARACTER})", word)

@@ -13,10 +13,14 @@ from tillbook.workspace import pin
 
 # K-means has converged when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.002
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 10_000
 
 
-def customer_segments(sales: DataFrame, k: int = 4, starts: int = 4) -> DataFrame:
+class NotConvergedError(Exception):
+    """No start of k-means settled within the iterations that it was allowed."""
+
+
+def customer_segments(sales: DataFrame, k: int = 4, starts: int = 4, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Give every customer a ``segment`` from 0 to ``k - 1``, by k-means over all of them.
 
     Orders and order value are taken as logarithms, so that the walk-in and trade accounts do not set
@@ -31,7 +35,8 @@ def customer_segments(sales: DataFrame, k: int = 4, starts: int = 4) -> DataFram
     spreads = [(axis, customers.metrics[name]) for name, axis in axes.items()]
     scores = [(axis - spread.mean) / spread.deviation for axis, spread in spreads if spread.varies]
     if scores:
-        segmented = _cluster(customers.frame.withColumn("features", array_to_vector(F.array(*scores))), k, starts)
+        points = customers.frame.withColumn("features", array_to_vector(F.array(*scores)))
+        segmented = _cluster(points, k, starts, max_iterations)
     else:
         segmented = customers.frame.withColumn("segment", F.lit(0))
     idle_days = F.datediff(F.lit(customers.metrics["latest"]), "last_date")
@@ -43,11 +48,14 @@ def _spread(axis: Column) -> Column:
     return F.struct(F.avg(axis).alias("mean"), F.stddev_pop(axis).alias("deviation"), varies.alias("varies"))
 
 
-def _cluster(points: DataFrame, k: int, starts: int) -> DataFrame:
+def _cluster(points: DataFrame, k: int, starts: int, max_iterations: int) -> DataFrame:
     """Add ``segment``. K-means can end in a poor local optimum, so the best of several starts is kept."""
-    attempts = (KMeans(k=k, seed=seed, initSteps=4, maxIter=MAX_ITERATIONS, tol=TOLERANCE) for seed in range(starts))
+    attempts = (KMeans(k=k, seed=seed, initSteps=4, maxIter=max_iterations, tol=TOLERANCE) for seed in range(starts))
     models = concurrently(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    settled = [model for model in models if model.summary.numIter < max_iterations]
+    if not settled:
+        raise NotConvergedError(f"the segments were still moving after {max_iterations} iterations")
+    best = min(settled, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres, reverse=True).index(centre) for centre in centres])
     return best.transform(points).withColumn("segment", numbers[F.col("prediction")])

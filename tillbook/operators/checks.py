@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOLERANCE, product_holds, sum_cents, to_amount
-from tillbook.operators.metrics import group_metrics, stacked, table_totals
+from tillbook.operators.metrics import Metrics, group_metrics, stacked, table_totals
 
 Rules = Mapping[str, Column]
 
@@ -61,13 +61,15 @@ def judge(df: DataFrame, rules: Rules, columns: Sequence[str] | None = None) ->
     )
 
 
-def check_rules(df: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """Count ``rows_checked`` and ``violations`` per ``rule`` and group, for all rules in one pass."""
+def check_rules(df: DataFrame, rules: Rules, by: Sequence[str] = (), totals: Metrics | None = None) -> DataFrame:
+    """Count ``rows_checked`` and ``violations`` per ``rule`` and group, and any ``totals`` per group, in one pass."""
+    totals = totals or {}
     counters = {name: f"_rule_{position}" for position, name in enumerate(rules)}
     failures = {counters[name]: F.count_if(_fails(condition)) for name, condition in rules.items()}
-    counts = group_metrics(df, by, {"rows_checked": F.count("*"), **failures})
+    counts = group_metrics(df, by, {"rows_checked": F.count("*"), **failures, **totals})
     per_rule = stacked("rule", {name: {"violations": F.col(counter)} for name, counter in counters.items()})
-    return counts.select(*by, "rows_checked", per_rule).select(*by, "rule", "rows_checked", "violations")
+    listed = counts.select(*by, "rows_checked", *totals, per_rule)
+    return listed.select(*by, "rule", "rows_checked", "violations", *totals)
 
 
 def check_unique(df: DataFrame, keys: Sequence[str], details: Mapping[str, Column] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tillbook.functions.parsing import is_finite, is_missing
 from tillbook.operators.checks import DataQualityError, Rules, check_rules
 from tillbook.operators.dedup import mark_repeated
+from tillbook.operators.metrics import Metrics
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,11 @@ class Contract:
     positive: Sequence[str] = ()
     allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
+    @property
+    def key_rule(self) -> str:
+        """The name of the rule that the key is unique."""
+        return f"unique:{self.key}"
+
     def require_schema(self, df: DataFrame) -> None:
         """Raise ``DataQualityError`` unless ``df`` has every declared column with its declared type."""
         found = dict(df.dtypes)
@@ -57,7 +63,14 @@ def check_contract(df: DataFrame, contract: Contract, by: Sequence[str] = (), al
     The key has to be unique across all groups. ``also`` adds rules to the same pass. A frame whose
     columns do not fit the schema raises at once.
     """
+    return contract_counts(df, contract, by, also).where("violations > 0")
+
+
+def contract_counts(
+    df: DataFrame, contract: Contract, by: Sequence[str] = (), also: Rules | None = None, totals: Metrics | None = None
+) -> DataFrame:
+    """As ``check_contract``, but with the rules that are met too, and with any ``totals`` of each group."""
     contract.require_schema(df)
     unique = _is_lacking(contract.schema[contract.key]) | ~F.col("_repeated")
-    rules = {**contract.row_rules(), f"unique:{contract.key}": unique, **(also or {})}
-    return check_rules(mark_repeated(df, contract.key, "_repeated"), rules, by).where("violations > 0")
+    rules = {**contract.row_rules(), contract.key_rule: unique, **(also or {})}
+    return check_rules(mark_repeated(df, contract.key, "_repeated"), rules, by, totals)

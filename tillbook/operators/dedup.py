@@ -29,13 +29,13 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: str | Column) ->
     return df.withColumn("_place", F.row_number().over(in_order)).where("_place = 1").drop("_place")
 
 
-def mark_repeated(df: DataFrame, key: str, flag: str, stage: Stage | None = None) -> DataFrame:
-    """Add a boolean column that is true where another row has the same non-null key.
+def mark_repeated(df: DataFrame, key: str, flag: str, stage: Stage | None = None, among: str = "true") -> DataFrame:
+    """Add a boolean column that is true where several rows that meet the condition ``among`` have the non-null key.
 
     Only the keys are shuffled to find the repeats, which are normally few enough to broadcast. If they
     are not, the rows have to be shuffled too; pass ``stage`` to do that once however often they are read.
     """
-    counts = pin(df.groupBy(key).count().where("count > 1"))
+    counts = pin(df.where(among).groupBy(key).count().where("count > 1"))
     repeated = Lookup(counts.frame.select(key, F.lit(True).alias(flag)), [key], counts.small)
     marked = lookup_join(df, repeated, key_counts=counts.frame).select(*df.columns, F.isnotnull(flag).alias(flag))
     return stage(marked) if stage and not counts.small else marked

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillbook.operators.columns import has_all
 from tillbook.workspace import pin
@@ -16,6 +20,11 @@ from tillbook.workspace import pin
 HOT_KEYS = 1000
 MIN_HOT_ROWS = 32
 
+# A batch's keys are covered by this many ranges, which are merged from at most so many stretches.
+KEY_RANGES = 24
+_MAX_STRETCHES = 10_000
+_COMPARED_CHARACTERS = 64
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -66,22 +75,26 @@ def _is_hot(key_counts: DataFrame, keys: Sequence[str]) -> Column:
 class KeyedBatch:
     """New rows, one per key, that have to be settled against a far larger stored frame.
 
-    The stored frame is read only within the batch's range of keys, which skips most of its files where ids
-    grow over time. If the batch is small enough to broadcast, the stored frame is not shuffled either.
+    The stored frame is read only within a few narrow ranges around the batch's keys, which are text or whole
+    numbers. That skips most files that are sorted by the key or written in its order, even if the batch has some
+    old or stray keys. If the batch is small enough to broadcast, the stored frame is not shuffled either.
     """
 
     def __init__(self, df: DataFrame, key: str, **metrics: Column):
-        pinned = pin(df, _lowest=F.min(key), _highest=F.max(key), **metrics)
+        is_text = isinstance(df.schema[key].dataType, StringType)
+        self._spelling = F.substring(key, 1, _COMPARED_CHARACTERS) if is_text else F.lpad(F.hex(key), 16, "0")
+        typical = F.min_by(self._spelling, F.when(F.isnotnull(key), F.xxhash64(key)))
+        pinned = pin(df, _lowest=F.min(key), _highest=F.max(key), _typical=typical, **metrics)
         self.key, self.frame, self.rows, self.metrics = key, pinned.frame, pinned.rows, pinned.metrics
         self._small = pinned.small
 
-    def matches_in(self, stored: DataFrame) -> DataFrame:
-        """The stored rows whose key is in the batch."""
-        return self._within_range(stored).join(self._keys(), self.key, "left_semi")
+    def matches_in(self, stored: DataFrame, prune: bool = True) -> DataFrame:
+        """The stored rows whose key is in the batch. Do not ``prune`` files that are all known to hold some."""
+        return (stored.where(self._in_ranges) if prune else stored).join(self._keys(), self.key, "left_semi")
 
     def candidates_in(self, stored: DataFrame) -> DataFrame:
         """The stored rows, less those that can be seen not to match without shuffling them."""
-        return self.matches_in(stored) if self._small else self._within_range(stored)
+        return self.matches_in(stored) if self._small else stored.where(self._in_ranges)
 
     def others_in(self, stored: DataFrame) -> DataFrame:
         """The stored rows whose key is not in the batch."""
@@ -99,10 +112,36 @@ class KeyedBatch:
         keys = self.frame.select(self.key)
         return F.broadcast(keys) if self._small else keys
 
-    def _within_range(self, stored: DataFrame) -> DataFrame:
-        return stored.where(F.col(self.key).between(self.metrics["_lowest"], self.metrics["_highest"]))
+    @cached_property
+    def _in_ranges(self) -> Column:
+        """Keys form stretches by where they part from a typical one, so that stretches widen with distance from it."""
+        typical = self.metrics["_typical"] or ""
+        prefixes = F.transform(F.sequence(F.lit(0), F.lit(len(typical))), lambda length: F.left(F.lit(typical), length))
+        parting = F.size(F.filter(prefixes, lambda prefix: self._spelling.startswith(prefix)))
+        stretch = F.left(self._spelling, parting + 1)
+        extents = self.frame.dropna(subset=self.key).groupBy(stretch).agg(F.min(self.key), F.max(self.key))
+        stretches = sorted(tuple(row[1:]) for row in extents.limit(_MAX_STRETCHES + 1).collect())
+        if len(stretches) > _MAX_STRETCHES:
+            stretches = [(self.metrics["_lowest"], self.metrics["_highest"])]
+        return reduce(or_, (F.col(self.key).between(*ends) for ends in _merged(stretches)), F.lit(False))
 
     def _counterparts(self, stored: DataFrame) -> DataFrame:
         """What to join the batch with. A small batch has no more matches than rows, so they are small too."""
         candidates = self.candidates_in(stored)
         return F.broadcast(candidates) if self._small else candidates
+
+
+def _merged(stretches: list[tuple]) -> list[tuple]:
+    """At most ``KEY_RANGES`` ranges that cover the sorted stretches, cut at the widest gaps between them."""
+
+    def position(key: str | int) -> int:
+        if isinstance(key, int):
+            return key
+        return int.from_bytes(key.encode()[:_COMPARED_CHARACTERS].ljust(_COMPARED_CHARACTERS, b"\0"), "big")
+
+    def gap_before(place: int) -> int:
+        return position(stretches[place][0]) - position(stretches[place - 1][1])
+
+    cuts = sorted(range(1, len(stretches)), key=gap_before, reverse=True)[: KEY_RANGES - 1]
+    groups = (stretches[start:stop] for start, stop in pairwise(sorted({0, *cuts, len(stretches)})))
+    return [(group[0][0], max(highest for _, highest in group)) for group in groups]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ from tillbook.operators.columns import has_all
 from tillbook.operators.joins import Lookup, lookup_join
 
 
+class AsOf(NamedTuple):
+    """Lets a row use a lookup's entry only if the entry's column ``since`` is at most the row's column ``until``."""
+
+    since: str
+    until: str
+
+
 def _is_double(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, DoubleType)
 
@@ -34,18 +42,21 @@ def build_lookup(df: DataFrame, keys: Sequence[str], value: str, order_by: str,
     )
 
 
-def fill_by_key(df: DataFrame, lookup: Lookup, value: str) -> DataFrame:
+def fill_by_key(df: DataFrame, lookup: Lookup, value: str, as_of: AsOf | None = None) -> DataFrame:
     """Fill nulls in ``value`` from the lookup's entry for exactly the row's keys. Nothing is overwritten."""
-    offers = replace(lookup, frame=lookup.frame.select(*lookup.keys, F.col(value).alias("_offer")))
+    since = [F.col(as_of.since).alias("_since")] if as_of else []
+    offers = replace(lookup, frame=lookup.frame.select(*lookup.keys, F.col(value).alias("_offer"), *since))
     joined = lookup_join(df, offers, needed=F.isnull(value))
+    if as_of:
+        joined = joined.withColumn("_offer", F.when(F.col("_since") <= F.col(as_of.until), F.col("_offer")))
     return joined.select(*(F.coalesce(name, "_offer").alias(name) if name == value else name for name in df.columns))
 
 
-def fill_by_composite_key(df: DataFrame, lookup: Lookup, value: str) -> DataFrame:
+def fill_by_composite_key(df: DataFrame, lookup: Lookup, value: str, as_of: AsOf | None = None) -> DataFrame:
     """As ``fill_by_key``, for keys that include doubles: they match as ``build_lookup`` rounded them."""
     rounded = {key: f"_rounded_{key}" for key in lookup.keys if _is_double(df, key)}
     probes = {alias: F.when(F.isnull(value), price_key(F.col(key))) for key, alias in rounded.items()}
     renamed = replace(
         lookup, frame=lookup.frame.withColumnsRenamed(rounded), keys=[rounded.get(key, key) for key in lookup.keys]
     )
-    return fill_by_key(df.withColumns(probes), renamed, value).drop(*probes)
+    return fill_by_key(df.withColumns(probes), renamed, value, as_of).drop(*probes)

@@ -6,6 +6,7 @@ from tillbook.operators import columns, lookups, metrics
 from tillbook.operators.joins import Lookup
 from tillbook.reports.measures import revenue, rounded_order_value, sales_metrics, summarize
 from tillbook.schema import NO, NUMBER_FIELDS, PRODUCT, TEXT_FIELDS, TITLE_FIELDS, UNKNOWN, UNKNOWN_ITEM, YES
+from tillbook.settings import MIXED_DATE_FORMATS
 from tillbook.sources.datasets import raw_transactions, sales_ledger, till_feed
 
 
@@ -37,9 +38,8 @@ def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's date, also reading the day-first, compact and timed forms that cleaning rejects."""
-    formats = ("yyyy-MM-dd", "dd/MM/yyyy", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss")
-    return columns.coerce_dates(_raw(spark, data_dir, "transaction_date"), ["transaction_date"], formats)
+    """Every record's date, also reading the day-first, compact and timed forms."""
+    return columns.coerce_dates(_raw(spark, data_dir, "transaction_date"), ["transaction_date"], MIXED_DATE_FORMATS)
 
 
 def finalize_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

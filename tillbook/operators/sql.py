@@ -1,7 +1,18 @@
 """What the building blocks' queries return, as DuckDB SQL."""
 
 from tillbook.cleaning.sql import ROUNDED_NUMBERS, SOLVED_NUMBERS
-from tillbook.functions.sql import CALENDAR, ORDER_VALUE, REVENUE, UNITS, day, flag_label, number, titled, trimmed
+from tillbook.functions.sql import (
+    CALENDAR,
+    ORDER_VALUE,
+    REVENUE,
+    UNITS,
+    day,
+    flag_label,
+    iso_spelling,
+    number,
+    titled,
+    trimmed,
+)
 from tillbook.schema import NUMBER_FIELDS, TEXT_FIELDS, TITLE_FIELDS
 
 
@@ -15,15 +26,9 @@ TITLE_CASE = _raw_fields(titled, TITLE_FIELDS)
 
 COERCE_NUMBERS = _raw_fields(number, NUMBER_FIELDS)
 
-COERCE_DATES = rf"""
+COERCE_DATES = f"""
     SELECT row_no, {day("iso")} AS transaction_date
-    FROM (
-        SELECT row_no,
-               regexp_replace(transaction_date, '^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1') AS turned,
-               regexp_replace(turned, '^(\d\d\d\d)(\d\d)(\d\d)$', '\1-\2-\3') AS dashed,
-               regexp_replace(dashed, ' ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$', '') AS iso
-        FROM raw_transactions
-    )
+    FROM (SELECT row_no, {iso_spelling("transaction_date")} AS iso FROM raw_transactions)
 """
 
 FINALIZE_NUMBERS = f"SELECT * REPLACE ({ROUNDED_NUMBERS}) FROM ({COERCE_NUMBERS})"

@@ -1,12 +1,13 @@
 """Applying till messages to the stored sales table, without rebuilding it.
 
-The table's ids are scanned to find what a batch touches, but only the months that change are written.
+The table's ids are scanned to find what a batch touches, but only files with a corrected sale are rewritten.
 Only valid messages get in, which keeps the table's values required and positive, and its key is checked
 before a merge is published. Every job here can be repeated, after a stop or after success, and leaves
 the same table.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +15,29 @@ from pyspark.sql.types import StructType
 
 from tillbook.cleaning.standardize import label_discount
 from tillbook.cleaning.validation import judge_messages
-from tillbook.functions.dates import year_month
-from tillbook.operators.checks import check_unique, enforce
+from tillbook.functions.money import sum_cents
 from tillbook.operators.columns import calendar_columns
 from tillbook.operators.dedup import dedup_by_key
 from tillbook.operators.joins import KeyedBatch
+from tillbook.operators.metrics import group_metrics
 from tillbook.plans.load import require_reconciled
+from tillbook.plans.quarantine import message_quarantine, withhold
 from tillbook.reports.measures import revenue, summarize
-from tillbook.schema import REJECTED_MESSAGE_SCHEMA, TRACKED_SALES_SCHEMA
+from tillbook.schema import SOURCED_SALES_SCHEMA
 from tillbook.session import concurrently
 from tillbook.sources.folders import Folder, Location
 from tillbook.sources.sales_table import sales_table
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import Table, Verify
+from tillbook.sources.upserts import Upsert
+from tillbook.workspace import pin
 
 KEY = "transaction_id"
+_GROUP = ("year_month", "category")
 
 
 def as_sales(messages: DataFrame) -> DataFrame:
     """Messages as rows of the table: values unchanged, the flag labelled and the calendar columns added."""
-    return calendar_columns(label_discount(messages), "transaction_date").select(*TRACKED_SALES_SCHEMA.names)
+    return calendar_columns(label_discount(messages), "transaction_date").to(SOURCED_SALES_SCHEMA)
 
 
 def monthly_batches(messages: DataFrame) -> Iterator[DataFrame]:
@@ -47,26 +52,35 @@ def monthly_batches(messages: DataFrame) -> Iterator[DataFrame]:
 class MonthlyTrend:
     """A stored summary of the sales table per month and category, in one folder per month."""
 
-    SCHEMA = "year_month string, category string, revenue double, orders bigint, units_sold bigint"
+    SCHEMA = "year_month string, category string, revenue double, orders bigint, units_sold bigint, cents decimal(38,0)"
 
     def __init__(self, spark: SparkSession, path: Location):
-        self.table = Table(Folder(spark, path), StructType.fromDDL(self.SCHEMA), "sale_month", F.col("year_month"))
+        self.table = Table(Folder(spark, path), StructType.fromDDL(self.SCHEMA), "year_month", F.col("year_month"))
 
     def rebuild(self, sales: DataFrame) -> None:
         """Summarise the whole table."""
-        self.table.replace(self._summary(sales))
-
-    def refresh(self, sales: DataFrame, months: Sequence[str]) -> None:
-        """Summarise some months anew, given all of their sales."""
-        self.table.replace_partitions(self._summary(sales), months)
+        self.table.replace(summarize(sales, *_GROUP).select("*", revenue()))
+
+    def after(self, added: DataFrame, removed: DataFrame) -> DataFrame:
+        """The months that some sales fall in, as they will be once those are booked in and out."""
+        signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+        sign = F.col("sign")
+        differences = {
+            "orders": F.sum(sign),
+            "units_sold": F.sum(sign * F.col("quantity")),
+            "cents": sum_cents(sign * F.col("total_spent")),
+        }
+        change = pin(group_metrics(signed, _GROUP, differences), months=F.collect_set("year_month"))
+        both = self.table.read(change.metrics["months"]).drop("revenue").unionByName(change.frame)
+        return group_metrics(both, _GROUP, {name: F.sum(name) for name in differences}).select("*", revenue())
+
+    def refresh(self, months: DataFrame) -> None:
+        """Store a result of ``after``, without the groups that it has emptied. Doing so again changes nothing."""
+        self.table.replace_partitions(months.where("orders > 0"), months.agg(F.collect_set("year_month")).first()[0])
 
     def read(self) -> DataFrame:
         """The summary as stored."""
-        return self.table.read()
-
-    @staticmethod
-    def _summary(sales: DataFrame) -> DataFrame:
-        return summarize(sales, "year_month", "category").select("*", revenue())
+        return self.table.read().drop("cents")
 
 
 class TillLoader:
@@ -76,9 +90,8 @@ class TillLoader:
         self, spark: SparkSession, table_dir: Location, quarantine_dir: Location, trend: MonthlyTrend | None = None
     ):
         self.spark = spark
-        self.table = sales_table(spark, table_dir, tracked=True)
-        sent_month = year_month(F.col("sent_at").cast("date"))
-        self.quarantine = Table(Folder(spark, quarantine_dir), REJECTED_MESSAGE_SCHEMA, "sent_month", sent_month)
+        self.table = sales_table(spark, table_dir, SOURCED_SALES_SCHEMA)
+        self.quarantine = message_quarantine(Folder(spark, quarantine_dir))
         self.trend = trend
 
     def append_new_sales(self, messages: DataFrame) -> None:
@@ -93,51 +106,32 @@ class TillLoader:
         self._load(messages, F.desc("message_id"), self._merge)
 
     def _load(self, messages: DataFrame, preference: Column, write: Callable[[KeyedBatch], None]) -> None:
-        self.table.finish_write()
-        self.quarantine.finish_write()
+        self._finish()
         verdict = judge_messages(messages)
         concurrently(
             self.spark,
             lambda: write(KeyedBatch(as_sales(dedup_by_key(verdict.passed, [KEY], preference)), KEY)),
-            lambda: self._withhold(verdict.failed),
+            lambda: withhold(verdict.failed, self.quarantine),
         )
 
-    def _withhold(self, invalid: DataFrame) -> None:
-        batch = KeyedBatch(invalid.distinct(), "message_id", months=F.collect_set(self.quarantine.partition_by))
-        if batch.rows:
-            self.quarantine.append(batch.absent_from(self.quarantine.read(batch.metrics["months"])))
-
     def _append(self, batch: KeyedBatch) -> None:
-        new = KeyedBatch(batch.absent_from(self.table.read()), KEY, months=F.collect_set(self.table.partition_by))
-        if not new.rows:
-            return
-        months = new.metrics["months"]
-        # A frame keeps the list of files that it was opened with, so this will not count the new ones twice.
-        expected = self.table.read(months).unionByName(new.frame)
-        self._refresh_trend(expected, months)
-        self.table.append(new.frame)
-        require_reconciled(expected, self.table.read(months))
+        new = pin(batch.absent_from(self.table.read()))
+        if new.rows:
+            self._change(new.frame, [], partial(require_reconciled, new.frame), new.frame, new.frame.limit(0))
 
     def _merge(self, batch: KeyedBatch) -> None:
-        month = self.table.partition_by
-        stored = self.table.read().select(KEY, month.alias("stored_month"), F.col("message_id").alias("stored_id"))
-        winners = KeyedBatch(
-            batch.beside(stored).where("stored_id IS NULL OR message_id > stored_id"),
-            KEY,
-            months=F.array_union(F.collect_set(month), F.collect_set("stored_month")),
-        )
-        if not winners.rows:
-            return
-        months = winners.metrics["months"]
-        unchanged = winners.others_in(self.table.read(months))
-
-        def verify(merged: DataFrame) -> None:
-            enforce(check_unique(merged, [KEY]), "the merge would repeat a transaction id")
-            self._refresh_trend(merged, months)
-
-        self.table.replace_partitions(unchanged.unionByName(winners.frame.select(*unchanged.columns)), months, verify)
-
-    def _refresh_trend(self, sales: DataFrame, months: Sequence[str]) -> None:
-        """Called before the table changes. Were the table ahead after a stop, a rerun would find nothing to do."""
-        if self.trend:
-            self.trend.refresh(sales, months)
+        upsert = Upsert(self.table, batch, "message_id")
+        if upsert.winners.rows:
+            self._change(upsert.rows(), upsert.files, upsert.verify, upsert.added(), upsert.replaced())
+
+    def _change(
+        self, rows: DataFrame, retired: Sequence[str], verify: Verify, added: DataFrame, removed: DataFrame
+    ) -> None:
+        """The summary's new months are decided together with the table's change, so no stop books one twice."""
+        self.table.begin_exchange(rows, retired, verify, note=self.trend.after(added, removed) if self.trend else None)
+        self._finish()
+
+    def _finish(self) -> None:
+        if self.trend and (months := self.table.pending_note()) is not None:
+            self.trend.refresh(months)
+        self.table.finish_write()

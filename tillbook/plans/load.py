@@ -5,15 +5,21 @@ before they are published. A load that fails either test leaves the table as it
 """
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.checks import DataQualityError, enforce, reconcile_load
-from tillbook.operators.constraints import Contract, check_contract
+from tillbook.functions.money import MAX_SUM, sum_cents
+from tillbook.functions.parsing import ISO_DATE
+from tillbook.operators.checks import DataQualityError, enforce, reconciliation
+from tillbook.operators.constraints import Contract, contract_counts
 from tillbook.operators.joins import Lookup, lookup_join
+from tillbook.operators.metrics import Metrics, table_totals
+from tillbook.plans.clean import clean_export_files
 from tillbook.schema import SALES_SCHEMA
+from tillbook.session import concurrently
 from tillbook.sources.csv_files import csv_export, csv_tolerant_scan
 from tillbook.sources.folders import Location
 from tillbook.sources.sales_table import SALES_CONTRACT, sales_table
@@ -22,10 +28,23 @@ from tillbook.workspace import pin, staging
 
 log = logging.getLogger(__name__)
 
+_FINDING = ("rule", "rows_checked", "violations")
+
+
+def _control_totals(side: str) -> Metrics:
+    """The rows and cents of one side. An amount so absurd that no sum could hold many counts as a row only."""
+    amount = F.when(F.abs("total_spent") < MAX_SUM / 1e9, F.col("total_spent"))
+    return {f"{side}_rows": F.count("*"), f"{side}_cents": sum_cents(amount)}
+
 
 def require_reconciled(source: DataFrame, stored: DataFrame) -> None:
-    """Raise ``DataQualityError`` unless the stored sales have their source's row count and revenue."""
-    verdict = reconcile_load(source, stored, "total_spent").first()
+    """Raise ``DataQualityError`` unless the stored sales have their source's row count and revenue.
+
+    ``source`` is the sales, or rows of their ``source_rows`` and ``source_cents`` if those are counted already.
+    """
+    expected = source if "source_cents" in source.columns else table_totals(source, _control_totals("source"))
+    sides = expected.unionByName(table_totals(stored, _control_totals("target")), allowMissingColumns=True)
+    verdict = reconciliation(sides).first()
     if not verdict.reconciled:
         raise DataQualityError(f"the stored sales do not reconcile with their source: {verdict.asDict()}")
     log.info("reconciled %d sales with a revenue of %.2f", verdict.target_rows, verdict.target_revenue)
@@ -33,8 +52,9 @@ def require_reconciled(source: DataFrame, stored: DataFrame) -> None:
 
 def table_load(sales: DataFrame, table: Table, contract: Contract = SALES_CONTRACT) -> DataFrame:
     """Replace the table with ``sales``, all or nothing, and return it as stored. Any violation raises."""
-    enforce(check_contract(sales, contract), "the sales break the table's constraints")
-    table.replace(sales, verify=partial(require_reconciled, sales))
+    counts = pin(contract_counts(sales, contract, totals=_control_totals("source"))).frame
+    enforce(counts.where("violations > 0").select(*_FINDING), "the sales break the table's constraints")
+    table.replace(sales, verify=partial(require_reconciled, counts.where(F.col("rule") == contract.key_rule)))
     return table.read()
 
 
@@ -47,23 +67,55 @@ def load_sales_table(
 ) -> DataFrame:
     """Replace the table with the sound files of a folder, and return it as stored.
 
-    A file is loaded whole or not at all. The refused ones are listed, with the rules that they break, as
-    CSV in ``refused_dir``, which is ``<table_dir>_refused`` unless given. With ``strict``, any refusal
-    raises ``DataQualityError`` and nothing is loaded.
+    A file is known by its path below the folder, and is loaded whole or not at all. The refused ones are
+    listed, with the rules that they break, as CSV in ``refused_dir``, which is ``<table_dir>_refused`` unless
+    given. With ``strict``, any refusal raises ``DataQualityError`` and nothing is loaded.
     """
     table = sales_table(spark, table_dir)
     with staging(spark) as stage:
-        rows = stage(csv_tolerant_scan(spark, cleaned_dir, SALES_SCHEMA))
+        scan = csv_tolerant_scan(spark, cleaned_dir, SALES_SCHEMA)
+        rows = stage(scan.rows)
         readable = {"readable:record": ~F.col("malformed")}
-        violations = pin(check_contract(rows, SALES_CONTRACT, by=["file_name"], also=readable))
+        per_file = contract_counts(rows, SALES_CONTRACT, ["file_name"], readable, _control_totals("source"))
+        unreadable = scan.unreadable.withColumns({"rows_checked": F.lit(0), "violations": F.lit(1)})
+        broken, has_totals = F.col("violations") > 0, F.col("rule") == SALES_CONTRACT.key_rule
+        counts = pin(
+            per_file.where(broken | has_totals).unionByName(unreadable, allowMissingColumns=True),
+            broken=F.count_if(broken),
+        )
+        violations = counts.frame.where(broken).select("file_name", *_FINDING)
         refused_dir = refused_dir or f"{table.folder}_refused"
-        csv_export(violations.frame, refused_dir, order_by=["file_name", "rule"])
-        if strict:
-            enforce(violations.frame, "cleaned files break the table's constraints")
-        if violations.rows:
+        list_refused = partial(csv_export, violations, refused_dir, order_by=["file_name", "rule"])
+        if counts.metrics["broken"]:
             log.warning("some files are refused; they are listed in %s", refused_dir)
+            if strict:
+                list_refused()
+                enforce(violations, "cleaned files break the table's constraints")
 
-        refused = violations.frame.select("file_name", F.lit(True).alias("refused")).distinct()
-        accepted = lookup_join(rows, Lookup(refused, ["file_name"], violations.small)).where(F.isnull("refused"))
-        table.replace(accepted, verify=partial(require_reconciled, accepted))
+        names = violations.select("file_name", F.lit(True).alias("refused")).distinct()
+        accepted, totals = (
+            lookup_join(frame, Lookup(names, ["file_name"], counts.small)).where(F.isnull("refused"))
+            for frame in (rows, counts.frame.where(has_totals))
+        )
+        concurrently(spark, partial(table.replace, accepted, partial(require_reconciled, totals)), list_refused)
     return table.read()
+
+
+def load_exports(
+    spark: SparkSession,
+    export_dir: Location,
+    table_dir: Location,
+    date_formats: Sequence[str] = (ISO_DATE,),
+    cleaning_dir: Location | None = None,
+    strict: bool = False,
+    multiline: bool = False,
+) -> DataFrame:
+    """Clean a folder of raw exports whose dates may be in several formats, and replace the table with their sales.
+
+    The cleaned CSV, quarantine and audit go to ``cleaning_dir``, which is ``<table_dir>_cleaning`` unless given.
+    """
+    table = sales_table(spark, table_dir)
+    cleaning_dir = cleaning_dir or f"{table.folder}_cleaning"
+    cleaned = clean_export_files(spark, export_dir, cleaning_dir, strict, multiline, date_formats)
+    with staging(spark) as stage:
+        return table_load(stage(cleaned), table)

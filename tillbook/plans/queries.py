@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import to_amount
 from tillbook.plans import clean, load, report
+from tillbook.plans.history import SaleHistory
 from tillbook.plans.incremental import MonthlyTrend, TillLoader, monthly_batches
 from tillbook.reports.measures import summarize
 from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
@@ -120,7 +121,16 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the ledger, after the till feed's new and corrected sales have been merged in."""
     loader = _loader_on_ledger_copy(spark, data_dir)
     loader.upsert_corrections(till_feed(spark, data_dir))
-    return loader.table.read()
+    return loader.table.read().select(*SALES_COLUMNS, "message_id")
+
+
+def sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the ledger's and the till feed's sales, kept through the feed's monthly batches."""
+    history = SaleHistory(spark, work_folder(spark, "history"))
+    history.start_from(sales_ledger(spark, data_dir))
+    for batch in monthly_batches(till_feed(spark, data_dir)):
+        history.apply(batch)
+    return history.versions.read()
 
 
 def refresh_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

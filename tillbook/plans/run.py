@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -9,6 +10,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.parsing import ISO_DATE
 from tillbook.plans.clean import clean_export_files, clean_records, read_cleaned
 from tillbook.plans.load import table_load
 from tillbook.plans.report import SavedReport, report_pack
@@ -29,7 +31,7 @@ class Run:
     Each stage works from the stored output of the one before: the ``cleaned`` CSV, the ``sales`` table,
     the ``reports``. A stage is noted as finished only after its output is published. To resume a run,
     make another with the same ``run_id``; a new id starts afresh and replaces the output. ``before`` is
-    passed to the reports, and ``strict`` and ``multiline`` to cleaning.
+    passed to the reports, and ``strict``, ``multiline`` and ``date_formats`` to cleaning.
     """
 
     spark: SparkSession
@@ -39,6 +41,7 @@ class Run:
     before: date | None = None
     strict: bool = False
     multiline: bool = False
+    date_formats: Sequence[str] = (ISO_DATE,)
 
     @property
     def out(self) -> Folder:
@@ -51,8 +54,8 @@ class Run:
     def clean(self) -> DataFrame:
         """Write the cleaned CSV, with its quarantine and audit."""
         if isinstance(self.source, DataFrame):
-            return clean_records(self.source, self.out, strict=self.strict)
-        return clean_export_files(self.spark, self.source, self.out, self.strict, self.multiline)
+            return clean_records(self.source, self.out, strict=self.strict, date_formats=self.date_formats)
+        return clean_export_files(self.spark, self.source, self.out, self.strict, self.multiline, self.date_formats)
 
     def load(self) -> DataFrame:
         """Check the cleaned CSV against the constraints, replace the table with it and reconcile the two."""
@@ -99,7 +102,11 @@ class Run:
 
 
 def run_pipeline(
-    spark: SparkSession, export_dir: Location, out_dir: Location, before: date | None = None
+    spark: SparkSession,
+    export_dir: Location,
+    out_dir: Location,
+    before: date | None = None,
+    date_formats: Sequence[str] = (ISO_DATE,),
 ) -> dict[str, SavedReport]:
     """Turn a folder of raw exports into the cleaned CSV, the sales table and the nine saved reports."""
-    return Run(spark, export_dir, out_dir, before=before).execute()["report"]
+    return Run(spark, export_dir, out_dir, before=before, date_formats=date_formats).execute()["report"]

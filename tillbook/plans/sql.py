@@ -9,11 +9,12 @@ from tillbook.functions.sql import (
     SUM_CENTS,
     UNITS,
     flag_label,
+    present,
     rounded_quotient,
     union_all,
 )
 from tillbook.reports import sql as reports
-from tillbook.schema import EXPORT_FIELDS
+from tillbook.schema import EXPORT_FIELDS, TEXT_FIELDS
 
 QUARANTINE_INVALID_SALES = f"{WITH_CLEANING} SELECT row_no, transaction_id, reasons FROM judged WHERE reasons <> ''"
 
@@ -102,15 +103,17 @@ DASHBOARD_DATA = union_all(
 
 _STATED_FIELDS = [name for name in EXPORT_FIELDS if name != "discount_applied"]
 MESSAGE_IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in _STATED_FIELDS)
+MESSAGE_ADDS_UP = f"{MESSAGE_IS_COMPLETE} AND least(price_per_unit, quantity, total_spent) > 0 AND {PRODUCT_HOLDS}"
+_MESSAGE_IS_VALID = " AND ".join([MESSAGE_ADDS_UP, *(f"{present(name)} IS NOT NULL" for name in TEXT_FIELDS)])
 
 
-def winning_messages(messages: str, pick: str) -> str:
+def winning_messages(messages: str, pick: str, valid: str = _MESSAGE_IS_VALID) -> str:
     """Each sale's valid message with the ``min`` or ``max`` id, as a row of the sales table."""
     return f"""
     SELECT DISTINCT {", ".join(_STATED_FIELDS)}, {flag_label("discount_applied")} AS discount_applied,
            {CALENDAR}, message_id
     FROM {messages}
-    WHERE {MESSAGE_IS_COMPLETE} AND least(price_per_unit, quantity, total_spent) > 0 AND {PRODUCT_HOLDS}
+    WHERE {valid}
     QUALIFY message_id = {pick}(message_id) OVER (PARTITION BY transaction_id)
     """
 
@@ -129,6 +132,24 @@ UPSERT_CORRECTIONS = f"""
     SELECT *, NULL FROM sales_ledger WHERE transaction_id NOT IN (SELECT transaction_id FROM newest)
 """
 
+_CONTENT = ", ".join(EXPORT_FIELDS[1:])
+SALE_HISTORY = f"""
+    WITH states AS (
+        SELECT DISTINCT * REPLACE ({flag_label("discount_applied")} AS discount_applied)
+        FROM till_feed WHERE {_MESSAGE_IS_VALID}
+        UNION ALL BY NAME
+        SELECT * FROM sales_ledger
+    ),
+    changes AS (
+        SELECT * FROM states
+        QUALIFY ({_CONTENT}) IS DISTINCT FROM
+                lag(({_CONTENT})) OVER (PARTITION BY transaction_id ORDER BY message_id NULLS FIRST)
+    )
+    SELECT transaction_id, row_number() OVER in_order AS version, {_CONTENT}, message_id, sent_at AS valid_from,
+           lead(sent_at) OVER in_order AS valid_to
+    FROM changes WINDOW in_order AS (PARTITION BY transaction_id ORDER BY message_id NULLS FIRST)
+"""
+
 REFRESH_MONTHLY_TREND = f"""
     SELECT year_month, category, {REVENUE} AS revenue, count(*) AS orders, {UNITS} AS units_sold
     FROM ({UPSERT_CORRECTIONS}) GROUP BY ALL

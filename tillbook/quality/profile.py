@@ -25,17 +25,20 @@ def export_headers(lines: DataFrame) -> DataFrame:
     """List each file's header columns as written and as normalised, and whether ingestion ``binds`` them.
 
     A column that binds to no field is ignored without a word, so this is where a renamed one shows up.
+    A column ``collides`` if another of its file gets the same name, and only the first of those binds.
     """
     filled = lines.where(F.trim("line_text") != "")
     headers = group_metrics(filled, ["file_name"], {"line": F.min_by("line_text", "line_no")})
     columns = F.posexplode(split_fields(without_bom(F.col("line")))).alias("index", "header")
     name = header_name(F.col("header"))
+    namesakes = Window.partitionBy("file_name", name)
     return headers.select("file_name", columns).select(
         "file_name",
         (F.col("index") + 1).alias("position"),
         "header",
         name.alias("name"),
-        name.isin(*EXPORT_FIELDS).alias("binds"),
+        (name.isin(*EXPORT_FIELDS) & (F.col("index") == F.min("index").over(namesakes))).alias("binds"),
+        (F.count("*").over(namesakes) > 1).alias("collides"),
     )
 
 

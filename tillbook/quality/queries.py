@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.cleaning.sales import trace_cleaning
-from tillbook.cleaning.standardize import first_records, standardize_fields
-from tillbook.cleaning.validation import row_rules
+from tillbook.cleaning.sales import clean_sales, trace_cleaning
+from tillbook.cleaning.standardize import first_records, standardize_fields, stored_first_records
+from tillbook.cleaning.validation import row_rules, valid_sales
 from tillbook.operators import checks, constraints
 from tillbook.operators.columns import coerce_numbers
-from tillbook.quality import audit, backtest, dependencies, profile, reconcile
+from tillbook.quality import audit, backtest, dependencies, plausibility, profile, reconcile
 from tillbook.schema import NUMBER_FIELDS
 from tillbook.settings import HOLDOUT_START
 from tillbook.sources.datasets import export_lines, raw_transactions, sales_ledger, staged_sales
 from tillbook.sources.sales_table import SALES_CONTRACT
+from tillbook.workspace import store
 
 
 def _trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trace_cleaning(first_records(raw_transactions(spark, data_dir)))
+    return trace_cleaning(stored_first_records(raw_transactions(spark, data_dir)))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def recovery_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name that each column of each export file's header is given."""
+    """The name that each column of each export file's header is given, and whether another has it too."""
     return profile.export_headers(export_lines(spark, data_dir))
 
 
@@ -99,6 +100,13 @@ def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.discover_dependencies(standardize_fields(raw_transactions(spark, data_dir)))
 
 
+def implausible_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales whose quantity, total or date lies far from what is usual."""
+    shown = ("row_no", "transaction_id", "category", "item", "quantity", "total_spent", "transaction_date")
+    valid = valid_sales(clean_sales(raw_transactions(spark, data_dir)), *shown)
+    return plausibility.implausible_sales(store(valid, "valid"))
+
+
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the sales table's constraints, per cleaned file and rule."""
     violations = constraints.check_contract(staged_sales(spark, data_dir), SALES_CONTRACT, by=["file_name"])

@@ -91,10 +91,39 @@ NORMALIZE_COLUMNS = f"""
         FROM export_lines WHERE NOT regexp_full_match(line_text, ' *')
         QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name)
     )
-    SELECT *, {header_name("header")} AS name, name IN {EXPORT_FIELDS} AS binds
+    SELECT *, name IN {EXPORT_FIELDS} AND position = min(position) OVER namesakes AS binds,
+           count(*) OVER namesakes > 1 AS collides
     FROM (
-        SELECT file_name, CAST(generate_subscripts(fields, 1) AS INT) AS position, unnest(fields) AS header FROM headers
+        SELECT *, {header_name("header")} AS name
+        FROM (
+            SELECT file_name, CAST(generate_subscripts(fields, 1) AS INT) AS position, unnest(fields) AS header
+            FROM headers
+        )
+    )
+    WINDOW namesakes AS (PARTITION BY file_name, name)
+"""
+
+
+def _quantile(value: str, share: float) -> str:
+    return f"list_sort(list({value}))[CAST(ceil({share} * count(*)) AS BIGINT)]"
+
+
+_IMPLAUSIBLE = {
+    "large_quantity": "quantity > 20 * CAST(usual_quantity AS HUGEINT)",
+    "large_total": f"{cents()} > 100 * usual_cents",
+    "stray_date": "greatest(early - transaction_date, transaction_date - late) > 3 * (late - early)",
+}
+IMPLAUSIBLE_SALES = f"""{WITH_CLEANING},
+    medians AS (
+        SELECT category, {_quantile("quantity", 0.5)} AS usual_quantity, {_quantile(cents(), 0.5)} AS usual_cents
+        FROM valid GROUP BY category
+    ),
+    quartiles AS (
+        SELECT {_quantile("transaction_date", 0.25)} AS early, {_quantile("transaction_date", 0.75)} AS late FROM valid
     )
+    SELECT row_no, transaction_id, category, item, quantity, total_spent, transaction_date,
+           {names_where(_IMPLAUSIBLE)} AS reasons
+    FROM valid JOIN medians USING (category), quartiles WHERE reasons <> ''
 """
 
 _MISSING_NAMES = names_where({name: f"{name} IS NULL" for name in EXPORT_FIELDS})

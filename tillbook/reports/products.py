@@ -135,8 +135,8 @@ def category_month_leaders(sales: DataFrame, k: int = 3) -> DataFrame:
     The totals are joined, because a window for them would bring all items of a category to one task.
     """
     contest = ["year_month", "category"]
-    items = summarize(sales, *contest, "item")
+    items = pin(summarize(sales, *contest, "item").select(*contest, "item", "cents", "orders")).frame
     leaders = top_k_per_group(items, contest, "cents", k, ["item"])
-    totals = summarize(sales, *contest).selectExpr(*contest, "cents AS contest_cents")
+    totals = group_metrics(items, contest, {"contest_cents": F.sum("cents")})
     share = percent(F.col("cents"), F.col("contest_cents")).alias("share_pct")
     return leaders.join(totals, contest).select(*contest, "place", "item", revenue(), "orders", share)

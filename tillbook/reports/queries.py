@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.reports import customers, dashboard, estimates, periods, products, segments, standard
+from tillbook.reports import bridge, customers, dashboard, estimates, periods, products, segments, standard
 from tillbook.settings import BASELINE_SEGMENTS, OPEN_YEAR_START
 from tillbook.sources.datasets import sales_ledger
 from tillbook.sources.tables import save
@@ -85,6 +85,11 @@ def year_to_date_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.year_to_date_growth(sales_ledger(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into volume, price, new products and lost ones."""
+    return bridge.revenue_bridge(sales_ledger(spark, data_dir), OPEN_YEAR_START)
+
+
 def segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean order value per channel and per known discount status."""
     return segments.segment_comparison(sales_ledger(spark, data_dir))

@@ -111,6 +111,28 @@ YEAR_TO_DATE_GROWTH = f"""
     SELECT *, 100 * (revenue / lag(revenue) OVER (PARTITION BY category ORDER BY year) - 1) AS growth_pct FROM years
 """
 
+REVENUE_BRIDGE = f"""
+    WITH products AS (
+        SELECT category, item, year, {SUM_CENTS} AS cents, sum(quantity) AS units
+        FROM sales_ledger WHERE year < 2025 GROUP BY ALL
+    ),
+    steps AS (SELECT year, lag(year) OVER (ORDER BY year) AS previous_year FROM (SELECT DISTINCT year FROM products)),
+    pairs AS (
+        SELECT p.category, s.year, s.previous_year, a.cents AS was, b.cents AS now,
+               (2 * a.cents * b.units + a.units) // (2 * a.units) AS expected
+        FROM (SELECT DISTINCT category, item FROM products) p CROSS JOIN steps s
+        LEFT JOIN products a ON (a.category, a.item, a.year) = (p.category, p.item, s.previous_year)
+        LEFT JOIN products b ON (b.category, b.item, b.year) = (p.category, p.item, s.year)
+        WHERE s.previous_year IS NOT NULL AND coalesce(a.cents, b.cents) IS NOT NULL
+    )
+    SELECT category, year, previous_year,
+           coalesce(sum(was), 0) / 100 AS previous_revenue, coalesce(sum(now), 0) / 100 AS revenue,
+           coalesce(sum(expected - was), 0) / 100 AS volume_effect,
+           coalesce(sum(now - expected), 0) / 100 AS price_effect,
+           sum(if(was IS NULL, now, 0)) / 100 AS new_effect, sum(if(now IS NULL, -was, 0)) / 100 AS lost_effect
+    FROM pairs GROUP BY ALL
+"""
+
 SEGMENT_COMPARISON = f"""
     SELECT 'location' AS dimension, location AS segment, count(*) AS orders, {ORDER_VALUE} AS avg_order_value
     FROM sales_ledger GROUP BY location

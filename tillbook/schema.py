@@ -69,3 +69,7 @@ REJECTED_MESSAGE_SCHEMA = StructType([*MESSAGE_SCHEMA, StructField("reasons", St
 
 # A sale with the message that it came from, which is null for a sale loaded from a file.
 TRACKED_SALES_SCHEMA = StructType([*SALES_SCHEMA, MESSAGE_SCHEMA["message_id"]])
+
+# A sale with the export file that a recurring load took it from, and one with either kind of source.
+FILED_SALES_SCHEMA = StructType([*SALES_SCHEMA, LINE_SCHEMA["file_name"]])
+SOURCED_SALES_SCHEMA = StructType([*TRACKED_SALES_SCHEMA, LINE_SCHEMA["file_name"]])

@@ -8,5 +8,8 @@ OPEN_YEAR_START = date(2025, 1, 1)
 # Backtests and models learn from the sales before this day and are scored on the rest.
 HOLDOUT_START = date(2024, 1, 1)
 
+# The ways in which exports are known to write a date; the first that fits is taken.
+MIXED_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "yyyyMMdd")
+
 # The segment of each dimension that the others are compared with.
 BASELINE_SEGMENTS = {"discount_applied": "No", "location": "Shop-Floor"}

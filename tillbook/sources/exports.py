@@ -1,74 +1,124 @@
 """Reading raw CSV exports whose headers differ from file to file, without losing the order of their lines.
 
 Spark's CSV reader binds every file of a folder to one column order and forgets where a record stood, but
-cleaning keeps the *first* record of each sale. So the files are read as text, in blocks, and a table with
-one row per block carries each file's header and each block's position back to the lines. A large file is
-read by many tasks, and while that table fits a broadcast the lines are not shuffled.
+cleaning keeps the *first* record of each sale. So the files are read as text, in blocks. A first pass finds each
+file's header and each block's position, and later passes get those from a broadcast of a few numbers per block.
+That is less than the list of splits which planned the scan, so it always fits. A large file is read by many
+tasks, and the lines are neither copied nor shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillbook.functions.literals import literal
 from tillbook.functions.parsing import MISSING_TOKENS
 from tillbook.functions.text import header_name, without_bom
 from tillbook.operators.columns import null_missing
-from tillbook.operators.joins import Lookup, lookup_join
-from tillbook.operators.running import running_totals_by_slice
 from tillbook.schema import EXPORT_FIELDS
-from tillbook.sources.csv_files import file_name_of
-from tillbook.sources.folders import Location
-from tillbook.workspace import Stage
+from tillbook.session import setting
+from tillbook.sources.folders import Folder
+from tillbook.sources.listing import DataFile, file_name_of, named_files, relative_path
+from tillbook.workspace import pin
 
-# Spark's CSV reader has to be told a number of columns. A wider record fails the job.
-MULTILINE_MAX_FIELDS = 64
+ORIGIN = ("file_name", "line_no", "row_no")
 
 # A quoted or a bare field with the comma after it. It never backtracks, so long fields are safe.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# The size of the CSV reader's buffer of fields, which it cannot grow.
+_READER_FIELDS = 1 << 20
+
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 @dataclass(frozen=True)
 class Export:
-    """The records of a set of export files.
+    """The lines of a set of export files that are neither blank nor a header; there are ``row_count`` of them.
 
-    Each says where it came from: ``file_name``, ``line_no`` in that file, and ``row_no``, which
-    orders the lines of all files by name and then by line. ``records`` has the wanted fields as text;
-    ``set_aside`` has the ``fields`` of each record that is longer than its header. ``file_names`` lists
-    every file with a line, even one without records.
+    Each says where it came from: ``file_name``, ``line_no`` in that file, and ``row_no``, which orders the lines
+    of all files by name and then by line; ``file_end`` is the last of those in its file. It has the wanted fields
+    as text, and all of its ``fields`` if it is longer than its header. ``blocks`` has one row per block read.
     """
 
-    records: DataFrame
-    set_aside: DataFrame
-    file_names: DataFrame
+    rows: DataFrame
+    row_count: int
+    blocks: DataFrame
 
     def numbered_records(self) -> DataFrame:
         """The records with ``record_no``, which counts them from 1 in each file."""
-        counted = running_totals_by_slice(self.records, ["file_name"], "block_no", ["row_no"], {"records": F.lit(1)})
-        return counted.withColumnRenamed("running_records", "record_no").drop("total_records")
+        ticked = records_of(self.rows).withColumn("tick", F.monotonically_increasing_id())
+        counts = ticked.groupBy("block_id", "file_end").agg(
+            F.count("*").alias("records"), F.max("tick").alias("last_tick"), F.min("row_no").alias("opening")
+        )
+        through_block = F.sum("records").over(Window.partitionBy("file_end").orderBy("opening"))
+        offsets = pin(counts.select("block_id", (through_block - F.col("last_tick")).alias("offset"))).frame
+        placed = ticked.join(F.broadcast(offsets), "block_id", "left")
+        return placed.withColumn("record_no", F.col("tick") + F.col("offset")).drop("tick", "offset")
+
+    def faulty_files(self, listed: Iterable[DataFile]) -> DataFrame:
+        """``file_name`` and ``problem`` of the ``listed`` files that are not read, and of those that lose a column."""
+        collision = F.concat(F.lit("only the first column counts of those named "), F.array_join("colliding", ", "))
+        colliding = self.blocks.where("holds_header AND size(colliding) > 0").select("file_name", collision)
+        return unread_files(self.rows.sparkSession, listed).union(colliding)
+
+
+def unread_files(spark: SparkSession, listed: Iterable[DataFile]) -> DataFrame:
+    """``file_name`` and ``problem`` of the files that Spark hides from its readers."""
+    problem = F.lit("not read, because a name in its path starts with _ or .").alias("problem")
+    return named_files(spark, (file.path for file in listed if file.hidden)).select("file_name", problem)
+
+
+def records_of(rows: DataFrame) -> DataFrame:
+    """The rows of an export that fit their header."""
+    return rows.where(F.isnull("fields")).drop("fields")
+
 
+def set_aside_of(rows: DataFrame) -> DataFrame:
+    """The origin and ``fields`` of the rows of an export that are longer than their header."""
+    return rows.where(F.isnotnull("fields")).select(*ORIGIN, "fields")
 
-def scan_exports(reader: DataFrameReader | DataStreamReader, folder: Location, multiline: bool = False) -> DataFrame:
-    """The ``fields`` of every line under a folder, null for a blank one, with its ``path`` and ``block``.
 
-    ``multiline`` lets a quoted field hold line breaks. One task then reads a whole file, a "line" is a
-    record, and empty fields at a record's end are not seen, even if they are surplus.
+@contextmanager
+def open_exports(
+    folder: Folder,
+    multiline: bool = False,
+    fields: Sequence[str] = EXPORT_FIELDS,
+    na_tokens: Sequence[str] = MISSING_TOKENS,
+    only: Collection[str] | None = None,
+) -> Iterator[Export]:
+    """The exports under a folder, or ``only`` those with some relative paths, to be read until the block ends.
+
+    Every pass has to cut the files alike, so until then the split size ignores executors that come or go.
+    """
+    spark = folder.spark
+    splits = spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    with setting(spark, _SPLITS_SETTING, splits):
+        lines = scan_exports(spark.read, folder, multiline)
+        yield parse_exports(lines if only is None else lines.where(F.col("path").isin(*only)), fields, na_tokens)
+
+
+def scan_exports(reader: DataFrameReader | DataStreamReader, folder: Folder, multiline: bool = False) -> DataFrame:
+    """Every ``line`` under a folder, null for a blank one, with its relative ``path`` and its ``block``.
+
+    ``multiline`` lets a quoted field hold line breaks. One task then reads a whole file, and a "line" is a record.
     """
     reader = reader.option("recursiveFileLookup", True)
     if multiline:
-        cells = [f"_{position}" for position in range(MULTILINE_MAX_FIELDS)]
-        reader = reader.schema(", ".join(f"{cell} string" for cell in cells))
-        rows = reader.csv(str(folder), multiLine=True, escape='"', maxColumns=MULTILINE_MAX_FIELDS)
-        width = F.array_max(F.transform(F.array(*cells), lambda cell, index: F.when(cell.isNotNull(), index + 1)))
-        stated = F.slice(F.array(*cells), 1, F.zeroifnull(width))
-        fields = F.when((F.zeroifnull(width) != 1) | (F.trim(cells[0]) != ""), stated)
+        # The reader only finds the records. Having one column, it hands over the text of any that has more.
+        reader = reader.schema("alone string, text string").option("columnNameOfCorruptRecord", "text")
+        rows = reader.csv(folder.path, multiLine=True, escape='"', maxColumns=_READER_FIELDS)
+        quoted = F.concat_ws("", F.lit('"'), F.replace("alone", F.lit('"'), F.lit('""')), F.lit('"'))
+        line = F.coalesce(F.btrim("text", F.lit("\r\n")), F.when(~F.trim("alone").eqNullSafe(""), quoted))
     else:
-        rows = reader.text(str(folder))
-        fields = F.when(F.trim("value") != "", split_fields(F.col("value")))
-    origin = (F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
-    return rows.select(*origin, fields.alias("fields"))
+        rows = reader.text(folder.path)
+        line = F.when(F.trim("value") != "", F.col("value"))
+    block = F.col("_metadata.file_block_start")
+    return rows.select(relative_path(folder).alias("path"), block.alias("block"), line.alias("line"))
 
 
 def _unquoted(field: Column) -> Column:
@@ -83,70 +133,75 @@ def split_fields(line: Column) -> Column:
 
 
 def parse_exports(
-    lines: DataFrame, stage: Stage, fields: Sequence[str] = EXPORT_FIELDS, na_tokens: Sequence[str] = MISSING_TOKENS
+    lines: DataFrame, fields: Sequence[str] = EXPORT_FIELDS, na_tokens: Sequence[str] = MISSING_TOKENS
 ) -> Export:
-    """Turn the result of ``scan_exports`` into records.
+    """Turn the result of ``scan_exports`` into rows.
 
     Blank lines are skipped, and a file's first other line is its header. Fields bind by normalised name:
     absent ones are null, unknown ones are ignored, and a short record ends in nulls.
     """
-    # A task reads a block's lines in order, so they get consecutive ticks. Staging makes those permanent.
-    staged = stage(lines.withColumns({"tick": F.monotonically_increasing_id(), "width": F.array_size("fields")}))
-
-    layout = Lookup.measured(_block_layout(staged, fields), ["path", "block"])
-    body = (
-        lookup_join(staged.where(F.isnotnull("width")), layout)
-        .withColumn("row_no", F.col("tick") + F.col("tick_to_row"))
-        .withColumn("line_no", F.col("row_no") - F.col("rows_before_file"))
-        .where("row_no > header_row_no")
+    # A task reads a block's lines in order, so they get consecutive ticks.
+    ticked = lines.withColumns({"tick": F.monotonically_increasing_id(), "block_id": F.xxhash64("path", "block")})
+    layout = pin(_block_layout(ticked, fields), bindings=F.collect_set("binding"), body=F.sum("body_lines"))
+    bindings = literal(layout.metrics["bindings"], "array<array<int>>")
+    numbers = ["block_id", "first_tick", "body_tick", "last_tick", "tick_to_row", "rows_before_file", "file_end"]
+    blocks = layout.frame.select(*numbers, (F.array_position(bindings, F.col("binding")) - 1).alias("binding_no"))
+
+    tick, row_no, binding = F.col("tick"), F.col("tick") + F.col("tick_to_row"), F.col("binding")
+    in_body = F.when(tick.between(F.col("first_tick"), F.col("last_tick")), tick >= F.col("body_tick")).otherwise(
+        F.raise_error("the exports have changed, or were cut into other blocks, since they were opened")
     )
-    origin = ("file_name", "line_no", "row_no")
-    values = [F.get("fields", F.get("positions", index)).alias(name) for index, name in enumerate(fields)]
-    records = body.where("width <= header_width").select(*origin, "block_no", *values)
-    return Export(
-        records=null_missing(records, fields, na_tokens),
-        set_aside=body.where("width > header_width").select(*origin, "fields"),
-        file_names=layout.frame.select("file_name").distinct(),
+    body = ticked.where(F.isnotnull("line")).join(F.broadcast(blocks), "block_id", "left").where(in_body)
+    split = body.withColumns({"fields": split_fields(F.col("line")), "binding": bindings[F.col("binding_no")]})
+    rows = split.select(
+        file_name_of(F.col("path")).alias("file_name"),
+        (row_no - F.col("rows_before_file")).alias("line_no"),
+        row_no.alias("row_no"),
+        "file_end",
+        "block_id",
+        *(F.get("fields", binding[index]).alias(name) for index, name in enumerate(fields)),
+        F.when(F.size("fields") > binding[len(fields)], F.col("fields")).alias("fields"),
     )
+    if na_tokens:
+        rows = null_missing(rows, fields, na_tokens)
+    return Export(rows, layout.metrics["body"] or 0, layout.frame)
 
 
 def _block_layout(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per block: where it lies among all lines, and where its file's header puts each field."""
-    filled_tick = F.when(F.isnotnull("width"), F.col("tick"))
-    blocks = lines.groupBy("block", "path").agg(
-        F.count("*").alias("lines"),
+    """One row per block: where it lies among all lines, and its ``binding``: each field's column, then their number."""
+    filled_tick = F.when(F.isnotnull("line"), F.col("tick"))
+    # With a set among the aggregates, Spark keeps the groups in a map and does not sort the lines.
+    blocks = lines.groupBy("block_id", "block").agg(
+        F.collect_set("path")[0].alias("path"),
+        F.count("line").alias("filled"),
         F.min("tick").alias("first_tick"),
+        F.max("tick").alias("last_tick"),
         F.min(filled_tick).alias("opening_tick"),
-        F.min_by("fields", filled_tick).alias("opening_fields"),
+        F.min_by("line", filled_tick).alias("opening_line"),
     )
 
-    # These windows see one row per block: no more than the list of splits that planned the scan.
-    so_far = Window.orderBy("file_name", "path", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        blocks.withColumn("file_name", file_name_of(F.col("path")))
-        .withColumn("block_no", F.count("*").over(so_far))
-        .withColumn("rows_before", F.sum("lines").over(so_far) - F.col("lines"))
-        .withColumn("tick_to_row", F.col("rows_before") + 1 - F.col("first_tick"))
-    )
-    same_part = Window.partitionBy("path")
-    opening_row_no = F.col("opening_tick") + F.col("tick_to_row")
-    headed = placed.withColumns(
-        {
-            "rows_before_file": F.min("rows_before").over(same_part),
-            "header_row_no": F.min(opening_row_no).over(same_part),
-            "header": F.min_by("opening_fields", opening_row_no).over(same_part),
-        }
-    )
-    names = F.transform("header", lambda name: header_name(_unquoted(without_bom(name))))
-    positions = F.transform(F.lit(list(fields)), lambda name: (F.array_position(names, name) - 1).cast("int"))
-    return headed.select(
-        "path",
-        "block",
-        "file_name",
-        "block_no",
-        "tick_to_row",
-        "rows_before_file",
-        "header_row_no",
-        F.array_size("header").alias("header_width"),
-        positions.alias("positions"),
+    # These windows see one row per block. The parts of a file repeat its header, which counts as a line only once.
+    headed = (
+        blocks.coalesce(1)
+        .withColumn("file_name", file_name_of(F.col("path")))
+        .selectExpr(
+            "*",
+            "min_by(opening_line, if(filled > 0, block, NULL)) OVER (PARTITION BY path) AS header",
+            "block <=> min(if(filled > 0, block, NULL)) OVER (PARTITION BY path) AS holds_header",
+            "min(if(filled > 0, path, NULL)) OVER (PARTITION BY file_name) AS first_part",
+        )
+        .selectExpr("*", "last_tick - first_tick + if(holds_header AND path > first_part, 0, 1) AS lines")
     )
+    placed = headed.selectExpr(
+        "* EXCEPT (opening_line, first_part)",
+        "if(holds_header, opening_tick + 1, first_tick) AS body_tick",
+        "filled - if(holds_header, 1, 0) AS body_lines",
+        "sum(lines) OVER (ORDER BY file_name, path, block) - last_tick AS tick_to_row",
+        "sum(lines) OVER (ORDER BY file_name) AS file_end",
+        "sum(lines) OVER (ORDER BY file_name) - sum(lines) OVER (PARTITION BY file_name) AS rows_before_file",
+    ).withColumn("header", F.transform(split_fields(without_bom(F.col("header"))), header_name))
+
+    wanted = literal(list(fields), "array<string>")
+    columns = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
+    colliding = F.filter(wanted, lambda name: F.size("header") - F.size(F.array_remove("header", name)) > 1)
+    return placed.withColumns({"binding": F.array_append(columns, F.size("header")), "colliding": colliding})

@@ -56,6 +56,11 @@ class Folder:
     def name(self) -> str:
         return posixpath.basename(self.path)
 
+    @property
+    def uri_path(self) -> str:
+        """The path without scheme and host, escaped as in a URI."""
+        return self._path.toUri().getRawPath()
+
     @property
     def parent(self) -> Folder:
         return self._at(self._path.getParent().toString())
@@ -72,6 +77,19 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def entries(self) -> list[tuple[str, int | None]]:
+        """The name and size of what lies directly in the folder; a subfolder has no size."""
+        listed = self._system.listStatus(self._path)
+        return [(status.getPath().getName(), None if status.isDirectory() else status.getLen()) for status in listed]
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file at this path, which must not be taken."""
         stream = self._system.create(self._path, False)

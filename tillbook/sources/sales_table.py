@@ -1,19 +1,21 @@
 """The sales table: its constraints, and a layout that does the work of four indexes.
 
-* **Date:** one folder per month, so a date range lists and opens only its own months.
+* **Date:** one folder per ``year_month``, so a filter on it, or a date range, opens only its own months.
 * **Category and item:** rows are sorted by both, so Parquet's min/max statistics skip the row groups.
 * **Customer:** a customer's few rows are scattered, so row groups are skipped by their dictionary of
   customers or, where those are too many for one, by a Bloom filter.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import year_month
 from tillbook.operators.constraints import Contract
-from tillbook.schema import DISCOUNT_LABELS, NUMBER_FIELDS, SALES_SCHEMA, TRACKED_SALES_SCHEMA
+from tillbook.schema import DISCOUNT_LABELS, NUMBER_FIELDS, SALES_SCHEMA
 from tillbook.sources.folders import Folder, Location
 from tillbook.sources.tables import Table
 
@@ -21,19 +23,39 @@ SALES_CONTRACT = Contract(
     SALES_SCHEMA, key="transaction_id", positive=NUMBER_FIELDS, allowed={"discount_applied": DISCOUNT_LABELS}
 )
 
+OTHER_MONTHS = "other"
+
 _BLOOM_FILTER = {
     "parquet.bloom.filter.enabled#customer_id": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
 
 
-def sales_table(spark: SparkSession, path: Location, tracked: bool = False) -> Table:
-    """The sales table at ``path``. ``tracked`` also shows the ``message_id`` of sales that came from a till."""
-    return Table(
+class _SalesTable(Table):
+    """Loading recomputes nothing, so a row's ``year_month`` may be any text, even one that no folder can be called.
+
+    Where it does not follow the date, the row goes to the folder ``OTHER_MONTHS`` and keeps its text in the file.
+    """
+
+    def _derived_columns(self) -> Mapping[str, Column]:
+        stated = F.when(self.partition_by == OTHER_MONTHS, F.col("year_month"))
+        return {"stated_year_month": stated, "year_month": self.partition_by}
+
+    def _restored(self, stored: DataFrame, base: Folder) -> DataFrame:
+        if not (base / self._subfolder(OTHER_MONTHS)).exists():
+            return stored
+        others = stored.where(F.col("year_month") == OTHER_MONTHS).withColumn("year_month", F.col("stated_year_month"))
+        return stored.where(F.col("year_month") != OTHER_MONTHS).unionByName(others)
+
+
+def sales_table(spark: SparkSession, path: Location, schema: StructType = SALES_SCHEMA) -> Table:
+    """The sales table at ``path``. A wider ``schema`` also shows the message or file that a sale came from."""
+    month = F.col("year_month")
+    return _SalesTable(
         Folder(spark, path),
-        TRACKED_SALES_SCHEMA if tracked else SALES_SCHEMA,
-        partition_name="sale_month",
-        partition_by=year_month(F.col("transaction_date")),
+        schema,
+        partition_name="year_month",
+        partition_by=F.when(month == year_month(F.col("transaction_date")), month).otherwise(OTHER_MONTHS),
         cluster_by=["category", "item"],
         spread_by=["transaction_id"],
         options=_BLOOM_FILTER,
@@ -41,6 +63,6 @@ def sales_table(spark: SparkSession, path: Location, tracked: bool = False) -> T
 
 
 def sales_between(table: Table, first: date, last: date) -> DataFrame:
-    """The sales from ``first`` to ``last``, both included, read from their months' folders alone."""
+    """The sales from ``first`` to ``last``, both included, without even listing the folders of other months."""
     months = [month for month in table.partitions() if first.isoformat()[:7] <= month <= last.isoformat()[:7]]
-    return table.read(months).where(F.col("transaction_date").between(first, last))
+    return table.read([*months, OTHER_MONTHS]).where(F.col("transaction_date").between(first, last))

@@ -3,24 +3,30 @@
 Any engine can read them. A table takes one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.operators.metrics import arrange
 from tillbook.sources.folders import Folder, Location, archive_for, drafting, replacing
 
 PENDING = "_pending"
+_RETIRED = "_retired"
+_NOTE = "_note/rows"
+
+# The column in which ``Table.read`` names each row's file, if asked.
+FILE = "stored_in"
 
 # Is given the rows as read back from the draft, and raises to keep them from being published.
 Verify = Callable[[DataFrame], None]
 
 
 class UnfinishedWriteError(Exception):
-    """A table is halfway through exchanging partitions; the next write, or ``finish_write``, completes that."""
+    """A table is halfway through exchanging files; the next write, or ``finish_write``, completes that."""
 
 
 def save(df: DataFrame, path: Location) -> DataFrame:
@@ -32,17 +38,16 @@ def save(df: DataFrame, path: Location) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet folder with a subfolder ``<partition_name>=<value>`` per value of ``partition_by``.
+    """A Parquet folder, with a subfolder ``<partition_name>=<value>`` per value of ``partition_by`` if given.
 
-    The partition value is derived from the row, so the files keep every column of the schema. It has to
-    be non-null and usable in a folder name as it is. Within a partition, rows are sorted by ``cluster_by``,
-    as ``arrange`` does with ``spread_by``.
+    The partition value has to be non-null and usable in a folder name as it is. Within a partition, rows are
+    sorted by ``cluster_by``, as ``arrange`` does with ``spread_by``.
     """
 
     folder: Folder
     schema: StructType
-    partition_name: str
-    partition_by: Column
+    partition_name: str | None = None
+    partition_by: Column | None = None
     cluster_by: Sequence[str] = ()
     spread_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
@@ -52,75 +57,116 @@ class Table:
         prefix = self._subfolder("")
         return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[str] | None = None, with_file: bool = False) -> DataFrame:
         """All rows, or those of some partitions, in which case no others are even listed."""
         if (self.folder / PENDING).exists():
             raise UnfinishedWriteError(self.folder.path)
         if partitions is None:
-            return self._scan(self.folder)
+            return self._scan(self.folder, [self.folder], with_file)
         wanted = (self.folder / self._subfolder(value) for value in sorted(set(partitions)))
-        return self._scan(*(part for part in wanted if part.exists()))
+        return self._scan(self.folder, [part for part in wanted if part.exists()], with_file)
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some files, named as in the column ``FILE``."""
+        return self._scan(self.folder, [self.folder / name for name in sorted(files)])
 
     def replace(self, rows: DataFrame, verify: Verify | None = None) -> None:
         """Make ``rows`` the whole table."""
         with replacing(self.folder) as draft:
             self._write(rows, draft, verify)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], verify: Verify | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in, and drop those listed that they do not. No other is touched.
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Put ``rows`` in the place of some partitions. No other is touched."""
+        self.exchange(rows, [self._subfolder(value) for value in partitions])
+
+    def append(self, rows: DataFrame, verify: Verify | None = None) -> None:
+        """Add ``rows`` as new files."""
+        self.exchange(rows, [], verify)
+
+    def exchange(self, rows: DataFrame, retired: Iterable[str], verify: Verify | None = None) -> None:
+        """Add ``rows`` and take out the ``retired`` files or partitions, all or nothing."""
+        self.begin_exchange(rows, retired, verify)
+        self.finish_write()
+
+    def begin_exchange(
+        self, rows: DataFrame, retired: Iterable[str], verify: Verify | None = None, note: DataFrame | None = None
+    ) -> None:
+        """Decide on an exchange: it counts as made once its draft has become ``_pending``, in one rename.
 
-        The change counts as made once the draft has become ``_pending``, in one rename. After a stop
-        beyond that point, ``finish_write`` carries it through.
+        A ``note`` is decided in that same rename, and can be read until ``finish_write`` has carried it through.
         """
         self.finish_write()
         with drafting(self.folder) as draft:
             self._write(rows, draft, verify)
-            for emptied in {self._subfolder(value) for value in partitions}.difference(draft.names()):
-                (draft / emptied).create()
+            if note is not None:
+                note.write.parquet((draft / _NOTE).path)
+            if retired := sorted(retired):
+                (draft / _RETIRED).write_bytes(json.dumps(retired).encode())
             draft.move_to(self.folder / PENDING)
-        self.finish_write()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files. A stop can leave some of them added, but never part of a file."""
-        self.finish_write()
-        self.folder.create()
-        with drafting(self.folder) as draft:
-            self._write(rows, draft)
-            for part in self._subfolders(draft):
-                for name in (draft / part).names():
-                    (draft / f"{part}/{name}").move_to(self.folder / f"{part}/{name}")
+    def pending_note(self) -> DataFrame | None:
+        """The note of an exchange that is begun and not finished."""
+        note = self.folder / PENDING / _NOTE
+        return self.folder.spark.read.parquet(note.path) if note.exists() else None
 
     def finish_write(self) -> None:
-        """Move pending partitions into place. It is safe to stop this anywhere and call it again."""
+        """Move a pending exchange's files into place. It is safe to stop this anywhere and call it again."""
         pending = self.folder / PENDING
         if not pending.exists():
             return
         archive = archive_for(self.folder)
-        for part in self._subfolders(pending):
-            live, new = self.folder / part, pending / part
-            if live.exists():
-                live.move_to(archive / part)
-            if new.names():
-                new.move_to(live)
+        if (pending / _RETIRED).exists():
+            retired = json.loads((pending / _RETIRED).read_bytes())
+            for name in retired:
+                if (self.folder / name).exists():
+                    (self.folder / name).move_to(archive / name)
+            for part in {name.partition("/")[0] for name in retired if "/" in name}:
+                if (self.folder / part).exists() and not (self.folder / part).names():
+                    (self.folder / part).move_to(archive / "_emptied" / part)
+            (pending / _RETIRED).move_to(archive / _RETIRED)
+        _move_contents(pending, self.folder)
         pending.move_to(archive / PENDING)
 
     def _subfolder(self, value: str) -> str:
         return f"{self.partition_name}={value}"
 
-    def _subfolders(self, folder: Folder) -> list[str]:
-        return [name for name in folder.names() if name.startswith(self._subfolder(""))]
-
-    def _scan(self, *folders: Folder) -> DataFrame:
-        spark = self.folder.spark
-        if not folders:
-            return spark.range(0).select(*(F.lit(None).cast(col.dataType).alias(col.name) for col in self.schema))
-        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(folder.path for folder in folders))
+    def _derived_columns(self) -> Mapping[str, Column]:
+        """The text columns that are stored in place of the rows' own, or beside them."""
+        return {self.partition_name: self.partition_by} if self.partition_name else {}
+
+    def _restored(self, stored: DataFrame, base: Folder) -> DataFrame:
+        """The rows as they were before ``_derived_columns`` replaced any of their own."""
+        return stored
+
+    def _scan(self, base: Folder, paths: Sequence[Folder], with_file: bool = False) -> DataFrame:
+        spark = base.spark
+        derived = (StructField(name, StringType()) for name in self._derived_columns() if name not in self.schema.names)
+        schema = StructType([*self.schema, *derived])
+        if paths:
+            stored = spark.read.schema(schema).option("basePath", base.path).parquet(*(path.path for path in paths))
+            file = F.substring_index("_metadata.file_path", "/", -2 if self.partition_name else -1)
+        else:
+            stored = spark.range(0).select(*(F.lit(None).cast(col.dataType).alias(col.name) for col in schema))
+            file = F.lit("")
+        if with_file:
+            return self._restored(stored.withColumn(FILE, file), base).select(*self.schema.names, FILE)
+        return self._restored(stored, base).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, draft: Folder, verify: Verify | None = None) -> None:
-        arranged = rows.select(*self.schema.names, self.partition_by.alias(self.partition_name))
+        partitioning = [self.partition_name] if self.partition_name else []
+        arranged = rows.select(*self.schema.names).withColumns(self._derived_columns())
         if self.cluster_by:
-            arranged = arrange(arranged, [self.partition_name, *self.cluster_by], self.spread_by)
-        arranged.write.options(**self.options).partitionBy(self.partition_name).parquet(draft.path)
+            arranged = arrange(arranged, [*partitioning, *self.cluster_by], self.spread_by)
+        arranged.write.options(**self.options).parquet(draft.path, partitionBy=partitioning or None)
         if verify:
-            verify(self._scan(draft))
+            verify(self._scan(draft, [draft]))
+
+
+def _move_contents(source: Folder, target: Folder) -> None:
+    for name in source.names():
+        if name.startswith(("_", ".")):
+            continue
+        if "=" in name and (target / name).exists():
+            _move_contents(source / name, target / name)
+        else:
+            (source / name).move_to(target / name)

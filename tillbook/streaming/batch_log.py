@@ -1,6 +1,6 @@
 """The sinks that the streams share: Parquet tables that take each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +19,29 @@ class BatchLog:
 
     Reading folds the batches together. To keep the folders few, every ``fan_in``-th write folds the last
     ``fan_in`` batches into one, every ``fan_in``-th of those the last ``fan_in`` such folds, and so on. A
-    row is thus rewritten only a logarithmic number of times, however long the stream runs.
+    row is thus rewritten only a logarithmic number of times, however long the stream runs. With ``cluster_by``,
+    each folder's files hold disjoint ranges, so that a search for a few keys opens few of them.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, fold: Fold | None = None, fan_in: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        fold: Fold | None = None,
+        fan_in: int = 16,
+        cluster_by: Sequence[str] = (),
+    ):
         if fan_in < 2:
             raise ValueError("fan_in has to be at least 2")
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.fold = fold
         self.fan_in = fan_in
+        self.cluster_by = cluster_by
 
     def entries(self) -> DataFrame:
         """The rows of all batches, not yet folded."""
-        table = self._table()
-        return table.read(table.partitions())
+        return self._table().read(None if self.folder.exists() else [])
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -43,7 +51,9 @@ class BatchLog:
         """Whether the batch is stored already, as it may be when Spark replays it after a stop."""
         table = self._table()
         table.finish_write()
-        latest = max(map(int, table.partitions()), default=-1)
+        # A log without a fold has a folder for every batch, so it is probed and not listed.
+        probed = (number for number in (batch_id, batch_id + 1) if (self.folder / f"batch={number}").exists())
+        latest = max(map(int, table.partitions()) if self.fold else probed, default=-1)
         if batch_id < latest:
             raise RuntimeError(f"{self.folder} is past batch {batch_id}; has the stream's checkpoint been lost?")
         return batch_id == latest
@@ -67,7 +77,7 @@ class BatchLog:
         return batch_id + 1 - span if span > 1 else None
 
     def _table(self, batch_id: int = 0) -> Table:
-        return Table(self.folder, self.schema, "batch", F.lit(batch_id))
+        return Table(self.folder, self.schema, "batch", F.lit(batch_id), self.cluster_by)
 
 
 class Snapshot(BatchLog):

@@ -1,20 +1,26 @@
 """Ingesting raw CSV exports as they arrive."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillbook.functions.parsing import parse_date
+from tillbook.functions.parsing import ISO_DATE, parse_date
 from tillbook.operators.columns import has_all
 from tillbook.operators.metrics import group_metrics
 from tillbook.schema import EXPORT_FIELDS, RECOVERABLE_FIELDS
 from tillbook.session import concurrently
-from tillbook.sources.exports import parse_exports, scan_exports
-from tillbook.sources.folders import Location
+from tillbook.sources.exports import parse_exports, records_of, scan_exports, set_aside_of, unread_files
+from tillbook.sources.folders import Folder, Location
+from tillbook.sources.listing import DataFile, data_files, named_files
 from tillbook.streaming.batch_log import BatchLog
 from tillbook.streaming.job import StreamJob
 from tillbook.workspace import staging
 
+log = logging.getLogger(__name__)
+
 _ORIGIN = "file_name string, line_no bigint"
 _RECORDS = ", ".join([_ORIGIN, *(f"{name} string" for name in EXPORT_FIELDS)])
 _SET_ASIDE = f"{_ORIGIN}, fields array<string>"
@@ -30,38 +36,60 @@ def _per_file(rows: DataFrame) -> DataFrame:
 class ExportFolderStream(StreamJob):
     """Adds each arriving export's records to the raw table ``records``, and its overlong ones to ``set_aside``.
 
-    The result is a register of the files, with their counts and the dates that they cover.
+    The result is a register of the files, even empty ones, with their counts and the dates that they cover.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: Location, multiline: bool = False):
+    def __init__(
+        self, spark: SparkSession, out_dir: Location, multiline: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+    ):
         super().__init__(spark, out_dir)
-        self.multiline = multiline
+        self.multiline, self.date_formats = multiline, date_formats
         self.records = BatchLog(self.out / "records", _RECORDS)
         self.set_aside = BatchLog(self.out / "set_aside", _SET_ASIDE)
         self.files = BatchLog(self.out / "files", _FILES, _per_file)
+        self.faults = BatchLog(self.out / "faulty_files", "file_name string, problem string", DataFrame.distinct)
+        self._inbox: Folder | None = None
 
     def source(self, reader: DataStreamReader, folder: Location) -> DataFrame:
-        return scan_exports(reader, folder, self.multiline)
+        self._inbox = Folder(self.spark, folder)
+        self._delivered()
+        return scan_exports(reader, self._inbox, self.multiline)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with staging(self.spark) as stage:
-            export = parse_exports(batch, stage)
-            day = parse_date(F.col("transaction_date"))
-            counted = export.records.select(
+            export = parse_exports(batch)
+            rows, delivered = concurrently(self.spark, lambda: stage(export.rows), self._delivered)
+            records, set_aside = records_of(rows), set_aside_of(rows)
+            day = parse_date(F.col("transaction_date"), self.date_formats)
+            counted = records.select(
                 "file_name",
                 F.lit(1).alias("records"),
                 (~has_all(RECOVERABLE_FIELDS)).cast("int").alias("incomplete"),
                 day.alias("first_date"),
                 day.alias("last_date"),
             )
-            for others in (export.set_aside.select("file_name", F.lit(1).alias("set_aside")), export.file_names):
+            # A file without a byte gives the stream no row, so its name comes from the listing.
+            empty = named_files(self.spark, (file.path for file in delivered if not file.size))
+            names = export.blocks.select("file_name").union(empty.select("file_name"))
+            for others in (set_aside.select("file_name", F.lit(1).alias("set_aside")), names):
                 counted = counted.unionByName(others, allowMissingColumns=True)
             concurrently(
                 self.spark,
-                lambda: self.records.record(export.records, batch_id),
-                lambda: self.set_aside.record(export.set_aside, batch_id),
+                lambda: self.records.record(records, batch_id),
+                lambda: self.set_aside.record(set_aside, batch_id),
                 lambda: self.files.record(_per_file(counted), batch_id),
+                lambda: self.faults.record(export.faulty_files(delivered), batch_id),
             )
 
     def result(self) -> DataFrame:
         return self.files.read()
+
+    def faulty_files(self) -> DataFrame:
+        """The files that are not read in full. One that Spark hides starts no batch, so the folder is listed too."""
+        return self.faults.read().union(unread_files(self.spark, self._delivered())).distinct()
+
+    def _delivered(self) -> list[DataFile]:
+        files = list(data_files(self._inbox)) if self._inbox else []
+        if hidden := [file.path for file in files if file.hidden]:
+            log.warning("%d files such as %s are not read until they are renamed", len(hidden), hidden[0])
+        return files

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tillbook.session import setting
 from tillbook.sources.folders import Folder, Location
 
+# Unless it is given an age, Spark ignores a file that was modified a week before the newest one that it has seen.
+_ANY_FILE_AGE = f"{10_000 * 365}d"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and stored output lie together under ``out_dir``.
@@ -41,8 +44,8 @@ class StreamJob(ABC):
         """The stored result as of the last batch."""
 
     def watch(self, folder: Location, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the files that appear in a folder. Move each in whole, and never change it afterwards."""
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        """A stream of the files that appear in a folder, however old. Move each in whole, and never change it."""
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
         return self.source(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, folder)
 
     def start(self, stream: DataFrame, partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:

@@ -3,43 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillbook.operators.dedup import dedup_by_key
 from tillbook.operators.metrics import top_k_per_group
 from tillbook.reports.measures import order_value, purchase_dates, revenue, summarize
 from tillbook.schema import PRODUCT, SALES_SCHEMA
 from tillbook.sources.folders import Location
-from tillbook.streaming.batch_log import BatchLog, Snapshot
+from tillbook.sources.tables import Table
+from tillbook.sources.upserts import upsert
+from tillbook.streaming.batch_log import Snapshot
 from tillbook.streaming.job import StreamJob
 
 
-def _latest(totals: DataFrame, *keys: str) -> DataFrame:
-    """Each key's newest totals, which are those that count the most orders."""
-    return dedup_by_key(totals, keys, F.desc("orders"))
-
-
 class SalesStream(StreamJob):
     """A job on a stream of rows that have passed the sales table's constraints."""
 
     output_mode = "update"
-    totals: BatchLog
 
     def source(self, reader: DataStreamReader, folder: Location) -> DataFrame:
         return reader.schema(SALES_SCHEMA).parquet(str(folder))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals.holds(batch_id):
-            # The state store moves on only when a batch is computed, even if its rows are stored already.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.totals.record(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
-
 
 class CustomerTotalsStream(SalesStream):
-    """Keeps every customer's lifetime figures. A batch writes only the customers who bought in it."""
+    """Keeps every customer's lifetime figures in a table, rewriting only the files of those who have bought."""
 
     SCHEMA = """
         customer_id string, lifetime_spend double, orders bigint, avg_order_value double, first_purchase date,
@@ -48,13 +35,20 @@ class CustomerTotalsStream(SalesStream):
 
     def __init__(self, spark: SparkSession, out_dir: Location):
         super().__init__(spark, out_dir)
-        self.totals = BatchLog(self.out / "customers", self.SCHEMA, lambda totals: _latest(totals, "customer_id"))
+        self.customers = Table(self.out / "customers", StructType.fromDDL(self.SCHEMA), cluster_by=["customer_id"])
+        self.customers.folder.create()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return summarize(stream, "customer_id").select(
             "customer_id", revenue("lifetime_spend"), "orders", order_value(), *purchase_dates()
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        upsert(self.customers, batch, "customer_id", version="orders")
+
+    def result(self) -> DataFrame:
+        return self.customers.read()
+
 
 class TopProductsStream(SalesStream):
     """Publishes each channel's ``k`` best-earning products after every batch.
@@ -70,12 +64,23 @@ class TopProductsStream(SalesStream):
     def __init__(self, spark: SparkSession, out_dir: Location, k: int = 10):
         super().__init__(spark, out_dir)
         self.k = k
-        self.totals = Snapshot(self.out / "ranking", self.SCHEMA, self._ranking)
+        self.ranking = Snapshot(self.out / "ranking", self.SCHEMA, self._ranking)
 
     def _ranking(self, totals: DataFrame) -> DataFrame:
-        return top_k_per_group(_latest(totals, "location", *PRODUCT), ["location"], "revenue", self.k, PRODUCT)
+        newest = dedup_by_key(totals, ["location", *PRODUCT], F.desc("orders"))
+        return top_k_per_group(newest, ["location"], "revenue", self.k, PRODUCT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         unplaced = F.lit(None).cast("int").alias("place")
         totals = summarize(stream, "location", *PRODUCT)
         return totals.select("location", unplaced, *PRODUCT, revenue(), "units_sold", "orders")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.ranking.holds(batch_id):
+            # The state store moves on only when a batch is computed, even if its rows are stored already.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.ranking.record(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.ranking.read()

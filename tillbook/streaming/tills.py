@@ -5,8 +5,11 @@ task. Here the lowest message id has to win whenever it arrives. So each batch i
 is then settled against what is stored.
 """
 
+import time
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,12 +23,18 @@ from tillbook.operators.columns import has_all
 from tillbook.operators.dedup import dedup_by_key
 from tillbook.operators.joins import KeyedBatch
 from tillbook.operators.metrics import group_metrics, named
-from tillbook.schema import EXPORT_FIELDS, MESSAGE_SCHEMA, NUMBER_FIELDS, REJECTED_MESSAGE_SCHEMA, TRACKED_SALES_SCHEMA
+from tillbook.plans.quarantine import message_quarantine, withhold
+from tillbook.schema import EXPORT_FIELDS, MESSAGE_SCHEMA, NUMBER_FIELDS, TRACKED_SALES_SCHEMA
 from tillbook.session import concurrently
 from tillbook.sources.folders import Location
+from tillbook.sources.tables import Table, UnfinishedWriteError
+from tillbook.sources.upserts import upsert
 from tillbook.streaming.batch_log import BatchLog, Snapshot
 from tillbook.streaming.job import StreamJob
 
+# Seconds to wait before each new attempt at a batch that ran into another job's change of the ledger.
+RETRY_PAUSES = (1, 2, 5, 15, 60, 120)
+
 
 def _first_messages(rows: DataFrame) -> DataFrame:
     return dedup_by_key(rows, ["transaction_id"], "message_id")
@@ -46,31 +55,41 @@ class CleanAndLoadStream(TillStream):
     """Recovers, validates and stores the sales that the ledger lacks, each from its first valid message.
 
     The lookups are learned from the ledger, once per start, and never from the stream: a message is thus
-    recovered the same way whenever it arrives. Invalid messages go to ``quarantine`` as they were sent.
+    recovered the same way whenever it arrives. A ledger that is given as a ``Table`` is opened anew for each
+    batch's check of ids, so other jobs may change it meanwhile. ``new_sales`` is a table with one row per sale,
+    and invalid messages go to ``quarantine`` as they were sent.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: Location, ledger: DataFrame):
+    def __init__(self, spark: SparkSession, out_dir: Location, ledger: Table | DataFrame):
         super().__init__(spark, out_dir)
-        self.ledger = ledger
-        self.new_sales = BatchLog(self.out / "new_sales", TRACKED_SALES_SCHEMA, _first_messages)
-        self.quarantine = BatchLog(self.out / "quarantine", REJECTED_MESSAGE_SCHEMA, DataFrame.distinct)
+        self.open_ledger = ledger.read if isinstance(ledger, Table) else lambda: ledger
+        self.new_sales = Table(self.out / "new_sales", TRACKED_SALES_SCHEMA, cluster_by=["transaction_id"])
+        self.new_sales.folder.create()
+        self.quarantine = message_quarantine(self.out / "quarantine")
 
     @cached_property
     def catalogue(self) -> Catalogue:
-        return Catalogue.learn_from_sales(self.ledger)
+        return Catalogue.learn_from_sales(self.open_ledger())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        for pause in RETRY_PAUSES:
+            try:
+                return self._store(batch)
+            except (UnfinishedWriteError, PySparkException, Py4JJavaError) as error:
+                if not isinstance(error, UnfinishedWriteError) and "FILE_NOT_EXIST" not in str(error):
+                    raise
+                time.sleep(pause)
+        return self._store(batch)
+
+    def _store(self, batch: DataFrame) -> None:
         recovered = self.catalogue.recover(batch.withColumn("as_sent", F.struct(*MESSAGE_SCHEMA.names)))
-        verdict = judge_messages(finish(label_discount(recovered)))
+        verdict = judge_messages(finish(label_discount(recovered)), any_text=True)
 
         def load() -> None:
-            firsts = _first_messages(verdict.passed.select(*TRACKED_SALES_SCHEMA.names))
-            self.new_sales.record(KeyedBatch(firsts, "transaction_id").absent_from(self.ledger), batch_id)
-
-        def withhold() -> None:
-            self.quarantine.record(verdict.failed.select("as_sent.*", "reasons"), batch_id)
+            firsts = KeyedBatch(_first_messages(verdict.passed.select(*TRACKED_SALES_SCHEMA.names)), "transaction_id")
+            upsert(self.new_sales, firsts.absent_from(self.open_ledger()), firsts.key, "message_id", lowest=True)
 
-        concurrently(self.spark, load, withhold)
+        concurrently(self.spark, load, lambda: withhold(verdict.failed.select("as_sent.*", "reasons"), self.quarantine))
 
     def result(self) -> DataFrame:
         return self.new_sales.read()
@@ -95,7 +114,7 @@ class DailyRevenueStream(TillStream):
     def __init__(self, spark: SparkSession, out_dir: Location, late_after_days: int = 2):
         super().__init__(spark, out_dir)
         self.late_after_days = late_after_days
-        self.counted = BatchLog(self.out / "counted", self.COUNTED, _first_messages)
+        self.counted = BatchLog(self.out / "counted", self.COUNTED, _first_messages, cluster_by=["transaction_id"])
         self.days = Snapshot(self.out / "days", self.DAYS, self._days_with_sales)
 
     @staticmethod
@@ -159,7 +178,7 @@ class QualityMonitorStream(TillStream):
     def __init__(self, spark: SparkSession, out_dir: Location):
         super().__init__(spark, out_dir)
         # Ids are stored once each. Folding only keeps them in order, so that a batch can skip the old ones.
-        self.seen = BatchLog(self.out / "seen", "message_id bigint", lambda ids: ids.sortWithinPartitions("message_id"))
+        self.seen = BatchLog(self.out / "seen", "message_id bigint", lambda ids: ids, cluster_by=["message_id"])
         self.days = Snapshot(self.out / "days", self.DAYS, lambda changes: _summed(changes, "sent_date"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
