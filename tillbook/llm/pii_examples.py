@@ -8,7 +8,10 @@ import random
 import re
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.llm.crf import Span
 
@@ -86,7 +89,8 @@ _PLACEHOLDER = re.compile(r"\{([\w:]+)\}")
 
 def example_table(spark: SparkSession, lines: int = 6000, seed: int = 0) -> DataFrame:
     """``text`` and its ``spans``, as ``train_detector`` takes them. Union it with labelled rows of your own."""
-    return spark.createDataFrame(examples(lines, seed), f"text string, spans {SPANS_TYPE}")
+    schema = to_arrow_schema(StructType.fromDDL(f"text string, spans {SPANS_TYPE}"))
+    return spark.createDataFrame(pa.table([list(column) for column in zip(*examples(lines, seed))], schema=schema))
 
 
 def examples(lines: int, seed: int) -> list[tuple[str, list[Span]]]:

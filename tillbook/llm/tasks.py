@@ -1,6 +1,8 @@
 """Running Python on Arrow batches inside Spark tasks: shipping the code, bounding the batches, and task files."""
 
+import ctypes
 import io
+import sys
 import uuid
 import weakref
 import zipfile
@@ -24,6 +26,10 @@ Batches = Iterator[pa.RecordBatch]
 
 MAX_BATCH_ROWS = 4096
 
+# A batch is held outside the heap by both the JVM and Python. This size applies unless the session sets its own.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -47,7 +53,10 @@ def ship_code(spark: SparkSession) -> None:
 
 def map_batches(df: DataFrame, step: Callable[[Batches], Iterable[Sequence]], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a step that yields its columns in the schema's order, as Arrow, NumPy or Python values."""
-    ship_code(df.sparkSession)
+    spark = df.sparkSession
+    ship_code(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -55,11 +64,18 @@ def map_batches(df: DataFrame, step: Callable[[Batches], Iterable[Sequence]], sc
         for columns in step(batches):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return df.mapInArrow(run, struct)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def spans_within(sizes: np.ndarray, max_total: int, max_items: int = MAX_BATCH_ROWS) -> Iterator[tuple[int, int]]:
     """Cut a list of sizes into runs ``(start, stop)`` within both limits; a larger item is a run of its own."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
