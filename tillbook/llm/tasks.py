@@ -80,8 +80,8 @@ def spans_within(sizes: np.ndarray, max_total: int, max_items: int = MAX_BATCH_R
     """Cut a list of sizes into runs ``(start, stop)`` within both limits; a larger item is a run of its own."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
     while start < len(ends):
-        fitting = np.searchsorted(ends, ends[start] - sizes[start] + max_total, "right")
-        stop = int(np.clip(fitting, start + 1, start + max_items))
+        fitting = int(ends.searchsorted(ends[start] - sizes[start] + max_total, "right"))
+        stop = min(max(fitting, start + 1), start + max_items)
         yield start, stop
         start = stop
 

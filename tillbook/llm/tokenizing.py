@@ -10,9 +10,9 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,9 +25,11 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.tasks import cut_at, flatten, spans_within
 
-TEXT_BYTES_PER_BATCH = 4 << 20
+TEXT_BYTES_PER_BATCH = 5 << 20
 MEMORY_BYTES = 24 << 20
-_BYTES_PER_CALL = 256 << 10
+
+# The tokenizer is markedly faster while its results fit the processor's cache.
+_BYTES_PER_CALL = 1 << 10
 
 # The steps of a tokenizer file that treat the two sides of a cut independently, by the settings that matter.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -107,8 +109,7 @@ class _Encoder:
         missing = np.flatnonzero(place < 0)
         place[missing] = len(self.known_text) + np.arange(len(missing))
         new = distinct.take(missing)
-        calls = spans_within(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        known_ids = pa.concat_arrays([self.known_ids, *(self._tokenize(new[start:stop]) for start, stop in calls)])
+        known_ids = pa.concat_arrays([self.known_ids, self._tokenize(new)])
         known_text = pa.concat_arrays([self.known_text, new])
         found = known_ids.take(place)
         # Frequent pieces turn up early, so it is the latest that are forgotten.
@@ -120,8 +121,12 @@ class _Encoder:
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
         texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
-        ids = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return cut_at(np.fromiter(chain.from_iterable(ids), self.dtype), np.cumsum([0, *map(len, ids)]))
+        ids, offsets = array("I"), [0]
+        for start, stop in spans_within(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL):
+            for encoded in self.tokenizer.encode_batch_fast(texts[start:stop], add_special_tokens=False):
+                ids.fromlist(encoded.ids)
+                offsets.append(len(ids))
+        return cut_at(np.array(ids, self.dtype), np.array(offsets))
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
