@@ -6,7 +6,6 @@ Hilbert curve is the document's key. The corpus is range-sorted by that key, lai
 are shuffled once. The result does not depend on how the input is partitioned.
 """
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.literals import literal
 from tillbook.llm.corpus import text_or_empty
 from tillbook.llm.tasks import Batches, bounded, cut_at, flatten, map_batches
 from tillbook.llm.tokenizing import TEXT_BYTES_PER_BATCH, Encoding
@@ -137,7 +137,8 @@ def _tokenize(docs: DataFrame, encoding: Encoding, seed: int) -> DataFrame:
 def _lay_end_to_end(tokenized: DataFrame) -> DataFrame:
     """Add each document's ``position``: the tokens before it on earlier laps, in earlier ranges and in its own."""
     identity = ["sort_key", "doc_id", "digest"]
-    ranged = tokenized.withColumn("range", _range_of(tokenized, "sort_key")).repartition("range")
+    ranged = tokenized.withColumn("range", _range_of(tokenized, "sort_key"))
+    ranged = ranged.repartitionById(shuffle_partitions(tokenized.sparkSession), "range")
     copy = F.row_number().over(Window.partitionBy("range", *identity).orderBy("doc_tokens")) - 1
     lapped = ranged.withColumn("copy", copy).withColumn("lap", F.col("copy") % LAPS)
 
@@ -157,7 +158,7 @@ def _range_of(stored: DataFrame, key: str) -> Column:
     share = min(1.0, ranges * _SAMPLES_PER_RANGE / max(stored.count(), 1))
     sample = np.sort(stored.select(key).sample(share, seed=0).toArrow()[key].to_numpy())
     bounds = sample[:: len(sample) // ranges + 1].tolist()
-    table = F.from_json(F.lit(json.dumps(bounds)), "array<long>")
+    table = literal(bounds, "array<long>")
     strides = F.array(*(F.lit(1 << power) for power in range(len(bounds).bit_length(), -1, -1)))
     return F.aggregate(
         strides, F.lit(0), lambda at, stride: F.when(F.get(table, at + stride) <= F.col(key), at + stride).otherwise(at)
