@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tasks import Batches, bounded, cut_at, flatten, map_batches, rows_of
+from tillbook.workspace import pin
 
 TEXT_BYTES_PER_BLOCK = 8 << 20
 MAX_VOCABULARY = 100_000
@@ -77,9 +78,16 @@ class Vocabulary:
             raise ValueError(f"a vocabulary has from 1 to {MAX_VOCABULARY} words")
         partial = map_batches(texts, _count_tokens, "word binary, form int, count long")
         totals = partial.groupBy("word", "form").agg(F.sum("count").alias("count"))
-        is_total = F.col("word").isNull()
-        ranked = totals.where(is_total | (F.col("count") > 1)).orderBy(is_total.desc(), F.desc("count"), "word")
-        rows = ranked.limit(max_words + FIRST_WORD).collect()
+        is_total, count = F.col("word").isNull(), F.col("count")
+        powers = [2**exponent for exponent in range(1, 41)]
+        repeated = pin(
+            totals.where(is_total | (count > 1)), reaching=F.array(*(F.count_if(count >= power) for power in powers))
+        )
+        # Without a floor, every task would send a whole vocabulary of its own best words to be ranked.
+        wanted = max_words + FIRST_WORD
+        floor = max((power for power, rows in zip(powers, repeated.metrics["reaching"]) if rows >= wanted), default=2)
+        ranked = repeated.frame.where(is_total | (count >= floor)).orderBy(is_total.desc(), count.desc(), "word")
+        rows = ranked.limit(wanted).collect()
         known = [row for row in rows if row.word is not None][:max_words]
         frequencies = np.array([0] * FIRST_WORD + [row["count"] for row in known], np.int64)
         for row in rows[:FIRST_WORD]:
