@@ -5,7 +5,7 @@ perplexities, times a tolerance. With a tolerance of 1 a fixed share of every la
 reject only what lies far above the typical document, so that a clean corpus loses next to nothing.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import row_key, without_rows
@@ -72,10 +72,7 @@ def _key() -> Column:
 
 
 def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
-    """A language's window holds its histogram, which has some thousand rows however many documents there are."""
+    """Each task sends on only its histogram, which has some thousand bins however many documents there are."""
     binned = scores.select("language", "row.digest", F.ceil(F.ln("perplexity") * _BINS_PER_NAT + 1e-6).alias("bin"))
-    histogram = binned.distinct().groupBy("language", "bin").count()
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("bin")) >= quantile * F.sum("count").over(language)
-    upper = histogram.withColumn("reached", reached).where("reached")
-    return upper.groupBy("language").agg(F.exp(F.min("bin") / _BINS_PER_NAT).alias("quantile"))
+    reached = F.expr(f"percentile_disc({float(quantile)}D) WITHIN GROUP (ORDER BY bin)")
+    return binned.distinct().groupBy("language").agg(F.exp(reached / _BINS_PER_NAT).alias("quantile"))
