@@ -198,6 +198,15 @@ class TestSalesTable:
         assert not any("2024-01" in file for file in found.inputFiles())
         assert sales_between(table, date(2030, 1, 1), date(2030, 1, 2)).count() == 0
 
+    def test_compacting_joins_the_files_of_crowded_months_only(self, spark, table, tmp_path):
+        for number in (4, 5):
+            table.append(sales_frame(spark, [sale(number, day="2024-02-02")]))
+        rows, before = values(table.read()), files_in(tmp_path / "sales")
+        table.compact(min_files=3)
+        after = files_in(tmp_path / "sales")
+        assert values(table.read()) == rows
+        assert (len(before), len(after), len(before.items() & after.items())) == (5, 3, 2)
+
     @pytest.mark.parametrize("moves_before_stop", range(6))
     def test_exchanging_partitions_is_all_or_nothing(self, spark, table, monkeypatch, moves_before_stop):
         move, allowance = Folder.move_to, iter(range(moves_before_stop))

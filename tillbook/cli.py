@@ -18,7 +18,7 @@ from tillbook.plans import clean, load, recurring, report
 from tillbook.plans.history import SaleHistory
 from tillbook.plans.incremental import MonthlyTrend, TillLoader
 from tillbook.plans.run import STAGES, Run
-from tillbook.schema import MESSAGE_SCHEMA
+from tillbook.schema import MESSAGE_SCHEMA, SOURCED_SALES_SCHEMA
 from tillbook.session import get_session
 from tillbook.sources.csv_files import csv_export
 from tillbook.sources.sales_table import sales_table
@@ -123,6 +123,11 @@ def _upsert(spark: SparkSession, args: Args) -> None:
     _till_loader(spark, args).upsert_corrections(spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages))
 
 
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Join the small files that many appends and merges have left in the sales table."""
+    sales_table(spark, args.table, SOURCED_SALES_SCHEMA).compact()
+
+
 def _history(spark: SparkSession, args: Args) -> None:
     """Keep every version of each sale as till messages correct it."""
     history = SaleHistory(spark, args.out)
@@ -181,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         _run: "exports out --before --strict --multiline --date-formats --run-id --through",
         _append: "messages table quarantine --trend",
         _upsert: "messages table quarantine --trend",
+        _compact: "table",
         _history: "messages table out",
         _stream: "job inbox out --ledger --every --files-per-batch --partitions --multiline --date-formats",
         _query: "name data --out --rows",

@@ -100,19 +100,24 @@ class _System:
         numbers = Lookup(self.equations.frame.select(*PRODUCT, "product"), PRODUCT, self.equations.small)
         links = lookup_join(weighted.where("share < 1"), numbers).select("customer", "product", "orders", "share")
         self._links = pin(links).frame
+        self._product_counts = self._links.groupBy("product").count()
 
     def _join_customers(self, cells: DataFrame, per_customer: DataFrame, key: str) -> DataFrame:
         return lookup_join(cells, Lookup(per_customer, [key], self._few_customers), key_counts=self._customer_counts)
 
+    def _join_products(self, rows: DataFrame, per_product: DataFrame) -> DataFrame:
+        lookup = Lookup(per_product, ["product"], self.equations.small)
+        return lookup_join(rows, lookup, key_counts=self._product_counts)
+
     def with_response(self, state: DataFrame) -> DataFrame:
         """Add ``response_<name>``, the matrix times ``trial_<name>``, to a frame with a row per product."""
         trials = state.select("product", *(f"trial_{name}" for name in self.variables))
-        tried = lookup_join(self._links, Lookup(trials, ["product"], self.equations.small))
+        tried = self._join_products(self._links, trials)
         means = group_metrics(tried, ["customer"], _sums({name: f"share * trial_{name}" for name in self.variables}))
         spread = self._join_customers(self._links, means, "customer")
         echoes = {f"echo_{name}": f"orders * {name}" for name in self.variables}
         echoed = group_metrics(spread, ["product"], _sums({"orders": "orders", **echoes}))
-        return lookup_join(echoed, Lookup(state, ["product"], self.equations.small)).selectExpr(
+        return self._join_products(echoed, state).selectExpr(
             *state.columns, *(f"orders * trial_{name} - echo_{name} AS response_{name}" for name in self.variables)
         )
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import pairwise
 from operator import or_
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tillbook.workspace import pin
 # the ordinary way, where adaptive execution still splits an oversized partition.
 HOT_KEYS = 1000
 MIN_HOT_ROWS = 32
+_hot_keys_of: WeakKeyDictionary[DataFrame, dict[tuple, Column]] = WeakKeyDictionary()
 
 # A batch's keys are covered by this many ranges, which are merged from at most so many stretches.
 KEY_RANGES = 24
@@ -51,6 +53,7 @@ def lookup_join(
     which ``needed`` is false are never shuffled, and so may come back without their match.
 
     Finding the heaviest keys takes one more pass, unless ``key_counts`` has the ``count`` of those that repeat.
+    They are found only once in such a frame, however many joins it is given to.
     """
     keys = list(lookup.keys)
     if any(df.schema[key].dataType != lookup.frame.schema[key].dataType for key in keys):
@@ -59,7 +62,11 @@ def lookup_join(
         return df.join(F.broadcast(lookup.frame), keys, "left")
 
     moves = has_all(keys) if needed is None else has_all(keys) & needed.eqNullSafe(True)
-    hot = _is_hot(df.where(moves).groupBy(*keys).count() if key_counts is None else key_counts, keys)
+    key_counts = df.where(moves).groupBy(*keys).count() if key_counts is None else key_counts
+    known = _hot_keys_of.setdefault(key_counts, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _is_hot(key_counts, keys)
+    hot = known[tuple(keys)]
     in_place = df.where(~moves | hot).join(F.broadcast(lookup.frame.where(hot)), keys, "left")
     return in_place.unionByName(df.where(moves & ~hot).join(lookup.frame, keys, "left"))
 

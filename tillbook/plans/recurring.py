@@ -59,6 +59,8 @@ def load_new_exports(
     and a run without new files changes nothing. Files have to arrive whole and stay as they are.
     """
     table, inbox = sales_table(spark, table_dir, FILED_SALES_SCHEMA), Folder(spark, export_dir)
+    if not inbox.exists():
+        raise FileNotFoundError(inbox.path)
     table.folder.create()
     table.finish_write()
     runs = Folder(spark, runs_dir or f"{table.folder}_runs")

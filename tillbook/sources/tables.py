@@ -18,6 +18,10 @@ PENDING = "_pending"
 _RETIRED = "_retired"
 _NOTE = "_note/rows"
 
+# Compacting a table joins the files under this size wherever a folder has gathered this many of them.
+SMALL_FILE_BYTES = 16 << 20
+SMALL_FILES = 16
+
 # The column in which ``Table.read`` names each row's file, if asked.
 FILE = "stored_in"
 
@@ -83,6 +87,17 @@ class Table:
         """Add ``rows`` as new files."""
         self.exchange(rows, [], verify)
 
+    def compact(self, min_files: int = SMALL_FILES) -> None:
+        """Rewrite the small files that appends and merges leave as fewer, sorted ones. The rows stay the same."""
+        self.finish_write()
+        crowded = []
+        for part in [f"{self._subfolder(value)}/" for value in self.partitions()] if self.partition_name else [""]:
+            files = [(name, size) for name, size in (self.folder / part).entries() if name.startswith("part-")]
+            small = [part + name for name, size in files if size < SMALL_FILE_BYTES]
+            crowded += small if len(small) >= min_files else []
+        if crowded:
+            self.exchange(self.read_files(crowded), crowded)
+
     def exchange(self, rows: DataFrame, retired: Iterable[str], verify: Verify | None = None) -> None:
         """Add ``rows`` and take out the ``retired`` files or partitions, all or nothing."""
         self.begin_exchange(rows, retired, verify)

@@ -10,7 +10,7 @@ from tillbook.operators.metrics import top_k_per_group
 from tillbook.reports.measures import order_value, purchase_dates, revenue, summarize
 from tillbook.schema import PRODUCT, SALES_SCHEMA
 from tillbook.sources.folders import Location
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import SMALL_FILES, Table
 from tillbook.sources.upserts import upsert
 from tillbook.streaming.batch_log import Snapshot
 from tillbook.streaming.job import StreamJob
@@ -45,6 +45,8 @@ class CustomerTotalsStream(SalesStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         upsert(self.customers, batch, "customer_id", version="orders")
+        if (batch_id + 1) % SMALL_FILES == 0:
+            self.customers.compact()
 
     def result(self) -> DataFrame:
         return self.customers.read()

@@ -27,7 +27,7 @@ from tillbook.plans.quarantine import message_quarantine, withhold
 from tillbook.schema import EXPORT_FIELDS, MESSAGE_SCHEMA, NUMBER_FIELDS, TRACKED_SALES_SCHEMA
 from tillbook.session import concurrently
 from tillbook.sources.folders import Location
-from tillbook.sources.tables import Table, UnfinishedWriteError
+from tillbook.sources.tables import SMALL_FILES, Table, UnfinishedWriteError
 from tillbook.sources.upserts import upsert
 from tillbook.streaming.batch_log import BatchLog, Snapshot
 from tillbook.streaming.job import StreamJob
@@ -72,6 +72,8 @@ class CleanAndLoadStream(TillStream):
         return Catalogue.learn_from_sales(self.open_ledger())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % SMALL_FILES == 0:
+            concurrently(self.spark, self.new_sales.compact, self.quarantine.compact)
         for pause in RETRY_PAUSES:
             try:
                 return self._store(batch)
