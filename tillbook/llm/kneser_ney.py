@@ -38,12 +38,14 @@ from tillbook.llm.ngrams import (
     unpack_sorted,
 )
 from tillbook.llm.tasks import MAX_BATCH_ROWS, Batches, bounded, map_batches, rows_of
+from tillbook.session import shuffle_partitions
 from tillbook.workspace import store
 
 VOCABULARY_WORDS = 8192
 TOKENS_PER_SHARD = 2_000_000
 MAX_SHARDS = 1 << 18
 LOOKUPS_PER_TASK = 10_000_000
+_TASKS_PER_PARTITION = 4
 
 # An id below the known words stands for many spellings, and each is taken to have this share of its probability.
 UNKNOWN_SPELLING = 1e-6
@@ -101,7 +103,7 @@ def perplexities(model: LanguageModel, docs: DataFrame, lookups_per_task: int =
     docs = docs.drop("n_tokens", "perplexity").withColumn("text", text_or_empty())
     # A small model is copied into several lanes, so that a large corpus or a very common context has many tasks.
     mean_tokens = (vocabulary.frequencies.sum() + 1000) / (vocabulary.frequencies[BOUNDARY] + 1)
-    lanes = math.ceil((docs.count() + 1) * mean_tokens / (len(bounds) * lookups_per_task))
+    lanes = math.ceil(min((docs.count() + 1) * mean_tokens / lookups_per_task, _max_tasks(docs)) / len(bounds))
 
     def ask(batches: Batches) -> Iterator[Sequence]:
         for number, batch in enumerate(bounded(batches, "text", TEXT_BYTES_PER_BLOCK)):
@@ -116,9 +118,9 @@ def perplexities(model: LanguageModel, docs: DataFrame, lookups_per_task: int =
             yield list(zip(*rows, (rows[block % len(rows)][0], _DOCUMENTS, block, carried, pack(tokens))))
 
     def answer(batches: Batches) -> Iterator[Sequence]:
-        for _, tile in groupby(rows_of(batches), itemgetter("shard", "lane")):
+        for _, arrivals in groupby(rows_of(batches), itemgetter("shard", "lane")):
             levels = {part: _Level.of([], vocabulary.size, own) for part, own in discounts.items()}
-            for part, rows in groupby(tile, itemgetter("part")):
+            for part, rows in groupby(arrivals, itemgetter("part")):
                 if part in levels:
                     levels[part] = _Level.of(list(rows), vocabulary.size, discounts[part])
                     continue
@@ -129,8 +131,8 @@ def perplexities(model: LanguageModel, docs: DataFrame, lookups_per_task: int =
     lookups = map_batches(_in_fixed_order(docs), ask, "shard int, part int, block long, keys binary, counts binary")
     lookups = lookups.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
     copies = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    tiles = copies.unionByName(lookups).repartitionById(len(bounds) * lanes, F.col("shard") * lanes + F.col("lane"))
-    tiles = tiles.sortWithinPartitions("shard", "lane", "part", "block")
+    tile = F.col("shard") * lanes + F.col("lane")
+    tiles = _gathered(copies.unionByName(lookups), tile, len(bounds) * lanes, "part", "block")
     replies = map_batches(tiles, answer, "block long, part int, keys binary, counts binary")
     schema = StructType([*docs.drop("text").schema, *StructType.fromDDL("n_tokens long, perplexity double")])
     return map_batches(replies.repartition("block").sortWithinPartitions("block", "part"), _add_up, schema)
@@ -227,8 +229,13 @@ def _runs(keys: np.ndarray, bounds: np.ndarray) -> list[Sequence]:
     return list(zip(*((shard, pack_sorted(keys[at]), pack(counts[at])) for shard, at in ranges(keys, bounds))))
 
 
-def _by_shard(runs: DataFrame, bounds: np.ndarray) -> DataFrame:
-    return runs.repartitionById(len(bounds), "shard")
+def _max_tasks(df: DataFrame) -> int:
+    return _TASKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+
+
+def _gathered(df: DataFrame, group: Column, groups: int, *order: str) -> DataFrame:
+    """Each group's rows together and in order. Groups are dealt to tasks in turn, which is more even than hashing."""
+    return df.repartitionById(min(groups, _max_tasks(df)), group).sortWithinPartitions(group, *order)
 
 
 def _spectrum(counts: np.ndarray) -> list[int]:
@@ -244,7 +251,8 @@ def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary, bounds: np.ndarray
         for shard, keys, counts in summed_counts(batches):
             yield [[field] for field in (shard, pack_sorted(keys), pack(counts), _TRIGRAMS, 0, _spectrum(counts))]
 
-    return map_batches(_by_shard(map_batches(texts, count, _RUN_SCHEMA), bounds), combine, _COUNTS_SCHEMA)
+    runs = map_batches(texts, count, _RUN_SCHEMA)
+    return map_batches(_gathered(runs, F.col("shard"), len(bounds)), combine, _COUNTS_SCHEMA)
 
 
 def _continuation_counts(trigrams: DataFrame, size: int, bounds: np.ndarray) -> DataFrame:
@@ -269,7 +277,7 @@ def _continuation_counts(trigrams: DataFrame, size: int, bounds: np.ndarray) ->
             yield list(zip(own, *((shard, *copy) for shard in sharers)))
 
     runs = map_batches(trigrams.select("keys"), count, _RUN_SCHEMA)
-    return map_batches(_by_shard(runs, bounds), combine, _COUNTS_SCHEMA)
+    return map_batches(_gathered(runs, F.col("shard"), len(bounds)), combine, _COUNTS_SCHEMA)
 
 
 def _unigrams(bigrams: DataFrame, size: int) -> np.ndarray:

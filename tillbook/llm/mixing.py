@@ -40,6 +40,7 @@ class Mixture:
     docs: DataFrame
     sized: DataFrame
     draws: DataFrame
+    shards: int
     has_repeated_rows: bool
 
     def ledger(self) -> DataFrame:
@@ -58,7 +59,7 @@ class Mixture:
         )
 
     def documents(self, placed: bool = False) -> DataFrame:
-        """The input's rows, each as often as it is drawn, with every shard whole and in order in one partition.
+        """The input's rows, each as often as it is drawn, with each shard in order in a partition of its own.
 
         ``placed`` also sets the columns ``shard`` and ``position``.
         """
@@ -66,7 +67,7 @@ class Mixture:
         row, shard, position = (unused_name(docs, f"drawn_{name}") for name in ("row", "shard", "position"))
         draws = pin(self.draws.select("row", "shard", "position").toDF(row, shard, position))
         drawn = docs.join(draws.for_join(), _key() == F.col(row)).drop(row)
-        ordered = drawn.repartition(shard).sortWithinPartitions(shard, position)
+        ordered = drawn.repartitionById(self.shards, shard).sortWithinPartitions(position)
         if placed:
             ordered = ordered.withColumns({"shard": F.col(shard), "position": F.col(position)})
         return ordered.drop(shard, position)
@@ -107,7 +108,7 @@ def mix_sources(
     uses = pin(_uses(sized.where(F.col("size") > 0), seed), words=F.sum("size"))
     shards = shards or max(MIN_SHARDS, math.ceil((uses.metrics["words"] or 0) / WORDS_PER_SHARD))
     draws = _deal(uses.frame, shards, block_documents, seed)
-    return Mixture(docs, sized, draws, has_repeated_rows=(distinct.metrics["repeats"] or 0) > 1)
+    return Mixture(docs, sized, draws, shards, has_repeated_rows=(distinct.metrics["repeats"] or 0) > 1)
 
 
 def _key() -> Column:

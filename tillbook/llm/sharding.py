@@ -5,13 +5,13 @@ and the highest bid wins. So a new shard takes records only for itself, a remove
 a changed weight moves records only to or from that shard.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.literals import literal
 from tillbook.llm.corpus import let, uniform
 from tillbook.operators.running import running_totals_by_slice
 from tillbook.session import shuffle_partitions
@@ -30,7 +30,7 @@ def shard_of(key: Column, shards: Shards) -> Column:
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
         raise ValueError("shard weights have to be finite and not negative, and one has to be above zero")
     bidders = [{"shard": shard, "weight": float(weight)} for shard, weight in weights.items() if weight]
-    table = F.from_json(F.lit(json.dumps(bidders)), "array<struct<shard: int, weight: double>>")
+    table = literal(bidders, "array<struct<shard: int, weight: double>>")
 
     def winner(digest: Column) -> Column:
         def bid(bidder: Column) -> Column:
@@ -39,17 +39,17 @@ def shard_of(key: Column, shards: Shards) -> Column:
 
         return F.array_max(F.transform(table, bid)).shard
 
-    return let(_digest(key), winner)
+    return let(F.xxhash64(key.cast("string")), winner)
 
 
 def assign_shards(records: DataFrame, key: str, shards: Shards, tie_break: Sequence[str] = ()) -> DataFrame:
-    """Set each record's ``shard``, and its ``slot`` there: from 0 without gaps, in the order of the key's hash.
+    """Set each record's ``shard``, and its ``slot`` there: from 0 without gaps, in an order that looks random.
 
     A shard is numbered in slices by many tasks, so it may be of any size. Records of one key, null or not, share
-    a shard and take neighbouring slots, in ``tie_break`` order. Columns named ``shard`` or ``slot`` are replaced
-    and all others are kept, whatever they hold. No records give no rows.
+    a shard; the ``tie_break`` columns spread them over its slices and make their slots repeatable. Columns named
+    ``shard`` or ``slot`` are replaced and all others are kept, whatever they hold. No records give no rows.
     """
-    digest = _digest(F.col(key))
+    digest = F.xxhash64(key, *tie_break)
     slice_bits = shuffle_partitions(records.sparkSession).bit_length()
     kept = [f"`{name.replace('`', '``')}`" for name in records.drop("shard", "slot").columns]
     dealt = records.select(
@@ -73,7 +73,3 @@ def write_shards(records: DataFrame, key: str, shards: Shards, path: Location) -
     dealt = records.withColumn("shard", shard_of(F.col(key), shards)).hint("rebalance", "shard")
     with replacing(Folder(records.sparkSession, path)) as draft:
         dealt.write.partitionBy("shard").parquet(draft.path)
-
-
-def _digest(key: Column) -> Column:
-    return F.xxhash64(key.cast("string"))

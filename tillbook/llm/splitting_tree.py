@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import let, uniform
+from tillbook.session import shuffle_partitions
 
 # A node of the tree is one row with an entry per colour.
 MAX_COLOURS = 1024
@@ -19,11 +20,13 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     stretch = F.struct("colour", F.lit(0).cast("long").alias("first"), F.col("blocks").cast("long").alias("blocks"))
     root = quotas.where(F.col("blocks") > 0).agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
     nodes = root.select(F.lit(0).alias("shard"), F.lit(shards).alias("shards"), "stretches")
+    # A node is one small row that grows into many, so the number of tasks is not left to adaptive coalescing.
+    tasks = shuffle_partitions(quotas.sparkSession)
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("shard")
+            nodes = nodes.repartition(min(tasks, 2**level), "shard")
         nodes = nodes.select(F.inline(_children(seed))).where(F.size("stretches") > 0)
-    return nodes.select("shard", F.inline("stretches")).repartition("shard", "colour")
+    return nodes.select("shard", F.inline("stretches")).repartitionById(min(tasks, shards), "shard")
 
 
 def hypergeometric(marked: Column, total: Column, draws: Column, salt: Column) -> Column:
