@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import CLASHING, ODD_DOCUMENTS, corpus, read_rows
+from tests.llm.support import CLASHING, ODD_DOCUMENTS, corpus, prose, read_rows
 from tests.support import frame, values
 from tillbook.llm import queries
 from tillbook.llm.crf import Span, likelihood_gradient, viterbi
@@ -94,7 +94,8 @@ class TestModel:
         assert len(truth & found) > 0.95 * len(truth) and len(truth & found) > 0.95 * len(found)
 
     def test_it_learns_a_new_kind_from_a_table_with_faulty_rows(self, spark):
-        rows = [(f"badge Q{n} is here, room {n}", [("badge", 6, 10)]) for n in range(100, 300)]
+        leads = {n: f"room {n} {prose(n, n % 3)} badge " for n in range(100, 300)}
+        rows = [(f"{lead}Q{n} {prose(n, n % 4)}", [("badge", len(lead), len(lead) + 4)]) for n, lead in leads.items()]
         rows += [(None, [("badge", 0, 1)]), ("", None), ("plain", [None, ("badge", 3, 99), (None, 0, 1)])]
         model = train_detector(frame(spark, rows, LABELLED))
         assert model.find(["my badge Q777", "room 777"]) == [[Span("badge", 9, 13)], []]

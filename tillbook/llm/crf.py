@@ -23,7 +23,10 @@ MIN_SPELLING_COUNT = 8
 EPOCHS = 8
 LINES_PER_STEP = 64
 LEARNING_RATE = 0.3
-PENALTY = 0.01
+
+# Transitions are held back harder than features. Strong ones would carry a span through any long, uniform run.
+WEIGHT_PENALTY = 0.01
+TRANSITION_PENALTY = 0.5
 
 _IMPOSSIBLE = -1e4
 _ROUNDING = 0.01
@@ -145,8 +148,9 @@ class Crf:
                     ],
                     axis=1,
                 )
+                by_feature -= WEIGHT_PENALTY * self.weights
+                by_transition -= TRANSITION_PENALTY * self.transitions
                 for values, history, gradient in zip(parameters, histories, (by_feature, by_transition)):
-                    gradient -= PENALTY * values
                     history += gradient**2
                     values += LEARNING_RATE * gradient / np.sqrt(history)
 

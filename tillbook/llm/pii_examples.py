@@ -118,11 +118,14 @@ class _Writer(random.Random):
         styles = [str.lower] * 8 + [str.capitalize, str.upper]
         style, text = str.upper if noise == "!!" else self.choice(styles), ""
         for _ in range(self.randint(0, 8)):
-            word = style(self.choice(_COMMON_WORDS) if self.random() < 0.3 else self._spell("word"))
+            word = style(self._word())
             opens = text.endswith(". ") or (not text and self.random() < 0.3)
             text += f"{word[0].upper() if opens else word[0]}{word[1:]}{self.choice(['.', ',', *[''] * 10])}{noise} "
         return text
 
+    def _word(self) -> str:
+        return self.choice(_COMMON_WORDS) if self.random() < 0.3 else self._spell("word")
+
     def _choose(self, pattern: str) -> str:
         return _CHOICE.sub(lambda group: self.choice(group[1].split("|")), pattern)
 
@@ -142,8 +145,8 @@ class _Writer(random.Random):
             case "WORD" | "initial":
                 return self._characters(string.ascii_uppercase, 3 if placeholder == "WORD" else 1)
             case "stutter":
-                word = self.choice([self._spell("Word"), self.choice(_COMMON_WORDS).title(), self._spell("word")])
-                return " ".join([word] * self.randint(3, 40))
+                words = (self.choice([str.lower, str.title])(self._word()) for _ in range(self.randint(1, 3)))
+                return " ".join(" ".join([word] * self.randint(2, 20)) for word in words)
             case "given":
                 return self.choice(_GIVEN_NAMES)
             case "hex":

@@ -1,7 +1,7 @@
 """Cutting texts into tokens and describing each by its shape, for whole batches at a time.
 
 A token is a run of letters and digits, any other visible character, or a line break. Its shape says how long it
-is, what kinds of character it starts and goes on with, and whether it touches the token before it.
+is, what kinds of character it starts and goes on with, and whether it touches or repeats the token before it.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ _LOWER, _UPPER, _DIGIT, _NOT_HEX, _MARK = 1, 2, 4, 8, 16
 _LENGTH_CLASS = np.searchsorted([1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 19, 31], np.arange(33))
 _WORD_SHAPES = 3 * 16 * 13
 _LINE_BREAK = _WORD_SHAPES + ord("\n")
-SHAPES = 2 * (_WORD_SHAPES + 128)
+SHAPES = 4 * (_WORD_SHAPES + 128)
 
 # A word is known by its first eight characters, and a very long one, such as a key, by its first four.
 _SPELLING_MASK = np.array([(1 << 8 * (min(length, 8) if length < 16 else 4)) - 1 for length in range(33)], np.uint64)
@@ -35,7 +35,7 @@ class Tokens:
 
     @property
     def breaks(self) -> np.ndarray:
-        return self.shapes >> 1 == _LINE_BREAK
+        return self.shapes >> 2 == _LINE_BREAK
 
 
 def tokenize(texts: Sequence[str]) -> Tokens:
@@ -55,8 +55,10 @@ def tokenize(texts: Sequence[str]) -> Tokens:
 
     folded = points.astype(np.uint8) | in_word.view(np.uint8) << 5
     eight_at = np.ndarray(len(folded) - 7, "<u8", folded, strides=1)
+    spellings = eight_at[starts] & _SPELLING_MASK[lengths]
+    repeats = (spellings == np.roll(spellings, 1)) & (first & (_LOWER | _UPPER) > 0)
     text_starts = np.cumsum([REACH, *(len(text) + REACH for text in texts[:-1])])
-    return Tokens(starts, ends, shapes << 1 | touches, eight_at[starts] & _SPELLING_MASK[lengths], text_starts)
+    return Tokens(starts, ends, shapes << 2 | repeats << 1 | touches, spellings, text_starts)
 
 
 @cache
