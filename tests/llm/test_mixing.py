@@ -88,11 +88,18 @@ def test_named_weights_give_shuffled_shards_that_reruns_repeat(spark):
     assert again == sorted((row.shard, row.position, row.doc_id) for row in placed)
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_overshoot(spark):
+    docs = corpus(spark, [(n, prose(n, 1000 if n % 8 == 0 else 10), "en", f"source {n // 8}") for n in range(48)])
+    taken = mix_sources(docs, [1], volume=62 / 1070).ledger().groupBy("source").sum("taken")
+    assert [words for _, words in taken.collect()] == [60] * 6
+
+
 def test_an_empty_corpus_gives_an_empty_mixture(spark):
     assert mix_sources(corpus(spark, []), [1]).ledger().count() == 0
 
 
 def test_the_query_meets_its_targets_without_python(spark, sample):
     result = queries.source_mixture(spark, sample)
-    assert_meets_targets(result.collect(), [tuple(row.values())[:4] for row in read_rows(sample, "documents")])
+    ledger = result.withColumn("shards", F.array_remove(F.split("shards", ","), "")).collect()
+    assert_meets_targets(ledger, [tuple(row.values())[:4] for row in read_rows(sample, "documents")])
     assert not runs_python(result)

@@ -29,6 +29,9 @@ BLOCK_DOCUMENTS = 4
 MIN_SHARDS = 64
 WORDS_PER_SHARD = 20_000_000
 
+# Around the point where a source meets its target, this many documents are chosen by size and not by chance.
+_FITTED_DOCUMENTS = 16
+
 # The weight of each source, or weights that the sources take in turn, in the order of their names with null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -152,35 +155,55 @@ def _weight(weights: Weights, name: Column, number: Column) -> Column:
     return F.when(name.isNull(), float(weights.get(None, 0))).otherwise(F.zeroifnull(listed))
 
 
-def _in_random_order(df: DataFrame, group: str, epoch: Column, seed: int, measure: Column) -> DataFrame:
-    """Add ``running_sum`` of a measure within each group: epoch by epoch, each in its own permutation."""
+def _in_random_order(df: DataFrame, group: str, epoch: Column, seed: int) -> DataFrame:
+    """Add each row's ``place`` from 1 and its ``running_words`` within a group: epoch by epoch, each permuted anew."""
     lot = F.xxhash64("row", epoch, F.lit(seed))
     slice_bits = shuffle_partitions(df.sparkSession).bit_length() + 1
     stretch = F.struct(epoch.alias("epoch"), F.shiftright(lot, 64 - slice_bits).alias("part"))
     sliced = df.withColumns({"lot": lot, "slice": stretch})
-    return running_totals_by_slice(sliced, [group], "slice", ["lot", "row"], {"sum": measure})
+    measures = {"rows": F.lit(1), "words": F.col("size")}
+    totalled = running_totals_by_slice(sliced, [group], "slice", ["lot", "row"], measures)
+    return totalled.select(*df.columns, "lot", F.col("running_rows").alias("place"), "running_words")
 
 
 def _uses(sized: DataFrame, seed: int) -> DataFrame:
-    """A row per use of a document. The last epoch ends with whichever document best closes the gap to the target."""
+    """A row per use of a document. The last epoch goes in random order, and is fitted to the target at its end."""
     epochs = F.floor(F.col("target") / F.col("source_size"))
     rest = F.col("target") - epochs * F.col("source_size")
     wanted = sized.select("row", "origin", "colour", "size", epochs.alias("epochs"), rest.alias("rest"))
-    ordered = _in_random_order(wanted, "origin", F.lit(-1), seed, F.col("size"))
-    lined_up = pin(ordered.select(*wanted.columns, "lot", (F.col("running_sum") <= F.col("rest")).alias("fits"))).frame
-
-    fits, size, gap = F.col("fits"), F.col("size"), F.col("gap")
-    gaps = lined_up.groupBy("origin").agg((F.max("rest") - F.sum(size * fits.cast("int"))).alias("gap"))
-    candidates = lookup_join(lined_up.where(~fits), Lookup.measured(gaps, ["origin"])).where(size < 2 * gap)
-    closers = candidates.groupBy("origin").agg(F.min(F.struct(F.abs(size - gap), "lot", "row")).row.alias("closer"))
-    times = F.col("epochs") + (fits | F.col("row").eqNullSafe(F.col("closer"))).cast("int")
-    used = lookup_join(lined_up, Lookup.measured(closers, ["origin"])).where(times > 0)
+    lined_up = pin(_in_random_order(wanted, "origin", F.lit(-1), seed)).frame
+
+    place, gap_after = F.col("place"), F.col("rest") - F.col("running_words")
+    ends = Lookup.measured(lined_up.groupBy("origin").agg(F.count_if(gap_after >= 0).alias("end")), ["origin"])
+    around_end = lookup_join(lined_up, ends).where(F.abs(place - F.col("end")) <= _FITTED_DOCUMENTS / 2)
+    fitted = _best_fit(F.collect_list(F.struct("size", "place")), F.max(gap_after + F.col("size")))
+    endings = around_end.groupBy("origin").agg(F.min(place).alias("fitted_from"), fitted.alias("fitted"))
+    times = F.col("epochs") + ((place < F.col("fitted_from")) | F.array_contains("fitted", place)).cast("int")
+    used = lookup_join(lined_up, Lookup.measured(endings, ["origin"])).where(times > 0)
     return used.select("row", "colour", "size", F.explode(F.sequence(F.lit(0), times.cast("int") - 1)).alias("epoch"))
 
 
+def _best_fit(documents: Column, words_wanted: Column) -> Column:
+    """The places of the documents that fit, largest first, and of the smallest other one if that comes closer."""
+
+    def state(gap: Column, places: Column, passed_over: Column) -> Column:
+        return F.struct(gap.alias("gap"), places.alias("places"), passed_over.alias("passed_over"))
+
+    def consider(so_far: Column, document: Column) -> Column:
+        taking = state(so_far.gap - document.size, F.array_append(so_far.places, document.place), so_far.passed_over)
+        return F.when(document.size <= so_far.gap, taking).otherwise(state(so_far.gap, so_far.places, document))
+
+    def overshoot(so_far: Column) -> Column:
+        one_more = F.array_append(so_far.places, so_far.passed_over.place)
+        return F.when(so_far.passed_over.size < 2 * so_far.gap, one_more).otherwise(so_far.places)
+
+    nothing = state(words_wanted, F.array().cast("array<long>"), F.lit(None).cast("struct<size: long, place: long>"))
+    return F.aggregate(F.sort_array(documents, asc=False), nothing, consider, overshoot)
+
+
 def _deal(uses: DataFrame, shards: int, block_documents: int, seed: int) -> DataFrame:
-    numbered = _in_random_order(uses, "colour", F.col("epoch"), seed, F.lit(1))
-    in_blocks = numbered.withColumn("block", F.call_function("div", F.col("running_sum") - 1, F.lit(block_documents)))
+    numbered = _in_random_order(uses, "colour", F.col("epoch"), seed)
+    in_blocks = numbered.withColumn("block", F.call_function("div", F.col("place") - 1, F.lit(block_documents)))
     quotas = uses.groupBy("colour").agg(F.ceil(F.count("*") / block_documents).alias("blocks"))
     stretch = F.sequence("first", F.col("first") + F.col("blocks") - 1)
     owners = split_quotas(quotas, shards, seed).select("shard", "colour", F.explode(stretch).alias("block"))

@@ -119,7 +119,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mixture takes of each document, and into which shards, beside its source's target."""
-    return mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS).ledger()
+    mixture = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS)
+    return mixture.ledger().withColumn("shards", F.concat_ws(",", "shards"))
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
