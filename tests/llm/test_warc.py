@@ -42,6 +42,11 @@ def test_broken_chunks_are_refused(body):
         decode_chunks(body)
 
 
+def test_a_length_beyond_all_memory_is_only_a_record_cut_short():
+    with pytest.raises(FormatError, match="cut short"):
+        next(parse_records(io.BufferedReader(io.BytesIO(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nabc" % 2**62))))
+
+
 def test_odd_pages_come_back_whole_and_copies_revisit_the_last(spark, tmp_path, either_join):
     pages = [
         (1, "http://a.example/\r\nWARC-Type: forged", SHARED),

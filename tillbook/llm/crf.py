@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillbook.llm.word_shapes import REACH, SHAPES, Tokens, tokenize
+from tillbook.llm.word_shapes import SHAPES, Tokens, tokenize
 
 SHAPE_OFFSETS = (-2, -1, 0, 1, 2, 3)
 SPELLING_OFFSETS = (-3, -2, -1, 0, 1, 2)

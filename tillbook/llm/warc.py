@@ -71,6 +71,7 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is stored as a
     response and the others as revisits of it. A response longer than ``segment_bytes`` is segmented.
+    Characters that a URI may not hold are percent-encoded, so no URL can forge a header.
 
     Null HTML is an empty payload, a null URL is ``about:blank``, and a null id ranks below all others. A tie
     between pages is settled by URL, and a repeated row is the same record written again. Other columns are

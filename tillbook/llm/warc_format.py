@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-_MAX_HEADER_LINE = 1 << 20
+_BYTES_AT_ONCE = 1 << 20
 _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
@@ -23,7 +23,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields, by lower-case name, and the block of each record in a decompressed stream."""
-    while line := stream.readline(_MAX_HEADER_LINE):
+    while line := stream.readline(_BYTES_AT_ONCE):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
@@ -37,11 +37,20 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name = name.lower()
                 fields[name] = value.strip(" \t")
         length = whole_number(fields.get("content-length"))
-        if length is None or length < 0 or len(block := stream.read(length)) < length:
+        if length is None or length < 0 or len(block := _read_up_to(stream, length)) < length:
             raise FormatError("a record is cut short")
         yield fields, block
 
 
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, because a damaged length may be far more than there is, or than memory can hold."""
+    parts = []
+    while length and (part := stream.read(min(length, _BYTES_AT_ONCE))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def whole_number(value: str | None) -> int | None:
     """A header field as a 64-bit integer, or ``None`` if it is not one."""
     if value is None or not value.removeprefix("-").isdecimal() or len(value) > 20:
