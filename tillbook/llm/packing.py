@@ -153,10 +153,14 @@ def _lay_end_to_end(tokenized: DataFrame) -> DataFrame:
 
 
 def _range_of(stored: DataFrame, key: str) -> Column:
-    """The number of a row's range of keys. The bounds are sampled once, so every reader of the rows agrees on it."""
+    """The number of a row's range of keys. The bounds are sampled once, so every reader of the rows agrees on it.
+
+    Long documents gather on the curve, so the sample favours them and the ranges hold about equally many tokens.
+    """
     ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(stored.sparkSession), _MAX_RANGES)
-    share = min(1.0, ranges * _SAMPLES_PER_RANGE / max(stored.count(), 1))
-    sample = np.sort(stored.select(key).sample(share, seed=0).toArrow()[key].to_numpy())
+    chance_per_token = ranges * _SAMPLES_PER_RANGE / (stored.agg(F.sum("doc_tokens")).first()[0] or 1)
+    sampled = stored.select(key, "doc_tokens").where(F.rand(seed=0) < F.col("doc_tokens") * chance_per_token)
+    sample = np.sort(sampled.select(key).toArrow()[key].to_numpy())
     bounds = sample[:: len(sample) // ranges + 1].tolist()
     table = literal(bounds, "array<long>")
     strides = F.array(*(F.lit(1 << power) for power in range(len(bounds).bit_length(), -1, -1)))
