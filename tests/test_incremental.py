@@ -3,6 +3,7 @@ import pytest
 from tests.support import files_in, message, message_frame, sale, sales_frame, values
 from tillbook.plans.incremental import MonthlyTrend, TillLoader
 from tillbook.sources.sales_table import sales_table
+from tillbook.sources.tables import UnfinishedWriteError
 
 LEDGER = [sale("old", day="2023-07-01"), sale("moves", day="2024-01-31"), sale("stays", day="2024-02-01")]
 FEED = [
@@ -101,5 +102,7 @@ def test_a_rerun_after_a_stop_brings_table_and_summary_together(spark, loader, t
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(trend, "refresh", refresh_and_stop)
         loader.upsert_corrections(message_frame(spark, FEED))
+    with pytest.raises(UnfinishedWriteError, match="run that again"):
+        loader.table.compact()
     loader.upsert_corrections(message_frame(spark, FEED))
     assert (stored(loader), values(trend.read())) == (MERGED, TREND)

@@ -4,15 +4,16 @@ from datetime import date
 
 import pytest
 
-from tests.support import STAGED_SCHEMA, raw_frame, record, sale, sales_frame, values, write_parquet
+from tests.support import STAGED_SCHEMA, frame, raw_frame, record, sale, sales_frame, values, write_parquet
 from tillbook.cleaning.nearest_price import recover_price_as_of
 from tillbook.cleaning.standardize import first_records
 from tillbook.cli import ready_made_queries
 from tillbook.quality.backtest import recovery_backtest
 from tillbook.quality.plausibility import implausible_sales
+from tillbook.quality.profile import export_headers
 from tillbook.reports.bridge import revenue_bridge
 from tillbook.reports.products import category_month_leaders, price_premium, product_tail
-from tillbook.schema import RAW_SCHEMA, SALES_SCHEMA
+from tillbook.schema import LINE_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
 
 day = date.fromisoformat
 
@@ -211,6 +212,15 @@ def test_discovered_dependencies(run):
     assert len(found) == 50 and [found[pair] for pair in expected] == close_to(list(expected.values()))
 
 
+def test_only_the_first_of_two_colliding_columns_binds(spark):
+    lines = frame(spark, [("a.csv", 1, " "), ("a.csv", 2, "Item,ITEM,Note"), ("a.csv", 3, ",B,")], LINE_SCHEMA)
+    assert values(export_headers(lines), "position", "name", "binds", "collides") == [
+        (1, "item", True, True),
+        (2, "item", False, True),
+        (3, "note", False, False),
+    ]
+
+
 def test_the_head_and_the_tail_of_the_catalogue(spark):
     sales, catalogue_mean = sales_frame(spark, LEDGER), (3.02 / 3 + 2.165 + 4 + 0.99) / 4
     premium = (4, 3.0825, catalogue_mean, 308.25 / catalogue_mean - 100)

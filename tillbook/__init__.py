@@ -1,3 +1,3 @@
 """Clean, load and report on sales transactions with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

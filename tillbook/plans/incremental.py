@@ -134,4 +134,4 @@ class TillLoader:
     def _finish(self) -> None:
         if self.trend and (months := self.table.pending_note()) is not None:
             self.trend.refresh(months)
-        self.table.finish_write()
+        self.table.finish_write(note_taken=self.trend is not None)

@@ -12,7 +12,6 @@ Sales are added first and the folder is published last, in one rename. After a s
 cleans the same files again and adds only what the table lacks.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -39,8 +38,6 @@ from tillbook.sources.sales_table import sales_table
 from tillbook.sources.tables import Table
 from tillbook.workspace import Stage, pin, staging
 
-log = logging.getLogger(__name__)
-
 # What is remembered of a record. Its ``id`` is trimmed, and both ids are empty where the export had none.
 _REMEMBERED = ("id", "untrimmed_id", "row_no", *RECOVERABLE_FIELDS)
 
@@ -71,8 +68,6 @@ def load_new_exports(
     loaded = dict(register.parquet(*(f"{run}/files" for run in earlier)).collect()) if earlier else {}
     arrived = [file for file in data_files(inbox) if file.path not in loaded]
     paths = [file.path for file in arrived if not file.hidden]
-    if len(paths) < len(arrived):
-        log.warning("%d files are not read, because a name in their path starts with _ or .", len(arrived) - len(paths))
     if not paths:
         return table.read()
 

@@ -110,6 +110,13 @@ class Folder:
         """A path inside this folder that nothing has used; those of one label sort by age."""
         return self / f"{label}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
+    def until_exit(self, label: str) -> Folder:
+        """A fresh folder inside this one, which is deleted when the application ends."""
+        own = self.fresh(label)
+        own.create()
+        own._system.deleteOnExit(own._path)
+        return own
+
     @contextmanager
     def temporary(self, label: str) -> Iterator[Folder]:
         """A fresh path inside this folder. Whatever the block has left there is deleted when it ends."""

@@ -124,11 +124,16 @@ class Table:
         note = self.folder / PENDING / _NOTE
         return self.folder.spark.read.parquet(note.path) if note.exists() else None
 
-    def finish_write(self) -> None:
-        """Move a pending exchange's files into place. It is safe to stop this anywhere and call it again."""
+    def finish_write(self, note_taken: bool = False) -> None:
+        """Move a pending exchange's files into place. It is safe to stop this anywhere and call it again.
+
+        An exchange with a note can be finished only by a caller that has acted on it.
+        """
         pending = self.folder / PENDING
         if not pending.exists():
             return
+        if not note_taken and (pending / _NOTE).exists():
+            raise UnfinishedWriteError(f"{self.folder} waits for the job that was stopped; run that again first")
         archive = archive_for(self.folder)
         if (pending / _RETIRED).exists():
             retired = json.loads((pending / _RETIRED).read_bytes())

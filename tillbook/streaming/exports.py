@@ -1,6 +1,5 @@
 """Ingesting raw CSV exports as they arrive."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,6 @@ from tillbook.streaming.batch_log import BatchLog
 from tillbook.streaming.job import StreamJob
 from tillbook.workspace import staging
 
-log = logging.getLogger(__name__)
-
 _ORIGIN = "file_name string, line_no bigint"
 _RECORDS = ", ".join([_ORIGIN, *(f"{name} string" for name in EXPORT_FIELDS)])
 _SET_ASIDE = f"{_ORIGIN}, fields array<string>"
@@ -52,7 +49,6 @@ class ExportFolderStream(StreamJob):
 
     def source(self, reader: DataStreamReader, folder: Location) -> DataFrame:
         self._inbox = Folder(self.spark, folder)
-        self._delivered()
         return scan_exports(reader, self._inbox, self.multiline)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -89,7 +85,4 @@ class ExportFolderStream(StreamJob):
         return self.faults.read().union(unread_files(self.spark, self._delivered())).distinct()
 
     def _delivered(self) -> list[DataFile]:
-        files = list(data_files(self._inbox)) if self._inbox else []
-        if hidden := [file.path for file in files if file.hidden]:
-            log.warning("%d files such as %s are not read until they are renamed", len(hidden), hidden[0])
-        return files
+        return data_files(self._inbox) if self._inbox else []

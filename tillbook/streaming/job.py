@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillbook.session import setting
 from tillbook.sources.folders import Folder, Location
+from tillbook.sources.listing import data_files
 
 # Unless it is given an age, Spark ignores a file that was modified a week before the newest one that it has seen.
 _ANY_FILE_AGE = f"{10_000 * 365}d"
@@ -44,7 +45,11 @@ class StreamJob(ABC):
         """The stored result as of the last batch."""
 
     def watch(self, folder: Location, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the files that appear in a folder, however old. Move each in whole, and never change it."""
+        """A stream of the files that appear in a folder, however old. Move each in whole, and never change it.
+
+        Files that Spark would pass over because of their name are logged.
+        """
+        data_files(Folder(self.spark, folder))
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
         return self.source(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, folder)
 

@@ -44,17 +44,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> Folder:
     """A new place in the shared folder, for the output of a job that was given no destination."""
-    return (Folder(spark, shared_folder(spark)) / "tillbook").fresh(label)
+    return _own_area(spark).fresh(label)
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
-    """Write a frame as Parquet in the shared folder and return it read back, for a result that outlives its maker.
+    """Write a frame as Parquet in the shared folder and return it read back. It lasts as long as the application.
 
     Unlike with ``pin``, each reader scans only the columns that it needs.
     """
-    path = work_folder(df.sparkSession, label).path
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, _own_area(df.sparkSession).until_exit(label) / "rows")
 
 
 @contextmanager
@@ -63,14 +61,17 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 
     For large frames that a job reads several times: each reader scans only the columns that it needs.
     """
-    with (Folder(spark, shared_folder(spark)) / "tillbook").temporary("staging") as folder:
+    with _own_area(spark).temporary("staging") as folder:
+        yield lambda df: _written(df, folder.fresh("rows"))
 
-        def stage(df: DataFrame) -> DataFrame:
-            path = folder.fresh("rows").path
-            df.write.parquet(path)
-            return spark.read.schema(df.schema).parquet(path)
 
-        yield stage
+def _own_area(spark: SparkSession) -> Folder:
+    return Folder(spark, shared_folder(spark)) / "tillbook"
+
+
+def _written(df: DataFrame, folder: Folder) -> DataFrame:
+    df.write.parquet(folder.path)
+    return folder.spark.read.schema(df.schema).parquet(folder.path)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
