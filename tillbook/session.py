@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few years of monthly folders are listed sooner than a job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # A job runs many similar plans, and the JVM does not compile a generated method beyond 8000 bytes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
