@@ -20,8 +20,9 @@ class PlainModel:
         self.known = set(sorted((word for word in seen if seen[word] > 1), key=lambda w: (-seen[w], w))[:max_words])
         trigrams = Counter(trigram for text in texts for trigram in self.trigrams(text))
         bigrams = Counter(trigram[1:] for trigram in trigrams)
+        spellings = Counter(("?spelling", word) for text in texts for word in self.rare_words(text))
         self.followers, self.discounts = defaultdict(dict), []
-        for counts in (Counter(bigram[1:] for bigram in bigrams), bigrams, trigrams):
+        for counts in (Counter(bigram[1:] for bigram in bigrams), bigrams, trigrams, spellings):
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
             n = Counter(counts.values())
@@ -34,17 +35,25 @@ class PlainModel:
         read = ["?echo" if w == before else w if w in self.known else "?word" for before, w in zip(["", *words], words)]
         return list(zip(["|", "|", *read], ["|", *read], [*read, "|"]))
 
+    def rare_words(self, text: str) -> list[str]:
+        return [word for word, trigram in zip(text.split(), self.trigrams(text)) if trigram[-1] == "?word"]
+
     def probability(self, word: str, context: tuple) -> float:
         lower = self.probability(word, context[1:]) if context else 1 / (len(self.known) + ngrams.FIRST_WORD)
-        counts, discounts = self.followers.get(context), self.discounts[len(context)]
+        return self.interpolated(word, context, self.discounts[len(context)], lower)
+
+    def interpolated(self, word: str, context: tuple, discounts: list[float], lower: float) -> float:
+        counts = self.followers.get(context)
         if not counts:
             return lower
         own, freed = counts.get(word, 0), sum(discounts[min(count, 3)] for count in counts.values())
         return (own - discounts[min(own, 3)] + freed * lower) / sum(counts.values())
 
     def perplexity(self, text: str) -> float:
-        chances = [self.probability(w, (u, v)) * UNKNOWN_SPELLING ** (w[0] == "?") for u, v, w in self.trigrams(text)]
-        return math.exp(-sum(map(math.log, chances)) / len(chances))
+        chances = [self.probability(w, (u, v)) * UNKNOWN_SPELLING ** (w == "?echo") for u, v, w in self.trigrams(text)]
+        rare = self.rare_words(text)
+        spelled = [self.interpolated(w, ("?spelling",), self.discounts[3], UNKNOWN_SPELLING) for w in rare]
+        return math.exp(-sum(map(math.log, chances + spelled)) / len(chances))
 
 
 def test_tokens_are_runs_of_one_kind_and_never_cross_texts():
@@ -69,6 +78,14 @@ def test_sharded_perplexities_are_those_of_the_plain_model(spark, tokens_per_sha
     assert model.unigrams.sum() == pytest.approx(1) and plain.discounts[2] != [0, 0.5, 1, 1.5]
 
 
+def test_words_beyond_the_common_ones_are_told_from_words_never_seen(spark):
+    trusted = ["the often the often the often the once the"]
+    model = train_language_model(corpus(spark, enumerate(trusted)), vocabulary_words=1)
+    texts = corpus(spark, enumerate(["the often", "the once", "the never"])).select("doc_id", "text")
+    often, once, never = (row[1] for row in values(perplexities(model, texts), "doc_id", "perplexity"))
+    assert model.rare_tokens.sum() == 4 and often < once < never / 10
+
+
 def test_only_unanimously_good_labels_are_trusted(spark, either_join):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 0, 0), (5, None, 0), (6, 1, 0), (6, 0, 0), (None, 1)]
     docs = corpus(spark, [(n, "text") for n in [*range(8), None]])

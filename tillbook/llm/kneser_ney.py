@@ -6,6 +6,10 @@ task. To score a corpus, each block of documents sends its trigrams to the shard
 shards answer with one partial sum per document, and the sums are added up by block. (Chen and Goodman, "An
 empirical study of smoothing techniques for language modeling"; Brants et al., "Large language models in machine
 translation".)
+
+No word of the trusted text goes uncounted. A rare word is predicted in two steps, as in a class-based model: the
+trigrams predict its form, and a lexicon predicts the word among the rare ones of that form. The lexicon grows with
+the text, and is discounted, sharded and joined just as the n-grams are.
 """
 
 from __future__ import annotations
@@ -26,13 +30,18 @@ from pyspark.sql.types import StructType
 from tillbook.llm.corpus import text_or_empty
 from tillbook.llm.ngrams import (
     BOUNDARY,
+    ECHO,
+    FIRST_SPELLING,
     FIRST_WORD,
+    LOWER_CASE,
+    SPELLING_KEYS,
     TEXT_BYTES_PER_BLOCK,
     Vocabulary,
     pack,
     pack_sorted,
     ranges,
     run_starts,
+    spelling_forms,
     summed_counts,
     unpack,
     unpack_sorted,
@@ -47,7 +56,7 @@ MAX_SHARDS = 1 << 18
 LOOKUPS_PER_TASK = 10_000_000
 _TASKS_PER_PARTITION = 4
 
-# An id below the known words stands for many spellings, and each is taken to have this share of its probability.
+# Each spelling is taken to have this share of an echo's probability, and of what the lexicon leaves to new words.
 UNKNOWN_SPELLING = 1e-6
 
 # Log-probabilities are added as whole numbers of this unit, so that their order cannot change a sum.
@@ -55,7 +64,7 @@ _UNITS_PER_NAT = 1024
 _DOCUMENT_BITS = (MAX_BATCH_ROWS - 1).bit_length()
 
 # The parts of a shard, and then of the traffic, in the order in which a task has to see them.
-_BIGRAMS, _TRIGRAMS, _DOCUMENTS, _LOOKUPS = range(4)
+_BIGRAMS, _TRIGRAMS, _SPELLINGS, _DOCUMENTS, _LOOKUPS = range(5)
 
 _RUN_SCHEMA = "shard int, keys binary, counts binary"
 _COUNTS_SCHEMA = f"{_RUN_SCHEMA}, part int, block long, spectrum array<long>"
@@ -63,35 +72,43 @@ _COUNTS_SCHEMA = f"{_RUN_SCHEMA}, part int, block long, spectrum array<long>"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` holds the shards, and ``bounds`` the lowest trigram key of each."""
+    """``counts`` holds the shards, and ``bounds`` the lowest key of each.
+
+    Per form, ``rare_tokens`` is how often the lexicon's words occur, and ``novelty`` what they leave to new ones.
+    """
 
     vocabulary: Vocabulary
     bounds: np.ndarray
     counts: DataFrame
     unigrams: np.ndarray
     discounts: dict[int, np.ndarray]
+    rare_tokens: np.ndarray
+    novelty: np.ndarray
 
 
 def train_language_model(
     trusted: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, tokens_per_shard: int = TOKENS_PER_SHARD
 ) -> LanguageModel:
-    """Count every trigram of every ``text``. Null counts as empty, and no rows give a uniform model."""
+    """Count every trigram and every word of every ``text``. Null counts as empty, and no rows give a uniform model."""
     texts = trusted.select(text_or_empty().alias("text"))
     vocabulary = Vocabulary.of(texts, vocabulary_words)
     size, tokens = vocabulary.size, int(vocabulary.frequencies.sum())
     shards = max(math.ceil(tokens / tokens_per_shard), texts.sparkSession.sparkContext.defaultParallelism)
-    bounds = _shard_bounds(vocabulary, min(shards, MAX_SHARDS))
+    context_bounds = _context_bounds(vocabulary, min(shards, MAX_SHARDS))
+    bounds = np.concatenate([context_bounds, _lexicon_bounds(vocabulary, min(shards, MAX_SHARDS))])
 
-    trigrams = store(_trigram_counts(texts, vocabulary, bounds), "trigrams")
-    bigrams = store(_continuation_counts(trigrams, size, bounds), "bigrams")
-    counts = trigrams.unionByName(bigrams)
+    seen = store(_occurrence_counts(texts, vocabulary, bounds), "occurrences")
+    trigrams, lexicon = (seen.where(F.col("part") == part) for part in (_TRIGRAMS, _SPELLINGS))
+    bigrams = store(_continuation_counts(trigrams, size, context_bounds), "bigrams")
+    counts = seen.unionByName(bigrams)
 
-    spectra = {part: np.zeros(4) for part in (_BIGRAMS, _TRIGRAMS)}
+    spectra = {part: np.zeros(4) for part in (_BIGRAMS, _TRIGRAMS, _SPELLINGS)}
     by_count = counts.select("part", F.posexplode("spectrum")).groupBy("part", "pos").sum("col")
     for part, place, ngrams in by_count.collect():
         spectra[part][place] = ngrams
     discounts = {part: estimate_discounts(spectrum) for part, spectrum in spectra.items()}
-    return LanguageModel(vocabulary, bounds, counts.drop("spectrum"), _unigrams(bigrams, size), discounts)
+    by_form = _lexicon_totals(lexicon, discounts[_SPELLINGS])
+    return LanguageModel(vocabulary, bounds, counts.drop("spectrum"), _unigrams(bigrams, size), discounts, *by_form)
 
 
 def perplexities(model: LanguageModel, docs: DataFrame, lookups_per_task: int = LOOKUPS_PER_TASK) -> DataFrame:
@@ -100,6 +117,7 @@ def perplexities(model: LanguageModel, docs: DataFrame, lookups_per_task: int =
     The end of a text is predicted like a token, so a null or empty text has one token and a finite perplexity.
     """
     vocabulary, bounds, unigrams, discounts = model.vocabulary, model.bounds, model.unigrams, model.discounts
+    rare_tokens, novelty = model.rare_tokens, model.novelty
     docs = docs.drop("n_tokens", "perplexity").withColumn("text", text_or_empty())
     # A small model is copied into several lanes, so that a large corpus or a very common context has many tasks.
     mean_tokens = (vocabulary.frequencies.sum() + 1000) / (vocabulary.frequencies[BOUNDARY] + 1)
@@ -108,21 +126,26 @@ def perplexities(model: LanguageModel, docs: DataFrame, lookups_per_task: int =
     def ask(batches: Batches) -> Iterator[Sequence]:
         for number, batch in enumerate(bounded(batches, "text", TEXT_BYTES_PER_BLOCK)):
             block = TaskContext.get().partitionId() << 32 | number
-            keys, tokens = vocabulary.trigrams(batch["text"])
+            keys, tokens, spellings = vocabulary.keys(batch["text"])
             keys <<= _DOCUMENT_BITS
-            keys |= np.repeat(np.arange(batch.num_rows), tokens)
+            keys |= np.repeat(np.tile(np.arange(batch.num_rows), 2), np.concatenate([tokens, spellings]))
             keys.sort()
             by_shard = ranges(keys, bounds << _DOCUMENT_BITS)
             rows = [(shard, _LOOKUPS, block, pack_sorted(keys[at]), None) for shard, at in by_shard]
             carried = _serialised(batch.drop_columns("text"))
             yield list(zip(*rows, (rows[block % len(rows)][0], _DOCUMENTS, block, carried, pack(tokens))))
 
+    def load(part: int, rows: list[dict]) -> _Level | _Lexicon:
+        if part == _SPELLINGS:
+            return _Lexicon.of(rows, discounts[part], rare_tokens, novelty)
+        return _Level.of(rows, vocabulary.size, discounts[part])
+
     def answer(batches: Batches) -> Iterator[Sequence]:
         for _, arrivals in groupby(rows_of(batches), itemgetter("shard", "lane")):
-            levels = {part: _Level.of([], vocabulary.size, own) for part, own in discounts.items()}
+            levels = {part: load(part, []) for part in discounts}
             for part, rows in groupby(arrivals, itemgetter("part")):
                 if part in levels:
-                    levels[part] = _Level.of(list(rows), vocabulary.size, discounts[part])
+                    levels[part] = load(part, list(rows))
                     continue
                 for row in rows:
                     reply = _costs(row["keys"], levels, unigrams) if part == _LOOKUPS else (row["keys"], row["counts"])
@@ -163,9 +186,7 @@ class _Level:
 
     @classmethod
     def of(cls, rows: list[dict], size: int, discounts: np.ndarray) -> _Level:
-        """From packed runs in ascending order. A last key that nothing equals keeps every search in range."""
-        keys = np.concatenate([*(unpack_sorted(row["keys"]) for row in rows), [2**63 - 1]])
-        counts = np.concatenate([*(unpack(row["counts"]) for row in rows), [1]])
+        keys, counts = _unpacked(rows)
         starts = run_starts(keys // size)
         taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
         shares = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(keys)))
@@ -178,15 +199,46 @@ class _Level:
         return np.where(self.keys[at] == keys, self.shares[at], 0) + leftovers * lower_order
 
 
-def _costs(lookups: bytes, levels: dict[int, _Level], unigrams: np.ndarray) -> tuple[bytes, bytes]:
-    """The documents of a block that have trigrams in this shard, and for each the sum of their ``-log p``."""
-    pairs, size = unpack_sorted(lookups), len(unigrams)
-    starts = run_starts(pairs >> _DOCUMENT_BITS)
-    keys = pairs[starts] >> _DOCUMENT_BITS
+@dataclass(frozen=True)
+class _Lexicon:
+    """A shard of the rare words: each one's own share of its form, and what each form leaves to new words."""
+
+    keys: np.ndarray
+    shares: np.ndarray
+    novelty: np.ndarray
+
+    @classmethod
+    def of(cls, rows: list[dict], discounts: np.ndarray, rare_tokens: np.ndarray, novelty: np.ndarray) -> _Lexicon:
+        keys, counts = _unpacked(rows)
+        totals = np.maximum(rare_tokens, 1)[spelling_forms(keys)]
+        return cls(keys, (counts - discounts[np.minimum(counts, 3)]) / totals, novelty)
+
+    def probabilities(self, keys: np.ndarray) -> np.ndarray:
+        at, as_new = np.searchsorted(self.keys, keys), self.novelty[spelling_forms(keys)] * UNKNOWN_SPELLING
+        return np.where(self.keys[at] == keys, self.shares[at], 0) + as_new
+
+
+def _unpacked(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of runs in ascending order. A last key that nothing equals keeps every search in range."""
+    keys = np.concatenate([*(unpack_sorted(row["keys"]) for row in rows), [2**63 - 1]])
+    return keys, np.concatenate([*(unpack(row["counts"]) for row in rows), [1]])
+
+
+def _probabilities(keys: np.ndarray, levels: dict[int, _Level | _Lexicon], unigrams: np.ndarray) -> np.ndarray:
+    """The keys are those of one shard, so they are all trigrams or all spellings."""
+    if keys[0] >= FIRST_SPELLING:
+        return levels[_SPELLINGS].probabilities(keys)
+    size = len(unigrams)
     word = keys - keys // size * size
     bigram = levels[_BIGRAMS].probabilities(keys // size**2 * size + word, unigrams[word])
-    spelling = np.where((word == BOUNDARY) | (word >= FIRST_WORD), 1, UNKNOWN_SPELLING)
-    costs = np.rint(-np.log(levels[_TRIGRAMS].probabilities(keys, bigram) * spelling) * _UNITS_PER_NAT)
+    return levels[_TRIGRAMS].probabilities(keys, bigram) * np.where(word == ECHO, UNKNOWN_SPELLING, 1)
+
+
+def _costs(lookups: bytes, levels: dict[int, _Level | _Lexicon], unigrams: np.ndarray) -> tuple[bytes, bytes]:
+    """The documents of a block that have keys in this shard, and for each the sum of their ``-log p``."""
+    pairs = unpack_sorted(lookups)
+    starts = run_starts(pairs >> _DOCUMENT_BITS)
+    costs = np.rint(-np.log(_probabilities(pairs[starts] >> _DOCUMENT_BITS, levels, unigrams)) * _UNITS_PER_NAT)
     sums = np.bincount(pairs & (1 << _DOCUMENT_BITS) - 1, np.repeat(costs, np.diff(starts, append=len(pairs))))
     documents = np.flatnonzero(sums)
     return pack_sorted(documents), pack(sums[documents])
@@ -214,7 +266,7 @@ def _serialised(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _shard_bounds(vocabulary: Vocabulary, shards: int) -> np.ndarray:
+def _context_bounds(vocabulary: Vocabulary, shards: int) -> np.ndarray:
     """Keys that cut the contexts into ranges of about equal traffic, taking a context's words as independent."""
     shares = (vocabulary.frequencies + 1) / (vocabulary.frequencies + 1).sum()
     below, marks = np.cumsum(shares) - shares, np.arange(shards) / shards
@@ -223,6 +275,13 @@ def _shard_bounds(vocabulary: Vocabulary, shards: int) -> np.ndarray:
     return np.unique((previous * vocabulary.size + earlier) * vocabulary.size)
 
 
+def _lexicon_bounds(vocabulary: Vocabulary, context_shards: int) -> np.ndarray:
+    """Keys that cut the spellings into ranges with about as much traffic as a range of contexts has."""
+    rare_share = vocabulary.frequencies[LOWER_CASE:FIRST_WORD].sum() / max(vocabulary.frequencies.sum(), 1)
+    shards = max(math.ceil(context_shards * rare_share), 1)
+    return FIRST_SPELLING + np.arange(shards) * (SPELLING_KEYS // shards)
+
+
 def _runs(keys: np.ndarray, bounds: np.ndarray) -> list[Sequence]:
     """The columns of one row per shard, with how often each of its keys occurs."""
     keys, counts = np.unique(keys, return_counts=True)
@@ -242,14 +301,17 @@ def _spectrum(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
 
 
-def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary, bounds: np.ndarray) -> DataFrame:
+def _occurrence_counts(texts: DataFrame, vocabulary: Vocabulary, bounds: np.ndarray) -> DataFrame:
+    """How often each trigram and each rare word occurs, as one row per shard."""
+
     def count(batches: Batches) -> Iterator[Sequence]:
         for batch in bounded(batches, "text", TEXT_BYTES_PER_BLOCK):
-            yield _runs(vocabulary.trigrams(batch["text"])[0], bounds)
+            yield _runs(vocabulary.keys(batch["text"])[0], bounds)
 
     def combine(batches: Batches) -> Iterator[Sequence]:
         for shard, keys, counts in summed_counts(batches):
-            yield [[field] for field in (shard, pack_sorted(keys), pack(counts), _TRIGRAMS, 0, _spectrum(counts))]
+            part = _SPELLINGS if bounds[shard] >= FIRST_SPELLING else _TRIGRAMS
+            yield [[field] for field in (shard, pack_sorted(keys), pack(counts), part, 0, _spectrum(counts))]
 
     runs = map_batches(texts, count, _RUN_SCHEMA)
     return map_batches(_gathered(runs, F.col("shard"), len(bounds)), combine, _COUNTS_SCHEMA)
@@ -280,6 +342,22 @@ def _continuation_counts(trigrams: DataFrame, size: int, bounds: np.ndarray) ->
     return map_batches(_gathered(runs, F.col("shard"), len(bounds)), combine, _COUNTS_SCHEMA)
 
 
+def _lexicon_totals(lexicon: DataFrame, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per form: how often its rare words occur, and the share of that which their discounts free, or else all."""
+
+    def count(batches: Batches) -> Iterator[Sequence]:
+        for row in rows_of(batches, at_once=1):
+            yield spelling_forms(unpack_sorted(row["keys"])), unpack(row["counts"])
+
+    words = map_batches(lexicon.select("keys", "counts"), count, "form long, count long")
+    classes = words.groupBy("form", F.least("count", F.lit(3))).agg(F.count("*"), F.sum("count"))
+    tokens, freed = np.zeros(FIRST_WORD), np.zeros(FIRST_WORD)
+    for form, times, spellings, occurrences in sorted(classes.collect()):
+        tokens[form] += occurrences
+        freed[form] += spellings * discounts[times]
+    return tokens, np.divide(freed, tokens, out=np.ones(FIRST_WORD), where=tokens > 0)
+
+
 def _unigrams(bigrams: DataFrame, size: int) -> np.ndarray:
     """Each id's probability from how many different words precede it, interpolated with the uniform one."""
 

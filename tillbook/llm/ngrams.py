@@ -2,6 +2,9 @@
 
 A trigram ``u v w`` is the number with the digits ``v u w`` in base ``Vocabulary.size``. In that order, everything
 needed to predict a word from its context lies together, so a range of keys is a self-contained shard of a model.
+
+A rare word stands in its trigrams as its form. Which word it is, is a key of its own, above those of all trigrams:
+a hash of its spelling followed by its form. So there may be any number of words, and none needs a number.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +29,15 @@ TEXT_BYTES_PER_BLOCK = 8 << 20
 MAX_VOCABULARY = 100_000
 MAX_WORD_BYTES = 64
 
-# The ids below the known words: the edge of a text, a word that repeats the one before it, and unknown words by form.
+# The ids below the common words: the edge of a text, a word that repeats the one before it, and rare words by form.
 BOUNDARY, ECHO, LOWER_CASE, CAPITALISED, UPPER_CASE, NUMERIC, SYMBOLS = range(7)
 FIRST_WORD = 7
 
+# The keys of spellings start above MAX_VOCABULARY ** 3. Of a billion spellings, one in 17,000 shares its key.
+FIRST_SPELLING = 1 << 50
+_SPELLING_BITS = 44
+SPELLING_KEYS = FIRST_WORD << _SPELLING_BITS
+
 _KEYS_HELD = 2 << 20
 
 # What a byte is part of. Bytes beyond ASCII count as letters.
@@ -66,14 +75,14 @@ def forms(tokens: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known ``words``, most frequent first, and about how often each id occurs in the texts they came from."""
+    """The common ``words``, most frequent first, and about how often each id occurs in the texts they came from."""
 
     words: pa.Array
     frequencies: np.ndarray
 
     @classmethod
     def of(cls, texts: DataFrame, max_words: int) -> Vocabulary:
-        """The most frequent tokens that occur twice or more. Those seen once show the model how unknown words act."""
+        """The most frequent tokens that occur twice or more. All others are rare, and are known by their spelling."""
         if not 0 < max_words <= MAX_VOCABULARY:
             raise ValueError(f"a vocabulary has from 1 to {MAX_VOCABULARY} words")
         partial = map_batches(texts, _count_tokens, "word binary, form int, count long")
@@ -100,8 +109,11 @@ class Vocabulary:
     def size(self) -> int:
         return FIRST_WORD + len(self.words)
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key that ends at each token and at the end of each text, and how many of them each text has."""
+    def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' trigrams, then their rare words' spellings, and how many of either each text has.
+
+        A trigram ends at each token and at the end of each text.
+        """
         tokens, edges = split_tokens(texts)
         known = pc.index_in(tokens, value_set=self.words).fill_null(-1).to_numpy()
         ids = np.where(known < 0, forms(tokens), known + FIRST_WORD)
@@ -112,7 +124,21 @@ class Vocabulary:
         word = np.insert(ids, edges[1:], BOUNDARY)
         previous = np.roll(word, 1).astype(np.int64)
         earlier = np.where(previous == BOUNDARY, BOUNDARY, np.roll(word, 2))
-        return (previous * self.size + earlier) * self.size + word, np.diff(edges) + 1
+        trigrams = (previous * self.size + earlier) * self.size + word
+        rare = np.flatnonzero((ids >= LOWER_CASE) & (ids < FIRST_WORD))
+        spellings = FIRST_SPELLING + _hashes(tokens.take(rare)) * FIRST_WORD + ids[rare]
+        return np.concatenate([trigrams, spellings]), np.diff(edges) + 1, np.diff(np.searchsorted(rare, edges))
+
+
+def spelling_forms(keys: np.ndarray) -> np.ndarray:
+    """The form of the word behind each spelling's key."""
+    return (keys - FIRST_SPELLING) % FIRST_WORD
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    encoded = tokens.dictionary_encode()
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    return (digests >> 64 - _SPELLING_BITS).astype(np.int64)[encoded.indices.to_numpy()]
 
 
 def _count_tokens(batches: Batches) -> Iterator[list]:
