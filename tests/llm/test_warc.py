@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support import assert_matches_sql, frame, values
-from tillbook.llm import queries, sql
+from tillbook.llm import queries, sql, warc
 from tillbook.llm.warc import read_archives, resolve_revisits, write_archives
 from tillbook.llm.warc_format import FormatError, decode_chunks, encode_chunks, parse_records
 
@@ -105,6 +105,28 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
     ]
 
 
+def test_segments_that_make_no_record_are_named_however_many_claim_it(spark, tmp_path, either_join, monkeypatch):
+    # Made up for the test: a crawler that gave many captures one id, and one that gave them none.
+    monkeypatch.setattr(warc, "MAX_RECORD_BYTES", 100)
+    head = b"HTTP/1.1 200 OK\r\n\r\n"
+    records = [
+        *(record for n in range(300) for record in segments("reused", head, b"%d" % n)[1:]),
+        *(raw_record(b"%d" % n, Type="continuation", Segment_Number=n) for n in range(300)),
+        *segments("unnumbered", head, b"a", b"b")[::2],
+        raw_record(b"a", Type="continuation", Segment_Origin_ID="unnumbered", Segment_Number="two"),
+        *segments("huge", head, b"x" * (101 - len(head))),
+        *segments("fits", head, b"x" * (100 - len(head))),
+    ]
+    (tmp_path / "1.warc").write_bytes(b"".join(records))
+    assert values(read_archives(spark, tmp_path), "record_id", "problem", "payload") == [
+        ("fits", None, b"x" * (100 - len(head))),
+        ("huge", "too long for a row", None),
+        ("reused", "conflicting segments", None),
+        ("unnumbered", "missing segment", None),
+        (None, "segment without origin", None),
+    ]
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     assert write_archives(frame(spark, [], PAGES), tmp_path / "out").count() == 0
     assert resolve_revisits(read_archives(spark, tmp_path / "out")).count() == 0

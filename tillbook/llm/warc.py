@@ -3,7 +3,8 @@
 A crawler splits a long response into segments, which may end up in different files, and stores it as it came
 off the wire, in chunks. Reading undoes both. Segments are grouped by the record they continue, ordered by number
 and checked against the stated total length; then the chunk framing is decoded and the payload's digest verified.
-Only segments are shuffled. Files are streamed, so a task holds little more than one record.
+Only the segments of verified records are shuffled, so any number of faulty ones may claim one origin. Files are
+streamed, so a task holds little more than one record.
 """
 
 import base64
@@ -15,7 +16,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timezone
-from itertools import chain
+from itertools import chain, repeat
 from urllib.parse import quote
 
 from pyspark import TaskContext
@@ -43,6 +44,9 @@ MIN_REVISIT_BYTES = 1000
 SEGMENT_BYTES = 8 << 10
 CHUNK_BYTES = 2 << 10
 
+# A reassembled record is one Spark row, which with its header has to stay under 2 GiB.
+MAX_RECORD_BYTES = 2000 << 20
+
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
@@ -106,7 +110,8 @@ def read_archives(spark: SparkSession, path: Location) -> DataFrame:
     ``payload`` is the decoded body of a response, null for a revisit, and the block of any other record.
     ``refers_to`` is the ``record_id`` that a revisit stands for. Damage fails nothing and hides nothing: the
     record comes back without a payload and with its ``problem`` named, as does the unreadable rest of a file.
-    A repeated continuation counts once, and a repeated record gives a repeated row.
+    So does a record beyond ``MAX_RECORD_BYTES``. A repeated continuation counts once, and a repeated record gives
+    a repeated row. Segments are read and verified at once, and wait in the shared folder.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = listing.load(str(path)).select("path")
@@ -219,28 +224,42 @@ def _segment_row(archive: str, fields: dict, block: bytes) -> tuple:
     return origin, number, total, archive, json.dumps(fields) if opens else None, block
 
 
-def _reassemble(segments: DataFrame) -> DataFrame:
-    """Join each origin's segments. A group is one record, since copies of a segment merge before the shuffle."""
-    records = segments.groupBy("origin").agg(
-        F.sort_array(F.collect_set(F.struct("number", "block"))).alias("parts"),
+def _faulty_origins(segments: DataFrame) -> DataFrame:
+    """The ``problem`` of each origin whose segments do not make a record. Only numbers and hashes are shuffled."""
+    digest, number = F.xxhash64("block"), F.col("number")
+    numbered = segments.groupBy("origin", "number").agg(
+        (F.min(digest) != F.max(digest)).alias("conflicting"),
+        F.max(F.length("block")).alias("length"),
         F.max("total_length").alias("total_length"),
-        F.max(F.struct("header", "archive")).alias("first"),
-        F.greatest(F.count("header"), F.lit(1)).alias("copies"),
     )
-    numbers = F.col("parts.number")
-    length = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + F.length(part.block))
-    complete = (numbers == F.sequence(F.lit(1).cast("long"), F.size("parts"))) & F.col("total_length").isNotNull()
+    gapless = (F.min(number) == 1) & (F.max(number) == F.count(number)) & F.every(number.isNotNull())
+    length, total_length = F.sum("length"), F.max("total_length")
     problem = (
-        F.when(F.size(F.array_distinct(numbers)) < F.size(numbers), "conflicting segments")
-        .when(~complete, "missing segment")
-        .when(length != F.col("total_length"), "wrong total length")
+        F.when(F.bool_or("conflicting"), "conflicting segments")
+        .when(~gapless | total_length.isNull(), "missing segment")
+        .when(length != total_length, "wrong total length")
+        .when(length > MAX_RECORD_BYTES, "too long for a row")
+    )
+    return numbered.groupBy("origin").agg(problem.alias("problem")).dropna()
+
+
+def _reassemble(segments: DataFrame) -> DataFrame:
+    """Join each origin's segments. Only those of a verified record are gathered, and copies merge before they move."""
+    segments = store(segments, "segments")
+    judged = lookup_join(segments, Lookup.measured(_faulty_origins(segments), ["origin"]))
+    problem = F.when(F.col("origin").isNull(), "segment without origin").otherwise(F.col("problem"))
+    records = judged.groupBy("origin").agg(
+        F.sort_array(F.collect_set(F.when(problem.isNull(), F.struct("number", "block")))).alias("parts"),
+        F.max(problem).alias("problem"),
+        F.max(F.struct("header", "archive")).alias("first"),
+        F.greatest(F.count("header"), F.lit(1)).alias("copies"),
     )
-    checked = records.select("origin", "first.*", "copies", problem.alias("problem"), "parts.block")
+    checked = records.select("origin", "first.*", "copies", "problem", "parts.block")
 
     def joined(batches: Batches) -> Iterator[tuple]:
         for row in rows_of(batches):
             fields = json.loads(row["header"]) if row["header"] else {"warc-record-id": row["origin"]}
-            yield from [_decoded(row["archive"], fields, b"".join(row["block"]), row["problem"])] * row["copies"]
+            yield from repeat(_decoded(row["archive"], fields, b"".join(row["block"]), row["problem"]), row["copies"])
 
     return map_batches(checked, lambda batches: _in_batches(joined(batches)), _CAPTURE_SCHEMA)
 
