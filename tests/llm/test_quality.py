@@ -8,21 +8,18 @@ from tests.llm.support import CLASHING, LABELS, ODD_DOCUMENTS, corpus, prose, re
 from tests.support import frame, values
 from tillbook.llm import ngrams, queries
 from tillbook.llm.corpus import read_table
-from tillbook.llm.kneser_ney import UNKNOWN_SPELLING, perplexities, train_language_model
+from tillbook.llm.kneser_ney import UNSEEN_WORDS, perplexities, train_language_model
 from tillbook.llm.quality import TOLERANCE, classify_quality, drop_low_quality, trusted_documents
 
 
 class PlainModel:
     """Modified Kneser-Ney as the textbooks state it, for texts of lower-case words."""
 
-    def __init__(self, texts: list[str], max_words: int):
-        seen = Counter(word for text in texts for word in text.split())
-        self.known = set(sorted((word for word in seen if seen[word] > 1), key=lambda w: (-seen[w], w))[:max_words])
+    def __init__(self, texts: list[str]):
         trigrams = Counter(trigram for text in texts for trigram in self.trigrams(text))
         bigrams = Counter(trigram[1:] for trigram in trigrams)
-        spellings = Counter(("?spelling", word) for text in texts for word in self.rare_words(text))
         self.followers, self.discounts = defaultdict(dict), []
-        for counts in (Counter(bigram[1:] for bigram in bigrams), bigrams, trigrams, spellings):
+        for counts in (Counter(bigram[1:] for bigram in bigrams), bigrams, trigrams):
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
             n = Counter(counts.values())
@@ -32,14 +29,11 @@ class PlainModel:
 
     def trigrams(self, text: str) -> list[tuple]:
         words = text.split()
-        read = ["?echo" if w == before else w if w in self.known else "?word" for before, w in zip(["", *words], words)]
+        read = ["?echo" if w == before else w for before, w in zip(["", *words], words)]
         return list(zip(["|", "|", *read], ["|", *read], [*read, "|"]))
 
-    def rare_words(self, text: str) -> list[str]:
-        return [word for word, trigram in zip(text.split(), self.trigrams(text)) if trigram[-1] == "?word"]
-
     def probability(self, word: str, context: tuple) -> float:
-        lower = self.probability(word, context[1:]) if context else 1 / (len(self.known) + ngrams.FIRST_WORD)
+        lower = self.probability(word, context[1:]) if context else 1 / (len(self.followers[()]) + UNSEEN_WORDS)
         return self.interpolated(word, context, self.discounts[len(context)], lower)
 
     def interpolated(self, word: str, context: tuple, discounts: list[float], lower: float) -> float:
@@ -50,40 +44,49 @@ class PlainModel:
         return (own - discounts[min(own, 3)] + freed * lower) / sum(counts.values())
 
     def perplexity(self, text: str) -> float:
-        chances = [self.probability(w, (u, v)) * UNKNOWN_SPELLING ** (w == "?echo") for u, v, w in self.trigrams(text)]
-        rare = self.rare_words(text)
-        spelled = [self.interpolated(w, ("?spelling",), self.discounts[3], UNKNOWN_SPELLING) for w in rare]
-        return math.exp(-sum(map(math.log, chances + spelled)) / len(chances))
+        chances = [self.probability(w, (u, v)) / UNSEEN_WORDS ** (w == "?echo") for u, v, w in self.trigrams(text)]
+        return math.exp(-sum(map(math.log, chances)) / len(chances))
 
 
 def test_tokens_are_runs_of_one_kind_and_never_cross_texts():
     tokens, edges = ngrams.split_tokens(pa.array(["Né, 3x!!\n\nOK", "", "on  it", " "]))
     assert [token.as_py().decode() for token in tokens] == ["Né", ",", "3x", "!!", "\n\n", "OK", "on", "it"]
     assert edges.tolist() == [0, 6, 6, 8, 8]
-    forms = [ngrams.CAPITALISED, ngrams.SYMBOLS, ngrams.NUMERIC, ngrams.UPPER_CASE, ngrams.LOWER_CASE]
-    assert ngrams.forms(tokens)[[0, 1, 2, 5, 6]].tolist() == forms
 
 
-@pytest.mark.parametrize(("tokens_per_shard", "lookups_per_task"), [(10**6, 10**7), (250, 60)])
-def test_sharded_perplexities_are_those_of_the_plain_model(spark, tokens_per_shard, lookups_per_task):
+@pytest.mark.parametrize(("per_shard", "per_task", "per_pass"), [(10**6, 10**7, 10**7), (250, 60, 1500)])
+def test_sharded_perplexities_are_those_of_the_plain_model(spark, per_shard, per_task, per_pass):
     # One word makes up a third of these texts, so that its contexts span many shards.
     trusted = [prose(n, 100).replace(" a", " hot a").replace(" e", " hot e") for n in range(40)]
-    plain = PlainModel(trusted, 150)
+    plain = PlainModel(trusted)
     texts = [*trusted[:5], *(prose(n, 80, 900) for n in range(100, 125)), "", "hot hot hot hot", "never seen"]
-    model = train_language_model(corpus(spark, enumerate(trusted)), 150, tokens_per_shard)
-    scored = perplexities(model, corpus(spark, enumerate(texts)).select("doc_id", "text"), lookups_per_task)
+    model = train_language_model(corpus(spark, enumerate(trusted)), per_shard, per_pass)
+    scored = perplexities(model, corpus(spark, enumerate(texts)).select("doc_id", "text"), per_task, per_pass)
     assert values(scored) == [
-        (n, len(text.split()) + 1, pytest.approx(plain.perplexity(text), rel=1e-3)) for n, text in enumerate(texts)
+        (n, len(text.split()) + 1, pytest.approx(plain.perplexity(text), rel=1e-9)) for n, text in enumerate(texts)
     ]
-    assert model.unigrams.sum() == pytest.approx(1) and plain.discounts[2] != [0, 0.5, 1, 1.5]
+    unigrams = [plain.probability(word, ()) for word in plain.followers[()]]
+    assert sum(unigrams) + UNSEEN_WORDS * plain.probability("never", ()) == pytest.approx(1)
+    assert model.distinct(1) == len(unigrams) and plain.discounts[2] != [0, 0.5, 1, 1.5]
 
 
-def test_words_beyond_the_common_ones_are_told_from_words_never_seen(spark):
+def test_rare_words_are_told_from_words_never_seen(spark):
     trusted = ["the often the often the often the once the"]
-    model = train_language_model(corpus(spark, enumerate(trusted)), vocabulary_words=1)
+    model = train_language_model(corpus(spark, enumerate(trusted)))
     texts = corpus(spark, enumerate(["the often", "the once", "the never"])).select("doc_id", "text")
     often, once, never = (row[1] for row in values(perplexities(model, texts), "doc_id", "perplexity"))
-    assert model.rare_tokens.sum() == 4 and often < once < never / 10
+    assert model.tokens == 10 and often < once < never / 10
+
+
+def test_every_word_of_a_large_vocabulary_has_its_own_contexts(spark):
+    words = [f"w{n}" for n in range(120_000)]
+    trusted = [" ".join(words[start : start + 100]) for start in range(0, len(words), 100)] * 2
+    texts = [trusted[-1], " ".join(reversed(trusted[-1].split()))]
+    model = train_language_model(corpus(spark, enumerate(trusted)))
+    scored = perplexities(model, corpus(spark, enumerate(texts)).select("doc_id", "text"))
+    in_order, backwards = (row[1] for row in values(scored, "doc_id", "perplexity"))
+    assert in_order < backwards / 1000 and model.distinct(1) == len(words) + 1
+    assert [in_order, backwards] == pytest.approx(list(map(PlainModel(trusted).perplexity, texts)), rel=1e-9)
 
 
 def test_only_unanimously_good_labels_are_trusted(spark, either_join):

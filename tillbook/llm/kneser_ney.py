@@ -1,29 +1,30 @@
 """An interpolated modified Kneser-Ney trigram model that is trained and applied by sharded joins.
 
-The counts never meet in one place. They are split into ranges of contexts, each with its trigram counts and the
-continuation counts of its bigrams; only the vocabulary, the unigram probabilities and the discounts go to every
-task. To score a corpus, each block of documents sends its trigrams to the shards that hold their contexts, the
-shards answer with one partial sum per document, and the sums are added up by block. (Chen and Goodman, "An
-empirical study of smoothing techniques for language modeling"; Brants et al., "Large language models in machine
-translation".)
-
-No word of the trusted text goes uncounted. A rare word is predicted in two steps, as in a class-based model: the
-trigrams predict its form, and a lexicon predicts the word among the rare ones of that form. The lexicon grows with
-the text, and is discounted, sharded and joined just as the n-grams are.
+Every unigram, bigram and trigram of the trusted text is counted under its real words, and the counts never meet in
+one place. They are split into ranges of keys; only the discounts and a few totals go to every task. An n-gram's entry
+also sums up what follows it, so the followers of a common context need not share a shard. To score a corpus, each
+block of documents asks the shards once for each of its n-grams, and interpolates the counts that come back. (Chen and
+Goodman, "An empirical study of smoothing techniques for language modeling"; Brants et al., "Large language models in
+machine translation".)
+
+That traffic is several times the size of the text. So a large input is worked through in a bounded number of passes,
+and each pass frees its shuffle files before the next begins.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,134 +32,175 @@ from tillbook.llm.corpus import text_or_empty
 from tillbook.llm.ngrams import (
     BOUNDARY,
     ECHO,
-    FIRST_SPELLING,
-    FIRST_WORD,
-    LOWER_CASE,
-    SPELLING_KEYS,
     TEXT_BYTES_PER_BLOCK,
-    Vocabulary,
+    hashed_words,
+    keys_of,
     pack,
     pack_sorted,
+    pack_words,
     ranges,
-    run_starts,
-    spelling_forms,
-    summed_counts,
+    summed,
+    summed_runs,
+    trigrams_of,
     unpack,
     unpack_sorted,
+    unpack_words,
 )
-from tillbook.llm.tasks import MAX_BATCH_ROWS, Batches, bounded, map_batches, rows_of
-from tillbook.session import shuffle_partitions
-from tillbook.workspace import store
+from tillbook.llm.tasks import Batches, bounded, locate, map_batches, rows_of
+from tillbook.session import setting, shuffle_partitions
+from tillbook.workspace import Stage, lasting_folder, staging, store
 
-VOCABULARY_WORDS = 8192
 TOKENS_PER_SHARD = 2_000_000
 MAX_SHARDS = 1 << 18
 LOOKUPS_PER_TASK = 10_000_000
+TOKENS_PER_PASS = 12_000_000
+_MAX_COUNTING_PASSES = 3
+_MAX_SCORING_PASSES = 10
 _TASKS_PER_PARTITION = 4
+_BYTES_PER_TOKEN = 4
 
-# Each spelling is taken to have this share of an echo's probability, and of what the lexicon leaves to new words.
-UNKNOWN_SPELLING = 1e-6
+# Unigrams are interpolated with an even choice among the words that were seen and this many that were not.
+UNSEEN_WORDS = 1_000_000
 
-# Log-probabilities are added as whole numbers of this unit, so that their order cannot change a sum.
-_UNITS_PER_NAT = 1024
-_DOCUMENT_BITS = (MAX_BATCH_ROWS - 1).bit_length()
+_ORDERS = (1, 2, 3)
 
-# The parts of a shard, and then of the traffic, in the order in which a task has to see them.
-_BIGRAMS, _TRIGRAMS, _SPELLINGS, _DOCUMENTS, _LOOKUPS = range(5)
+# Among lookups and replies, the row that carries a block's documents has this in place of an order.
+_DOCUMENTS = 0
 
-_RUN_SCHEMA = "shard int, keys binary, counts binary"
-_COUNTS_SCHEMA = f"{_RUN_SCHEMA}, part int, block long, spectrum array<long>"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_RUN_SCHEMA = "shard int, ngrams binary, counts binary"
+_COUNTS_SCHEMA = f"{_RUN_SCHEMA}, spectrum array<long>"
+_TRAFFIC_SCHEMA = "shard int, n int, block long, keys binary, counts binary"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``counts`` holds the shards, and ``bounds`` the lowest key of each.
+class _Table:
+    """The keys and counts of order ``n``, as a Parquet folder for each of the ``shards`` that has any.
 
-    Per form, ``rare_tokens`` is how often the lexicon's words occur, and ``novelty`` what they leave to new ones.
+    A trigram's count is how often it occurs, and a shorter n-gram's how many different words precede it. The shorter
+    ones have four more as a context: the sum of their followers' counts, and how many of those are 1, 2 and more.
+    ``spectrum`` has the sum of all n-grams' counts, and how many are 1, 2, 3, 4 and more.
     """
 
-    vocabulary: Vocabulary
+    n: int
+    path: str
+    shards: frozenset[int]
+    spectrum: np.ndarray
+
+    @classmethod
+    def of(cls, counts: DataFrame, n: int) -> _Table:
+        def keyed(batches: Batches) -> Iterator[Sequence]:
+            for row in rows_of(batches, at_once=1):
+                yield [row["shard"]], [pack_sorted(keys_of(_ngrams(row, n)))], [row["counts"]]
+
+        path = lasting_folder(counts.sparkSession, "ngrams").path
+        rows = map_batches(counts.drop("spectrum"), keyed, "shard int, keys binary, counts binary")
+        rows.write.parquet(path, partitionBy="shard")
+        spectra = dict(counts.select("shard", "spectrum").collect())
+        return cls(n, path, frozenset(spectra), sum(spectra.values(), np.zeros(6, np.int64)))
+
+    def read(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """A shard's ascending keys and their counts. An empty one has a single key whose counts are zero."""
+        if shard not in self.shards:
+            return np.zeros(1, np.uint64), np.zeros((_counts_per_ngram(self.n), 1), np.int64)
+        system, folder = locate(self.path)
+        (row,) = pq.read_table(f"{folder}/shard={shard}", filesystem=system, use_threads=False).to_pylist()
+        return unpack_sorted(row["keys"]), _counts(row, self.n)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The lowest key of each shard, the counts of each order, and how many texts they came from."""
+
     bounds: np.ndarray
-    counts: DataFrame
-    unigrams: np.ndarray
-    discounts: dict[int, np.ndarray]
-    rare_tokens: np.ndarray
-    novelty: np.ndarray
+    tables: dict[int, _Table]
+    texts: int
+
+    @property
+    def tokens(self) -> int:
+        return int(self.tables[3].spectrum[0])
+
+    def distinct(self, n: int) -> int:
+        """How many different n-grams of an order were counted."""
+        return int(self.tables[n].spectrum[1:].sum())
 
 
 def train_language_model(
-    trusted: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, tokens_per_shard: int = TOKENS_PER_SHARD
+    trusted: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD, tokens_per_pass: int = TOKENS_PER_PASS
 ) -> LanguageModel:
-    """Count every trigram and every word of every ``text``. Null counts as empty, and no rows give a uniform model."""
-    texts = trusted.select(text_or_empty().alias("text"))
-    vocabulary = Vocabulary.of(texts, vocabulary_words)
-    size, tokens = vocabulary.size, int(vocabulary.frequencies.sum())
-    shards = max(math.ceil(tokens / tokens_per_shard), texts.sparkSession.sparkContext.defaultParallelism)
-    context_bounds = _context_bounds(vocabulary, min(shards, MAX_SHARDS))
-    bounds = np.concatenate([context_bounds, _lexicon_bounds(vocabulary, min(shards, MAX_SHARDS))])
-
-    seen = store(_occurrence_counts(texts, vocabulary, bounds), "occurrences")
-    trigrams, lexicon = (seen.where(F.col("part") == part) for part in (_TRIGRAMS, _SPELLINGS))
-    bigrams = store(_continuation_counts(trigrams, size, context_bounds), "bigrams")
-    counts = seen.unionByName(bigrams)
-
-    spectra = {part: np.zeros(4) for part in (_BIGRAMS, _TRIGRAMS, _SPELLINGS)}
-    by_count = counts.select("part", F.posexplode("spectrum")).groupBy("part", "pos").sum("col")
-    for part, place, ngrams in by_count.collect():
-        spectra[part][place] = ngrams
-    discounts = {part: estimate_discounts(spectrum) for part, spectrum in spectra.items()}
-    by_form = _lexicon_totals(lexicon, discounts[_SPELLINGS])
-    return LanguageModel(vocabulary, bounds, counts.drop("spectrum"), _unigrams(bigrams, size), discounts, *by_form)
-
-
-def perplexities(model: LanguageModel, docs: DataFrame, lookups_per_task: int = LOOKUPS_PER_TASK) -> DataFrame:
+    """Count every n-gram of every ``text``. Null counts as empty, and no rows give a uniform model."""
+    spark, texts = trusted.sparkSession, trusted.select(text_or_empty().alias("text"))
+    rows, tokens = _extent(texts)
+    shards = min(max(math.ceil(tokens / tokens_per_shard), spark.sparkContext.defaultParallelism), MAX_SHARDS)
+    bounds = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+    passes = min(math.ceil(tokens / tokens_per_pass), _MAX_COUNTING_PASSES)
+    tables = {}
+
+    def counted(n: int, runs: Callable[[_Pass], DataFrame], stage: Stage) -> DataFrame:
+        parts = (_Pass(bounds, number, passes) for number in range(passes))
+        return _one_by_one([_summed_shards(runs(part), n, part) for part in parts], stage)
+
+    # An order's words are needed only to count the order below it. After that, its keys are enough.
+    with staging(spark) as stage:
+        with staging(spark) as brief_stage:
+            trigrams = counted(3, partial(_trigram_runs, texts), brief_stage)
+            bigrams = counted(2, partial(_shorter_runs, trigrams, 2), stage)
+            tables[3] = _Table.of(trigrams, 3)
+        tables[2] = _Table.of(bigrams, 2)
+        tables[1] = _Table.of(counted(1, partial(_shorter_runs, bigrams, 1), stage), 1)
+    return LanguageModel(bounds, tables, rows)
+
+
+def perplexities(
+    model: LanguageModel,
+    docs: DataFrame,
+    lookups_per_task: int = LOOKUPS_PER_TASK,
+    tokens_per_pass: int = TOKENS_PER_PASS,
+) -> DataFrame:
     """Each row without its ``text``, and with that text's ``n_tokens`` and ``perplexity``. Keep the rows narrow.
 
     The end of a text is predicted like a token, so a null or empty text has one token and a finite perplexity.
     """
-    vocabulary, bounds, unigrams, discounts = model.vocabulary, model.bounds, model.unigrams, model.discounts
-    rare_tokens, novelty = model.rare_tokens, model.novelty
-    docs = docs.drop("n_tokens", "perplexity").withColumn("text", text_or_empty())
-    # A small model is copied into several lanes, so that a large corpus or a very common context has many tasks.
-    mean_tokens = (vocabulary.frequencies.sum() + 1000) / (vocabulary.frequencies[BOUNDARY] + 1)
-    lanes = math.ceil(min((docs.count() + 1) * mean_tokens / lookups_per_task, _max_tasks(docs)) / len(bounds))
+    bounds, spectra = model.bounds, {n: table.spectrum for n, table in model.tables.items()}
+    scores = StructType.fromDDL("n_tokens long, perplexity double")
+    docs = docs.drop(*scores.names).withColumn("text", text_or_empty())
+    tokens = _extent(docs)[1]
+    passes = min(math.ceil(tokens / tokens_per_pass), _MAX_SCORING_PASSES)
+    # A small model is read in several lanes, so that a large corpus has many tasks.
+    lanes = math.ceil(min(tokens / passes / lookups_per_task, _max_tasks(docs)) / len(bounds))
 
     def ask(batches: Batches) -> Iterator[Sequence]:
         for number, batch in enumerate(bounded(batches, "text", TEXT_BYTES_PER_BLOCK)):
-            block = TaskContext.get().partitionId() << 32 | number
-            keys, tokens, spellings = vocabulary.keys(batch["text"])
-            keys <<= _DOCUMENT_BITS
-            keys |= np.repeat(np.tile(np.arange(batch.num_rows), 2), np.concatenate([tokens, spellings]))
-            keys.sort()
-            by_shard = ranges(keys, bounds << _DOCUMENT_BITS)
-            rows = [(shard, _LOOKUPS, block, pack_sorted(keys[at]), None) for shard, at in by_shard]
+            partition = TaskContext.get().partitionId()
+            block = partition << 32 | number
+            words = hashed_words(batch["text"])
             carried = _serialised(batch.drop_columns("text"))
-            yield list(zip(*rows, (rows[block % len(rows)][0], _DOCUMENTS, block, carried, pack(tokens))))
-
-    def load(part: int, rows: list[dict]) -> _Level | _Lexicon:
-        if part == _SPELLINGS:
-            return _Lexicon.of(rows, discounts[part], rare_tokens, novelty)
-        return _Level.of(rows, vocabulary.size, discounts[part])
-
-    def answer(batches: Batches) -> Iterator[Sequence]:
-        for _, arrivals in groupby(rows_of(batches), itemgetter("shard", "lane")):
-            levels = {part: load(part, []) for part in discounts}
-            for part, rows in groupby(arrivals, itemgetter("part")):
-                if part in levels:
-                    levels[part] = load(part, list(rows))
-                    continue
-                for row in rows:
-                    reply = _costs(row["keys"], levels, unigrams) if part == _LOOKUPS else (row["keys"], row["counts"])
-                    yield [[field] for field in (row["block"], part, *reply)]
-
-    lookups = map_batches(_in_fixed_order(docs), ask, "shard int, part int, block long, keys binary, counts binary")
-    lookups = lookups.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
-    copies = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    tile = F.col("shard") * lanes + F.col("lane")
-    tiles = _gathered(copies.unionByName(lookups), tile, len(bounds) * lanes, "part", "block")
-    replies = map_batches(tiles, answer, "block long, part int, keys binary, counts binary")
-    schema = StructType([*docs.drop("text").schema, *StructType.fromDDL("n_tokens long, perplexity double")])
-    return map_batches(replies.repartition("block").sortWithinPartitions("block", "part"), _add_up, schema)
+            rows = [((partition + number) % len(bounds), _DOCUMENTS, block, carried, pack_words(words))]
+            trigrams = trigrams_of(words)
+            for n in _ORDERS:
+                keys = np.sort(_wanted_keys(trigrams, n))
+                keys = keys[np.append(True, keys[1:] != keys[:-1])]
+                rows += [(shard, n, block, pack_sorted(keys[at]), None) for shard, at in ranges(keys, bounds)]
+            yield list(zip(*rows))
+
+    def score(batches: Batches) -> Iterator[Sequence]:
+        for _, rows in groupby(rows_of(batches), itemgetter("block")):
+            opening = next(rows)
+            documents = pa.ipc.open_stream(opening["keys"]).read_next_batch()
+            found = {n: np.hstack([_counts(row, n) for row in run]) for n, run in groupby(rows, itemgetter("n"))}
+            yield [*documents.columns, *_scores(unpack_words(opening["counts"]), found, spectra)]
+
+    def scored(number: int) -> DataFrame:
+        chosen = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(passes)) == number)
+        lookups = map_batches(_in_fixed_order(chosen), ask, _TRAFFIC_SCHEMA)
+        tile = F.col("shard") * lanes + F.pmod(F.hash("block"), F.lit(lanes))
+        tiles = _gathered(lookups, tile, len(bounds) * lanes, "n")
+        replies = map_batches(tiles, partial(_answer, model.tables), _TRAFFIC_SCHEMA)
+        by_block = replies.repartition("block").sortWithinPartitions("block", "n", "shard")
+        return map_batches(by_block, score, StructType([*docs.drop("text").schema, *scores]))
+
+    return _one_by_one([scored(number) for number in range(passes)], partial(store, label="perplexities"))
 
 
 def estimate_discounts(spectrum: Sequence[float]) -> np.ndarray:
@@ -176,82 +218,70 @@ def estimate_discounts(spectrum: Sequence[float]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Level:
-    """One order of a shard: each n-gram's own share of its context, and what each context leaves to lower orders."""
+    """One order, per token: its n-gram's count, the sum of the counts in its context, and what their discounts free."""
 
-    size: int
-    keys: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    leftovers: np.ndarray
+    discounts: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    freed: np.ndarray
 
-    @classmethod
-    def of(cls, rows: list[dict], size: int, discounts: np.ndarray) -> _Level:
-        keys, counts = _unpacked(rows)
-        starts = run_starts(keys // size)
-        taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
-        shares = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(keys)))
-        return cls(size, keys, shares, keys[starts] // size, np.add.reduceat(taken, starts) / totals)
+    def taken(self, counts: np.ndarray) -> np.ndarray:
+        return self.discounts[np.minimum(counts, 3)]
 
-    def probabilities(self, keys: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
-        contexts = keys // self.size
-        at, context_at = np.searchsorted(self.keys, keys), np.searchsorted(self.contexts, contexts)
-        leftovers = np.where(self.contexts[context_at] == contexts, self.leftovers[context_at], 1)
-        return np.where(self.keys[at] == keys, self.shares[at], 0) + leftovers * lower_order
+    def probabilities(self, lower_order: np.ndarray | float) -> np.ndarray:
+        mass = self.counts - self.taken(self.counts) + self.freed * lower_order
+        return np.where(self.totals > 0, mass / np.maximum(self.totals, 1), lower_order)
 
 
-@dataclass(frozen=True)
-class _Lexicon:
-    """A shard of the rare words: each one's own share of its form, and what each form leaves to new words."""
+def _wanted_keys(trigrams: np.ndarray, n: int) -> np.ndarray:
+    """The keys of the n-grams that end at each token, and last that of the one which comes before a text."""
+    return np.append(keys_of(trigrams[-n:]), keys_of(np.full((n, 1), BOUNDARY)))
 
-    keys: np.ndarray
-    shares: np.ndarray
-    novelty: np.ndarray
 
-    @classmethod
-    def of(cls, rows: list[dict], discounts: np.ndarray, rare_tokens: np.ndarray, novelty: np.ndarray) -> _Lexicon:
-        keys, counts = _unpacked(rows)
-        totals = np.maximum(rare_tokens, 1)[spelling_forms(keys)]
-        return cls(keys, (counts - discounts[np.minimum(counts, 3)]) / totals, novelty)
-
-    def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        at, as_new = np.searchsorted(self.keys, keys), self.novelty[spelling_forms(keys)] * UNKNOWN_SPELLING
-        return np.where(self.keys[at] == keys, self.shares[at], 0) + as_new
-
-
-def _unpacked(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of runs in ascending order. A last key that nothing equals keeps every search in range."""
-    keys = np.concatenate([*(unpack_sorted(row["keys"]) for row in rows), [2**63 - 1]])
-    return keys, np.concatenate([*(unpack(row["counts"]) for row in rows), [1]])
-
-
-def _probabilities(keys: np.ndarray, levels: dict[int, _Level | _Lexicon], unigrams: np.ndarray) -> np.ndarray:
-    """The keys are those of one shard, so they are all trigrams or all spellings."""
-    if keys[0] >= FIRST_SPELLING:
-        return levels[_SPELLINGS].probabilities(keys)
-    size = len(unigrams)
-    word = keys - keys // size * size
-    bigram = levels[_BIGRAMS].probabilities(keys // size**2 * size + word, unigrams[word])
-    return levels[_TRIGRAMS].probabilities(keys, bigram) * np.where(word == ECHO, UNKNOWN_SPELLING, 1)
-
-
-def _costs(lookups: bytes, levels: dict[int, _Level | _Lexicon], unigrams: np.ndarray) -> tuple[bytes, bytes]:
-    """The documents of a block that have keys in this shard, and for each the sum of their ``-log p``."""
-    pairs = unpack_sorted(lookups)
-    starts = run_starts(pairs >> _DOCUMENT_BITS)
-    costs = np.rint(-np.log(_probabilities(pairs[starts] >> _DOCUMENT_BITS, levels, unigrams)) * _UNITS_PER_NAT)
-    sums = np.bincount(pairs & (1 << _DOCUMENT_BITS) - 1, np.repeat(costs, np.diff(starts, append=len(pairs))))
-    documents = np.flatnonzero(sums)
-    return pack_sorted(documents), pack(sums[documents])
-
-
-def _add_up(batches: Batches) -> Iterator[list]:
-    for _, rows in groupby(rows_of(batches), itemgetter("block")):
-        opening = next(rows)
-        documents, tokens = pa.ipc.open_stream(opening["keys"]).read_next_batch(), unpack(opening["counts"])
-        costs = np.zeros(len(tokens), np.int64)
+def _answer(tables: dict[int, _Table], batches: Batches) -> Iterator[Sequence]:
+    """The counts of the keys asked for, in their order and with zeros for unknown ones. Documents pass through."""
+    for (shard, n), rows in groupby(rows_of(batches, at_once=8), itemgetter("shard", "n")):
+        if n == _DOCUMENTS:
+            yield from ([[field] for field in row.values()] for row in rows)
+            continue
+        keys, counts = tables[n].read(shard)
         for row in rows:
-            costs[unpack_sorted(row["keys"])] += unpack(row["counts"])
-        yield [*documents.columns, tokens, np.exp(costs / (tokens * _UNITS_PER_NAT))]
+            asked = unpack_sorted(row["keys"])
+            at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+            reply = pack(counts.take(at, axis=1) * (keys[at] == asked))
+            yield [[field] for field in (shard, n, row["block"], None, reply)]
+
+
+def _levels(trigrams: np.ndarray, found: dict[int, np.ndarray], spectra: dict[int, np.ndarray]) -> dict[int, _Level]:
+    """Deal a block's counts out to its tokens. A token's context is the shorter n-gram that ends just before it."""
+    discounts = {n: estimate_discounts(spectra[n][1:5]) for n in _ORDERS}
+    totals = np.broadcast_to(spectra[1][0], trigrams.shape[1])
+    freed = np.broadcast_to(discounts[1][[1, 2, 3, 3, 3]] @ spectra[1][1:], trigrams.shape[1])
+    levels = {}
+    for n in _ORDERS:
+        at = np.unique(_wanted_keys(trigrams, n), return_inverse=True)[1]
+        levels[n] = _Level(discounts[n], found[n][0][at[:-1]], totals, freed)
+        if n + 1 in _ORDERS:
+            before = np.where(trigrams[1] == BOUNDARY, at[-1], np.roll(at[:-1], 1))
+            totals = found[n][1][before]
+            freed = sum(taken * followers for taken, followers in zip(discounts[n + 1][1:], found[n][2:]))[before]
+    return levels
+
+
+def _scores(words: np.ndarray, found: dict[int, np.ndarray], spectra: dict[int, np.ndarray]) -> list:
+    """The columns that ``perplexities`` adds, for the texts of a block."""
+    tokens = np.diff(np.flatnonzero(words == BOUNDARY), prepend=-1)
+    texts, trigrams = np.repeat(np.arange(len(tokens)), tokens), trigrams_of(words)
+
+    def perplexity(levels: dict[int, _Level], at: np.ndarray | slice) -> np.ndarray:
+        chances = 1 / (spectra[1][1:].sum() + UNSEEN_WORDS)
+        for n in _ORDERS:
+            chances = levels[n].probabilities(chances)
+        chances[words[at] == ECHO] /= UNSEEN_WORDS
+        return np.exp(np.bincount(texts[at], -np.log(chances), len(tokens)) / tokens)
+
+    levels = _levels(trigrams, found, spectra)
+    return [tokens, perplexity(levels, slice(None))]
 
 
 def _in_fixed_order(docs: DataFrame) -> DataFrame:
@@ -266,28 +296,6 @@ def _serialised(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _context_bounds(vocabulary: Vocabulary, shards: int) -> np.ndarray:
-    """Keys that cut the contexts into ranges of about equal traffic, taking a context's words as independent."""
-    shares = (vocabulary.frequencies + 1) / (vocabulary.frequencies + 1).sum()
-    below, marks = np.cumsum(shares) - shares, np.arange(shards) / shards
-    previous = np.searchsorted(below, marks, "right") - 1
-    earlier = np.searchsorted(below, (marks - below[previous]) / shares[previous], "right") - 1
-    return np.unique((previous * vocabulary.size + earlier) * vocabulary.size)
-
-
-def _lexicon_bounds(vocabulary: Vocabulary, context_shards: int) -> np.ndarray:
-    """Keys that cut the spellings into ranges with about as much traffic as a range of contexts has."""
-    rare_share = vocabulary.frequencies[LOWER_CASE:FIRST_WORD].sum() / max(vocabulary.frequencies.sum(), 1)
-    shards = max(math.ceil(context_shards * rare_share), 1)
-    return FIRST_SPELLING + np.arange(shards) * (SPELLING_KEYS // shards)
-
-
-def _runs(keys: np.ndarray, bounds: np.ndarray) -> list[Sequence]:
-    """The columns of one row per shard, with how often each of its keys occurs."""
-    keys, counts = np.unique(keys, return_counts=True)
-    return list(zip(*((shard, pack_sorted(keys[at]), pack(counts[at])) for shard, at in ranges(keys, bounds))))
-
-
 def _max_tasks(df: DataFrame) -> int:
     return _TASKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
 
@@ -297,79 +305,80 @@ def _gathered(df: DataFrame, group: Column, groups: int, *order: str) -> DataFra
     return df.repartitionById(min(groups, _max_tasks(df)), group).sortWithinPartitions(group, *order)
 
 
-def _spectrum(counts: np.ndarray) -> list[int]:
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
+def _counts_per_ngram(n: int) -> int:
+    return 1 if n == _ORDERS[-1] else 5
 
 
-def _occurrence_counts(texts: DataFrame, vocabulary: Vocabulary, bounds: np.ndarray) -> DataFrame:
-    """How often each trigram and each rare word occurs, as one row per shard."""
+def _ngrams(row: dict, n: int) -> np.ndarray:
+    return unpack_words(row["ngrams"]).reshape(n, -1)
 
-    def count(batches: Batches) -> Iterator[Sequence]:
-        for batch in bounded(batches, "text", TEXT_BYTES_PER_BLOCK):
-            yield _runs(vocabulary.keys(batch["text"])[0], bounds)
 
-    def combine(batches: Batches) -> Iterator[Sequence]:
-        for shard, keys, counts in summed_counts(batches):
-            part = _SPELLINGS if bounds[shard] >= FIRST_SPELLING else _TRIGRAMS
-            yield [[field] for field in (shard, pack_sorted(keys), pack(counts), part, 0, _spectrum(counts))]
+def _counts(row: dict, n: int) -> np.ndarray:
+    return unpack(row["counts"]).reshape(_counts_per_ngram(n), -1)
 
-    runs = map_batches(texts, count, _RUN_SCHEMA)
-    return map_batches(_gathered(runs, F.col("shard"), len(bounds)), combine, _COUNTS_SCHEMA)
 
+def _extent(texts: DataFrame) -> tuple[int, int]:
+    """How many texts there are, and roughly how many tokens, but at least one."""
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return rows, rows + (size or 0) // _BYTES_PER_TOKEN + 1
 
-def _continuation_counts(trigrams: DataFrame, size: int, bounds: np.ndarray) -> DataFrame:
-    """For each bigram, how many different words precede it.
 
-    A frequent word's contexts span several shards. Its bigrams are summed in the last of them and copied to the
-    others, and such a copy has no ``spectrum``.
-    """
-    first_words = bounds // size**2
+def _one_by_one(parts: list[DataFrame], stage: Stage) -> DataFrame:
+    """The rows of all parts. Each is written, and its shuffle files are freed, before the next is computed."""
+    with setting(parts[0].sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        return reduce(DataFrame.unionByName, map(stage, parts))
 
-    def count(batches: Batches) -> Iterator[Sequence]:
-        for row in rows_of(batches, at_once=1):
-            keys = unpack_sorted(row["keys"])
-            yield _runs(keys // size**2 * size + keys % size, first_words * size)
 
-    def combine(batches: Batches) -> Iterator[Sequence]:
-        for home, keys, counts in summed_counts(batches):
-            shared = slice(np.searchsorted(keys, (first_words[home] + 1) * size))
-            copy = pack_sorted(keys[shared]), pack(counts[shared]), _BIGRAMS, home, None
-            sharers = range(max(np.searchsorted(first_words, first_words[home]) - 1, 0), home)
-            own = home, pack_sorted(keys), pack(counts), _BIGRAMS, home, _spectrum(counts)
-            yield list(zip(own, *((shard, *copy) for shard in sharers)))
+@dataclass(frozen=True)
+class _Pass:
+    """One of the ``passes`` to which the shards are dealt in turn while they are counted."""
 
-    runs = map_batches(trigrams.select("keys"), count, _RUN_SCHEMA)
-    return map_batches(_gathered(runs, F.col("shard"), len(bounds)), combine, _COUNTS_SCHEMA)
+    bounds: np.ndarray
+    number: int
+    passes: int
 
+    def runs(self, ngrams: np.ndarray, counts: Sequence[np.ndarray | int]) -> list[Sequence]:
+        """The columns of one row per shard of this pass, with its different n-grams and their sums of each count."""
+        shards = np.searchsorted(self.bounds, keys_of(ngrams), "right") - 1
+        own = np.flatnonzero(shards % self.passes == self.number)
+        if not len(own):
+            return []
+        ngrams, sums = summed(ngrams.take(own, axis=1), (np.broadcast_to(row, len(shards))[own] for row in counts))
+        by_shard = ranges(keys_of(ngrams), self.bounds)
+        return list(zip(*((shard, pack_words(ngrams[:, at]), pack(sums[:, at])) for shard, at in by_shard)))
 
-def _lexicon_totals(lexicon: DataFrame, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per form: how often its rare words occur, and the share of that which their discounts free, or else all."""
+
+def _trigram_runs(texts: DataFrame, part: _Pass) -> DataFrame:
+    """How often each trigram occurs in each block."""
 
     def count(batches: Batches) -> Iterator[Sequence]:
-        for row in rows_of(batches, at_once=1):
-            yield spelling_forms(unpack_sorted(row["keys"])), unpack(row["counts"])
+        for batch in bounded(batches, "text", TEXT_BYTES_PER_BLOCK):
+            yield part.runs(trigrams_of(hashed_words(batch["text"])), [1])
 
-    words = map_batches(lexicon.select("keys", "counts"), count, "form long, count long")
-    classes = words.groupBy("form", F.least("count", F.lit(3))).agg(F.count("*"), F.sum("count"))
-    tokens, freed = np.zeros(FIRST_WORD), np.zeros(FIRST_WORD)
-    for form, times, spellings, occurrences in sorted(classes.collect()):
-        tokens[form] += occurrences
-        freed[form] += spellings * discounts[times]
-    return tokens, np.divide(freed, tokens, out=np.ones(FIRST_WORD), where=tokens > 0)
+    return map_batches(texts, count, _RUN_SCHEMA)
 
 
-def _unigrams(bigrams: DataFrame, size: int) -> np.ndarray:
-    """Each id's probability from how many different words precede it, interpolated with the uniform one."""
+def _shorter_runs(longer: DataFrame, n: int, part: _Pass) -> DataFrame:
+    """What each shard of order ``n + 1`` adds to the counts of the n-grams that its own end and begin with."""
 
     def count(batches: Batches) -> Iterator[Sequence]:
         for row in rows_of(batches, at_once=1):
-            yield np.unique(unpack_sorted(row["keys"]) % size, return_counts=True)
-
-    partial = map_batches(bigrams.where(F.col("spectrum").isNotNull()).select("keys"), count, "word long, count long")
-    counts = np.zeros(size, np.int64)
-    for word, preceding in partial.groupBy("word").sum("count").collect():
-        counts[word] = preceding
-    if not counts.any():
-        return np.full(size, 1 / size)
-    taken = estimate_discounts(_spectrum(counts))[np.minimum(counts, 3)]
-    return (counts - taken + taken.mean()) / counts.sum()
+            ngrams, counts = _ngrams(row, n + 1), _counts(row, n + 1)[0]
+            # The bigram before a text may be only a context, with a count of zero.
+            yield part.runs(ngrams[1:], [counts > 0, 0, 0, 0, 0])
+            yield part.runs(ngrams[:-1], [0, counts, counts == 1, counts == 2, counts > 2])
+
+    return map_batches(longer.select("ngrams", "counts"), count, _RUN_SCHEMA)
+
+
+def _summed_shards(runs: DataFrame, n: int, part: _Pass) -> DataFrame:
+    """The sums of the runs of one order, as one row per shard."""
+
+    def combine(batches: Batches) -> Iterator[Sequence]:
+        for shard, rows in groupby(rows_of(batches, at_once=8), itemgetter("shard")):
+            ngrams, counts = summed_runs((_ngrams(row, n), _counts(row, n)) for row in rows)
+            spectrum = [int(counts[0].sum()), *np.bincount(np.minimum(counts[0], 5), minlength=6)[1:].tolist()]
+            yield [[field] for field in (shard, pack_words(ngrams), pack(counts), spectrum)]
+
+    turn = (F.col("shard") / part.passes).cast("int")
+    return map_batches(_gathered(runs, turn, math.ceil(len(part.bounds) / part.passes)), combine, _COUNTS_SCHEMA)

@@ -1,44 +1,27 @@
-"""Texts as integer trigrams, and counts of integer keys as the compressed runs in which they are shuffled.
+"""Texts as n-grams of hashed words, and the compressed runs in which n-grams and their counts are shuffled.
 
-A trigram ``u v w`` is the number with the digits ``v u w`` in base ``Vocabulary.size``. In that order, everything
-needed to predict a word from its context lies together, so a range of keys is a self-contained shard of a model.
-
-A rare word stands in its trigrams as its form. Which word it is, is a key of its own, above those of all trigrams:
-a hash of its spelling followed by its form. So there may be any number of words, and none needs a number.
+A word is a 64-bit hash of its spelling, and an n-gram's key is a 64-bit hash of its words. So there may be any number
+of words, and none needs a number. Of a billion n-grams, one in 18 billion shares its key. An array of n-grams has a
+row per place and a column per n-gram.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillbook.llm.tasks import Batches, bounded, cut_at, flatten, map_batches, rows_of
-from tillbook.workspace import pin
+from tillbook.llm.tasks import cut_at, flatten
 
 TEXT_BYTES_PER_BLOCK = 8 << 20
-MAX_VOCABULARY = 100_000
-MAX_WORD_BYTES = 64
-
-# The ids below the common words: the edge of a text, a word that repeats the one before it, and rare words by form.
-BOUNDARY, ECHO, LOWER_CASE, CAPITALISED, UPPER_CASE, NUMERIC, SYMBOLS = range(7)
-FIRST_WORD = 7
 
-# The keys of spellings start above MAX_VOCABULARY ** 3. Of a billion spellings, one in 17,000 shares its key.
-FIRST_SPELLING = 1 << 50
-_SPELLING_BITS = 44
-SPELLING_KEYS = FIRST_WORD << _SPELLING_BITS
+# The words that stand for the edge of a text, and for a token that repeats the one before it.
+BOUNDARY, ECHO = np.uint64(0), np.uint64(1)
 
-_KEYS_HELD = 2 << 20
+_NGRAMS_HELD = 1 << 19
 
 # What a byte is part of. Bytes beyond ASCII count as letters.
 _BLANK, _WORD, _MARK, _LINE_BREAK = range(4)
@@ -60,102 +43,38 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_at(data, edges).filter(visible), np.searchsorted(edges[:-1][visible], text_edges)
 
 
-def forms(tokens: pa.Array) -> np.ndarray:
-    """The id that each token gets if it is not in the vocabulary."""
-    data, edges = flatten(tokens)
-    first, last = data[edges[:-1]], data[edges[1:] - 1]
-    capital = (first >= ord("A")) & (first <= ord("Z"))
-    form = np.full(len(tokens), LOWER_CASE, np.uint8)
-    form[capital] = CAPITALISED
-    form[capital & (last >= ord("A")) & (last <= ord("Z"))] = UPPER_CASE
-    form[(first >= ord("0")) & (first <= ord("9"))] = NUMERIC
-    form[_BYTE_KIND[first] != _WORD] = SYMBOLS
-    return form
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The common ``words``, most frequent first, and about how often each id occurs in the texts they came from."""
-
-    words: pa.Array
-    frequencies: np.ndarray
-
-    @classmethod
-    def of(cls, texts: DataFrame, max_words: int) -> Vocabulary:
-        """The most frequent tokens that occur twice or more. All others are rare, and are known by their spelling."""
-        if not 0 < max_words <= MAX_VOCABULARY:
-            raise ValueError(f"a vocabulary has from 1 to {MAX_VOCABULARY} words")
-        partial = map_batches(texts, _count_tokens, "word binary, form int, count long")
-        totals = partial.groupBy("word", "form").agg(F.sum("count").alias("count"))
-        is_total, count = F.col("word").isNull(), F.col("count")
-        powers = [2**exponent for exponent in range(1, 41)]
-        repeated = pin(
-            totals.where(is_total | (count > 1)), reaching=F.array(*(F.count_if(count >= power) for power in powers))
-        )
-        # Without a floor, every task would send a whole vocabulary of its own best words to be ranked.
-        wanted = max_words + FIRST_WORD
-        floor = max((power for power, rows in zip(powers, repeated.metrics["reaching"]) if rows >= wanted), default=2)
-        ranked = repeated.frame.where(is_total | (count >= floor)).orderBy(is_total.desc(), count.desc(), "word")
-        rows = ranked.limit(wanted).collect()
-        known = [row for row in rows if row.word is not None][:max_words]
-        frequencies = np.array([0] * FIRST_WORD + [row["count"] for row in known], np.int64)
-        for row in rows[:FIRST_WORD]:
-            frequencies[row.form] += row["count"]
-        for row in known:
-            frequencies[row.form] -= row["count"]
-        return cls(pa.array([bytes(row.word) for row in known], pa.binary()), frequencies)
-
-    @property
-    def size(self) -> int:
-        return FIRST_WORD + len(self.words)
-
-    def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' trigrams, then their rare words' spellings, and how many of either each text has.
-
-        A trigram ends at each token and at the end of each text.
-        """
-        tokens, edges = split_tokens(texts)
-        known = pc.index_in(tokens, value_set=self.words).fill_null(-1).to_numpy()
-        ids = np.where(known < 0, forms(tokens), known + FIRST_WORD)
-        echoes = np.zeros(len(ids) + 1, bool)
-        echoes[1:-1] = pc.equal(tokens[1:], tokens[:-1])
-        echoes[edges] = False
-        ids[echoes[:-1]] = ECHO
-        word = np.insert(ids, edges[1:], BOUNDARY)
-        previous = np.roll(word, 1).astype(np.int64)
-        earlier = np.where(previous == BOUNDARY, BOUNDARY, np.roll(word, 2))
-        trigrams = (previous * self.size + earlier) * self.size + word
-        rare = np.flatnonzero((ids >= LOWER_CASE) & (ids < FIRST_WORD))
-        spellings = FIRST_SPELLING + _hashes(tokens.take(rare)) * FIRST_WORD + ids[rare]
-        return np.concatenate([trigrams, spellings]), np.diff(edges) + 1, np.diff(np.searchsorted(rare, edges))
-
-
-def spelling_forms(keys: np.ndarray) -> np.ndarray:
-    """The form of the word behind each spelling's key."""
-    return (keys - FIRST_SPELLING) % FIRST_WORD
-
-
-def _hashes(tokens: pa.Array) -> np.ndarray:
+def hashed_words(texts: pa.Array) -> np.ndarray:
+    """The texts' words end to end, with a boundary after each text."""
+    tokens, edges = split_tokens(texts)
     encoded = tokens.dictionary_encode()
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return (digests >> 64 - _SPELLING_BITS).astype(np.int64)[encoded.indices.to_numpy()]
+    words = np.insert(digests[encoded.indices.to_numpy()], edges[1:], BOUNDARY)
+    words[(words == np.roll(words, 1)) & (words != BOUNDARY)] = ECHO
+    return words
+
+
+def trigrams_of(words: np.ndarray) -> np.ndarray:
+    """The trigram that ends at each word. Before its start, a text has only boundaries."""
+    previous = np.roll(words, 1)
+    return np.stack([np.where(previous == BOUNDARY, BOUNDARY, np.roll(words, 2)), previous, words])
 
 
-def _count_tokens(batches: Batches) -> Iterator[list]:
-    """A block's count of each short token and, under a null word, of all tokens of each form and of its texts."""
-    for batch in bounded(batches, "text", TEXT_BYTES_PER_BLOCK):
-        tokens, counts = split_tokens(batch["text"])[0].value_counts().flatten()
-        form, short = forms(tokens), pc.binary_length(tokens).to_numpy() <= MAX_WORD_BYTES
-        yield [tokens.filter(short), form[short], counts.filter(short)]
-        totals = np.bincount(form, counts, FIRST_WORD).astype(np.int64)
-        totals[BOUNDARY] = batch.num_rows
-        yield [[None] * FIRST_WORD, np.arange(FIRST_WORD), totals]
+def keys_of(ngrams: np.ndarray) -> np.ndarray:
+    """Each n-gram's key. Its words are stirred in one by one with the finaliser of SplitMix64."""
+    keys = np.zeros(ngrams.shape[1], np.uint64)
+    for words in ngrams:
+        keys += words
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            keys ^= keys >> shift
+            keys *= factor
+        keys ^= keys >> 31
+    return keys
 
 
 def pack(values: np.ndarray) -> bytes:
     """Compress integers that are mostly small. Bytes of equal significance go together, which suits the coder."""
     width = (int(values.max(initial=1)).bit_length() + 7) // 8
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    planes = values.astype("<u8", order="C").view(np.uint8).reshape(-1, 8)[:, :width].T
     stream = zstandard.ZstdCompressor(1).compressobj(planes.size)
     blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([bytes([width]), *blocks, stream.flush()])
@@ -170,17 +89,24 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def pack_sorted(keys: np.ndarray) -> bytes:
-    """Compress ascending integers by their gaps."""
-    return pack(np.diff(keys, prepend=0))
+    """Compress ascending keys by their gaps."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed))
+    return np.cumsum(unpack(packed).view(np.uint64))
 
 
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    return np.flatnonzero(np.diff(ordered, prepend=-1) != 0)
+def pack_words(words: np.ndarray) -> bytes:
+    """Compress hashes of which many are equal: how many differ, those, and each one's place among them."""
+    encoded = pa.array(words.ravel()).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy().astype("<u8")
+    return b"".join([len(distinct).to_bytes(8, "little"), distinct.tobytes(), pack(encoded.indices.to_numpy())])
+
+
+def unpack_words(packed: bytes) -> np.ndarray:
+    distinct = np.frombuffer(packed, "<u8", int.from_bytes(packed[:8], "little"), 8)
+    return distinct[unpack(packed[8 + distinct.nbytes :])]
 
 
 def ranges(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -190,20 +116,29 @@ def ranges(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield number, slice(cuts[number], cuts[number + 1])
 
 
-def summed_counts(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Add up consecutive rows of one ``shard``, each with packed ``keys`` and ``counts``, holding few at a time."""
-
-    def merged(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*runs))
-        order = np.argsort(keys, kind="stable")
-        starts = run_starts(keys := keys[order])
-        return keys[starts], np.add.reduceat(counts[order], starts)
-
-    for shard, rows in groupby(rows_of(batches), itemgetter("shard")):
-        runs, held = [], 0
-        for row in rows:
-            runs.append((unpack_sorted(row["keys"]), unpack(row["counts"])))
-            held += len(runs[-1][0])
-            if held > max(_KEYS_HELD, len(runs[0][0])):
-                runs, held = [merged(runs)], 0
-        yield shard, *merged(runs)
+def summed(ngrams: np.ndarray, counts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in the order of their keys, and their sums in each row of ``counts``."""
+    keys = keys_of(ngrams)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return ngrams.take(order[starts], axis=1), np.stack([np.add.reduceat(row[order], starts) for row in counts])
+
+
+def summed_runs(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up runs of n-grams and their counts, holding few at a time."""
+    held, added = [], 0
+
+    def merge() -> None:
+        ngrams, counts = map(np.hstack, zip(*held))
+        held.clear()
+        held.append(summed(ngrams, counts))
+
+    for run in runs:
+        held.append(run)
+        added += run[0].shape[1]
+        if added > max(_NGRAMS_HELD, held[0][0].shape[1]):
+            merge()
+            added = 0
+    merge()
+    return held[0]

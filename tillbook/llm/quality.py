@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import row_key, without_rows
-from tillbook.llm.kneser_ney import VOCABULARY_WORDS, perplexities, train_language_model
+from tillbook.llm.kneser_ney import perplexities, train_language_model
 from tillbook.operators.joins import Lookup, lookup_join
 from tillbook.workspace import pin, store
 
@@ -33,7 +33,6 @@ def classify_quality(
     trusted: DataFrame,
     quantile: float = QUANTILE,
     tolerance: float = TOLERANCE,
-    vocabulary_words: int = VOCABULARY_WORDS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its language's ``threshold``, and ``kept``.
 
@@ -47,13 +46,13 @@ def classify_quality(
     """
     if not 0 < quantile <= 1:
         raise ValueError("the quantile has to be above 0 and at most 1")
-    model = train_language_model(trusted, vocabulary_words)
+    model = train_language_model(trusted)
     texts = docs.select(_key().alias("row"), F.struct("lang").alias("language"), "text")
-    scores = store(perplexities(model, texts), "perplexities")
+    scores = perplexities(model, texts)
     known = trusted.select(F.col("doc_id").alias("known_id")).distinct()
     unseen = scores.join(known, F.col("row.doc_id") == F.col("known_id"), "left_anti")
     thresholds = _quantiles(unseen, quantile).select("language", (F.col("quantile") * tolerance).alias("threshold"))
-    thresholds = thresholds.where(F.lit(bool(model.vocabulary.frequencies.any())))
+    thresholds = thresholds.where(F.lit(model.texts > 0))
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return lookup_join(scores, Lookup.measured(thresholds, ["language"])).select(
         "row.doc_id", "language.lang", "n_tokens", "perplexity", "threshold", kept.alias("kept"), "row"

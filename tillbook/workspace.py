@@ -47,12 +47,17 @@ def work_folder(spark: SparkSession, label: str) -> Folder:
     return _own_area(spark).fresh(label)
 
 
+def lasting_folder(spark: SparkSession, label: str) -> Folder:
+    """A new place in the shared folder, for an intermediate result that lasts as long as the application."""
+    return _own_area(spark).until_exit(label) / "rows"
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write a frame as Parquet in the shared folder and return it read back. It lasts as long as the application.
 
     Unlike with ``pin``, each reader scans only the columns that it needs.
     """
-    return _written(df, _own_area(df.sparkSession).until_exit(label) / "rows")
+    return _written(df, lasting_folder(df.sparkSession, label))
 
 
 @contextmanager
