@@ -9,7 +9,7 @@ from tests.support import frame, values
 from tillbook.llm import ngrams, queries
 from tillbook.llm.corpus import read_table
 from tillbook.llm.kneser_ney import UNSEEN_WORDS, perplexities, train_language_model
-from tillbook.llm.quality import TOLERANCE, classify_quality, drop_low_quality, trusted_documents
+from tillbook.llm.quality import MAX_STUTTER_SHARE, TOLERANCE, classify_quality, drop_low_quality, trusted_documents
 
 
 class PlainModel:
@@ -29,8 +29,7 @@ class PlainModel:
 
     def trigrams(self, text: str) -> list[tuple]:
         words = text.split()
-        read = ["?echo" if w == before else w for before, w in zip(["", *words], words)]
-        return list(zip(["|", "|", *read], ["|", *read], [*read, "|"]))
+        return list(zip(["|", "|", *words], ["|", *words], [*words, "|"]))
 
     def probability(self, word: str, context: tuple) -> float:
         lower = self.probability(word, context[1:]) if context else 1 / (len(self.followers[()]) + UNSEEN_WORDS)
@@ -44,7 +43,7 @@ class PlainModel:
         return (own - discounts[min(own, 3)] + freed * lower) / sum(counts.values())
 
     def perplexity(self, text: str) -> float:
-        chances = [self.probability(w, (u, v)) / UNSEEN_WORDS ** (w == "?echo") for u, v, w in self.trigrams(text)]
+        chances = [self.probability(w, (u, v)) for u, v, w in self.trigrams(text)]
         return math.exp(-sum(map(math.log, chances)) / len(chances))
 
 
@@ -62,7 +61,7 @@ def test_sharded_perplexities_are_those_of_the_plain_model(spark, per_shard, per
     texts = [*trusted[:5], *(prose(n, 80, 900) for n in range(100, 125)), "", "hot hot hot hot", "never seen"]
     model = train_language_model(corpus(spark, enumerate(trusted)), per_shard, per_pass)
     scored = perplexities(model, corpus(spark, enumerate(texts)).select("doc_id", "text"), per_task, per_pass)
-    assert values(scored) == [
+    assert values(scored, "doc_id", "n_tokens", "perplexity") == [
         (n, len(text.split()) + 1, pytest.approx(plain.perplexity(text), rel=1e-9)) for n, text in enumerate(texts)
     ]
     unigrams = [plain.probability(word, ()) for word in plain.followers[()]]
@@ -89,6 +88,15 @@ def test_every_word_of_a_large_vocabulary_has_its_own_contexts(spark):
     assert [in_order, backwards] == pytest.approx(list(map(PlainModel(trusted).perplexity, texts)), rel=1e-9)
 
 
+def test_repeated_tokens_are_ordinary_ngrams_and_stutter_only_where_unexpected(spark):
+    trusted = [f"{prose(n, 30)} 0 0 0 0 0 0 0 0" for n in range(20)]
+    texts = ["0 0 0 0 0 0 0 0", "a a a a a a a a"]
+    model = train_language_model(corpus(spark, enumerate(trusted)))
+    table, stammer = sorted(perplexities(model, corpus(spark, enumerate(texts)).select("doc_id", "text")).collect())
+    assert [table.perplexity, stammer.perplexity] == pytest.approx(list(map(PlainModel(trusted).perplexity, texts)))
+    assert table.perplexity < 3 and (table.n_stutters, stammer.n_stutters) == (0, 7)
+
+
 def test_only_unanimously_good_labels_are_trusted(spark, either_join):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 0, 0), (5, None, 0), (6, 1, 0), (6, 0, 0), (None, 1)]
     docs = corpus(spark, [(n, "text") for n in [*range(8), None]])
@@ -110,7 +118,8 @@ def test_the_query_sets_each_languages_threshold_by_its_unseen_texts(spark, samp
     for lang, threshold in {(row.lang, row.threshold) for row in rows}:
         unseen = {texts[row.doc_id]: row.perplexity for row in rows if row.lang == lang and row.doc_id not in trusted}
         assert threshold == pytest.approx(TOLERANCE * sorted(unseen.values())[(len(unseen) - 1) // 2], rel=0.004)
-    assert all(row.kept == (row.perplexity <= row.threshold) for row in rows)
+    for row in rows:
+        assert row.kept == (row.perplexity <= row.threshold and row.n_stutters <= MAX_STUTTER_SHARE * row.n_tokens)
 
 
 def test_odd_documents_are_judged_and_keep_their_columns(spark):

@@ -31,7 +31,6 @@ from pyspark.sql.types import StructType
 from tillbook.llm.corpus import text_or_empty
 from tillbook.llm.ngrams import (
     BOUNDARY,
-    ECHO,
     TEXT_BYTES_PER_BLOCK,
     hashed_words,
     keys_of,
@@ -158,12 +157,13 @@ def perplexities(
     lookups_per_task: int = LOOKUPS_PER_TASK,
     tokens_per_pass: int = TOKENS_PER_PASS,
 ) -> DataFrame:
-    """Each row without its ``text``, and with that text's ``n_tokens`` and ``perplexity``. Keep the rows narrow.
+    """Each row without its ``text``, and with its ``n_tokens``, ``perplexity`` and ``n_stutters``. Keep rows narrow.
 
     The end of a text is predicted like a token, so a null or empty text has one token and a finite perplexity.
+    A stutter repeats the token before it where the model finds that less likely than not. It is scored like any token.
     """
     bounds, spectra = model.bounds, {n: table.spectrum for n, table in model.tables.items()}
-    scores = StructType.fromDDL("n_tokens long, perplexity double")
+    scores = StructType.fromDDL("n_tokens long, perplexity double, n_stutters long")
     docs = docs.drop(*scores.names).withColumn("text", text_or_empty())
     tokens = _extent(docs)[1]
     passes = min(math.ceil(tokens / tokens_per_pass), _MAX_SCORING_PASSES)
@@ -273,15 +273,17 @@ def _scores(words: np.ndarray, found: dict[int, np.ndarray], spectra: dict[int,
     tokens = np.diff(np.flatnonzero(words == BOUNDARY), prepend=-1)
     texts, trigrams = np.repeat(np.arange(len(tokens)), tokens), trigrams_of(words)
 
-    def perplexity(levels: dict[int, _Level], at: np.ndarray | slice) -> np.ndarray:
-        chances = 1 / (spectra[1][1:].sum() + UNSEEN_WORDS)
-        for n in _ORDERS:
-            chances = levels[n].probabilities(chances)
-        chances[words[at] == ECHO] /= UNSEEN_WORDS
-        return np.exp(np.bincount(texts[at], -np.log(chances), len(tokens)) / tokens)
+    def chances(levels: dict[int, _Level]) -> np.ndarray:
+        uniform = 1 / (spectra[1][1:].sum() + UNSEEN_WORDS)
+        return reduce(lambda lower_order, n: levels[n].probabilities(lower_order), _ORDERS, uniform)
+
+    def perplexity(of_texts: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+        return np.exp(np.bincount(of_texts, -np.log(probabilities), len(tokens)) / tokens)
 
     levels = _levels(trigrams, found, spectra)
-    return [tokens, perplexity(levels, slice(None))]
+    predicted = chances(levels)
+    stutters = (words == trigrams[1]) & (words != BOUNDARY) & (predicted < 0.5)
+    return [tokens, perplexity(texts, predicted), np.bincount(texts[stutters], minlength=len(tokens))]
 
 
 def _in_fixed_order(docs: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from tillbook.llm.tasks import cut_at, flatten
 
 TEXT_BYTES_PER_BLOCK = 8 << 20
 
-# The words that stand for the edge of a text, and for a token that repeats the one before it.
-BOUNDARY, ECHO = np.uint64(0), np.uint64(1)
+# The word that stands for the edge of a text.
+BOUNDARY = np.uint64(0)
 
 _NGRAMS_HELD = 1 << 19
 
@@ -48,9 +48,7 @@ def hashed_words(texts: pa.Array) -> np.ndarray:
     tokens, edges = split_tokens(texts)
     encoded = tokens.dictionary_encode()
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    words = np.insert(digests[encoded.indices.to_numpy()], edges[1:], BOUNDARY)
-    words[(words == np.roll(words, 1)) & (words != BOUNDARY)] = ECHO
-    return words
+    return np.insert(digests[encoded.indices.to_numpy()], edges[1:], BOUNDARY)
 
 
 def trigrams_of(words: np.ndarray) -> np.ndarray:

@@ -3,6 +3,8 @@
 What counts as surprising differs by language, so each language's threshold is a quantile of its own documents'
 perplexities, times a tolerance. With a tolerance of 1 a fixed share of every language goes. The defaults instead
 reject only what lies far above the typical document, so that a clean corpus loses next to nothing.
+
+A common word said over and over has a low perplexity. Such stutters are therefore reported and judged beside it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,7 @@ from tillbook.workspace import pin, store
 
 QUANTILE = 0.5
 TOLERANCE = 20.0
+MAX_STUTTER_SHARE = 0.2
 
 # Quantiles are read off a histogram of all log-perplexities, so they are high by less than 0.4%.
 _BINS_PER_NAT = 256
@@ -33,8 +36,11 @@ def classify_quality(
     trusted: DataFrame,
     quantile: float = QUANTILE,
     tolerance: float = TOLERANCE,
+    max_stutter_share: float = MAX_STUTTER_SHARE,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its language's ``threshold``, and ``kept``.
+    """Per row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``n_stutters``, ``threshold`` and ``kept``.
+
+    A row is kept within its language's threshold, unless more than ``max_stutter_share`` of its tokens are stutters.
 
     The model is trained on all of ``trusted``. It knows those texts by heart, so documents with their ids do not
     count towards a quantile, and neither do further copies of a text; every document is judged, though. A language
@@ -53,17 +59,23 @@ def classify_quality(
     unseen = scores.join(known, F.col("row.doc_id") == F.col("known_id"), "left_anti")
     thresholds = _quantiles(unseen, quantile).select("language", (F.col("quantile") * tolerance).alias("threshold"))
     thresholds = thresholds.where(F.lit(model.texts > 0))
-    kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
+    fluent = F.col("n_stutters") <= F.col("n_tokens") * max_stutter_share
+    kept = F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold")) & fluent
     return lookup_join(scores, Lookup.measured(thresholds, ["language"])).select(
-        "row.doc_id", "language.lang", "n_tokens", "perplexity", "threshold", kept.alias("kept"), "row"
+        "row.doc_id", "language.lang", "n_tokens", "perplexity", "n_stutters", "threshold", kept.alias("kept"), "row"
     )
 
 
 def drop_low_quality(
-    docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, tolerance: float = TOLERANCE
+    docs: DataFrame,
+    trusted: DataFrame,
+    quantile: float = QUANTILE,
+    tolerance: float = TOLERANCE,
+    max_stutter_share: float = MAX_STUTTER_SHARE,
 ) -> DataFrame:
     """The rows that ``classify_quality`` keeps, with all their columns as they were."""
-    return without_rows(docs, _key(), classify_quality(docs, trusted, quantile, tolerance).where(~F.col("kept")))
+    verdicts = classify_quality(docs, trusted, quantile, tolerance, max_stutter_share)
+    return without_rows(docs, _key(), verdicts.where(~F.col("kept")))
 
 
 def _key() -> Column:
