@@ -97,6 +97,27 @@ def test_repeated_tokens_are_ordinary_ngrams_and_stutter_only_where_unexpected(s
     assert table.perplexity < 3 and (table.n_stutters, stammer.n_stutters) == (0, 7)
 
 
+def test_a_held_out_perplexity_is_that_of_the_counts_without_the_text(spark):
+    trusted = [*(prose(n, 60, 40) for n in range(20)), prose(0, 60, 40), ""]
+    plain, expected = PlainModel(trusted), []
+    for text in trusted:
+        without = PlainModel([other for other in trusted if other != text])
+        without.discounts = plain.discounts
+        without.followers[()] = dict.fromkeys(plain.followers[()], 0) | without.followers[()]
+        expected.append(pytest.approx(without.perplexity(text), rel=1e-9))
+    model = train_language_model(corpus(spark, enumerate(trusted)))
+    scored = perplexities(model, corpus(spark, enumerate([*trusted, "never seen"])).select("doc_id", "text"))
+    assert values(scored, "doc_id", "held_out") == list(enumerate([*expected, None]))
+
+
+def test_junk_is_rejected_even_where_its_near_copies_dominate_a_language(spark):
+    # The spam is made up for the test.
+    spam = [(n, "BUY!! NOW!! " * 30 + str(n), "en") for n in range(100, 300)]
+    sound = [(n, prose(n, 200), "en") for n in range(45)]
+    verdicts = classify_quality(corpus(spark, sound + spam), corpus(spark, sound[:40]))
+    assert values(verdicts.where("kept"), "doc_id") == [(n,) for n in range(45)]
+
+
 def test_only_unanimously_good_labels_are_trusted(spark, either_join):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 0, 0), (5, None, 0), (6, 1, 0), (6, 0, 0), (None, 1)]
     docs = corpus(spark, [(n, "text") for n in [*range(8), None]])
@@ -110,13 +131,15 @@ def test_held_out_labels_are_predicted(spark, sample):
     assert outcomes[1, True] > 50 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]
 
 
-def test_the_query_sets_each_languages_threshold_by_its_unseen_texts(spark, sample):
+def test_the_query_sets_each_languages_threshold_by_its_held_out_trusted_texts(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample, "documents")}
     trusted = {row["doc_id"] for row in read_rows(sample, "labels") if row["quality"] and not row["toxic"]}
     rows = queries.document_perplexity(spark, sample).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
+    good = read_table(spark, sample, "documents").where(f"doc_id IN {tuple(trusted)}")
+    scored = perplexities(train_language_model(good), good).collect()
     for lang, threshold in {(row.lang, row.threshold) for row in rows}:
-        unseen = {texts[row.doc_id]: row.perplexity for row in rows if row.lang == lang and row.doc_id not in trusted}
+        unseen = {texts[row.doc_id]: row.held_out for row in scored if row.lang == lang}
         assert threshold == pytest.approx(TOLERANCE * sorted(unseen.values())[(len(unseen) - 1) // 2], rel=0.004)
     for row in rows:
         assert row.kept == (row.perplexity <= row.threshold and row.n_stutters <= MAX_STUTTER_SHARE * row.n_tokens)

@@ -161,9 +161,12 @@ def perplexities(
 
     The end of a text is predicted like a token, so a null or empty text has one token and a finite perplexity.
     A stutter repeats the token before it where the model finds that less likely than not. It is scored like any token.
+
+    The last column, ``held_out``, is a text's perplexity once all its copies are taken out of the counts, with the
+    discounts and the number of words unchanged. It is null for a text that the counts do not contain.
     """
     bounds, spectra = model.bounds, {n: table.spectrum for n, table in model.tables.items()}
-    scores = StructType.fromDDL("n_tokens long, perplexity double, n_stutters long")
+    scores = StructType.fromDDL("n_tokens long, perplexity double, n_stutters long, held_out double")
     docs = docs.drop(*scores.names).withColumn("text", text_or_empty())
     tokens = _extent(docs)[1]
     passes = min(math.ceil(tokens / tokens_per_pass), _MAX_SCORING_PASSES)
@@ -283,7 +286,44 @@ def _scores(words: np.ndarray, found: dict[int, np.ndarray], spectra: dict[int,
     levels = _levels(trigrams, found, spectra)
     predicted = chances(levels)
     stutters = (words == trigrams[1]) & (words != BOUNDARY) & (predicted < 0.5)
-    return [tokens, perplexity(texts, predicted), np.bincount(texts[stutters], minlength=len(tokens))]
+    copies = _copies(levels[3].counts, trigrams, texts)
+    at = np.flatnonzero(copies[texts])
+    without = _left_out(levels, at, trigrams[:, at], texts[at], copies[texts[at]])
+    held_out = pa.array(perplexity(texts[at], chances(without)), mask=copies == 0)
+    return [tokens, perplexity(texts, predicted), np.bincount(texts[stutters], minlength=len(tokens)), held_out]
+
+
+def _within_texts(ngrams: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """A number per n-gram, which it shares with the equal ones of the same text."""
+    return np.unique(keys_of(np.vstack([ngrams, texts.astype(np.uint64)])), return_inverse=True)[1]
+
+
+def _copies(counts: np.ndarray, trigrams: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How many times over the trigram counts contain each text."""
+    starts = np.flatnonzero(trigrams[1] == BOUNDARY)
+    at = np.flatnonzero(np.minimum.reduceat(counts, starts)[texts])
+    same, times = _within_texts(trigrams[:, at], texts[at]), counts.copy()
+    times[at] //= np.bincount(same)[same]
+    return np.minimum.reduceat(times, starts)
+
+
+def _left_out(
+    levels: dict[int, _Level], at: np.ndarray, trigrams: np.ndarray, texts: np.ndarray, removed: np.ndarray
+) -> dict[int, _Level]:
+    """The levels of the tokens ``at`` some places, each as if its own text had been counted ``removed`` times less."""
+    without = {}
+    for n in reversed(_ORDERS):
+        level, same, context = levels[n], _within_texts(trigrams[-n:], texts), _within_texts(trigrams[-n:-1], texts)
+        places, delegates = np.arange(len(at)), np.zeros(len(at), np.int64)
+        delegates[same] = places
+        once = delegates[same] == places
+        counts = level.counts[at] - np.bincount(same, removed).astype(np.int64)[same]
+        totals = level.totals[at] - np.bincount(context, removed)[context]
+        unfreed = np.bincount(context, once * (level.taken(level.counts[at]) - level.taken(counts)))
+        without[n] = _Level(level.discounts, counts, totals, level.freed[at] - unfreed[context])
+        # An n-gram that is gone no longer counts towards the shorter one that it ends with.
+        removed = once & (counts == 0)
+    return without
 
 
 def _in_fixed_order(docs: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """A quality classifier: documents that a language model of trusted text finds too surprising are rejected.
 
-What counts as surprising differs by language, so each language's threshold is a quantile of its own documents'
-perplexities, times a tolerance. With a tolerance of 1 a fixed share of every language goes. The defaults instead
-reject only what lies far above the typical document, so that a clean corpus loses next to nothing.
+What counts as surprising differs by language, so each language's threshold is a quantile of its trusted documents'
+held-out perplexities, times a tolerance. No amount of junk beside them can raise it. The defaults reject only what
+lies far above the typical trusted document, so that a clean corpus loses next to nothing.
 
 A common word said over and over has a low perplexity. Such stutters are therefore reported and judged beside it.
 """
@@ -42,9 +42,10 @@ def classify_quality(
 
     A row is kept within its language's threshold, unless more than ``max_stutter_share`` of its tokens are stutters.
 
-    The model is trained on all of ``trusted``. It knows those texts by heart, so documents with their ids do not
-    count towards a quantile, and neither do further copies of a text; every document is judged, though. A language
-    with no other documents has no threshold and is kept whole, as is everything if nothing is trusted.
+    The model is trained on all of ``trusted``. It knows those texts by heart, so a document with a trusted id and text
+    counts towards the quantile as if that text had been left out of the model. Only a language without any such
+    document takes the quantile of all its documents. Further copies of a text do not count; every document is judged,
+    though. If nothing is trusted, there is no threshold and everything is kept.
 
     A perplexity equal to the threshold passes. Null is a language like any other, a null text is scored as the
     empty one, and long texts are scored whole. Repeated rows get repeated verdicts, other columns are ignored,
@@ -56,8 +57,9 @@ def classify_quality(
     texts = docs.select(_key().alias("row"), F.struct("lang").alias("language"), "text")
     scores = perplexities(model, texts)
     known = trusted.select(F.col("doc_id").alias("known_id")).distinct()
-    unseen = scores.join(known, F.col("row.doc_id") == F.col("known_id"), "left_anti")
-    thresholds = _quantiles(unseen, quantile).select("language", (F.col("quantile") * tolerance).alias("threshold"))
+    marked = scores.join(known, F.col("row.doc_id") == F.col("known_id"), "left")
+    marked = marked.withColumn("trusted", F.col("known_id").isNotNull() & F.col("held_out").isNotNull())
+    thresholds = _quantiles(marked, quantile).select("language", (F.col("quantile") * tolerance).alias("threshold"))
     thresholds = thresholds.where(F.lit(model.texts > 0))
     fluent = F.col("n_stutters") <= F.col("n_tokens") * max_stutter_share
     kept = F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold")) & fluent
@@ -84,6 +86,9 @@ def _key() -> Column:
 
 def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     """Each task sends on only its histogram, which has some thousand bins however many documents there are."""
-    binned = scores.select("language", "row.digest", F.ceil(F.ln("perplexity") * _BINS_PER_NAT + 1e-6).alias("bin"))
+    perplexity = F.when(F.col("trusted"), F.col("held_out")).otherwise(F.col("perplexity"))
+    place = F.ceil(F.ln(perplexity) * _BINS_PER_NAT + 1e-6)
+    binned = scores.select("language", "trusted", "row.digest", place.alias("bin"))
     reached = F.expr(f"percentile_disc({float(quantile)}D) WITHIN GROUP (ORDER BY bin)")
-    return binned.distinct().groupBy("language").agg(F.exp(reached / _BINS_PER_NAT).alias("quantile"))
+    both = binned.distinct().groupBy("language", "trusted").agg(F.exp(reached / _BINS_PER_NAT).alias("quantile"))
+    return both.groupBy("language").agg(F.max_by("quantile", "trusted").alias("quantile"))
