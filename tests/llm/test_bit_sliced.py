@@ -1,5 +1,6 @@
 import math
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -11,12 +12,12 @@ VECTORS = "vec_id long, embedding array<double>, vector string, score string"
 
 
 def plain_search(rows, k: int) -> list[tuple]:
-    whole = [(vec_id, tuple(math.floor(256 * x) for x in vector)) for vec_id, vector in rows]
+    whole = [(vec_id, tuple(math.floor(256 * Fraction(x)) for x in vector)) for vec_id, vector in rows]
     found = []
     for query_id, query in set(whole):
         scores = [(-sum(a * b for a, b in zip(query, other)), n) for n, other in whole if n != query_id]
         found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
-    return sorted(found)
+    return [(*match, score if -(2**63) <= score < 2**63 else None) for *match, score in sorted(found)]
 
 
 def search(spark, rows, k: int, block_rows: int = 70) -> list[tuple]:
@@ -33,10 +34,19 @@ def test_the_search_is_exact_among_ties_and_large_values(spark, spread):
 
 def test_odd_vectors_take_no_part_or_count_as_padded(spark):
     usable = [(1, [0.5, -0.5]), (1, [0.5, -0.5]), (2, [0.0, 0.0]), (3, []), (4, [-1.0]), (-5, [1.0, 1.0, 9.0])]
-    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30]), (None, [1.0, 1.0])]
+    usable.append((10, [1e30]))
+    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [1.0, 1.0])]
     assert search(spark, usable + unusable, 9, block_rows=2) == plain_search(usable, 9)
 
 
+def test_long_vectors_are_ranked_exactly_and_only_scores_beyond_64_bits_are_null(spark):
+    vectors = [[0.5, 0.5], [2e7, 0.0], [1e30, -1e30], [1e308, 1.0], [1e308, 2.0], [-1.7e308], [0.0, 1 / 256]]
+    rows = list(enumerate([*vectors, [0.0, 2.0**55], [0.0, -(2.0**55)]]))
+    found = search(spark, rows, 8)
+    assert found == plain_search(rows, 8) and search(spark, rows, 2, block_rows=4) == plain_search(rows, 2)
+    assert {(0, 1, 4, None), (0, 2, 3, None), (0, 4, 1, 128 * 256 * 20_000_000), (0, 6, 2, 0)} <= set(found)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     assert search(spark, rows, 5) == []

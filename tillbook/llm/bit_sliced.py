@@ -9,14 +9,15 @@ Each block of the index meets each block of queries in a task of bounded size. N
 rows per query and block are shuffled for the final ranking.
 """
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.tasks import Batches, map_batches, rows_of
@@ -27,21 +28,33 @@ SCALE = 256
 BLOCK_ROWS = 1 << 15
 BLOCK_QUERIES = 512
 
-# Below this squared length, the inner product of any two vectors fits a bigint.
-_MAX_SQUARED_LENGTH = 0.99 * 2.0**63
+# A row with a component of this size goes into a small block of such rows, so that it does not deepen all others.
+_WIDE = 2.0**32
+_WIDE_BLOCK_ROWS = 1024
 
 
 def quantise(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = SCALE) -> DataFrame:
     """``vec_id``, and as ``vector`` the whole numbers ``floor(scale * x)``, for the rows that can be searched.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is
-    so long that a score could overflow 64 bits. Other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. Other columns are
+    ignored. The numbers are held as doubles. If one is too large even for that, each has yet to be multiplied by
+    its entry in ``factors``, which is otherwise null.
     """
-    scaled = F.transform(vector_col, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.col(id_col).isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    vector = F.transform(scaled, lambda x: F.floor(x))
-    return usable.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"))
+
+    def finite(x: Column) -> Column:
+        return F.abs(x) < math.inf
+
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x * scale) < 2.0**52, F.floor(x * scale)).when(finite(x * scale), x * scale).otherwise(x)
+
+    given = F.col(vector_col).cast("array<double>")
+    usable = rows.where(F.col(id_col).isNotNull() & F.forall(given, finite))
+    factors = F.transform(given, lambda x: F.when(finite(x * scale), 1).otherwise(scale))
+    return usable.select(
+        F.col(id_col).cast("long").alias("vec_id"),
+        F.transform(given, whole).alias("vector"),
+        F.when(~F.forall(given, lambda x: finite(x * scale)), factors).alias("factors"),
+    )
 
 
 def build_index(quantised: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -52,12 +65,12 @@ def build_index(quantised: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
         for batch in batches:
             held = batch if held is None else pa.concat_batches([held, batch])
             while held.num_rows >= block_rows:
-                yield _sliced(held[:block_rows])
+                yield from _blocks(held[:block_rows])
                 held = held[block_rows:]
         if held is not None and held.num_rows:
-            yield _sliced(held)
+            yield from _blocks(held)
 
-    return store(map_batches(quantised, slice_blocks, "ids binary, floors binary, depth int, slices binary"), "index")
+    return store(map_batches(quantised, slice_blocks, "ids binary, floors string, depth int, slices binary"), "index")
 
 
 def top_k_search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
@@ -66,15 +79,17 @@ def top_k_search(index: DataFrame, queries: DataFrame, k: int, block_queries: in
     Rows with the query's own id are no candidates, ties go to the smaller id, and with fewer than k candidates
     all are returned. A shorter vector, even an empty one, counts as padded with zeros. A repeated row is a
     candidate each time, but is answered once as a query. An empty index or query set gives no rows.
+
+    Ranks always follow the exact inner products. One that does not fit 64 bits is reported as a null ``score``.
     """
     if k < 1:
         raise ValueError("k has to be at least 1")
-    queries = store(queries.select("vec_id", "vector").distinct(), "queries")
+    queries = store(queries.select("vec_id", "vector", "factors").distinct(), "queries")
     stripes, groups = max(index.count(), 1), max(math.ceil(queries.count() / block_queries), 1)
 
-    digest = F.xxhash64("vec_id", "vector")
+    digest = F.xxhash64("vec_id", "vector", "factors")
     asked = queries.groupBy(F.pmod(digest, F.lit(groups)).alias("group")).agg(
-        F.collect_list(F.struct("vec_id", digest.alias("digest"), "vector")).alias("queries")
+        F.collect_list(F.struct("vec_id", digest.alias("digest"), "vector", "factors")).alias("queries")
     )
     asked = asked.withColumn("stripe", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stripes - 1))))
     blocks = index.withColumn("stripe", F.pmod(F.xxhash64("ids"), F.lit(stripes)))
@@ -87,17 +102,38 @@ def top_k_search(index: DataFrame, queries: DataFrame, k: int, block_queries: in
         for row in rows_of(batches, at_once=1):
             block = _Block.of(row)
             found = [
-                (query["vec_id"], query["digest"], *match)
+                (query["vec_id"], query["digest"], vec_id, *_reported(score))
                 for query in row["queries"]
-                for match in block.best(query["vector"], query["vec_id"], k)
+                for vec_id, score in block.best(_integers(query), query["vec_id"], k)
             ]
             yield list(zip(*found))
 
-    matches = map_batches(tiles, search, "query_id long, digest long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id", "digest").orderBy(F.desc("score"), "vec_id"))
+    matches = map_batches(tiles, search, "query_id long, digest long, vec_id long, score long, exact binary")
+    rank = F.row_number().over(Window.partitionBy("query_id", "digest").orderBy(F.desc("exact"), "vec_id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _integers(row: dict) -> list[int]:
+    """A quantised row's components, exactly."""
+    if row["factors"] is None:
+        return list(map(int, row["vector"]))
+    return [int(x) * factor for x, factor in zip(row["vector"], row["factors"])]
+
+
+def _reported(score: int) -> tuple[int | None, bytes]:
+    """The score if it fits a bigint, and bytes that sort as scores of any size do: a signed length, then digits."""
+    size = (score.bit_length() + 7) // 8
+    length = (0x8000 + (size if score > 0 else -size)).to_bytes(2, "big")
+    return score if -(2**63) <= score < 2**63 else None, length + (score % 256**size).to_bytes(size, "big")
+
+
+def _binary_digits(numbers: Sequence[int]) -> np.ndarray:
+    """A row per number with the bits of its magnitude, lowest first."""
+    size = max(map(abs, numbers), default=0).bit_length() // 8 + 1
+    digits = np.frombuffer(b"".join(abs(number).to_bytes(size, "little") for number in numbers), np.uint8)
+    return np.unpackbits(digits.reshape(len(numbers), size), axis=1, bitorder="little")
+
+
 def _bitmaps(bits: np.ndarray) -> np.ndarray:
     """Pack the last axis into 64-bit words."""
     packed = np.packbits(bits, axis=-1, bitorder="little")
@@ -110,17 +146,31 @@ def _rows_in(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool))
 
 
-def _sliced(batch: pa.RecordBatch) -> list:
-    """One block: its ids in order, each attribute's lowest value, and the bitmaps of the values above that."""
+def _blocks(batch: pa.RecordBatch) -> Iterator[list]:
+    """The rows as one block, apart from the wide ones, whose blocks are worked out in integers of any size."""
     batch = batch.sort_by("vec_id")
-    lengths = batch["vector"].value_lengths().to_numpy()
-    values = np.zeros((batch.num_rows, max(lengths.max(), 1)), np.int64)
-    values[np.arange(values.shape[1]) < lengths[:, None]] = batch["vector"].flatten()
+    ids, lengths = batch["vec_id"].to_numpy(), batch["vector"].value_lengths().to_numpy()
+    values = np.zeros((batch.num_rows, max(lengths.max(), 1)))
+    filled = np.arange(values.shape[1]) < lengths[:, None]
+    values[filled] = batch["vector"].flatten()
+    is_wide = (values.max(axis=1) >= _WIDE) | (values.min(axis=1) <= -_WIDE)
+    if not is_wide.all():
+        yield _sliced(ids[~is_wide], values[~is_wide].astype(np.int64))
+    wide = np.flatnonzero(is_wide)
+    for start in range(0, len(wide), _WIDE_BLOCK_ROWS):
+        rows = wide[start : start + _WIDE_BLOCK_ROWS]
+        exact = np.zeros((len(rows), values.shape[1]), object)
+        exact[filled[rows]] = np.array([x for row in batch.take(rows).to_pylist() for x in _integers(row)], object)
+        yield _sliced(ids[rows], exact)
+
+
+def _sliced(ids: np.ndarray, values: np.ndarray) -> list:
+    """One block: its ids in order, each attribute's lowest value, and the bitmaps of the values above that."""
     floors = values.min(axis=0)
     values -= floors
     depth = max(int(values.max()).bit_length(), 1)
     slices = np.stack([_bitmaps((values & 1 << bit).astype(bool).T) for bit in range(depth)], axis=1)
-    return [[batch["vec_id"].to_numpy().tobytes()], [floors.tobytes()], [depth], [slices.tobytes()]]
+    return [[ids.tobytes()], [json.dumps(floors.tolist())], [depth], [slices.tobytes()]]
 
 
 @dataclass(frozen=True)
@@ -128,38 +178,38 @@ class _Block:
     """``slices[0, attribute, bit]`` is the bitmap of the rows with that bit set, and ``slices[1]`` its complement."""
 
     ids: np.ndarray
-    floors: np.ndarray
+    floors: list[int]
     slices: np.ndarray
 
     @classmethod
     def of(cls, row: dict) -> "_Block":
-        floors = np.frombuffer(row["floors"], np.int64)
+        floors = json.loads(row["floors"])
         slices = np.frombuffer(row["slices"], "<u8").reshape(len(floors), row["depth"], -1)
         return cls(np.frombuffer(row["ids"], np.int64), floors, np.stack([slices, ~slices]))
 
     def best(self, query: list[int], own_id: int, k: int) -> Iterator[tuple[int, int]]:
         """The ids and exact scores of the block's k best rows."""
-        total, base = self._scores(np.array(query[: len(self.floors)], np.int64))
+        total, base = self._scores(query[: len(self.floors)])
         rows = _top_rows(total, _bitmaps(self.ids != own_id), k)
         bits = total.view(np.uint8)[:, rows >> 3] >> (rows & 7) & 1
         for row, digits in zip(rows, np.packbits(bits.T, axis=1, bitorder="little")):
             yield int(self.ids[row]), base + int.from_bytes(digits.tobytes(), "little")
 
-    def _scores(self, weights: np.ndarray) -> tuple[np.ndarray, int]:
+    def _scores(self, weights: list[int]) -> tuple[np.ndarray, int]:
         """The slices of each row's score less a base that all rows share, and that base.
 
         Each set bit of a weight adds the attribute's slices, shifted by its place. A negative weight adds their
         complement instead, which is the attribute's distance from the largest value that the slices can hold.
         """
         depth = self.slices.shape[2]
-        attribute, shift = np.nonzero(np.abs(weights)[:, None] >> np.arange(32) & 1)
-        negative = (weights[attribute] < 0).astype(np.intp)
+        attribute, shift = np.nonzero(_binary_digits(weights))
+        negative = np.array([weight < 0 for weight in weights], np.intp)[attribute]
         columns = []
         for place in range(int(shift.max(initial=0)) + depth):
             reaches = (shift <= place) & (place - shift < depth)
             columns.append(self.slices[negative[reaches], attribute[reaches], place - shift[reaches]])
-        origins = self.floors[: len(weights)] + np.where(weights < 0, (1 << depth) - 1, 0)
-        return _add(columns), math.sumprod(weights.tolist(), origins.tolist())
+        origins = [floor + (1 << depth) - 1 if weight < 0 else floor for floor, weight in zip(self.floors, weights)]
+        return _add(columns), math.sumprod(weights, origins)
 
 
 def _add(columns: list[np.ndarray]) -> np.ndarray:

@@ -18,12 +18,12 @@ WITH vectors AS (
     FROM embeddings
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
-    SELECT query.vec_id AS query_id, other.vec_id, CAST(list_dot_product(query.vector, other.vector) AS BIGINT) AS score
+    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vector, other.vector) AS product
     FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 50 = 0
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
-       vec_id, score
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY product DESC, vec_id) AS INTEGER) AS rank,
+       vec_id, TRY_CAST(product AS BIGINT) AS score
 FROM scored
 QUALIFY rank <= 5
 """
