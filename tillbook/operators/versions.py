@@ -19,8 +19,9 @@ def number_versions(states: DataFrame, key: str, order_by: str, content: Sequenc
     own = Window.partitionBy("_slice", key).orderBy(order_by)
     state, start = F.struct(*content), F.struct(order_by, since)
     marks = {"_opens": F.row_number().over(own) == 1, "_changes": F.lag(state).over(own) != state}
+    places = {"_place": F.row_number().over(own), "_next": F.lead(start).over(own)}
     # Range bounds are sampled anew by each action, so the slices are fixed before they are read twice.
-    marked = pin(sliced.withColumns(marks)).frame
+    marked = pin(sliced.withColumns(marks).where("_opens OR _changes").withColumns(places)).frame
 
     outer_keys = F.explode(F.array_distinct(F.array(F.min(key), F.max(key))))
     at_cuts = marked.join(F.broadcast(marked.groupBy("_slice").agg(outer_keys.alias(key))), ["_slice", key])
@@ -47,6 +48,6 @@ def number_versions(states: DataFrame, key: str, order_by: str, content: Sequenc
     joined = marked.join(F.broadcast(carried), ["_slice", key], "left")
     return joined.where("if(_opens, _continues IS NOT TRUE, _changes)").select(
         *states.columns,
-        (F.zeroifnull("_before") + F.row_number().over(own)).alias("version"),
-        F.coalesce(F.lead(start).over(own), "_after")[since].alias(f"next_{since}"),
+        (F.zeroifnull("_before") + F.col("_place") - F.zeroifnull(F.col("_continues").cast("int"))).alias("version"),
+        F.coalesce("_next", "_after")[since].alias(f"next_{since}"),
     )

@@ -1,5 +1,6 @@
 """Every version of every sale, so that a report can be reproduced as it was before later corrections."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ class SaleHistory:
     A sale's states are its ledger row and then its valid messages by id. One that changes nothing is no version,
     but is kept all the same: it becomes one if a message before it turns up later. So batches may come in any
     order, and again. Both tables are sorted by sale, and a batch rewrites only the files of the sales it names.
+    The other sales in those files are copied without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: Location):
@@ -71,7 +73,9 @@ class SaleHistory:
         renewed = number_versions(states, KEY, "message_id", _CONTENT, "valid_from")
 
         files = outdated.metrics["files"]
-        others = sales.others_in(self.versions.read_files(files))
+        near, untouched = sales.split(self.versions.read_files(files))
+        moved = sales.others_in(near).unionByName(renewed.withColumnRenamed("next_valid_from", "valid_to"))
+        rows = untouched.unionByName(moved.repartitionByRange(*self.versions.cluster_by))
         # The versions go first. Were the messages ahead after a stop, a rerun would find nothing to do.
-        self.versions.exchange(others.unionByName(renewed.withColumnRenamed("next_valid_from", "valid_to")), files)
+        replace(self.versions, pregrouped=True).exchange(rows, files)
         self.messages.append(new.frame)
