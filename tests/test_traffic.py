@@ -1,6 +1,7 @@
 """How often jobs shuffle their rows. The sales are made up, each with a long customer id that does not compress."""
 
 import random
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from tests import support
 from tests.support import values
 from tillbook.plans.history import SaleHistory
+from tillbook.reports import segments
 
 SALES, ID_BYTES = 2000, 2000
 
@@ -48,3 +50,12 @@ def test_corrections_do_not_shuffle_the_sales_stored_beside_theirs(spark, tmp_pa
     assert shuffled(spark, lambda: history.apply(batch))[1] < 0.5
     expected = [(str(n), 1, 1) for n in range(SALES)] + [(str(n), 2, 2) for n in corrected]
     assert values(history.versions.read(), "transaction_id", "version", "quantity") == sorted(expected)
+
+
+def test_the_cube_takes_more_tasks_for_more_sales(spark, monkeypatch):
+    monkeypatch.setattr(segments, "VISITS_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    sales = [support.sale(n, customer_id=f"C{n // 2}") for n in range(10 * tasks)]
+    cube = segments.sales_cube(support.sales_frame(spark, sales))
+    assert re.findall(r"hashpartitioning\(.*customer_id#\d+, (\d+)\)", support.final_plan(cube)) == [str(tasks)]
+    assert values(cube, "orders", "customers") == [(10 * tasks, 5 * tasks)] * 8

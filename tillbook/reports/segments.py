@@ -1,5 +1,6 @@
 """Comparing channels, discount statuses and categories."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
@@ -11,9 +12,13 @@ from tillbook.operators.checks import all_of
 from tillbook.operators.metrics import group_metrics, named, stacked
 from tillbook.reports.measures import order_value, revenue, rounded_order_value, summarize
 from tillbook.schema import NO, UNKNOWN, YES
+from tillbook.workspace import pin
 
 CUBE_DIMENSIONS = ("year_month", "category", "location")
 
+# A task of the cube holds its visits once per sort, which is many times their size in a shuffle.
+VISITS_PER_TASK = 200_000
+
 
 def _segments(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """A summary per ``dimension`` and ``segment``, from one scan however many dimensions there are."""
@@ -74,13 +79,17 @@ def sales_cube(sales: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) ->
     A distinct count under ``cube`` would copy and shuffle each sale once per subset. Here each of a
     customer's cells is marked, per subset, if it is their first in that subset's group. Marks add up like
     any measure, so only the finest cells are copied. Even the walk-in account has just one row per cell.
+    The number of tasks that do the marking follows the number of sales.
     """
     subsets = [subset for width in range(len(dimensions) + 1) for subset in combinations(dimensions, width)]
     marks = {subset: f"first_{number}" for number, subset in enumerate(subsets)}
-    visits = sales.select("customer_id", *dimensions).distinct()
+    summary = pin(summarize(sales, *dimensions).drop("first_date", "last_date"), orders=F.sum("orders"))
+    tasks = math.ceil((summary.metrics["orders"] or 0) / VISITS_PER_TASK)
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    visits = sales.select("customer_id", *dimensions).distinct().repartition(max(tasks, cores), "customer_id")
     marked = visits.withColumns({mark: _is_first_visit(subset, dimensions) for subset, mark in marks.items()})
     buyers = group_metrics(marked, dimensions, {mark: F.count_if(mark) for mark in marks.values()})
-    cells = summarize(sales, *dimensions).unionByName(buyers, allowMissingColumns=True)
+    cells = summary.frame.unionByName(buyers, allowMissingColumns=True)
 
     groups = {
         ",".join(subset) or "total": {
