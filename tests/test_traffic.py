@@ -10,7 +10,10 @@ import pytest
 from tests import support
 from tests.support import values
 from tillbook.plans.history import SaleHistory
+from tillbook.plans.run import Run
 from tillbook.reports import segments
+from tillbook.schema import RAW_SCHEMA
+from tillbook.sources.datasets import raw_transactions
 
 SALES, ID_BYTES = 2000, 2000
 
@@ -21,6 +24,15 @@ def customers() -> list[str]:
     return [chance.randbytes(ID_BYTES // 2).hex() for _ in range(SALES)]
 
 
+@pytest.fixture
+def export(tmp_path, customers) -> str:
+    """A data folder whose export ends in ten exact copies and ten conflicting records."""
+    records = [support.record(n, customer_id=customer) for n, customer in enumerate(customers)]
+    repeats = [records[n] | {"row_no": SALES + n, "payment_method": "Card" if n % 2 else "Cash"} for n in range(20)]
+    support.write_parquet(tmp_path / "data" / "raw_transactions.parquet", records + repeats, RAW_SCHEMA)
+    return str(tmp_path / "data")
+
+
 def copies_left(folders: list[str], pattern: str, action: Callable) -> tuple[object, float]:
     """An action's result, and how many copies of all sales would fill the files that it has added."""
 
@@ -59,3 +71,9 @@ def test_the_cube_takes_more_tasks_for_more_sales(spark, monkeypatch):
     cube = segments.sales_cube(support.sales_frame(spark, sales))
     assert re.findall(r"hashpartitioning\(.*customer_id#\d+, (\d+)\)", support.final_plan(cube)) == [str(tasks)]
     assert values(cube, "orders", "customers") == [(10 * tasks, 5 * tasks)] * 8
+
+
+def test_a_run_shuffles_its_sales_only_to_sort_them_by_date(spark, tmp_path, export):
+    run = Run(spark, raw_transactions(spark, export), tmp_path / "out")
+    assert shuffled(spark, lambda: run.execute(through="load"))[1] < 1.5
+    assert values(run.table.read(), "transaction_id") == sorted((f"T{n}",) for n in range(SALES))

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any
 from urllib.parse import quote
@@ -17,7 +17,6 @@ from tillbook.plans.report import SavedReport, report_pack
 from tillbook.sources.folders import Folder, Location
 from tillbook.sources.sales_table import sales_table
 from tillbook.sources.tables import Table
-from tillbook.workspace import staging
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +48,8 @@ class Run:
 
     @property
     def table(self) -> Table:
-        return sales_table(self.spark, self.out / "sales")
+        """The cleaned CSV is in date order, so its sales reach their months' folders without a shuffle."""
+        return replace(sales_table(self.spark, self.out / "sales"), pregrouped=True)
 
     def clean(self) -> DataFrame:
         """Write the cleaned CSV, with its quarantine and audit."""
@@ -59,8 +59,7 @@ class Run:
 
     def load(self) -> DataFrame:
         """Check the cleaned CSV against the constraints, replace the table with it and reconcile the two."""
-        with staging(self.spark) as stage:
-            return table_load(stage(read_cleaned(self.spark, self.out)), self.table)
+        return table_load(read_cleaned(self.spark, self.out), self.table)
 
     def report(self) -> dict[str, SavedReport]:
         """Save the nine standard reports on the stored table."""
