@@ -9,6 +9,8 @@ import pytest
 
 from tests import support
 from tests.support import values
+from tillbook.cleaning import queries as cleaning
+from tillbook.cleaning import sql as cleaning_sql
 from tillbook.plans.history import SaleHistory
 from tillbook.plans.run import Run
 from tillbook.reports import segments
@@ -77,3 +79,13 @@ def test_a_run_shuffles_its_sales_only_to_sort_them_by_date(spark, tmp_path, exp
     run = Run(spark, raw_transactions(spark, export), tmp_path / "out")
     assert shuffled(spark, lambda: run.execute(through="load"))[1] < 1.5
     assert values(run.table.read(), "transaction_id") == sorted((f"T{n}",) for n in range(SALES))
+
+
+SIEVED = {
+    cleaning.dedup_rows: cleaning_sql.DEDUP_ROWS,
+}
+
+
+@pytest.mark.parametrize("query", SIEVED)
+def test_records_that_do_not_repeat_are_not_shuffled(spark, export, query):
+    assert shuffled(spark, lambda: support.assert_matches_sql(query(spark, export), SIEVED[query], export))[1] < 0.25
