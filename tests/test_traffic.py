@@ -13,6 +13,8 @@ from tillbook.cleaning import queries as cleaning
 from tillbook.cleaning import sql as cleaning_sql
 from tillbook.plans.history import SaleHistory
 from tillbook.plans.run import Run
+from tillbook.quality import queries as quality
+from tillbook.quality import sql as quality_sql
 from tillbook.reports import segments
 from tillbook.schema import RAW_SCHEMA
 from tillbook.sources.datasets import raw_transactions
@@ -89,3 +91,8 @@ SIEVED = {
 @pytest.mark.parametrize("query", SIEVED)
 def test_records_that_do_not_repeat_are_not_shuffled(spark, export, query):
     assert shuffled(spark, lambda: support.assert_matches_sql(query(spark, export), SIEVED[query], export))[1] < 0.25
+
+
+def test_conflicts_are_found_without_shuffling_the_other_records(spark, export, either_join):
+    found, copies = shuffled(spark, lambda: values(quality.duplicate_conflicts(spark, export)))
+    assert found == [(SALES + n, f"T{n}", n, "payment_method", False) for n in range(1, 20, 2)] and copies < 0.25
