@@ -86,6 +86,7 @@ def test_a_run_shuffles_its_sales_only_to_sort_them_by_date(spark, tmp_path, exp
 SIEVED = {
     cleaning.dedup_rows: cleaning_sql.DEDUP_ROWS,
     cleaning.clean_sales: cleaning_sql.CLEAN_SALES,
+    quality.cleaning_audit: quality_sql.CLEANING_AUDIT,
 }
 
 
