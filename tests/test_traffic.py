@@ -87,6 +87,7 @@ SIEVED = {
     cleaning.dedup_rows: cleaning_sql.DEDUP_ROWS,
     cleaning.clean_sales: cleaning_sql.CLEAN_SALES,
     quality.cleaning_audit: quality_sql.CLEANING_AUDIT,
+    quality.recovery_summary: quality_sql.RECOVERY_SUMMARY,
 }
 
 
