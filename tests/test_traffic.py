@@ -88,6 +88,7 @@ SIEVED = {
     cleaning.clean_sales: cleaning_sql.CLEAN_SALES,
     quality.cleaning_audit: quality_sql.CLEANING_AUDIT,
     quality.recovery_summary: quality_sql.RECOVERY_SUMMARY,
+    cleaning.dedup_by_key: cleaning_sql.DEDUP_BY_KEY,
 }
 
 

@@ -8,6 +8,7 @@ from tillbook.operators import dedup
 from tillbook.operators.columns import null_missing
 from tillbook.schema import EXPORT_FIELDS, RECOVERABLE_FIELDS
 from tillbook.sources.datasets import raw_transactions
+from tillbook.workspace import as_stored
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each transaction id, its text unchanged."""
     records = null_missing(raw_transactions(spark, data_dir), EXPORT_FIELDS)
-    return dedup.dedup_by_key(records, ["transaction_id"], "row_no")
+    return dedup.dedup_by_key(records, ["transaction_id"], "row_no", as_stored)
 
 
 def standardize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +29,13 @@ def standardize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that recovery would give each item, and the record that it comes from."""
-    offers = recovery.donor_offers(first_records(raw_transactions(spark, data_dir)))
+    offers = recovery.donor_offers(first_records(raw_transactions(spark, data_dir), stage=as_stored))
     return recovery.item_price_lookup(offers).withColumnRenamed("row_no", "donor_row_no")
 
 
 def price_item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item that recovery would give each category and price, and the record that it comes from."""
-    offers = recovery.donor_offers(first_records(raw_transactions(spark, data_dir)))
+    offers = recovery.donor_offers(first_records(raw_transactions(spark, data_dir), stage=as_stored))
     return recovery.price_item_lookup(offers).withColumnRenamed("row_no", "donor_row_no")
 
 

@@ -12,7 +12,7 @@ from tillbook.schema import NUMBER_FIELDS
 from tillbook.settings import HOLDOUT_START
 from tillbook.sources.datasets import export_lines, raw_transactions, sales_ledger, staged_sales
 from tillbook.sources.sales_table import SALES_CONTRACT
-from tillbook.workspace import store
+from tillbook.workspace import as_stored, store
 
 
 def _trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def check_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with several prices, and prices that name several items of a category."""
-    return dependencies.lookup_exceptions(first_records(raw_transactions(spark, data_dir)))
+    return dependencies.lookup_exceptions(first_records(raw_transactions(spark, data_dir), stage=as_stored))
 
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
