@@ -89,6 +89,7 @@ SIEVED = {
     quality.cleaning_audit: quality_sql.CLEANING_AUDIT,
     quality.recovery_summary: quality_sql.RECOVERY_SUMMARY,
     cleaning.dedup_by_key: cleaning_sql.DEDUP_BY_KEY,
+    quality.null_profile: quality_sql.NULL_PROFILE,
 }
 
 
