@@ -11,6 +11,8 @@ from tests import support
 from tests.support import values
 from tillbook.cleaning import queries as cleaning
 from tillbook.cleaning import sql as cleaning_sql
+from tillbook.plans import queries as jobs
+from tillbook.plans import sql as jobs_sql
 from tillbook.plans.history import SaleHistory
 from tillbook.plans.run import Run
 from tillbook.quality import queries as quality
@@ -90,6 +92,7 @@ SIEVED = {
     quality.recovery_summary: quality_sql.RECOVERY_SUMMARY,
     cleaning.dedup_by_key: cleaning_sql.DEDUP_BY_KEY,
     quality.null_profile: quality_sql.NULL_PROFILE,
+    jobs.strict_cleaning_gate: jobs_sql.STRICT_CLEANING_GATE,
 }
 
 
