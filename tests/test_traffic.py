@@ -14,12 +14,14 @@ from tillbook.cleaning import sql as cleaning_sql
 from tillbook.plans import queries as jobs
 from tillbook.plans import sql as jobs_sql
 from tillbook.plans.history import SaleHistory
+from tillbook.plans.recurring import load_new_exports
 from tillbook.plans.run import Run
 from tillbook.quality import queries as quality
 from tillbook.quality import sql as quality_sql
 from tillbook.reports import segments
 from tillbook.schema import RAW_SCHEMA
 from tillbook.sources.datasets import raw_transactions
+from tillbook.workspace import shared_folder
 
 SALES, ID_BYTES = 2000, 2000
 
@@ -104,3 +106,11 @@ def test_records_that_do_not_repeat_are_not_shuffled(spark, export, query):
 def test_conflicts_are_found_without_shuffling_the_other_records(spark, export, either_join):
     found, copies = shuffled(spark, lambda: values(quality.duplicate_conflicts(spark, export)))
     assert found == [(SALES + n, f"T{n}", n, "payment_method", False) for n in range(1, 20, 2)] and copies < 0.25
+
+
+def test_a_recurring_load_checkpoints_ids_and_not_whole_sales(spark, tmp_path, customers):
+    inbox, table = tmp_path / "inbox", tmp_path / "sales"
+    support.write_export(inbox / "a.csv", [support.record(n, customer_id=c) for n, c in enumerate(customers)])
+    checkpoints = [shared_folder(spark).removeprefix("file:")]
+    sales, copies = copies_left(checkpoints, "rdd-*/part-*", lambda: load_new_exports(spark, inbox, table))
+    assert values(sales, "customer_id", "file_name") == sorted((c, "a.csv") for c in customers) and copies < 0.25

@@ -137,6 +137,9 @@ def _shared_ids(records: DataFrame, prices: Lookup) -> DataFrame:
 
 
 def _add(sales: DataFrame, table: Table) -> None:
-    absent = pin(KeyedBatch(sales.select(*table.schema.names), "transaction_id").absent_from(table.read()))
-    if absent.rows:
-        table.append(absent.frame, verify=partial(require_reconciled, absent.frame))
+    """Only the ids are set against the table, which has none of them unless a run was stopped."""
+    ids = KeyedBatch(sales.select("transaction_id"), "transaction_id")
+    stored = pin(ids.matches_in(table.read().select("transaction_id")))
+    if stored.rows < ids.rows:
+        absent = sales.join(stored.for_join(), "transaction_id", "left_anti") if stored.rows else sales
+        table.append(absent, verify=partial(require_reconciled, absent))
