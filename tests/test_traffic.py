@@ -34,10 +34,11 @@ def customers() -> list[str]:
 
 @pytest.fixture
 def export(tmp_path, customers) -> str:
-    """A data folder whose export ends in ten exact copies and ten conflicting records."""
+    """A data folder whose export ends in ten exact copies, ten conflicting records and one that fails the gate."""
     records = [support.record(n, customer_id=customer) for n, customer in enumerate(customers)]
     repeats = [records[n] | {"row_no": SALES + n, "payment_method": "Card" if n % 2 else "Cash"} for n in range(20)]
-    support.write_parquet(tmp_path / "data" / "raw_transactions.parquet", records + repeats, RAW_SCHEMA)
+    undated = support.record(SALES + 20, transaction_date=None)
+    support.write_parquet(tmp_path / "data" / "raw_transactions.parquet", [*records, *repeats, undated], RAW_SCHEMA)
     return str(tmp_path / "data")
 
 
