@@ -11,6 +11,7 @@ from tests import support
 from tests.support import values
 from tillbook.cleaning import queries as cleaning
 from tillbook.cleaning import sql as cleaning_sql
+from tillbook.operators.checks import check_unique
 from tillbook.plans import queries as jobs
 from tillbook.plans import sql as jobs_sql
 from tillbook.plans.history import SaleHistory
@@ -115,3 +116,10 @@ def test_a_recurring_load_checkpoints_ids_and_not_whole_sales(spark, tmp_path, c
     checkpoints = [shared_folder(spark).removeprefix("file:")]
     sales, copies = copies_left(checkpoints, "rdd-*/part-*", lambda: load_new_exports(spark, inbox, table))
     assert values(sales, "customer_id", "file_name") == sorted((c, "a.csv") for c in customers) and copies < 0.25
+
+
+def test_sound_keys_are_ruled_out_by_their_digests(spark, tmp_path, customers):
+    keys = str(tmp_path / "keys")
+    support.frame(spark, [(key,) for key in [*customers, customers[0], None]], "key string").write.parquet(keys)
+    found, copies = shuffled(spark, lambda: values(check_unique(spark.read.parquet(keys), ["key"])))
+    assert found == [(customers[0], 2), (None, 1)] and copies < 0.25
