@@ -7,9 +7,10 @@ row per place and a column per n-gram.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
@@ -23,6 +24,13 @@ BOUNDARY = np.uint64(0)
 
 _NGRAMS_HELD = 1 << 19
 
+# So many hashes are worked on at once, which keeps them in the processor's cache.
+_HASHES_AT_ONCE = 1 << 14
+
+# Tokens up to this length are hashed side by side, eight bytes at a time, and longer ones one by one.
+_SHORT_TOKEN_BYTES = 32
+_LOW_BYTES = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)
+
 # What a byte is part of. Bytes beyond ASCII count as letters.
 _BLANK, _WORD, _MARK, _LINE_BREAK = range(4)
 _BYTE_KIND = np.array(
@@ -34,7 +42,7 @@ _BYTE_KIND[ord("\n")] = _LINE_BREAK
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of letters and digits, of punctuation and of line breaks, and the offsets between the texts' runs."""
     data, text_edges = flatten(texts)
-    kinds = _BYTE_KIND[data]
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KIND.tobytes()), np.uint8)
     opens = np.ones(len(data) + 1, bool)
     opens[1:-1] = kinds[1:] != kinds[:-1]
     opens[text_edges] = True
@@ -46,65 +54,121 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def hashed_words(texts: pa.Array) -> np.ndarray:
     """The texts' words end to end, with a boundary after each text."""
     tokens, edges = split_tokens(texts)
-    encoded = tokens.dictionary_encode()
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return np.insert(digests[encoded.indices.to_numpy()], edges[1:], BOUNDARY)
+    return np.insert(_digests(tokens), edges[1:], BOUNDARY)
+
+
+def _digests(tokens: pa.Array) -> np.ndarray:
+    """A hash of all bytes of each token. No token holds a zero byte, so padding with zeros makes none alike."""
+    data, offsets = flatten(tokens)
+    starts, lengths, padded = offsets[:-1], np.diff(offsets), data.tobytes() + bytes(8)
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    digests = keys_of([eights[starts] & _LOW_BYTES.take(lengths, mode="clip")])
+    at = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_TOKEN_BYTES, 8):
+        left = lengths[at] - done
+        digests[at] = keys_of([digests[at] + (eights[starts[at] + done] & _LOW_BYTES.take(left, mode="clip"))])
+        at = at[left > 8]
+    spans = zip(starts[at].tolist(), offsets[at + 1].tolist())
+    digests[at] = np.fromiter((xxhash.xxh3_64_intdigest(padded[start:stop]) for start, stop in spans), np.uint64)
+    return digests
 
 
 def trigrams_of(words: np.ndarray) -> np.ndarray:
     """The trigram that ends at each word. Before its start, a text has only boundaries."""
-    previous = np.roll(words, 1)
-    return np.stack([np.where(previous == BOUNDARY, BOUNDARY, np.roll(words, 2)), previous, words])
+    trigrams = np.zeros((3, len(words)), np.uint64)
+    trigrams[2], trigrams[1, 1:] = words, words[:-1]
+    np.multiply(words[:-2], words[1:-1] != BOUNDARY, out=trigrams[0, 2:])
+    return trigrams
 
 
-def keys_of(ngrams: np.ndarray) -> np.ndarray:
+def keys_of(ngrams: Sequence[np.ndarray]) -> np.ndarray:
     """Each n-gram's key. Its words are stirred in one by one with the finaliser of SplitMix64."""
-    keys = np.zeros(ngrams.shape[1], np.uint64)
-    for words in ngrams:
-        keys += words
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            keys ^= keys >> shift
-            keys *= factor
-        keys ^= keys >> 31
+    keys = np.zeros(len(ngrams[0]), np.uint64)
+    for start in range(0, len(keys), _HASHES_AT_ONCE):
+        some = keys[start : start + _HASHES_AT_ONCE]
+        for words in ngrams:
+            some += words[start : start + _HASHES_AT_ONCE]
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                some ^= some >> shift
+                some *= factor
+            some ^= some >> 31
     return keys
 
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hashes, and the places in it at which a new one begins.
+
+    Each hash carries its place in its lowest bits through a plain sort, which is several times faster than
+    ``argsort``. The rare hashes that differ only in those bits are put right afterwards.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        mended = np.argsort(keys, kind="stable")
+        order, keys = order.take(mended), keys.take(mended)
+    opens = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=opens[1:])
+    return order, np.flatnonzero(opens)
+
+
+def ranks(keys: np.ndarray) -> np.ndarray:
+    """Each hash's place among the different ones, in ascending order."""
+    order, starts = grouped(keys)
+    steps, places = np.zeros(len(keys), np.int64), np.empty(len(keys), np.int64)
+    steps[starts[1:]] = 1
+    places[order] = np.cumsum(steps, out=steps)
+    return places
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress integers that are mostly small. Bytes of equal significance go together, which suits the coder."""
-    width = (int(values.max(initial=1)).bit_length() + 7) // 8
-    planes = values.astype("<u8", order="C").view(np.uint8).reshape(-1, 8)[:, :width].T
-    stream = zstandard.ZstdCompressor(1).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    highest = int(values.max(initial=1))
+    width, narrow = (highest.bit_length() + 7) // 8, values.astype(np.min_scalar_type(highest), copy=False).ravel()
+    planes = ((narrow >> 8 * significance).astype(np.uint8) for significance in range(width))
+    stream = zstandard.ZstdCompressor(1).compressobj(width * len(narrow))
+    blocks = [stream.compress(plane.data) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([bytes([width]), *blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for significance, plane in enumerate(planes):
-        values[:, significance] = plane
-    return values.view("<i8").ravel()
+    """The integers, in the narrowest unsigned type that holds them."""
+    planes = np.frombuffer(zstandard.decompress(memoryview(packed)[1:]), np.uint8).reshape(packed[0], -1)
+    values = planes[-1].astype(np.min_scalar_type(256 ** packed[0] - 1))
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values
 
 
 def pack_sorted(keys: np.ndarray) -> bytes:
-    """Compress ascending keys by their gaps."""
-    return pack(np.diff(keys, prepend=np.uint64(0)))
+    """Compress ascending keys: how many there are, their lower halves as they are, and the gaps of the upper ones."""
+    gaps = np.diff((keys >> 32).astype(np.uint32), prepend=np.uint32(0))
+    return b"".join([len(keys).to_bytes(8, "little"), keys.astype("<u4").data, pack(gaps)])
 
 
 def unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed).view(np.uint64))
+    lower = np.frombuffer(packed, "<u4", int.from_bytes(packed[:8], "little"), 8)
+    keys = unpack(memoryview(packed)[8 + lower.nbytes :]).astype(np.uint64)
+    np.cumsum(keys, out=keys)
+    keys <<= 32
+    keys |= lower
+    return keys
 
 
 def pack_words(words: np.ndarray) -> bytes:
     """Compress hashes of which many are equal: how many differ, those, and each one's place among them."""
-    encoded = pa.array(words.ravel()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy().astype("<u8")
-    return b"".join([len(distinct).to_bytes(8, "little"), distinct.tobytes(), pack(encoded.indices.to_numpy())])
+    places, distinct = pd.factorize(words.ravel(), size_hint=words.size // 8 + 1)
+    return b"".join([len(distinct).to_bytes(8, "little"), distinct.astype("<u8").data, pack(places)])
 
 
 def unpack_words(packed: bytes) -> np.ndarray:
     distinct = np.frombuffer(packed, "<u8", int.from_bytes(packed[:8], "little"), 8)
-    return distinct[unpack(packed[8 + distinct.nbytes :])]
+    return distinct.take(unpack(memoryview(packed)[8 + distinct.nbytes :]))
 
 
 def ranges(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -114,13 +178,24 @@ def ranges(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield number, slice(cuts[number], cuts[number + 1])
 
 
-def summed(ngrams: np.ndarray, counts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different n-grams in the order of their keys, and their sums in each row of ``counts``."""
-    keys = keys_of(ngrams)
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return ngrams.take(order[starts], axis=1), np.stack([np.add.reduceat(row[order], starts) for row in counts])
+    order, starts = grouped(keys_of(ngrams))
+    return ngrams.take(order.take(starts), axis=1), group_sums(counts, order, starts)
+
+
+def group_sums(counts: Sequence[np.ndarray | int], order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each row's sums over the groups of an order. A number stands for a row that holds only that number."""
+    edges = np.append(starts, len(order))
+    sums, running = np.zeros((len(counts), len(starts)), np.int64), np.zeros(len(order) + 1, np.int64)
+    for row, total in zip(counts, sums):
+        if not np.isscalar(row):
+            running[1:] = row.take(order)
+            reached = np.cumsum(running, out=running).take(edges)
+            np.subtract(reached[1:], reached[:-1], out=total)
+        elif row:
+            np.multiply(np.diff(edges), row, out=total)
+    return sums
 
 
 def summed_runs(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
