@@ -113,7 +113,8 @@ def test_conflicts_are_found_without_shuffling_the_other_records(spark, export,
 def test_a_recurring_load_checkpoints_ids_and_not_whole_sales(spark, tmp_path, customers):
     inbox, table = tmp_path / "inbox", tmp_path / "sales"
     support.write_export(inbox / "a.csv", [support.record(n, customer_id=c) for n, c in enumerate(customers)])
-    checkpoints = [shared_folder(spark).removeprefix("file:")]
+    shared_folder(spark)
+    checkpoints = [spark.sparkContext.getCheckpointDir().removeprefix("file:")]
     sales, copies = copies_left(checkpoints, "rdd-*/part-*", lambda: load_new_exports(spark, inbox, table))
     assert values(sales, "customer_id", "file_name") == sorted((c, "a.csv") for c in customers) and copies < 0.25
 
