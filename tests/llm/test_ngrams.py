@@ -1,8 +1,12 @@
+import gc
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillbook.llm import ngrams
+from tillbook.llm import kneser_ney, ngrams
+from tillbook.llm.tasks import map_batches
 
 HASHES = np.random.default_rng(0).integers(0, 2**64, 40_000, np.uint64)
 
@@ -28,3 +32,44 @@ def test_a_word_is_known_by_all_of_its_bytes_and_no_others():
     backwards = ngrams.hashed_words(pa.array([",".join(reversed(spellings))]))
     assert len(set(words.tolist())) == len(spellings) + 1 and np.array_equal(words[:-1], backwards[-2::-2])
     assert ngrams.hashed_words(pa.array(["", " "])).tolist() == [ngrams.BOUNDARY] * 2
+
+
+ENDS = np.array([0, 2**64 - 1], np.uint64)
+
+
+@pytest.mark.parametrize("keys", [ENDS[:1], ENDS, HASHES[:255], HASHES, HASHES % 7, np.append(HASHES >> 30, ENDS)])
+def test_the_index_finds_what_bisection_finds_however_the_keys_are_spread(keys):
+    keys = np.unique(keys)
+    wanted = np.concatenate([keys, keys + 1, keys - 1, HASHES, ENDS])
+    assert np.array_equal(ngrams.KeyIndex(keys).places(wanted), np.minimum(keys.searchsorted(wanted), len(keys) - 1))
+
+
+def test_keys_made_from_shorter_ones_are_those_of_the_whole_ngrams():
+    words = ngrams.hashed_words(pa.array(["a b c a b", "", "c", "b c"]))
+    trigrams = np.hstack([ngrams.trigrams_of(words), np.full((3, 1), ngrams.BOUNDARY)])
+    for n, keys in zip((1, 2, 3), ngrams.keys_by_order(words)):
+        assert np.array_equal(keys, ngrams.keys_of(trigrams[-n:])) and keys[-1] == 0
+
+
+def test_a_block_is_scored_with_one_sort_per_order_and_few_arrays_of_its_size(monkeypatch):
+    words = np.insert(np.tile(HASHES, 10), np.arange(200, 400_001, 200), ngrams.BOUNDARY)
+    found = {n: np.ones((1 if n == 3 else 5, len(words)), np.uint8) for n in (1, 2, 3)}
+    spectra = dict.fromkeys(found, np.array([9000, 9000, 0, 0, 0, 0]))
+    sorts, grouped = [], ngrams.grouped
+    monkeypatch.setattr(ngrams, "grouped", lambda keys: sorts.append(len(keys)) or grouped(keys))
+    tracemalloc.start()
+    try:
+        tokens, *_, held_out = kneser_ney._scores(words, found, spectra)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert tokens.tolist() == [201] * 2000 and held_out.null_count == 0
+    assert len(sorts) == 3 and peak < 12 * words.nbytes
+
+
+def test_a_worker_does_not_search_its_libraries_for_garbage_after_each_task(spark):
+    def searched(batches):
+        for _ in batches:
+            yield [[any(tracked is vars(pa) for tracked in gc.get_objects())]]
+
+    assert {row.searched for row in map_batches(spark.range(4), searched, "searched boolean").collect()} == {False}

@@ -25,7 +25,10 @@ BOUNDARY = np.uint64(0)
 _NGRAMS_HELD = 1 << 19
 
 # So many hashes are worked on at once, which keeps them in the processor's cache.
-_HASHES_AT_ONCE = 1 << 14
+HASHES_AT_ONCE = 1 << 14
+
+# A key is sought in so many steps from the start of its slot, and after that by bisection.
+_STEPS_IN_SLOT = 3
 
 # Tokens up to this length are hashed side by side, eight bytes at a time, and longer ones one by one.
 _SHORT_TOKEN_BYTES = 32
@@ -84,10 +87,10 @@ def trigrams_of(words: np.ndarray) -> np.ndarray:
 def keys_of(ngrams: Sequence[np.ndarray]) -> np.ndarray:
     """Each n-gram's key. Its words are stirred in one by one with the finaliser of SplitMix64."""
     keys = np.zeros(len(ngrams[0]), np.uint64)
-    for start in range(0, len(keys), _HASHES_AT_ONCE):
-        some = keys[start : start + _HASHES_AT_ONCE]
+    for start in range(0, len(keys), HASHES_AT_ONCE):
+        some = keys[start : start + HASHES_AT_ONCE]
         for words in ngrams:
-            some += words[start : start + _HASHES_AT_ONCE]
+            some += words[start : start + HASHES_AT_ONCE]
             for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
                 some ^= some >> shift
                 some *= factor
@@ -95,6 +98,21 @@ def keys_of(ngrams: Sequence[np.ndarray]) -> np.ndarray:
     return keys
 
 
+def keys_by_order(words: np.ndarray) -> Iterator[np.ndarray]:
+    """The keys of the unigrams that end at each word, then of the bigrams, and so on, each made from the last.
+
+    One more key follows those of each order: that of the n-gram before a text, which is all boundaries and so zero.
+    """
+    words = np.append(words, BOUNDARY)
+    continued, contexts = words[:-1] != BOUNDARY, np.zeros(len(words), np.uint64)
+    while True:
+        contexts += words
+        keys = keys_of([contexts])
+        yield keys
+        contexts[0] = 0
+        np.multiply(keys[:-1], continued, out=contexts[1:])
+
+
 def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts hashes, and the places in it at which a new one begins.
 
@@ -125,6 +143,48 @@ def ranks(keys: np.ndarray) -> np.ndarray:
     return places
 
 
+def last_equals(numbers: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each of some ``ranks``, the last place at which the same text has it. ``texts`` ascend."""
+    bits = len(numbers).bit_length()
+    tagged = numbers << bits
+    tagged |= np.arange(len(numbers))
+    tagged.sort()
+    order = tagged & ((1 << bits) - 1)
+    tagged >>= bits
+    texts, closes = texts.take(order), np.ones(len(order), bool)
+    closes[:-1] = (tagged[1:] != tagged[:-1]) | (texts[1:] != texts[:-1])
+    places = np.empty_like(order)
+    places[order] = order.take(np.flatnonzero(closes)).take(np.cumsum(closes) - closes)
+    return places
+
+
+class KeyIndex:
+    """Finds hashes among ascending ones. They are spread evenly, so their leading bits tell about where each is."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = keys
+        self._shift = (int(keys[-1] - keys[0]) // (2 * len(keys))).bit_length()
+        self._firsts = np.zeros(self._slots(keys[-1:])[0] + 2, np.min_scalar_type(len(keys)))
+        for start in range(0, len(keys), HASHES_AT_ONCE):
+            slots = self._slots(keys[start : start + HASHES_AT_ONCE])
+            self._firsts[slots[0] + 1 : slots[-1] + 2] += np.bincount(slots - slots[0]).astype(self._firsts.dtype)
+        np.cumsum(self._firsts, dtype=self._firsts.dtype, out=self._firsts)
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of the first key that is not below each wanted one, or else of the last key."""
+        wanted = wanted.clip(self._keys[0], self._keys[-1])
+        places = self._firsts.take(self._slots(wanted)).astype(np.int64)
+        short = np.flatnonzero(self._keys.take(places) < wanted)
+        for _ in range(_STEPS_IN_SLOT):
+            places[short] = further = places.take(short) + 1
+            short = short.compress(self._keys.take(further) < wanted.take(short))
+        places[short] = self._keys.searchsorted(wanted.take(short))
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys - self._keys[0]) >> self._shift).view(np.int64)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress integers that are mostly small. Bytes of equal significance go together, which suits the coder."""
     highest = int(values.max(initial=1))
@@ -213,5 +273,6 @@ def summed_runs(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarr
         if added > max(_NGRAMS_HELD, held[0][0].shape[1]):
             merge()
             added = 0
-    merge()
+    if added:
+        merge()
     return held[0]
