Parse the cleaned CSV once per load in resume_stopped_run

Symptom: A run's load stage parsed the whole cleaned CSV three times: for repeated ids, for the other constraints, and to write the table.
Evidence: On 2.8 million records, resume_stopped_run read 52,848,233 rows in 97 stages, 24 of which scanned files; six of those parsed the same 341 MB of CSV.
Fix: table_load can count the source's totals while it writes the draft, then test the constraints and reconcile on that Parquet draft before publishing it; Run loads this way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2234 -> 2137 s, shuffle 3.51 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 24.93 -> 11.96 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 11447 -> 10591 s, shuffle 23.19 -> 21.93 GB, spill 0.00 -> 0.00 GB, read 156.27 -> 78.72 GB, longest task 53 -> 55 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2476 -> 2078 s, shuffle 3.40 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 24.45 -> 11.66 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -1,4 +1,4 @@
-"""Table constraints. Parquet enforces none, so they are checked by a job before anything is written."""
+"""Table constraints. Parquet enforces none, so they are checked by a job before anything is published."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field

@@ -58,8 +58,8 @@ class Run:
         return clean_export_files(self.spark, self.source, self.out, self.strict, self.multiline, self.date_formats)
 
     def load(self) -> DataFrame:
-        """Check the cleaned CSV against the constraints, replace the table with it and reconcile the two."""
-        return table_load(read_cleaned(self.spark, self.out), self.table)
+        """Replace the table with the cleaned CSV, once its sales meet the constraints and the two reconcile."""
+        return table_load(read_cleaned(self.spark, self.out), self.table, read_once=True)
 
     def report(self) -> dict[str, SavedReport]:
         """Save the nine standard reports on the stored table."""
