@@ -3,13 +3,25 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import raw_frame, record, sale, sales_frame, values
+from tests.support import message, message_frame, raw_frame, record, sale, sales_frame, values
 from tillbook.operators.checks import DataQualityError
+from tillbook.plans import queries as jobs
 from tillbook.plans.clean import read_cleaned
+from tillbook.plans.history import SaleHistory
 from tillbook.plans.run import Run
 from tillbook.sources.csv_files import csv_export
 from tillbook.sources.tables import Table
 
+# Redeliveries, a null id, a null text, and an id that two different invalid messages share.
+ODD_FEED = 2 * [
+    message(1, "a", quantity=2),
+    message(2, None),
+    message(3, "a", item=None),
+    message(3, "a", quantity=-1),
+    message(4, "c", discount_applied=None),
+]
+WITHHELD = [(2, "required_text"), (3, "positive_quantity,positive_total"), (3, "required_text")]
+
 
 class Meter:
     """Counts the rows that all jobs together read from the frames that it watches."""
@@ -27,6 +39,15 @@ class Meter:
 
         return df.mapInArrow(counted, df.schema)
 
+    def watch_table(self, monkeypatch, table: Table, method: str) -> None:
+        read = getattr(Table, method)
+
+        def watched(own: Table, *args, **options) -> DataFrame:
+            rows = read(own, *args, **options)
+            return self.watch(rows) if own is table else rows
+
+        monkeypatch.setattr(Table, method, watched)
+
 
 class TestRun:
     @pytest.fixture
@@ -68,3 +89,36 @@ class TestRun:
         with pytest.raises(DataQualityError, match="do not reconcile"):
             load([sale(1), sale(2, quantity=2)])
         assert not (tmp_path / "sales").exists()
+
+
+@pytest.mark.parametrize("query", [jobs.sale_history])
+def test_the_feed_is_scanned_once_for_its_months_and_once_per_month(spark, monkeypatch, query):
+    meter, feed = Meter(spark), [message(1, "b", sent="2024-03-05"), message(2, None, sent="2024-04-05")]
+    monkeypatch.setattr(jobs, "sales_ledger", lambda *_: sales_frame(spark, [sale("a")]))
+    monkeypatch.setattr(jobs, "till_feed", lambda *_: meter.watch(message_frame(spark, feed)))
+    assert query(spark, "unused").count()
+    assert meter.rows.value == 3 * len(feed)
+
+
+class TestHistory:
+    @pytest.fixture
+    def history(self, spark, tmp_path) -> SaleHistory:
+        history = SaleHistory(spark, tmp_path)
+        history.start_from(sales_frame(spark, [sale("a"), sale("b"), sale("b"), sale(None)]))
+        return history
+
+    def test_earlier_messages_and_copied_sales_are_fetched_once(self, spark, history, monkeypatch):
+        history.apply(message_frame(spark, [message(1, "a")]))
+        earlier, copied = Meter(spark), Meter(spark)
+        earlier.watch_table(monkeypatch, history.messages, "read")
+        copied.watch_table(monkeypatch, history.versions, "read_files")
+        history.apply(message_frame(spark, [message(2, "a", quantity=2)]))
+        # The earlier message is read once for its id and once for its values.
+        assert (earlier.rows.value, copied.rows.value) == (2, 1)
+
+    def test_nulls_repeats_and_an_empty_batch(self, spark, history, either_join):
+        for batch in (ODD_FEED, [], ODD_FEED):
+            history.apply(message_frame(spark, batch))
+        versions = values(history.versions.read(), "transaction_id", "version", "message_id")
+        assert versions == [("a", 1, None), ("a", 2, 1), ("b", 1, None), ("b", 1, None), ("c", 1, 4), (None, 1, None)]
+        assert values(history.quarantine.read(), "message_id", "reasons") == WITHHELD

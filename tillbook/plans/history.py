@@ -67,14 +67,16 @@ class SaleHistory:
         if not new.rows:
             return
         sales = KeyedBatch(new.frame.select(KEY).distinct(), KEY)
-        outdated = pin(sales.matches_in(self.versions.read(with_file=True)), files=F.collect_set(FILE))
-        from_ledger = outdated.frame.where(F.isnull("message_id")).select(*_STATES.names)
-        states = from_ledger.unionByName(sales.matches_in(known)).unionByName(new.frame)
+        # Sorting the states reads them twice, so those that are stored are fetched first. Only versions name a file.
+        versions = self.versions.read(with_file=True).select(*_STATES.names, FILE)
+        stored = pin(sales.matches_in(versions.unionByName(known, allowMissingColumns=True)), files=F.collect_set(FILE))
+        from_ledger, from_messages = F.isnull("message_id"), F.isnull(FILE)
+        states = stored.frame.where(from_ledger | from_messages).drop(FILE).unionByName(new.frame)
         renewed = number_versions(states, KEY, "message_id", _CONTENT, "valid_from")
 
-        files = outdated.metrics["files"]
-        near, untouched = sales.split(self.versions.read_files(files))
-        moved = sales.others_in(near).unionByName(renewed.withColumnRenamed("next_valid_from", "valid_to"))
+        files = stored.metrics["files"]
+        near, untouched = sales.split_others(self.versions.read_files(files))
+        moved = near.unionByName(renewed.withColumnRenamed("next_valid_from", "valid_to"))
         rows = untouched.unionByName(moved.repartitionByRange(*self.versions.cluster_by))
         # The versions go first. Were the messages ahead after a stop, a rerun would find nothing to do.
         replace(self.versions, pregrouped=True).exchange(rows, files)

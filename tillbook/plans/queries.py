@@ -19,7 +19,7 @@ from tillbook.settings import OPEN_YEAR_START
 from tillbook.sources.csv_files import csv_export, csv_typed_scan
 from tillbook.sources.datasets import raw_transactions, sales_ledger, till_feed
 from tillbook.sources.sales_table import sales_between, sales_table
-from tillbook.workspace import work_folder
+from tillbook.workspace import pin, work_folder
 
 ANALYST_REPORTS = {
     "channel_by_year": """
@@ -129,7 +129,8 @@ def sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = SaleHistory(spark, work_folder(spark, "history"))
     history.start_from(sales_ledger(spark, data_dir))
     for batch in monthly_batches(till_feed(spark, data_dir)):
-        history.apply(batch)
+        # The history and its quarantine would each scan the whole feed for the month.
+        history.apply(pin(batch).frame)
     return history.versions.read()
 
 
