@@ -8,8 +8,10 @@ from tillbook.operators.checks import DataQualityError
 from tillbook.plans import queries as jobs
 from tillbook.plans.clean import read_cleaned
 from tillbook.plans.history import SaleHistory
+from tillbook.plans.incremental import MonthlyTrend, TillLoader
 from tillbook.plans.run import Run
 from tillbook.sources.csv_files import csv_export
+from tillbook.sources.sales_table import sales_table
 from tillbook.sources.tables import Table
 
 # Redeliveries, a null id, a null text, and an id that two different invalid messages share.
@@ -91,7 +93,7 @@ class TestRun:
         assert not (tmp_path / "sales").exists()
 
 
-@pytest.mark.parametrize("query", [jobs.sale_history])
+@pytest.mark.parametrize("query", [jobs.sale_history, jobs.refresh_monthly_trend])
 def test_the_feed_is_scanned_once_for_its_months_and_once_per_month(spark, monkeypatch, query):
     meter, feed = Meter(spark), [message(1, "b", sent="2024-03-05"), message(2, None, sent="2024-04-05")]
     monkeypatch.setattr(jobs, "sales_ledger", lambda *_: sales_frame(spark, [sale("a")]))
@@ -122,3 +124,32 @@ class TestHistory:
         versions = values(history.versions.read(), "transaction_id", "version", "message_id")
         assert versions == [("a", 1, None), ("a", 2, 1), ("b", 1, None), ("b", 1, None), ("c", 1, 4), (None, 1, None)]
         assert values(history.quarantine.read(), "message_id", "reasons") == WITHHELD
+
+
+class TestTrend:
+    def loader(self, spark, folder, ledger: list[dict], with_trend: bool = True) -> TillLoader:
+        sales_table(spark, folder / "sales").replace(sales_frame(spark, ledger))
+        trend = MonthlyTrend(spark, folder / "trend") if with_trend else None
+        if trend:
+            trend.rebuild(sales_frame(spark, ledger))
+        return TillLoader(spark, folder / "sales", folder / "quarantine", trend)
+
+    def test_the_summary_takes_no_scan_of_its_own(self, spark, tmp_path, monkeypatch):
+        def rows_read(with_trend: bool) -> int:
+            loader = self.loader(spark, tmp_path / str(with_trend), [sale("a"), sale("b")], with_trend)
+            rewritten = Meter(spark)
+            rewritten.watch_table(monkeypatch, loader.table, "read_files")
+            loader.upsert_corrections(message_frame(spark, [message(1, "a", quantity=2)]))
+            return rewritten.rows.value
+
+        assert rows_read(with_trend=True) == rows_read(with_trend=False) > 0
+
+    def test_nulls_repeats_and_an_empty_batch(self, spark, tmp_path, either_join):
+        ledger = [sale("a", category=None), sale("a", year_month="1999-01"), sale("b"), sale(None)]
+        loader = self.loader(spark, tmp_path, ledger)
+        for batch in (ODD_FEED, [], ODD_FEED):
+            loader.upsert_corrections(message_frame(spark, batch))
+        stored = values(loader.table.read(), "transaction_id", "message_id")
+        assert stored == [("a", 1), ("a", 1), ("b", None), ("c", 4), (None, None)]
+        assert values(loader.trend.read()) == [("2024-03", "Food", 35, 5, 7)]
+        assert values(loader.quarantine.read(), "message_id", "reasons") == WITHHELD

@@ -33,6 +33,7 @@ from tillbook.workspace import pin
 
 KEY = "transaction_id"
 _GROUP = ("year_month", "category")
+_BOOKED = (*_GROUP, "quantity", "total_spent")
 
 
 def as_sales(messages: DataFrame) -> DataFrame:
@@ -63,6 +64,7 @@ class MonthlyTrend:
 
     def after(self, added: DataFrame, removed: DataFrame) -> DataFrame:
         """The months that some sales fall in, as they will be once those are booked in and out."""
+        added, removed = added.select(*_BOOKED), removed.select(*_BOOKED)
         signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
         sign = F.col("sign")
         differences = {
@@ -120,7 +122,7 @@ class TillLoader:
             self._change(new.frame, [], partial(require_reconciled, new.frame), new.frame, new.frame.limit(0))
 
     def _merge(self, batch: KeyedBatch) -> None:
-        upsert = Upsert(self.table, batch, "message_id")
+        upsert = Upsert(self.table, batch, "message_id", noted=_BOOKED if self.trend else ())
         if upsert.winners.rows:
             self._change(upsert.rows(), upsert.files, upsert.verify, upsert.added(), upsert.replaced())
 

@@ -138,5 +138,6 @@ def refresh_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary per month and category, kept current through the till feed's monthly batches."""
     loader = _loader_on_ledger_copy(spark, data_dir, with_trend=True)
     for batch in monthly_batches(till_feed(spark, data_dir)):
-        loader.upsert_corrections(batch)
+        # The merge and its quarantine would each scan the whole feed for the month.
+        loader.upsert_corrections(pin(batch).frame)
     return loader.trend.read()

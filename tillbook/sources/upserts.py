@@ -1,5 +1,7 @@
 """Merging rows into a table with one row per key, rewriting only the files that hold a replaced row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,19 @@ class Upsert:
     """What a batch would change in a table. Its ``winners`` are the rows that are new or beat the stored one.
 
     The row with the higher ``version`` wins, or the lower if ``lowest``; any version beats a null. As a tie leaves
-    the stored row, batches may be repeated and come in any order.
+    the stored row, batches may be repeated and come in any order. The scan that finds the stored rows also
+    fetches their ``noted`` columns, for ``replaced``.
     """
 
-    def __init__(self, table: Table, batch: KeyedBatch, version: str, lowest: bool = False):
-        stored = table.read(with_file=True).select(batch.key, FILE, F.col(version).alias("stored_version"))
-        wins = f"stored_version IS NULL OR {version} {'<' if lowest else '>'} stored_version"
+    def __init__(self, table: Table, batch: KeyedBatch, version: str, lowest: bool = False, noted: Sequence[str] = ()):
+        self._stored_names = {name: f"stored_{name}" for name in (version, *noted)}
+        stored = table.read(with_file=True).select(batch.key, FILE, *self._stored_names)
+        paired = batch.beside(stored.withColumnsRenamed(self._stored_names))
+        wins = f"stored_{version} IS NULL OR {version} {'<' if lowest else '>'} stored_{version}"
         self.table = table
-        self.winners = KeyedBatch(batch.beside(stored).where(wins), batch.key, files=F.collect_set(FILE))
+        self.winners = batch.subset(paired.where(wins), files=F.collect_set(FILE))
         self.files: list[str] = self.winners.metrics["files"]
+        self._corrections = self.winners.view(self.winners.frame.where(F.isnotnull(FILE)))
         self._rewritten = table.read_files(self.files)
 
     def added(self) -> DataFrame:
@@ -28,12 +34,12 @@ class Upsert:
         return self.winners.frame.select(*self.table.schema.names)
 
     def replaced(self) -> DataFrame:
-        """The stored rows that make way for them."""
-        return self.winners.matches_in(self._rewritten, prune=False)
+        """The version and the ``noted`` columns of the stored rows that make way for them."""
+        return self._corrections.frame.select(*self._stored_names.values()).toDF(*self._stored_names)
 
     def rows(self) -> DataFrame:
         """What takes the place of ``files``."""
-        return self.winners.others_in(self._rewritten).unionByName(self.added()) if self.files else self.added()
+        return self._corrections.others_in(self._rewritten).unionByName(self.added()) if self.files else self.added()
 
     def verify(self, written: DataFrame) -> None:
         """Raise ``DataQualityError`` unless each winner's key was written once; no other key can have changed."""
